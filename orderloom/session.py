@@ -1,0 +1,25 @@
+"""A Spark session with the settings that suit these jobs. Any other session works too."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import SparkSession
+
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # With thousands of partitions Spark averages block sizes, which would hide a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5.0",
+    # Lets Spark remove the checkpoints of intermediate results once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # An export compiles more classes than the default cache holds, and a stream repeats them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column doubles the time to build a wide plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
+    """The running session, or a new one with ``SETTINGS`` and then the overrides."""
+    settings = {**SETTINGS, **(overrides or {})}
+    return SparkSession.builder.appName("orderloom").config(map=settings).getOrCreate()

@@ -1,0 +1,81 @@
+"""Paths on any file system that Spark can reach, for listings, moves and small records."""
+
+import json
+import posixpath
+from dataclasses import dataclass
+from functools import cached_property
+from uuid import uuid4
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+@dataclass(frozen=True)
+class Location:
+    """A file or folder. Nothing here overwrites or deletes."""
+
+    spark: SparkSession
+    path: str
+
+    def __truediv__(self, name: str) -> "Location":
+        return Location(self.spark, f"{self.path}/{name}")
+
+    @property
+    def parent(self) -> "Location":
+        """The folder that holds this one."""
+        return Location(self.spark, posixpath.dirname(self.path.rstrip("/")) or ".")
+
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return posixpath.basename(self.path.rstrip("/"))
+
+    def fresh(self, prefix: str) -> "Location":
+        """A path in this folder that nobody else uses."""
+        return self / f"{prefix}-{uuid4().hex}"
+
+    def exists(self) -> bool:
+        """Whether there is a file or folder here."""
+        return self._file_system.exists(self._hadoop_path)
+
+    def names(self) -> list[str]:
+        """The folder's entries in name order, without hidden ones; none if it is missing."""
+        if not self.exists():
+            return []
+        entries = self._file_system.listStatus(self._hadoop_path)
+        names = (entry.getPath().getName() for entry in entries)
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+    def move_to(self, target: "Location") -> None:
+        """Give the file or folder a new path, which must be free."""
+        if target.exists():
+            raise FileExistsError(target.path)
+        self._file_system.mkdirs(target._hadoop_path.getParent())
+        if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
+            raise OSError(f"could not move {self.path} to {target.path}")
+
+    def read_json(self) -> dict:
+        """The record that ``write_json`` left here."""
+        stream = self._file_system.open(self._hadoop_path)
+        try:
+            return json.loads(bytes(stream.readAllBytes()))
+        finally:
+            stream.close()
+
+    def write_json(self, record: dict) -> None:
+        """Create this file, which must be new. It appears whole or not at all."""
+        draft = self.parent.fresh("_draft")
+        stream = self._file_system.create(draft._hadoop_path, False)
+        try:
+            stream.write(json.dumps(record).encode())
+        finally:
+            stream.close()
+        draft.move_to(self)
+
+    @cached_property
+    def _hadoop_path(self) -> JavaObject:
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _file_system(self) -> JavaObject:
+        return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())

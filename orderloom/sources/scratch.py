@@ -1,0 +1,38 @@
+"""Intermediate results, kept in the cluster's shared folder so that they outlive executors."""
+
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
+
+from orderloom.sources.locations import Location
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a single-machine session may leave the setting out, and gets a temporary folder.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if folder is None:
+        if context.master.partition("[")[0] != "local":
+            raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="orderloom-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows now and cut their lineage, for results that are used more than once."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def output_folder(spark: SparkSession, output: str | None = None) -> Location:
+    """The folder that the caller named, or else a new one in the shared folder."""
+    if output is not None:
+        return Location(spark, output)
+    return Location(spark, shared_folder(spark)).fresh("output")

@@ -1,0 +1,5 @@
+-- The ledger once all announced orders are recorded, without the dates, which follow the clock.
+-- uses: recorded_ledger
+SELECT * EXCLUDE (processed_date) FROM recorded_ledger SEMI JOIN order_changes USING (order_id)
+UNION ALL
+SELECT * EXCLUDE (processed_date) FROM ledger ANTI JOIN order_changes USING (order_id)
