@@ -63,7 +63,7 @@ def significant_text(value: Column) -> Column:
     # Ties in whole numbers are only broken correctly when these are formatted as integers.
     whole = F.when(value == F.rint(value), value.try_cast("bigint"))
     large = F.coalesce(_formatted(whole, scientific), _formatted(value, scientific))
-    return F.when(decimals >= 0, _formatted(value, plain)).otherwise(
+    return F.when(decimals > 0, _formatted(value, plain)).otherwise(
         large.try_cast("decimal(38,0)").cast("string")
     )
 

@@ -14,6 +14,11 @@ def to_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def sql_text(text: str) -> str:
+    """The text as a SQL literal. Very wide projections are much quicker to build from SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def or_empty(text: ColumnOrName) -> Column:
     """The text, with null read as empty."""
     return F.coalesce(text, F.lit(""))

@@ -5,12 +5,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions.text import sql_text
+
 
 def pivot_attributes(
     meta: DataFrame, owner: str, keys: Mapping[str, str], row_id: str = "meta_id"
 ) -> DataFrame:
     """One row per owner that has any of the keys, which map column names to meta keys."""
-    wanted = meta.where(F.col("meta_key").isin(*keys.values()))
+    wanted = meta.where(f"meta_key IN ({', '.join(map(sql_text, keys.values()))})")
     return first_values(wanted, owner, keys, row_id)
 
 
@@ -22,17 +24,14 @@ def first_values(
     This is one aggregation however many keys there are, and works on a stream too. Its state
     per owner is one value per key, so an owner with millions of rows shrinks before the shuffle.
     """
-    slots = {key: slot for slot, key in enumerate(keys.values())}
-    slot_of_key = F.when(F.lit(False), None)
-    for key, slot in slots.items():
-        slot_of_key = slot_of_key.when(F.col("meta_key") == key, slot)
-    entries = meta.select(
-        owner, slot_of_key.alias("slot"), F.struct(row_id, "meta_value").alias("entry")
+    slots = " ".join(f"WHEN {sql_text(key)} THEN {slot}" for slot, key in enumerate(keys.values()))
+    entries = meta.selectExpr(
+        owner, f"CASE meta_key {slots} END AS slot", f"struct({row_id}, meta_value) AS entry"
     )
     # The least struct takes half the time of min_by, which keeps two buffers for each key.
     columns = [
-        F.expr(f"min(if(slot = {slots[key]}, entry, null)).meta_value AS {name}")
-        for name, key in keys.items()
+        F.expr(f"min(if(slot = {slot}, entry, null)).meta_value AS `{name}`")
+        for slot, name in enumerate(keys)
     ]
     return entries.groupBy(owner).agg(*columns)
 

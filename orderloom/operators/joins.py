@@ -93,9 +93,7 @@ class IdFilter:
         """Whether the set is small enough to broadcast."""
         return self.count <= MAX_BROADCAST_IDS
 
-    def thin_out(self, rows: DataFrame, column: str) -> DataFrame:
-        """All rows with one of the ids, and unless ``is_exact`` also others within their range."""
-        in_range = rows.where(F.col(column).between(self.lowest, self.highest))
-        if not self.is_exact:
-            return in_range
-        return in_range.join(F.broadcast(self.ids), F.col(column) == F.col(_KEY), "left_semi")
+    def may_hold(self, column: str) -> Column:
+        """True for all of the ids, and unless ``is_exact`` also for others within their range."""
+        in_range = F.col(column).between(self.lowest, self.highest)
+        return in_range & F.col(column).isin(F.broadcast(self.ids)) if self.is_exact else in_range

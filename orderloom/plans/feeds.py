@@ -5,12 +5,12 @@ A feed has ``order_item_id`` (and ``slot``) to order it, then its layout's field
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import clock_text
 from orderloom.functions.skus import SHIPPING_SKU
-from orderloom.functions.text import or_empty
+from orderloom.functions.text import sql_text
 from orderloom.layouts import Field, Layout
 from orderloom.plans.pending import PAYMENT_LINE
 from orderloom.profiles import MERCHANT, PAYMENTS, WAREHOUSE, StoreProfile
@@ -74,11 +74,11 @@ def all_feeds(lines: DataFrame, profile: StoreProfile) -> dict[str, DataFrame]:
 
 def render(rows: DataFrame, layout: Layout, *sort_keys: str) -> DataFrame:
     """The sort keys, then the layout's fields as text with null printed as empty."""
-    return rows.select(*sort_keys, *[_field_text(field).alias(field.name) for field in layout])
+    dated = rows.withColumn("order_date", clock_text("order_date"))
+    return dated.selectExpr(*sort_keys, *map(_field_sql, layout))
 
 
-def _field_text(field: Field) -> Column:
+def _field_sql(field: Field) -> str:
     if field.constant is not None:
-        return F.lit(field.constant)
-    source = field.copies or field.name
-    return or_empty(clock_text(source) if source == "order_date" else source)
+        return f"{sql_text(field.constant)} AS `{field.name}`"
+    return f"coalesce(`{field.copies or field.name}`, '') AS `{field.name}`"

@@ -60,29 +60,37 @@ def item_code(profile: StoreProfile) -> Column:
     return by_item_type(code, SHIPPING_SKU)
 
 
-def pricing() -> dict[str, Column]:
-    """The priced columns of a detailed item that carries its order's ``shipping_cost``."""
-    name, cost = F.col("item_name"), F.col("shipping_cost")
+def priced_items(store: Store) -> DataFrame:
+    """Detailed items with their priced columns. Those of shipping items need ``with_charges``."""
+    name = F.col("item_name")
     rate = F.when(name == RETAIL_SHIPPING, name).otherwise(WHOLESALE_SHIPPING)
-    return {
-        "description": by_item_type(name, rate),
-        "quantity": by_item_type(F.col("qty"), "1"),
-        "price": by_item_type(unit_price("line_total", "qty"), cost),
-        "amount": by_item_type(F.col("line_total"), cost),
-        "item_tax": by_item_type(F.col("line_tax"), "0"),
-    }
+    return detailed_items(store, "qty", "line_subtotal", "line_total", "line_tax").withColumns(
+        {
+            "description": by_item_type(name, rate),
+            "quantity": by_item_type(F.col("qty"), "1"),
+            "price": unit_price("line_total", "qty"),
+            "amount": F.col("line_total"),
+            "item_tax": by_item_type(F.col("line_tax"), "0"),
+        }
+    )
+
+
+def with_charges(lines: DataFrame) -> DataFrame:
+    """Give each shipping line its order's ``shipping_cost`` as price and amount."""
+    cost = F.col("shipping_cost")
+    return lines.withColumns({c: by_item_type(F.col(c), cost) for c in ("price", "amount")})
 
 
 def priced_lines(store: Store, profiles: Sequence[StoreProfile]) -> DataFrame:
     """The lines of all orders, exported or not, with their prices and each store's item codes."""
-    orders = with_item_extras(order_headers(store), store).select("order_id", "shipping_cost")
-    lines = with_order(detailed_items(store, "qty", "line_total", "line_tax"), orders, store)
-    columns = {}
+    codes = {}
     for profile in profiles:
-        columns[f"model_{profile.code.lower()}"] = item_code(profile)
-        columns[f"warehouse_sku_{profile.code.lower()}"] = warehouse_code(item_code(profile))
-    columns |= pricing()
-    return lines.withColumns(columns).select("order_item_id", "order_id", *columns)
+        codes[f"model_{profile.code.lower()}"] = model = item_code(profile)
+        codes[f"warehouse_sku_{profile.code.lower()}"] = warehouse_code(model)
+    orders = with_item_extras(order_headers(store), store).select("order_id", "shipping_cost")
+    lines = with_order(priced_items(store).withColumns(codes), orders, store)
+    priced = ("description", "quantity", "price", "amount", "item_tax")
+    return with_charges(lines).select("order_item_id", "order_id", *codes, *priced)
 
 
 def order_lines(store: Store, profile: StoreProfile, backlog: DataFrame) -> DataFrame:
@@ -94,19 +102,18 @@ def order_lines(store: Store, profile: StoreProfile, backlog: DataFrame) -> Data
     attributes = [name for name in LINE_COLUMNS if name in ORDER_KEYS]
     orders = with_attributes(backlog, store, attributes)
     orders = with_affiliate_amount(with_item_extras(orders, store), store)
-    items = detailed_items(store, "qty", "line_subtotal", "line_total", "line_tax")
-    lines = lines_of(with_role(orders, store), items, store).withColumns(
+    orders = with_role(with_names(orders), store)
+    items = priced_items(store).withColumn("model", item_code(profile))
+    lines = with_charges(lines_of(orders, items, store)).withColumns(
         {
-            **pricing(),
             "invoice_no": invoice_number(profile),
-            "model": item_code(profile),
             "sku": by_item_type(F.col("sku"), SHIPPING_SKU),
+            "warehouse_sku": warehouse_code("model"),
             "shipping_method": F.lit(profile.shipping_method),
             "shipping_code": F.when(is_shipping_item(), F.col("shipping_code")),
         }
     )
-    lines = with_names(lines).withColumn("warehouse_sku", warehouse_code("model"))
-    return lines.select(*LINE_COLUMNS)
+    return lines.selectExpr(*LINE_COLUMNS)
 
 
 def pending_order_lines(

@@ -43,9 +43,8 @@ def line_groups(store: Store) -> DataFrame:
 
 
 def pending_groups(store: Store) -> DataFrame:
-    """The line groups of orders that no processed ledger row hides, with the order's header."""
-    unrecorded = line_groups(store).join(_recorded_groups(store), LEDGER_KEY, "left_anti")
-    return unrecorded.join(order_headers(store), "order_id")
+    """The line groups that no processed ledger row hides, whether or not they have an order."""
+    return _with_recorded(line_groups(store), store).where(F.isnull("recorded")).drop("recorded")
 
 
 def pending_orders(store: Store) -> DataFrame:
@@ -53,15 +52,17 @@ def pending_orders(store: Store) -> DataFrame:
 
     Beside the header it has ``line_types``, ``line_count`` and ``first_line`` of those lines.
     """
-    return (
+    types = [F.when(F.bool_or(F.col("order_type") == name), name) for name in LINE_TYPES]
+    lines = (
         pending_groups(store)
-        .groupBy("order_id", "order_date", "status")
+        .groupBy("order_id")
         .agg(
-            F.collect_list("order_type").alias("line_types"),
+            F.array(*types).alias("line_types"),
             F.sum("line_count").alias("line_count"),
             F.min("first_line").alias("first_line"),
         )
     )
+    return order_headers(store).join(lines, "order_id")
 
 
 def whole_orders(store: Store) -> DataFrame:
@@ -98,8 +99,7 @@ def pending_lines(store: Store) -> DataFrame:
 
 def run_counts(store: Store, min_lines: int = MIN_LINES) -> DataFrame:
     """One row that says what an export would find, and whether it would go ahead."""
-    recorded = _recorded_groups(store).withColumn("recorded", F.lit(True))
-    groups = line_groups(store).join(recorded, LEDGER_KEY, "left")
+    groups = _with_recorded(line_groups(store), store)
     groups = groups.join(order_headers(store), "order_id", "left")
     has_order = F.col("status").isNotNull()
     pending = has_order & F.col("recorded").isNull()
@@ -129,16 +129,22 @@ def only_orders(store: Store, orders: DataFrame) -> Store:
     posts = store.posts.join(orders.select(F.col("order_id").alias("id")), "id", "left_semi")
     if not order_ids.is_exact:
         return store.replace(posts=posts)
-    items = materialize(order_ids.thin_out(store.order_items, "order_id"))
+    items = materialize(store.order_items.where(order_ids.may_hold("order_id")))
     item_ids = IdFilter.of(items, "order_item_id")
-    order_meta = order_ids.thin_out(store.postmeta.where(F.col("meta_key") != SKU_KEY), "post_id")
+    is_sku = F.col("meta_key") == SKU_KEY
     return store.replace(
         posts=posts,
-        postmeta=order_meta.unionByName(store.postmeta.where(F.col("meta_key") == SKU_KEY)),
+        postmeta=store.postmeta.where(is_sku | order_ids.may_hold("post_id")),
         order_items=items,
-        order_itemmeta=item_ids.thin_out(store.order_itemmeta, "order_item_id"),
+        order_itemmeta=store.order_itemmeta.where(item_ids.may_hold("order_item_id")),
     )
 
 
-def _recorded_groups(store: Store) -> DataFrame:
-    return store.ledger.where(is_processed()).select(*LEDGER_KEY).distinct()
+def _with_recorded(groups: DataFrame, store: Store) -> DataFrame:
+    """Add ``recorded``, true or null.
+
+    Spark would move an anti join below the aggregation of the groups, and so shuffle all lines
+    of a huge order to one task. It leaves an outer join where it is.
+    """
+    recorded = store.ledger.where(is_processed()).select(*LEDGER_KEY).distinct()
+    return groups.join(recorded.withColumn("recorded", F.lit(True)), LEDGER_KEY, "left")

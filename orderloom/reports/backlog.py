@@ -26,6 +26,7 @@ def backlog_by_age(store: Store, today: date) -> DataFrame:
     )
     return (
         pending_groups(store)
+        .join(order_headers(store), "order_id")
         .groupBy("status", "order_type", band.alias("age_band"))
         .agg(
             F.sum("line_count").alias("line_count"),

@@ -29,6 +29,11 @@ _SHORTHAND_CALL = re.compile(rf"\b({'|'.join(SHORTHANDS)})\(([\w., ]+)\)")
 _USES = re.compile(r"^-- uses: (.*)$", re.MULTILINE)
 
 
+def spec_names() -> set[str]:
+    """The names of all statements."""
+    return {file.stem for file in Path(__file__).parent.glob("*/sql/*.sql")}
+
+
 def spec_sql(name: str) -> str:
     """The named statement with everything that it uses, as one query over the shop's tables."""
     parts: dict[str, str] = {}

@@ -4,6 +4,8 @@ Their state per key has a fixed size and does not depend on arrival order. Spark
 holds it, and each batch writes only the keys that it changed.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -24,12 +26,14 @@ def order_table(folder: Location) -> VersionedTable:
     return VersionedTable(folder / "orders", ["order_id"])
 
 
-def track_order_attributes(postmeta: DataFrame, store: Store, folder: Location) -> DataStreamWriter:
-    """Keep one wide row per order as its attribute rows arrive."""
+def track_order_attributes(
+    postmeta: DataFrame, open_store: Callable[[], Store], folder: Location
+) -> DataStreamWriter:
+    """Keep one wide row per order as its attribute rows arrive. Each batch opens the store anew."""
     rows = postmeta.withColumnRenamed("post_id", "order_id")
 
     def upsert(posts: DataFrame, label: str) -> None:
-        orders = posts.join(order_headers(store), "order_id")
+        orders = posts.join(order_headers(open_store()), "order_id")
         columns = ["order_id", "order_date", "status", *ORDER_KEYS]
         order_table(folder).update(orders.select(*columns), label)
 

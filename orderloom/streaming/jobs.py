@@ -38,7 +38,7 @@ def stream_order_attributes(
     """Build the wide order table from a stream of attribute rows."""
     store, folder = read_store(spark, source), output_folder(spark, output) / "order_attributes"
     for (postmeta,) in deliveries(store, ["postmeta"], folder / "inbox"):
-        drain(aggregates.track_order_attributes(postmeta, store, folder))
+        drain(aggregates.track_order_attributes(postmeta, lambda: store, folder))
     return aggregates.order_table(folder).read()
 
 

@@ -31,9 +31,9 @@ def track_subscriptions(
     def advance(batch: DataFrame, label: str) -> None:
         arrived = materialize(counted_shipments(batch))
         log.update(arrived, label)
-        touched = IdFilter.of(arrived.select("order_id").distinct(), "order_id")
-        history = touched.thin_out(log.read(), "order_id").distinct()
-        states = subscription_states(touched.thin_out(ledger, "order_id"))
+        orders = IdFilter.of(arrived.select("order_id").distinct(), "order_id")
+        history = log.read().where(orders.may_hold("order_id")).distinct()
+        states = subscription_states(ledger.where(orders.may_hold("order_id")))
         counter_table(folder).update(counters_from_shipments(history, states), label)
 
     return for_each_batch(shipments, advance, folder)
