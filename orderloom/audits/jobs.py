@@ -4,8 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.audits.ledger import changed_after_export, contradictions, recorded_while_unpaid
-from orderloom.audits.orders import address_variants, double_submissions, validate_lines
-from orderloom.audits.reconciliation import reconcile_feeds, reconcile_totals
+from orderloom.audits.orders import (
+    address_variants,
+    double_submissions,
+    opened_repeatedly,
+    validate_lines,
+)
+from orderloom.audits.reconciliation import reconcile_feeds, reconcile_shipping, reconcile_totals
 from orderloom.audits.store import broken_links, colliding_skus, key_profile, repeated_attributes
 from orderloom.export.extracts import pending_feeds, write_edition
 from orderloom.plans.lines import pending_order_lines
@@ -55,13 +60,23 @@ def orders_changed_after_export(spark: SparkSession, source: str) -> DataFrame:
 def pending_line_validation(
     spark: SparkSession, source: str, output: str | None = None, profile: StoreProfile = US
 ) -> DataFrame:
-    """Sort paid pending lines into accepted and quarantined ones, and publish both in full."""
+    """Publish paid pending lines in two folders: accepted, and quarantined with their reasons."""
     lines = pending_order_lines(read_store(spark, source), profile, profile.goods_statuses)
-    judged = materialize(validate_lines(materialize(lines)))
-    folder = output_folder(spark, output)
-    accepted = publish_table(judged.where(~F.col("quarantined")), folder / "accepted_lines")
-    quarantined = publish_table(judged.where(F.col("quarantined")), folder / "quarantined_lines")
-    return accepted.union(quarantined).select("order_item_id", "order_id", "reasons", "quarantined")
+    judged = validate_lines(materialize(lines))
+    verdict = F.when(F.col("quarantined"), "quarantined").otherwise("accepted")
+    folder = output_folder(spark, output) / "validated_lines"
+    stored = publish_table(judged.withColumn("verdict", verdict), folder, ["verdict"])
+    return stored.select("order_item_id", "order_id", "reasons", "quarantined")
+
+
+def interleaved_orders(spark: SparkSession, source: str, profile: StoreProfile = US) -> DataFrame:
+    """Find pending orders whose payment, commission or packaging the legacy rules would repeat."""
+    return opened_repeatedly(read_store(spark, source), profile)
+
+
+def misstated_shipping(spark: SparkSession, source: str) -> DataFrame:
+    """Find orders whose shipping lines in the feeds do not add up to their shipping costs."""
+    return reconcile_shipping(read_store(spark, source))
 
 
 def double_submitted_orders(spark: SparkSession, source: str) -> DataFrame:

@@ -9,8 +9,12 @@ from orderloom.functions.text import digits_of, is_blank, simplified
 from orderloom.operators.joins import id_stripe, striped_join
 from orderloom.operators.sequences import SlicedWindow
 from orderloom.operators.similar_text import similar_pairs
+from orderloom.plans.boundaries import pending_adjacent_flags
 from orderloom.plans.facts import paid_dated_orders
-from orderloom.plans.orders import order_attributes
+from orderloom.plans.feeds import with_status
+from orderloom.plans.orders import order_attributes, order_headers
+from orderloom.plans.pending import PAYMENT_LINE
+from orderloom.profiles import StoreProfile
 from orderloom.sources.store import Store
 
 # Without any of these a parcel cannot be delivered.
@@ -40,6 +44,19 @@ def validate_lines(lines: DataFrame) -> DataFrame:
     return marked.fillna(False, "quarantined")
 
 
+def opened_repeatedly(store: Store, profile: StoreProfile) -> DataFrame:
+    """Paid pending orders that the legacy boundary rule opens more than once, and what repeats."""
+    openings = {
+        "extra_payments": F.col("payment_flag") == PAYMENT_LINE,
+        "extra_affiliate_lines": F.col("shows_affiliate"),
+        "extra_packaging": F.col("needs_packaging"),
+    }
+    repeats = [F.greatest(F.count_if(flag) - 1, F.lit(0)).alias(n) for n, flag in openings.items()]
+    orders = pending_adjacent_flags(store, profile).groupBy("order_id").agg(*repeats)
+    paid = with_status(order_headers(store), profile.payment_statuses).select("order_id")
+    return orders.where(F.col("extra_payments") > 0).join(paid, "order_id")
+
+
 def double_submissions(store: Store) -> DataFrame:
     """Paid orders that closely follow one with the same buyer, currency and total."""
     alike = ["buyer_email", "currency_code", "total"]

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.money import SUM_TYPE, as_number, exact_sum, or_zero, within_a_cent
+from orderloom.plans.extras import with_item_extras
 from orderloom.plans.facts import line_figure, typed_orders
 from orderloom.plans.items import exportable_items, is_shipping_item, with_item_attributes
+from orderloom.plans.orders import order_headers
 from orderloom.profiles import MERCHANT, PAYMENTS, WAREHOUSE, StoreProfile
 from orderloom.sources.feed_files import read_feed
 from orderloom.sources.locations import Location
@@ -48,6 +50,18 @@ def reconcile_totals(store: Store) -> DataFrame:
     )
 
 
+def reconcile_shipping(store: Store) -> DataFrame:
+    """Orders whose feed lines, which all show the last shipping cost, misstate the shipping."""
+    items = with_item_attributes(exportable_items(store).where(is_shipping_item()), store, "cost")
+    stored = items.groupBy("order_id").agg(
+        F.count("*").alias("shipping_items"), exact_sum(as_number("cost")).alias("stored_amount")
+    )
+    orders = with_item_extras(stored.join(order_headers(store), "order_id"), store)
+    feed_amount = or_zero(as_number("shipping_cost") * F.col("shipping_items"))
+    compared = orders.select(*stored.columns, feed_amount.alias("feed_amount"))
+    return compared.where(F.col("feed_amount") != F.col("stored_amount"))
+
+
 def reconcile_feeds(folder: Location, profile: StoreProfile) -> DataFrame:
     """Per invoice in a folder of published feeds: what was charged against what was sold."""
     figures = [

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from orderloom.functions.money import is_number
 from orderloom.functions.skus import warehouse_code
 from orderloom.functions.text import or_empty
-from orderloom.operators.joins import id_stripe, striped_join
+from orderloom.operators.joins import IdFilter, id_stripe, striped_join
 from orderloom.plans.catalogue import sku_catalogue
 from orderloom.plans.extras import order_referrals
 from orderloom.plans.items import exportable_items
 from orderloom.plans.orders import ORDER_POST, order_headers
 from orderloom.sources.schemas import id_column
+from orderloom.sources.scratch import materialize
 from orderloom.sources.store import Store
 
 PRODUCT_POST = "product"
@@ -85,11 +86,17 @@ def meta_rows(store: Store) -> DataFrame:
 
 
 def repeated_attributes(store: Store) -> DataFrame:
-    """Each attribute that an owner has more than once, with its first and last value."""
+    """Each attribute that an owner has more than once, with its first and last value.
+
+    Repeats are rare, so a first pass looks for them by hash, and values are shuffled only for
+    the attributes that it finds. One that it finds by a hash collision falls away at the end.
+    """
     attribute = ["table_name", "owner_id", "meta_key"]
+    rows = meta_rows(store).dropna(subset="meta_key").withColumn("digest", F.xxhash64(*attribute))
+    repeated = rows.groupBy("digest").count().where(F.col("count") > 1)
     values = (
-        meta_rows(store)
-        .dropna(subset="meta_key")
+        IdFilter.of(materialize(repeated), "digest")
+        .rows_of(rows, "digest")
         .groupBy(*attribute, "meta_value")
         .agg(
             F.count("*").alias("copies"),
@@ -97,7 +104,7 @@ def repeated_attributes(store: Store) -> DataFrame:
             F.max("row_id").alias("last_id"),
         )
     )
-    attributes = values.groupBy("owner_id", "meta_key", "table_name").agg(
+    attributes = values.groupBy(*attribute).agg(
         F.sum("copies").alias("row_count"),
         F.count("*").alias("distinct_values"),
         F.min_by("meta_value", "first_id").alias("first_text"),

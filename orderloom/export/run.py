@@ -22,7 +22,7 @@ from orderloom.ledger.recording import LedgerScope, commit_changes, ledger_chang
 from orderloom.ledger.state import StoredLedger
 from orderloom.operators.concurrency import in_parallel
 from orderloom.plans.boundaries import flag_adjacent_lines, flag_first_lines
-from orderloom.plans.feeds import all_feeds, with_status
+from orderloom.plans.feeds import all_feeds, essential_columns, with_status
 from orderloom.plans.items import exportable_items
 from orderloom.plans.lines import order_lines
 from orderloom.plans.pending import MIN_LINES, only_orders, pending_orders
@@ -153,4 +153,4 @@ def _lines_to_handle(
     """The run's lines. Unpaid orders pile up for good, so they are only built if a rule asks."""
     if rules.boundary == Boundary.ORDER and rules.ledger_scope == LedgerScope.EXPORTED:
         backlog = with_status(backlog, profile.exported_statuses)
-    return order_lines(only_orders(store, backlog), profile, backlog)
+    return essential_columns(order_lines(only_orders(store, backlog), profile, backlog), profile)

@@ -24,16 +24,18 @@ def first_values(
     This is one aggregation however many keys there are, and works on a stream too. Its state
     per owner is one value per key, so an owner with millions of rows shrinks before the shuffle.
     """
-    slots = " ".join(f"WHEN {sql_text(key)} THEN {slot}" for slot, key in enumerate(keys.values()))
-    entries = meta.selectExpr(
-        owner, f"CASE meta_key {slots} END AS slot", f"struct({row_id}, meta_value) AS entry"
-    )
-    # The least struct takes half the time of min_by, which keeps two buffers for each key.
-    columns = [
-        F.expr(f"min(if(slot = {slot}, entry, null)).meta_value AS `{name}`")
-        for slot, name in enumerate(keys)
-    ]
-    return entries.groupBy(owner).agg(*columns)
+    entries = meta.select(owner, "meta_key", F.struct(row_id, "meta_value").alias("entry"))
+    return entries.groupBy(owner).agg(*[_first_value(key, name) for name, key in keys.items()])
+
+
+def _first_value(key: str, name: str) -> Column:
+    """Aggregate: the value of the key's least entry.
+
+    Every row passes through this once per key. The row's hash is computed only once and settles
+    most comparisons, and the least struct needs half the buffers of ``min_by``.
+    """
+    is_key = f"hash(meta_key) = hash({sql_text(key)}) AND meta_key = {sql_text(key)}"
+    return F.expr(f"min(if({is_key}, entry, null)).meta_value AS `{name}`")
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:

@@ -6,12 +6,14 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+MAX_THREADS = 16
+
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit the actions together, so that one's last tasks do not leave the cluster idle.
 
     Waits for all, then returns their results in order or raises the first one's error.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(MAX_THREADS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

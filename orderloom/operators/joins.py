@@ -75,7 +75,7 @@ def follow_link(
 
 @dataclass(frozen=True)
 class IdFilter:
-    """A counted set of ids that thins out large tables without shuffling them."""
+    """A counted set of ids that picks rows from large tables, by broadcast if it is small."""
 
     ids: DataFrame
     count: int
@@ -84,16 +84,26 @@ class IdFilter:
 
     @classmethod
     def of(cls, rows: DataFrame, column: str) -> "IdFilter":
-        """The ids in a column. Counts them now, so ``rows`` should be stored or cheap."""
+        """The ids in a column of stored rows, which are read now and again with each use."""
         ids = rows.select(F.col(column).alias(_KEY))
         return cls(ids, *ids.agg(F.count(_KEY), F.min(_KEY), F.max(_KEY)).first())
 
     @property
-    def is_exact(self) -> bool:
+    def is_small(self) -> bool:
         """Whether the set is small enough to broadcast."""
         return self.count <= MAX_BROADCAST_IDS
 
     def may_hold(self, column: str) -> Column:
-        """True for all of the ids, and unless ``is_exact`` also for others within their range."""
-        in_range = F.col(column).between(self.lowest, self.highest)
-        return in_range & F.col(column).isin(F.broadcast(self.ids)) if self.is_exact else in_range
+        """True for all of the ids, and unless ``is_small`` also for others within their range."""
+        in_range = self._in_range(column)
+        return in_range & F.col(column).isin(F.broadcast(self.ids)) if self.is_small else in_range
+
+    def rows_of(self, rows: DataFrame, column: str) -> DataFrame:
+        """Exactly the rows with one of the ids. They are shuffled unless ``is_small``."""
+        ids = F.broadcast(self.ids) if self.is_small else self.ids
+        nearby = rows.where(self._in_range(column))
+        return nearby.join(ids, F.col(column) == F.col(_KEY), "left_semi")
+
+    def _in_range(self, column: str) -> Column:
+        """Reaches the scan, which can then skip the files of older ids."""
+        return F.col(column).between(self.lowest, self.highest)

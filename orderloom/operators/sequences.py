@@ -1,9 +1,8 @@
 """Window functions for groups too large for one task.
 
-Rows are range-partitioned into slices of about equal size, so a large group spans many slices.
-A window function runs within each slice of a group, and a summary of the neighbouring slices
-repairs its result at the cuts. A cut splits at most one group, so there are fewer repairs than
-slices, whatever the size of the data, and they can be broadcast.
+Rows are sorted across the cluster and cut into slices of a fixed size, so a large group spans many
+slices. A window function runs within each slice of a group, and a one-row summary of each
+neighbouring slice repairs its result at the cuts.
 """
 
 from collections.abc import Sequence
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 
 from orderloom.sources.scratch import materialize
 
+SLICE_ROWS = 65_536
 # Up to this rank, Spark drops a group's later rows before the shuffle.
 MAX_PUSHED_RANK = 1000
 
@@ -36,8 +36,9 @@ class SlicedWindow:
 
     def split(self, rows: DataFrame) -> DataFrame:
         """Assign rows to slices. They are stored, as every pass must see the same cuts."""
-        ranged = rows.repartitionByRange(*self.keys, *self.order_by)
-        return materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
+        ordered = rows.orderBy(*self.keys, *self.order_by)
+        slice_number = F.expr(f"monotonically_increasing_id() DIV {SLICE_ROWS}")
+        return materialize(ordered.withColumn(_SLICE, slice_number))
 
     def with_previous(self, rows: DataFrame, name: str, *columns: str) -> DataFrame:
         """Add a struct with the columns of the row before; null on a group's first row."""
@@ -83,7 +84,7 @@ class SlicedWindow:
         place = [*self.keys, _SLICE]
         summaries = rows.groupBy(*place).agg(summary.alias(_SUMMARY))
         carries = summaries.select(*place, carry.alias(_CARRY)).where(F.col(_CARRY).isNotNull())
-        return rows.join(F.broadcast(carries), place, "left")
+        return rows.join(carries, place, "left")
 
 
 def with_place(rows: DataFrame, score: str, tie_break: str, name: str) -> DataFrame:

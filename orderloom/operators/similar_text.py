@@ -29,13 +29,13 @@ def similar_pairs(rows: DataFrame, block: Sequence[str], text: str) -> DataFrame
     sizes = rows.groupBy(*block).agg(F.count("*").alias("block_size"))
     sized = striped_join(rows, sizes.where(F.col("block_size") > 1), block, hash_stripe(text))
     signatures = F.when(F.col("block_size") > SMALL_BLOCK, _signatures(F.col(text)))
-    signed = materialize(sized).select(
+    exploded = materialize(sized).withColumn("signature", F.explode_outer(signatures))
+    signed = exploded.select(
+        F.xxhash64("signature", *block).alias("signature"),
         *block,
-        F.explode_outer(signatures).alias("signature"),
         F.struct(*[name for name in rows.columns if name not in block]).alias("a"),
     )
-    signed = signed.fillna(0, "signature")
-    candidates = signed.join(signed.withColumnRenamed("a", "b"), [*block, "signature"])
+    candidates = signed.join(signed.withColumnRenamed("a", "b"), ["signature", *block])
     text_a, text_b = F.col("a")[text], F.col("b")[text]
     distance = F.levenshtein(text_a, text_b, MAX_DISTANCE).alias("distance")
     pairs = candidates.where(text_a < text_b).select(*block, "a", "b", distance)

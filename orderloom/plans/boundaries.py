@@ -5,8 +5,11 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.parties import is_wholesale
 from orderloom.operators.sequences import SlicedWindow
-from orderloom.plans.pending import PAYMENT_LINE, payment_flag
+from orderloom.plans.items import typed_items
+from orderloom.plans.orders import with_attributes, with_role
+from orderloom.plans.pending import PAYMENT_LINE, lines_of, payment_flag, pending_orders
 from orderloom.profiles import StoreProfile
+from orderloom.sources.store import Store
 
 
 def flag_first_lines(lines: DataFrame) -> DataFrame:
@@ -23,6 +26,12 @@ def flag_adjacent_lines(lines: DataFrame, profile: StoreProfile) -> DataFrame:
     return lines.drop("payment_flag").join(flags, "order_item_id")
 
 
+def pending_adjacent_flags(store: Store, profile: StoreProfile) -> DataFrame:
+    """``adjacent_flags`` of the pending lines, from just the columns that decide them."""
+    backlog = with_role(with_attributes(pending_orders(store), store, ["customer_id"]), store)
+    return adjacent_flags(lines_of(backlog, typed_items(store), store), profile)
+
+
 def adjacent_flags(lines: DataFrame, profile: StoreProfile) -> DataFrame:
     """Flags set wherever a line's order differs from that of the line before it, by item id.
 

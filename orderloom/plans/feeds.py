@@ -17,6 +17,11 @@ from orderloom.profiles import MERCHANT, PAYMENTS, WAREHOUSE, StoreProfile
 
 # What a packaging row shows in place of its line's figures.
 PACKAGING_FIGURES = {"quantity": "1", "price": "0.00", "amount": "0.00", "item_tax": "0.00"}
+# Line columns that decide what is printed or recorded.
+_STEERING_COLUMNS = {
+    *("order_item_id", "order_id", "order_type", "variation_id"),
+    *("status", "user_role", "payment_flag", "warehouse_sku"),
+}
 
 
 def with_status(rows: DataFrame, statuses: Sequence[str]) -> DataFrame:
@@ -24,6 +29,13 @@ def with_status(rows: DataFrame, statuses: Sequence[str]) -> DataFrame:
     return rows.where(F.col("status").isin(*statuses))
 
 
+def essential_columns(lines: DataFrame, profile: StoreProfile) -> DataFrame:
+    """The lines without the columns that neither the store's feeds nor the ledger use."""
+    layouts = profile.layouts.values()
+    printed = {field.copies or field.name for layout in layouts for field in layout}
+    return lines.drop(*(set(lines.columns) - printed - _STEERING_COLUMNS))
+
+
 def add_packaging(lines: DataFrame, packaging: Sequence[str]) -> DataFrame:
     """Put a row per packaging item before each line that needs packaging.
 

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.plans import catalogue, extras, facts, items, lines, orders, pending, statuses
-from orderloom.plans.boundaries import adjacent_flags
+from orderloom.plans.boundaries import pending_adjacent_flags
 from orderloom.profiles import CA, US
+from orderloom.sources.locations import Location
 from orderloom.sources.scratch import output_folder
 from orderloom.sources.store import read_store
 from orderloom.sources.versioned import publish_table
@@ -72,22 +73,19 @@ def order_lines_ca(spark: SparkSession, source: str) -> DataFrame:
 
 def adjacent_row_flags(spark: SparkSession, source: str) -> DataFrame:
     """Flag pending lines by the legacy rule, which compares each with the line before it."""
-    store = read_store(spark, source)
-    backlog = orders.with_attributes(pending.pending_orders(store), store, ["customer_id"])
-    backlog = orders.with_role(backlog, store)
-    return adjacent_flags(pending.lines_of(backlog, items.typed_items(store), store), US)
+    return pending_adjacent_flags(read_store(spark, source), US)
 
 
 def order_facts(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Publish all orders as a typed table, divided by month."""
     rows = facts.order_facts(read_store(spark, source))
-    return publish_table(rows, output_folder(spark, output) / "order_facts", ["order_month"])
+    return _publish_by_month(rows, output_folder(spark, output) / "order_facts")
 
 
 def line_facts(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Publish all order lines as a typed table, divided by month."""
     rows = facts.line_facts(read_store(spark, source))
-    return publish_table(rows, output_folder(spark, output) / "line_facts", ["order_month"])
+    return _publish_by_month(rows, output_folder(spark, output) / "line_facts")
 
 
 def order_status_merge(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -101,3 +99,8 @@ def order_status_history(spark: SparkSession, source: str, output: str | None =
     """Publish each order's status periods, to answer what an export saw at a given time."""
     rows = statuses.status_periods(read_store(spark, source).order_changes)
     return publish_table(rows, output_folder(spark, output) / "status_history")
+
+
+def _publish_by_month(rows: DataFrame, folder: Location) -> DataFrame:
+    """A rebalance keeps files few, and unlike a repartition it splits a month with many rows."""
+    return publish_table(rows.hint("rebalance", "order_month"), folder, ["order_month"])

@@ -126,8 +126,8 @@ def only_orders(store: Store, orders: DataFrame) -> Store:
     Beyond that they fall away in the later joins, with the same result.
     """
     order_ids = IdFilter.of(orders, "order_id")
-    posts = store.posts.join(orders.select(F.col("order_id").alias("id")), "id", "left_semi")
-    if not order_ids.is_exact:
+    posts = order_ids.rows_of(store.posts, "id")
+    if not order_ids.is_small:
         return store.replace(posts=posts)
     items = materialize(store.order_items.where(order_ids.may_hold("order_id")))
     item_ids = IdFilter.of(items, "order_item_id")

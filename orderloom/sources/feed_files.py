@@ -5,13 +5,14 @@ line feed inside a value into CRLF. Records are therefore assembled by a column
 written as text. Spark's CSV reader takes them back unchanged.
 """
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.layouts import Layout
+from orderloom.operators.concurrency import in_parallel
 from orderloom.sources.locations import Location
 from orderloom.sources.scratch import materialize
 
@@ -77,17 +78,17 @@ def publish_feeds(draft: Location, target: Location) -> None:
     """
     marker = target / COMPLETE_MARKER
     if not marker.exists():
-        _move_files(draft, target)
+        in_parallel(draft.spark, *_moves(draft, target))
         marker.write_json({})
 
 
-def _move_files(draft: Location, target: Location) -> None:
+def _moves(draft: Location, target: Location) -> Iterator[Callable[[], None]]:
     for name in draft.names():
         if name.startswith("part-"):
             task = int(name.split("-")[1])
-            (draft / name).move_to(target / f"part-{task:08d}.csv")
+            yield partial((draft / name).move_to, target / f"part-{task:08d}.csv")
         else:
-            _move_files(draft / name, target / name)
+            yield from _moves(draft / name, target / name)
 
 
 def read_feed(root: Location, folders: Sequence[str], layout: Layout) -> DataFrame:

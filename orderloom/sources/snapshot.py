@@ -36,7 +36,11 @@ def read_checked_store(spark: SparkSession, folder: str) -> Store:
 
 
 def write_snapshot(store: Store, folder: Location) -> Store:
-    """Copy the database tables into the new ``folder``, which appears only once it is whole."""
+    """Copy the database tables into the new ``folder``, which appears only once it is whole.
+
+    A live shop keeps changing. Posts are copied first, so that an order which shows as paid has
+    its items and attributes, written before payment, in the tables copied after it.
+    """
     if folder.exists():
         raise FileExistsError(folder.path)
     draft = folder.parent.fresh("_draft")
@@ -44,7 +48,8 @@ def write_snapshot(store: Store, folder: Location) -> Store:
     def copy(table: str) -> None:
         store.table(table).write.parquet(table_path(draft.path, table))
 
-    in_parallel(store.spark, *[partial(copy, table) for table in DATABASE_TABLES])
+    copy("posts")
+    in_parallel(store.spark, *[partial(copy, name) for name in DATABASE_TABLES if name != "posts"])
     draft.move_to(folder)
     return read_store(store.spark, folder.path)
 

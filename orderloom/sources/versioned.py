@@ -102,9 +102,6 @@ def publish_table(
 ) -> DataFrame:
     """Write ``rows`` as the next version of the table in ``folder`` and return it as stored."""
     table = VersionedTable(folder)
-    if partition_by:
-        # Unlike a repartition, a rebalance splits a partition value that holds many rows.
-        rows = rows.hint("rebalance", *partition_by)
     table.replace(rows, "published", partition_by)
     return table.read()
 

@@ -16,9 +16,10 @@ from orderloom.plans.extras import order_referrals
 from orderloom.plans.orders import ORDER_KEYS, is_paid, order_headers
 from orderloom.plans.statuses import status_changes
 from orderloom.sources.locations import Location
+from orderloom.sources.scratch import materialize
 from orderloom.sources.store import Store
 from orderloom.sources.versioned import VersionedTable
-from orderloom.streaming.batches import for_each_batch, upsert_into
+from orderloom.streaming.batches import for_each_batch
 
 
 def order_table(folder: Location) -> VersionedTable:
@@ -49,7 +50,8 @@ def count_statuses_hourly(changes: DataFrame, folder: Location) -> DataStreamWri
     """Keep the exact number of distinct changes and orders per hour and status.
 
     A stream cannot count distinct values. So each change is split into a sighting of its id and
-    one of its order, repeated sightings are dropped, and the rest are counted.
+    one of its order, and each batch adds the sightings that it is the first to bring. These come
+    from an aggregation since, unlike ``dropDuplicates``, that merges copies before the shuffle.
     """
     table = hourly_table(folder)
     sightings = status_changes(changes).select(
@@ -57,15 +59,29 @@ def count_statuses_hourly(changes: DataFrame, folder: Location) -> DataStreamWri
         "new_status",
         F.posexplode(F.array("change_id", "order_id")).alias("is_order", "id"),
     )
-    counts = (
-        sightings.dropDuplicates()
-        .groupBy(*table.key)
-        .agg(
-            F.count_if(F.col("is_order") == 0).alias("changes"),
-            F.count_if(F.col("is_order") == 1).alias("order_count"),
-        )
+    new_sightings = (
+        sightings.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*sightings.columns)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
     )
-    return upsert_into(counts, table)
+
+    def add(batch: DataFrame, label: str) -> None:
+        # Even a batch that has been added already must be read, for Spark to save its state.
+        counts = materialize(
+            batch.groupBy(*table.key).agg(
+                F.count_if(F.col("is_order") == 0).alias("changes"),
+                F.count_if(F.col("is_order") == 1).alias("order_count"),
+            )
+        )
+        if label in table.labels():
+            return
+        if table.exists():
+            counts = table.read().join(counts, list(table.key), "left_semi").unionByName(counts)
+        sums = [F.sum(name).alias(name) for name in ("changes", "order_count")]
+        table.update(counts.groupBy(*table.key).agg(*sums), label)
+
+    return for_each_batch(new_sightings, add, folder)
 
 
 def match_table(folder: Location) -> VersionedTable:
@@ -88,4 +104,4 @@ def match_referrals(referrals: DataFrame, changes: DataFrame, folder: Location)
         .agg(F.max("referral").alias("referral"), F.min("changed_at").alias("paid_at"))
     )
     matches = orders.dropna().select("order_id", "referral.*", "paid_at")
-    return upsert_into(matches, match_table(folder))
+    return for_each_batch(matches, match_table(folder).update, folder)

@@ -38,8 +38,8 @@ def track_stalled_orders(
         clock.update(batch.agg(F.max("changed_at").alias("changed_at")), label)
         known = status_changes(batch)
         if tails.exists():
-            touched = IdFilter.of(known.select("order_id").distinct(), "order_id")
-            known = known.unionByName(tails.read().where(touched.may_hold("order_id")))
+            touched = IdFilter.of(materialize(known.select("order_id").distinct()), "order_id")
+            known = known.unionByName(touched.rows_of(tails.read(), "order_id"))
         tails.update(_tails(materialize(known.distinct())), label)
         now = clock.read().agg(F.max("changed_at")).scalar()
         stalled_table(folder).replace(_stalled(tails.read(), now, patience), label)

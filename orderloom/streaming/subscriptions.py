@@ -31,8 +31,8 @@ def track_subscriptions(
     def advance(batch: DataFrame, label: str) -> None:
         arrived = materialize(counted_shipments(batch))
         log.update(arrived, label)
-        orders = IdFilter.of(arrived.select("order_id").distinct(), "order_id")
-        history = log.read().where(orders.may_hold("order_id")).distinct()
+        orders = IdFilter.of(materialize(arrived.select("order_id").distinct()), "order_id")
+        history = orders.rows_of(log.read(), "order_id").distinct()
         states = subscription_states(ledger.where(orders.may_hold("order_id")))
         counter_table(folder).update(counters_from_shipments(history, states), label)
 

@@ -16,12 +16,12 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row) for row in rows.select(*columns).orderBy(*columns).collect()]
 
 
-def expected(source: str, spec: str, query: str = "FROM spec") -> list[dict]:
-    """The rows of a query that may read the shop's tables and the named statement as ``spec``."""
+def expected(source: str, spec: str) -> list[dict]:
+    """The rows of the named SQL statement over a folder of shop tables."""
     with duckdb.connect() as duck:
         for table in SCHEMAS:
             duck.read_parquet(table_path(source, table)).create_view(table)
-        result = duck.execute(f"WITH spec AS ({spec_sql(spec)}) {query}")
+        result = duck.execute(spec_sql(spec))
         names = [column[0] for column in result.description]
         return [dict(zip(names, row, strict=True)) for row in result.fetchall()]
 

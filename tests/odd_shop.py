@@ -38,6 +38,7 @@ SKUS = [
 ]
 ROLE_MAPS = [RETAIL_ROLE, WHOLESALE_ROLE, WHOLESALE_ROLE, "a:0:{}", 'a:1:{s:20:"whole', "", None]
 LINE_TYPES = ["regular", "shipping", "subscription", "subscription", "Regular"]
+ITEM_FIGURES = ["_qty", "_line_subtotal", "_line_total", "_line_tax", "cost"]
 ORDER_VALUES = {
     "email": [None, "", " ", *(f"{n}@example.com" for n in range(40)), *[" 1@Example.com "] * 20],
     "telephone": [None, "000-000-0000", "12345", *(f"(555) 01{n:02}" for n in range(99))],
@@ -48,7 +49,7 @@ ORDER_VALUES = {
     "card_type": ["visa", "VISA", " visa", "mc", "MasterCard", "Amex", "discover", None],
     "ship_country": ["US", "US", "u.s.", "CA", " ", None],
     "ship_postcode": ["01234", "01234", "012 34", "K1A 0B1", "", None],
-    "ship_address_1": ["1 Elm St.", "1 elm st", "1 Élm St", "1 😀lm Rd", "2 Elm St", "Elm", ".", None],
+    "ship_address_1": ["1 Elm St.", "1 elm st", "1 Élm St", "1 😀lm Rd", "2 Elm", "Elm", ".", None],
 }
 
 
@@ -59,6 +60,7 @@ def odd_shop(seed: int = 1) -> Shop:
     _add_orders(shop, random)
     _add_items(shop, random)
     _add_ledger_and_logs(shop, random)
+    _add_burst_of_like_orders(shop, random)
     for rows in shop.rows.values():
         random.shuffle(rows)
     return shop
@@ -119,7 +121,7 @@ def _add_items(shop: Shop, random: Random) -> None:
         order_id = random.choice(ORDER_IDS + ORDER_IDS[:4] * 4)
         if random.random() < 0.97:
             shop.item(item_id, order_id, kind, random.choice(names[kind]))
-        meta = dict.fromkeys(["_qty", "_line_subtotal", "_line_total", "_line_tax", "cost"], NUMBERS)
+        meta = dict.fromkeys(ITEM_FIGURES, NUMBERS)
         meta["_product_id"] = [_link(random, posts + [4] * 10), _link(random, posts)]
         meta["_variation_id"] = [_link(random, posts), _link(random, posts[10:16]), ""]
         for key, values in meta.items():
@@ -144,3 +146,12 @@ def _add_ledger_and_logs(shop: Shop, random: Random) -> None:
         add_copies("order_changes", number * 999, random.choice([*ORDER_IDS, 77]), *change)
         shipment = (random.choice(ORDER_IDS[:60]), random.choice(TIMES), random.choice(SKUS[8:]))
         add_copies("subscription_shipments", number, *shipment)
+
+
+def _add_burst_of_like_orders(shop: Shop, random: Random) -> None:
+    """One buyer's like baskets, at once, ten minutes apart, and a microsecond more than that."""
+    for order_id, time in enumerate([TIMES[0], *TIMES[:3]], start=2000):
+        total, email = random.choice(["50", "50.00"]), random.choice(["a@x.test", " A@x.test"])
+        shop.order(order_id, date=time, _billing_email=email, _order_total=total)
+        for number, product in enumerate([1, 2, 4, 6, 7, 8]):
+            shop.line(order_id * 100 + number, order_id, product, variation="")

@@ -33,56 +33,35 @@ def assert_quantiles(row, values, shares):
 
 
 def test_distinct_buyers(spark, source):
-    exact = """
-        SELECT channel, period, count(*) AS order_count, count(DISTINCT buyer_email) AS buyers
-        FROM (SELECT *, unnest([strftime(order_date, '%Y-%m'), strftime(order_date, '%Y'), 'ALL'])
-                        AS period FROM spec)
-        WHERE paid AND order_date IS NOT NULL AND buyer_email IS NOT NULL GROUP BY ALL"""
     estimates = jobs.approx_distinct_buyers(spark, source)
-    for row, true in paired(estimates, expected(source, "order_facts", exact), "channel", "period"):
+    for row, true in paired(estimates, expected(source, "exact_buyer_counts"), "channel", "period"):
         assert row.order_count == true["order_count"]
         assert row.buyers == pytest.approx(true["buyers"], rel=0.05, abs=2)
 
 
 def test_order_value_quantiles(spark, source):
-    exact = """
-        SELECT order_month, channel, currency_code, list(total) AS totals FROM spec
-        WHERE paid AND order_date IS NOT NULL AND total IS NOT NULL GROUP BY ALL"""
     estimates = jobs.approx_order_value_quantiles(spark, source)
     keys = ("order_month", "channel", "currency_code")
-    for row, true in paired(estimates, expected(source, "order_facts", exact), *keys):
+    for row, true in paired(estimates, expected(source, "order_totals_by_month"), *keys):
         assert (row.min_total, row.max_total) == (min(true["totals"]), max(true["totals"]))
         assert_quantiles(row, true["totals"], VALUE_SHARES)
 
 
 def test_export_delays(spark, source):
-    exact = """
-        SELECT CAST(date_trunc('month', order_date) AS DATE) AS order_month, order_type,
-               list(floor((epoch_us(exported_at) - epoch_us(order_date)) / 1e6)) AS delays
-        FROM (SELECT order_id, order_type, min(processed_date) AS exported_at
-              FROM ledger WHERE processed = 1 GROUP BY ALL) JOIN spec USING (order_id)
-        WHERE order_date IS NOT NULL GROUP BY ALL"""
     estimates, keys = jobs.approx_export_delay(spark, source), ("order_month", "order_type")
-    for row, true in paired(estimates, expected(source, "orders_of_posts", exact), *keys):
+    for row, true in paired(estimates, expected(source, "export_delays_by_month"), *keys):
         assert row.max_seconds == max(true["delays"])
         assert_quantiles(row, true["delays"], DELAY_SHARES)
 
 
 def test_heavy_hitters(spark, source):
-    exact = """
-        SELECT kind, item, count(*) AS n, sum(count(*)) OVER (PARTITION BY kind) AS population
-        FROM (SELECT 'product' AS kind, meta_value AS item
-              FROM order_itemmeta WHERE meta_key = '_product_id'
-              UNION ALL SELECT 'customer', meta_value FROM postmeta WHERE meta_key = '_customer_user'
-              UNION ALL SELECT 'post', CAST(post_id AS VARCHAR) FROM postmeta)
-        WHERE item IS NOT NULL GROUP BY kind, item"""
     reported = {row[:2]: row for row in jobs.approx_heavy_hitters(spark, source).collect()}
-    for true in expected(source, "orders_of_posts", exact):
+    for true in expected(source, "exact_value_counts"):
         row = reported.pop((true["kind"], true["item"]), None)
         if row is None:
-            assert true["n"] < 0.01 * true["population"]
+            assert true["row_count"] < 0.01 * true["population"]
         else:
             assert row.population == true["population"]
-            assert true["n"] >= 0.005 * row.population
-            assert abs(row.estimate - true["n"]) <= 0.005 * row.population
+            assert true["row_count"] >= 0.005 * row.population
+            assert abs(row.estimate - true["row_count"]) <= 0.005 * row.population
     assert not reported

@@ -113,7 +113,7 @@ def test_a_later_run_first_finishes_a_half_published_one(store, archive, monkeyp
             Location, "move_to", lambda a, b: fail() if "feed=payments" in b.path else move(a, b)
         )
         run_export(US, store, archive.output.path, MORNING)
-    assert len(list(Path(archive.folder.path).rglob("*.csv"))) == 1
+    assert len(list(Path(archive.folder.path).rglob("*.csv"))) == 2
     assert archive.published_runs() == []
 
     shop = small_shop()

@@ -126,6 +126,6 @@ def test_unit_prices_round_the_exact_quotient(spark):
 
     pairs = [(number(), number()) for _ in range(5000)]
     pairs += [(near_tie(), random.choice(["1", "0.001", "0.0000001"])) for _ in range(5000)]
-    pairs += [("9" * whole + "." + "9" * rest, "1") for whole in range(1, 13) for rest in (2, 3, 14)]
+    pairs += [("9" * n + "." + "9" * rest, "1") for n in range(1, 13) for rest in (2, 3, 14)]
     exact = [Decimal(f"{float(amount) / float(quantity):.13e}") for amount, quantity in pairs]
     assert evaluate(spark, money.unit_price, pairs) == [f"{price.normalize():f}" for price in exact]

@@ -19,12 +19,8 @@ SOURCES = ["sf0.1", "odd", "small", "empty"]
 
 @pytest.mark.parametrize("source", SOURCES)
 def test_failure_risks_rank_held_out_orders(spark, sources, source):
-    labels = """
-        SELECT order_id, CASE WHEN status IN ('wc-failed', 'wc-cancelled') THEN 1
-            WHEN paid OR status = 'wc-refunded' THEN 0 END AS label
-        FROM spec WHERE order_date >= '2024-07-01'"""
     risks = jobs.payment_failure_model(spark, sources[source])
-    assert_same_rows(records(risks.drop("risk")), expected(sources[source], "order_facts", labels))
+    assert_same_rows(records(risks.drop("risk")), expected(sources[source], "held_out_labels"))
     scored = risks.toPandas()
     assert scored.risk.between(0, 1).all()
     if source == "sf0.1":
@@ -40,10 +36,8 @@ def test_risks_without_both_outcomes_to_learn_from(spark, sources):
 
 @pytest.mark.parametrize("source", SOURCES)
 def test_forecasts_beat_last_week_and_zero(spark, sources, source):
-    weeks = """
-        SELECT sku, CAST(date_trunc('week', order_date) AS DATE) AS week, sum(units) AS units
-        FROM spec WHERE order_date IS NOT NULL GROUP BY ALL"""
-    sold = {(r["sku"], r["week"]): r["units"] for r in expected(sources[source], "sold_goods", weeks)}
+    weeks = expected(sources[source], "weekly_units")
+    sold = {(row["sku"], row["week"]): row["units"] for row in weeks}
     skus = {sku for sku, week in sold if week < date(2024, 12, 2)}
     keys = sorted((sku, date(2024, 12, day)) for sku in skus for day in (2, 9, 16, 23))
 
@@ -59,13 +53,8 @@ def test_forecasts_beat_last_week_and_zero(spark, sources, source):
 
 @pytest.mark.parametrize("source", ["sf0.01", *SOURCES])
 def test_segments_are_tight(spark, sources, source):
-    measures = """
-        SELECT customer_id, DATE '2025-01-01' - CAST(max(order_date) AS DATE) AS recency_days,
-               count(*) AS order_count, sum(total) AS spend
-        FROM spec WHERE paid AND order_date < '2025-01-01' AND customer_id IS NOT NULL
-            AND currency_code = 'USD' AND total > 0 GROUP BY ALL"""
     segments = jobs.customer_segments(spark, sources[source])
-    wanted = expected(sources[source], "order_facts", measures)
+    wanted = expected(sources[source], "customer_measures")
     assert_same_rows(records(segments.drop("segment")), wanted)
     customers = segments.toPandas()
     assert customers.segment.between(0, 4).all()
@@ -127,8 +116,8 @@ def test_orders_after_the_cutoff_teach_nothing(spark, sources, tmp_path, job, cu
         (post_id, time, "wc-failed" if time and time >= cutoff else status, *rest)
         for post_id, time, status, *rest in shop.rows["posts"]
     ]
-    results = [job(spark, source).drop(*outcome) for source in (sources["odd"], shop.write(tmp_path))]
-    assert tuples(results[0]) == tuples(results[1]) != []
+    given, changed = job(spark, sources["odd"]), job(spark, shop.write(tmp_path))
+    assert tuples(given.drop(*outcome)) == tuples(changed.drop(*outcome)) != []
 
 
 def test_planted_oddities_head_the_review_queue(spark, tmp_path):

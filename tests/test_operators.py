@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from orderloom.operators import joins
+from orderloom.operators import joins, sequences
 from orderloom.operators.attributes import first_per_key, last_per_key, pivot_attributes
 from orderloom.operators.components import connected_components
 from orderloom.operators.concurrency import in_parallel
@@ -83,11 +83,12 @@ def test_an_id_filter_broadcasts_only_below_its_limit(spark, monkeypatch, limit,
     assert tuples(spark.range(10).where(wanted.may_hold("id"))) == [(n,) for n in kept]
 
 
-def test_a_sliced_window_equals_a_whole_one(spark):
+def test_a_sliced_window_equals_a_whole_one(spark, monkeypatch):
+    monkeypatch.setattr(sequences, "SLICE_ROWS", 7)
     rows = skewed_rows(spark, 600).withColumn("value", F.nullif(F.col("id") % 4, F.lit(0)))
     sliced = SlicedWindow(["key"], ["id"])
     whole = Window.partitionBy("key").orderBy("id")
-    # The filter empties a slice in the middle of the hot group.
+    # The filter empties slices in the middle of the hot group.
     kept = ~F.col("id").between(50, 550) | (F.col("key") != 7)
 
     actual = sliced.with_previous(sliced.split(rows).where(kept), "previous", "value")
@@ -103,7 +104,8 @@ def test_a_sliced_window_equals_a_whole_one(spark):
 
 
 def test_places_follow_the_score_and_then_the_tie_break(spark):
-    placed = with_place(spark.range(100).withColumn("score", F.col("id") % 7), "score", "id", "place")
+    scored = spark.range(100).withColumn("score", F.col("id") % 7)
+    placed = with_place(scored, "score", "id", "place")
     in_order = sorted(range(100), key=lambda n: (-(n % 7), n))
     assert tuples(placed, "place", "id") == list(enumerate(in_order, start=1))
 
@@ -170,7 +172,7 @@ def test_similar_pairs_equal_comparing_every_pair(spark):
 
 def test_quantiles_keep_digits_that_a_double_loses(spark):
     values = [Decimal("0.0001"), Decimal("999999999999.9997"), Decimal("-999999999999.0003")]
-    rows = [(group, value) for group, value in enumerate(values) for _ in range(3)] + [(1, values[0])]
+    rows = list(enumerate(values)) * 3 + [(1, values[0])]
     rows = spark.createDataFrame(rows, "group int, value decimal(18,4)")
     summary = quantile_summary(rows, ["group"], "value", {"median": 0.5})
     assert tuples(summary, "group", "median") == list(enumerate(values))

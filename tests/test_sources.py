@@ -59,7 +59,8 @@ def test_an_update_replaces_all_rows_of_its_keys(spark, folder, monkeypatch, max
 def test_a_failed_write_leaves_the_version_before(spark, folder):
     table = VersionedTable(folder)
     table.update(pairs(spark, (1, "a")), "first")
-    broken = pairs(spark, (2, "b")).withColumn("value", F.raise_error("made to fail").cast("string"))
+    error = F.raise_error("made to fail").cast("string")
+    broken = pairs(spark, (2, "b")).withColumn("value", error)
     with pytest.raises((PySparkException, Py4JJavaError), match="made to fail"):
         table.replace(broken, "broken")
     table.update(pairs(spark, (1, "c")), "appended")

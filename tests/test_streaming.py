@@ -1,23 +1,26 @@
 """Streaming jobs fed batch by batch, with a stop and a restart after each."""
 
+from contextlib import suppress
 from datetime import datetime, timedelta
 from functools import partial
 from itertools import count
 
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import DataStreamWriter
 
 from orderloom.export.summaries import published_invoices
 from orderloom.profiles import US
 from orderloom.sources.archive import Archive
 from orderloom.sources.locations import Location
 from orderloom.sources.store import read_store
-from orderloom.streaming import aggregates
+from orderloom.streaming import aggregates, jobs
 from orderloom.streaming.batches import drain, read_stream
 from orderloom.streaming.export import export_announced_orders
 from orderloom.streaming.replay import deliveries
 from orderloom.streaming.stalled import stalled_table, track_stalled_orders
 from orderloom.streaming.subscriptions import counter_table, track_subscriptions
-from tests.compare import tuples
+from tests.compare import assert_same_rows, expected, records, tuples
 from tests.shop import stocked_shop, write_table
 
 PROCESSING = "wc-processing"
@@ -77,7 +80,7 @@ def test_only_an_earlier_attribute_row_replaces_a_stored_value(spark, sources, f
 def test_hourly_counts_take_late_rows_and_skip_repeats(folder, deliver):
     def after(*rows):
         drain(aggregates.count_statuses_hourly(deliver("order_changes", *rows), folder))
-        return tuples(aggregates.hourly_table(folder).read(), "hour_start", "changes", "order_count")
+        return tuples(aggregates.hourly_table(folder).read().drop("new_status"))
 
     first = (1, 1, day(0.01), PROCESSING)
     assert after(first, (2, 1, day(400), PROCESSING)) == [(day(0), 1, 1), (day(400), 1, 1)]
@@ -149,3 +152,37 @@ def test_an_order_leaves_once_and_an_unpaid_one_when_it_is_paid(spark, tmp_path,
         ("batch-00000000", "WUS-1"),
         ("batch-00000001", "WUS-2"),
     ]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "stream_order_attributes",
+        "stream_status_hourly",
+        "stream_referral_match",
+        "stream_stalled_orders",
+        "stream_subscription_advance",
+    ],
+)
+def test_a_batch_that_is_handled_twice_counts_once(spark, sources, monkeypatch, job):
+    for_each_batch, handled = DataStreamWriter.foreachBatch, []
+
+    def with_one_stop(writer, handle):
+        def handle_then_stop(rows, batch_id):
+            handle(rows, batch_id)
+            handled.append(batch_id)
+            if handled == [0, 1]:
+                raise OSError("made to fail")
+
+        return for_each_batch(writer, handle_then_stop)
+
+    def drain_with_restart(writer):
+        with suppress(StreamingQueryException):
+            return drain(writer)
+        return drain(writer)
+
+    monkeypatch.setattr(DataStreamWriter, "foreachBatch", with_one_stop)
+    monkeypatch.setattr(jobs, "drain", drain_with_restart)
+    result = getattr(jobs, job)(spark, sources["odd"])
+    assert handled == [0, 1, 1, 2]
+    assert_same_rows(records(result), expected(sources["odd"], job))
