@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from orderloom.functions.money import is_number
 from orderloom.functions.skus import warehouse_code
 from orderloom.functions.text import or_empty
-from orderloom.operators.joins import IdFilter, id_stripe, striped_join
+from orderloom.operators.joins import id_stripe, rows_with_keys, striped_join
 from orderloom.plans.catalogue import sku_catalogue
 from orderloom.plans.extras import order_referrals
 from orderloom.plans.items import exportable_items
 from orderloom.plans.orders import ORDER_POST, order_headers
 from orderloom.sources.schemas import id_column
-from orderloom.sources.scratch import materialize
+from orderloom.sources.scratch import stage
 from orderloom.sources.store import Store
 
 PRODUCT_POST = "product"
@@ -95,8 +95,7 @@ def repeated_attributes(store: Store) -> DataFrame:
     rows = meta_rows(store).dropna(subset="meta_key").withColumn("digest", F.xxhash64(*attribute))
     repeated = rows.groupBy("digest").count().where(F.col("count") > 1)
     values = (
-        IdFilter.of(materialize(repeated), "digest")
-        .rows_of(rows, "digest")
+        rows_with_keys(rows, stage(repeated.select("digest")), ["digest"])
         .groupBy(*attribute, "meta_value")
         .agg(
             F.count("*").alias("copies"),

@@ -1,9 +1,9 @@
 """One export run, in three steps that can each be repeated safely.
 
 1. ``prepare_run`` works out the feeds and the ledger changes from one stored set of lines, in a
-   folder of its own, and saves the run's report last. A stop before that leaves no trace.
+   folder of its own, and saves the run's report last. A run stopped before that starts anew.
 2. ``publish_run`` moves the feed files to where receivers look for them.
-3. ``commit_run`` applies the ledger changes as one version, labelled with the run's name.
+3. The ledger changes are committed as one version, labelled with the run's name.
 
 A run with a report but no ledger version was stopped. The next run finishes it first from its
 working files, so that no line is lost or sent twice, even if the shop has changed meanwhile.
@@ -33,6 +33,7 @@ from orderloom.sources.locations import Location
 from orderloom.sources.schemas import SCHEMAS
 from orderloom.sources.scratch import materialize
 from orderloom.sources.store import Store
+from orderloom.sources.versioned import ConcurrentWriteError
 
 log = logging.getLogger(__name__)
 
@@ -99,7 +100,7 @@ def prepare_run(
     rules: ExportRules = STANDARD_RULES,
 ) -> RunReport:
     """Work out a run without publishing it. Writes nothing if too few lines are pending."""
-    profile = archive.profile
+    profile, earlier_runs = archive.profile, archive.runs()
     backlog, records_found = in_parallel(
         store.spark, lambda: materialize(pending_orders(store)), exportable_items(store).count
     )
@@ -126,6 +127,8 @@ def prepare_run(
     in_parallel(
         store.spark, write_feeds, write_changes, lambda: backlog.write.parquet(files.backlog.path)
     )
+    if archive.runs() != earlier_runs:
+        raise ConcurrentWriteError(f"another run overtook {run} and may have sent the same lines")
     archive.save_report(report)
     return report
 

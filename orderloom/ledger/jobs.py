@@ -61,7 +61,7 @@ def ledger_commit(
 ) -> DataFrame:
     """Record the pending lines as an export would, without writing feeds, and return the ledger."""
     store = read_store(spark, source)
-    ledger, label = _ledger(store, output, profile), run_stamp(run_time)
+    ledger, label = _ledger(store, output, profile), f"recorded-{run_stamp(run_time)}"
     if label not in ledger.table.labels():
         store = store.replace(ledger=ledger.current())
         lines = materialize(pending_lines(store))

@@ -84,8 +84,7 @@ def apply_changes(ledger: DataFrame, changes: DataFrame) -> DataFrame:
 
 def commit_changes(ledger: StoredLedger, changes: DataFrame, label: str) -> None:
     """Commit stored changes as one version, so that inserts and updates show together."""
-    touched = changes.select(*LEDGER_KEY, "action").distinct()
-    ledger.commit(lambda rows: apply_changes(rows, changes), touched, label)
+    ledger.commit(lambda rows: apply_changes(rows, changes), changes, label)
 
 
 def _legacy_counters(counters: DataFrame, ledger: DataFrame) -> DataFrame:

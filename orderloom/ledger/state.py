@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.attributes import last_per_key
+from orderloom.operators.joins import rows_with_keys
 from orderloom.plans.items import SUBSCRIPTION
 from orderloom.plans.pending import LEDGER_KEY, is_processed
 from orderloom.sources.locations import Location
@@ -79,7 +80,7 @@ class StoredLedger:
         After the first version, only the rows with those keys are written again.
         """
         if self.table.exists():
-            keys = touched.select(*LEDGER_KEY)
-            self.table.update(edit(self.table.read().join(keys, LEDGER_KEY, "left_semi")), label)
+            keys = touched.select(*LEDGER_KEY).distinct()
+            self.table.update(edit(rows_with_keys(self.table.read(), keys, LEDGER_KEY)), label)
         else:
             self.table.replace(edit(self.initial), label)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import follow_link
-from orderloom.sources.scratch import materialize
+from orderloom.sources.scratch import stage
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,9 +18,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     oriented = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    graph = materialize(oriented.where(F.col("high") != F.col("low")).distinct())
+    graph = stage(oriented.where(F.col("high") != F.col("low")).distinct())
     while not _is_star_forest(graph):
-        graph = materialize(_small_star(materialize(_large_star(graph))))
+        graph = stage(_small_star(stage(_large_star(graph))))
     return graph.toDF("node", "root")
 
 

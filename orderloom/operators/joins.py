@@ -5,12 +5,15 @@ aggregation on the join key, as nearly every dimension here does. These joins do
 or are shaped so that it applies. None forces a broadcast of unchecked size.
 """
 
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.sources.scratch import stage
+
 # The most tasks over which the rows of one key are spread.
 STRIPES = 4096
 # Rows whose ids agree in all but this many low bits share a stripe.
@@ -18,6 +21,8 @@ NEIGHBOUR_BITS = 10
 # The most ids that are sent to every executor, about 100 MB as a hash table.
 MAX_BROADCAST_IDS = 2_000_000
 
+# Nine such steps leave only the sign of any id.
+_BITS_PER_STEP = 7
 _STRIPE = "_stripe"
 _KEY = "_key"
 
@@ -73,12 +78,32 @@ def follow_link(
     return salted.join(copies, [_KEY, _STRIPE], "left").drop(_KEY, _STRIPE)
 
 
+def same_key(left: str, right: str, key: Sequence[str]) -> list[Column]:
+    """The condition for joining two aliased tables on a key that may be hot on the left.
+
+    Spark does not split a hot key if a later step could reuse the join's partitioning. Joining
+    on the key's hash as well makes that partitioning of no use to any later step.
+    """
+    lefts, rights = ([F.col(f"{side}.{name}") for name in key] for side in (left, right))
+    return [F.xxhash64(*lefts) == F.xxhash64(*rights), *map(operator.eq, lefts, rights)]
+
+
+def rows_with_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key also occurs in ``keys``."""
+    return rows.alias("row").join(keys.alias("kept"), same_key("row", "kept", key), "left_semi")
+
+
 @dataclass(frozen=True)
 class IdFilter:
-    """A counted set of ids that picks rows from large tables, by broadcast if it is small."""
+    """A set of ids of any size that thins out large tables as they are scanned.
+
+    What is broadcast is counted first. If the ids are too many, they lose their ``dropped_bits``
+    lowest bits, and the blocks of neighbouring ids that remain are broadcast in their place.
+    """
 
     ids: DataFrame
-    count: int
+    blocks: DataFrame
+    dropped_bits: int
     lowest: int | None
     highest: int | None
 
@@ -86,24 +111,24 @@ class IdFilter:
     def of(cls, rows: DataFrame, column: str) -> "IdFilter":
         """The ids in a column of stored rows, which are read now and again with each use."""
         ids = rows.select(F.col(column).alias(_KEY))
-        return cls(ids, *ids.agg(F.count(_KEY), F.min(_KEY), F.max(_KEY)).first())
-
-    @property
-    def is_small(self) -> bool:
-        """Whether the set is small enough to broadcast."""
-        return self.count <= MAX_BROADCAST_IDS
+        count, lowest, highest = ids.agg(F.count(_KEY), F.min(_KEY), F.max(_KEY)).first()
+        blocks, dropped_bits = ids, 0
+        while count > MAX_BROADCAST_IDS:
+            blocks = stage(blocks.select(F.shiftright(_KEY, _BITS_PER_STEP).alias(_KEY)).distinct())
+            count, dropped_bits = blocks.count(), dropped_bits + _BITS_PER_STEP
+        return cls(ids, blocks, dropped_bits, lowest, highest)
 
     def may_hold(self, column: str) -> Column:
-        """True for all of the ids, and unless ``is_small`` also for others within their range."""
-        in_range = self._in_range(column)
-        return in_range & F.col(column).isin(F.broadcast(self.ids)) if self.is_small else in_range
+        """True for all of the ids, and if bits were dropped also for their neighbours.
+
+        The range reaches the scan, which can then skip the files of older ids.
+        """
+        in_block = F.shiftright(column, self.dropped_bits).isin(F.broadcast(self.blocks))
+        return F.col(column).between(self.lowest, self.highest) & in_block
 
     def rows_of(self, rows: DataFrame, column: str) -> DataFrame:
-        """Exactly the rows with one of the ids. They are shuffled unless ``is_small``."""
-        ids = F.broadcast(self.ids) if self.is_small else self.ids
-        nearby = rows.where(self._in_range(column))
-        return nearby.join(ids, F.col(column) == F.col(_KEY), "left_semi")
-
-    def _in_range(self, column: str) -> Column:
-        """Reaches the scan, which can then skip the files of older ids."""
-        return F.col(column).between(self.lowest, self.highest)
+        """Exactly the rows with one of the ids."""
+        nearby = rows.where(self.may_hold(column))
+        if not self.dropped_bits:
+            return nearby
+        return rows_with_keys(nearby, self.ids.toDF(column), [column])

@@ -121,19 +121,15 @@ def run_counts(store: Store, min_lines: int = MIN_LINES) -> DataFrame:
 def only_orders(store: Store, orders: DataFrame) -> Store:
     """The store with no other orders than the given ones, which should be stored rows.
 
-    A run usually concerns a sliver of the history. While its ids are few enough to broadcast,
-    the rows of other orders are dropped as they are scanned and never reach a pivot or shuffle.
-    Beyond that they fall away in the later joins, with the same result.
+    A run usually concerns a sliver of the history. The rows of nearly all other orders are dropped
+    as they are scanned, and never reach a pivot or shuffle. The rest fall away in later joins.
     """
     order_ids = IdFilter.of(orders, "order_id")
-    posts = order_ids.rows_of(store.posts, "id")
-    if not order_ids.is_small:
-        return store.replace(posts=posts)
     items = materialize(store.order_items.where(order_ids.may_hold("order_id")))
     item_ids = IdFilter.of(items, "order_item_id")
     is_sku = F.col("meta_key") == SKU_KEY
     return store.replace(
-        posts=posts,
+        posts=order_ids.rows_of(store.posts, "id"),
         postmeta=store.postmeta.where(is_sku | order_ids.may_hold("post_id")),
         order_items=items,
         order_itemmeta=store.order_itemmeta.where(item_ids.may_hold("order_item_id")),

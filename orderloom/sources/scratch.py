@@ -31,6 +31,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame) -> DataFrame:
+    """As ``materialize``, but through a Parquet table, whose true size Spark then knows.
+
+    A checkpoint keeps the size estimate of its plan. In a loop of self-joins that estimate is
+    squared again and again, until merely computing it takes longer than the job.
+    """
+    spark = rows.sparkSession
+    path = Location(spark, shared_folder(spark)).fresh("stage").path
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def output_folder(spark: SparkSession, output: str | None = None) -> Location:
     """The folder that the caller named, or else a new one in the shared folder."""
     if output is not None:

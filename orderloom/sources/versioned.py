@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orderloom.operators.joins import same_key
 from orderloom.sources.locations import Location
 
 # An update adds a folder. Beyond this many the table is rewritten as one, to keep reads cheap.
@@ -22,7 +23,7 @@ _LAYER = "_layer"
 
 
 class ConcurrentWriteError(RuntimeError):
-    """Another writer committed a version while this one was being written."""
+    """Another writer committed while this one was still at work."""
 
 
 @dataclass(frozen=True)
@@ -92,8 +93,8 @@ class VersionedTable:
         numbered = [layer.withColumn(_LAYER, F.lit(n)) for n, layer in enumerate(layers)]
         rows = reduce(DataFrame.unionByName, numbered).alias("row")
         updates = reduce(DataFrame.unionByName, numbered[1:]).select(*self.key, _LAYER).distinct()
-        replaced = [F.col(f"row.{name}") == F.col(f"update.{name}") for name in self.key]
-        replaced.append(F.col(f"row.{_LAYER}") < F.col(f"update.{_LAYER}"))
+        is_older = F.col(f"row.{_LAYER}") < F.col(f"update.{_LAYER}")
+        replaced = [*same_key("row", "update", self.key), is_older]
         return rows.join(updates.alias("update"), replaced, "left_anti").drop(_LAYER)
 
 

@@ -15,6 +15,7 @@ from orderloom.profiles import US
 from orderloom.sources.archive import Archive
 from orderloom.sources.locations import Location
 from orderloom.sources.store import read_store
+from orderloom.sources.versioned import ConcurrentWriteError
 from tests.compare import tuples
 from tests.shop import small_shop, stocked_shop
 
@@ -126,6 +127,21 @@ def test_a_later_run_first_finishes_a_half_published_one(store, archive, monkeyp
     assert ledger_rows(archive, store) == [*LEDGER_AFTER, (106, "regular", *NO_COUNTERS)]
 
 
+def test_a_run_that_is_overtaken_publishes_nothing(store, archive, monkeypatch):
+    draft_feeds = run_module.draft_feeds
+
+    def overtaken(*arguments):
+        monkeypatch.undo()
+        run_export(US, store, archive.output.path, NOON)
+        draft_feeds(*arguments)
+
+    monkeypatch.setattr(run_module, "draft_feeds", overtaken)
+    with pytest.raises(ConcurrentWriteError):
+        run_export(US, store, archive.output.path, MORNING)
+    assert archive.runs() == ["250101-12-00-00"]
+    assert published(archive) == PUBLISHED
+
+
 def test_a_repeated_backfill_takes_the_place_of_the_first(spark, sources, archive):
     folder = archive.extract_folder("backfill")
     first = tuples(jobs.export_backfill(spark, sources["small"], archive.output.path))

@@ -59,8 +59,9 @@ def test_a_striped_join_equals_a_plain_one_and_spreads_the_hot_key(spark, how):
     assert largest_share(striped) < 0.2 < 1 / 3 < largest_share(plain)
 
 
-@pytest.mark.parametrize("hot_key", [None, 0, 7])
-def test_following_a_link_spreads_any_hot_key(spark, spark_settings, hot_key):
+@pytest.fixture
+def eager_skew_handling(spark_settings):
+    """Scales Spark's idea of a skewed partition down to the size of the test data."""
     spark_settings(
         {
             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
@@ -68,6 +69,11 @@ def test_following_a_link_spreads_any_hot_key(spark, spark_settings, hot_key):
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
         }
     )
+
+
+@pytest.mark.usefixtures("eager_skew_handling")
+@pytest.mark.parametrize("hot_key", [None, 0, 7])
+def test_following_a_link_spreads_any_hot_key(spark, hot_key):
     facts = skewed_rows(spark, 60_000, hot_key)
     totals = totals_by_key(facts)
     linked = joins.follow_link(facts, F.col("key"), totals, "key", spread_by="id")
@@ -76,11 +82,23 @@ def test_following_a_link_spreads_any_hot_key(spark, spark_settings, hot_key):
     assert largest_share(linked) < 0.2
 
 
-@pytest.mark.parametrize(("limit", "kept"), [(2, [3, 6]), (1, [3, 4, 5, 6])])
-def test_an_id_filter_broadcasts_only_below_its_limit(spark, monkeypatch, limit, kept):
+@pytest.mark.parametrize(("limit", "let_through"), [(5, 5), (3, 3 + 128 + 5), (2, 904)])
+def test_an_id_filter_broadcasts_no_more_than_its_limit(spark, monkeypatch, limit, let_through):
     monkeypatch.setattr(joins, "MAX_BROADCAST_IDS", limit)
-    wanted = joins.IdFilter.of(spark.range(3, 7, 3), "id")
-    assert tuples(spark.range(10).where(wanted.may_hold("id"))) == [(n,) for n in kept]
+    ids, rows = [(-3,), (3,), (6,), (127,), (900,)], spark.range(-1000, 1000)
+    wanted = joins.IdFilter.of(spark.createDataFrame(ids, "id bigint"), "id")
+    assert wanted.blocks.count() <= limit
+    assert rows.where(wanted.may_hold("id")).count() == let_through
+    assert tuples(wanted.rows_of(rows, "id")) == ids
+
+
+@pytest.mark.usefixtures("eager_skew_handling")
+def test_a_key_filter_is_split_even_before_an_aggregation_on_its_key(spark, capsys):
+    facts = skewed_rows(spark, 60_000)
+    totals = totals_by_key(joins.rows_with_keys(facts, facts.select("key").distinct(), ["key"]))
+    assert sorted(totals.collect()) == tuples(totals_by_key(facts))
+    totals.explain()
+    assert "skew=true" in capsys.readouterr().out
 
 
 def test_a_sliced_window_equals_a_whole_one(spark, monkeypatch):
@@ -111,7 +129,7 @@ def test_places_follow_the_score_and_then_the_tie_break(spark):
 
 
 def test_components_of_long_chains_a_star_and_loops(spark):
-    shuffled = Random(1).sample(range(-150, 150), 300)
+    shuffled = Random(1).sample(range(-5000, 0), 5000)
     groups = [shuffled, list(range(1000, 1100)), [2**62, 2**62 + 1]]
     edges = [edge for group in groups for edge in pairwise(group)] * 2
     edges += [(5999, leaf) for leaf in range(5000, 5999)] + [(7000, 7000)]

@@ -41,7 +41,7 @@ def test_order_lines_need_no_window_over_an_order(spark, sources, capsys):
     assert "Window" not in plan_of(jobs.order_lines_us(spark, sources["small"]), capsys)
 
 
-@pytest.mark.parametrize("limit", [0, 200])
+@pytest.mark.parametrize("limit", [2, 200])
 def test_lines_are_the_same_when_ids_are_too_many_to_broadcast(spark, sources, monkeypatch, limit):
     monkeypatch.setattr(joins, "MAX_BROADCAST_IDS", limit)
     lines = jobs.order_lines_us(spark, sources["odd"])
