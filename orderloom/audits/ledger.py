@@ -7,7 +7,7 @@ from orderloom.functions.money import as_number, or_zero
 from orderloom.ledger.state import COUNTERS, holds_state
 from orderloom.operators.attributes import pivot_attributes
 from orderloom.operators.joins import id_stripe, striped_join
-from orderloom.plans.items import SUBSCRIPTION
+from orderloom.plans.items import SUBSCRIPTION, typed_items
 from orderloom.plans.lines import invoice_number
 from orderloom.plans.orders import is_paid, order_headers
 from orderloom.plans.pending import LEDGER_KEY, is_processed, line_groups
@@ -36,7 +36,7 @@ def contradictions(store: Store, profile: StoreProfile) -> DataFrame:
     no_order = F.isnull("status")
     link_flags = {"no_order": no_order, "no_lines": no_order | F.isnull("line_count")}
     return (
-        entries.join(line_groups(store), LEDGER_KEY, "left")
+        entries.join(line_groups(typed_items(store)), LEDGER_KEY, "left")
         .join(order_headers(store), "order_id", "left")
         .withColumns(link_flags)
         .where(F.greatest(*link_flags, *row_flags))

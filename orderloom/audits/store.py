@@ -154,6 +154,7 @@ def colliding_skus(store: Store) -> DataFrame:
         .withColumn("warehouse_sku", warehouse_code(model.otherwise(F.col("cut_sku"))))
         .where(F.col("warehouse_sku") != "")
     )
+    # Only different spellings are gathered, not the posts that share one.
     spellings = coded.groupBy("warehouse_sku", "sku").count()
     codes = spellings.groupBy("warehouse_sku").agg(
         F.sort_array(F.collect_list("sku")).alias("raw_skus"), F.sum("count").alias("post_count")

@@ -65,12 +65,20 @@ def run_export(
     output: str,
     run_time: datetime,
     rules: ExportRules = STANDARD_RULES,
+    *,
     run: str | None = None,
+    orders: DataFrame | None = None,
 ) -> RunReport:
-    """Export a store's pending lines into the archive ``output`` and record them in its ledger.
-
-    The run is named after ``run_time`` unless ``run`` is given. Repeating a finished run changes
-    nothing. The archive's ledger is used once it has one, and until then ``store.ledger``.
+    """Export a store's pending lines and record them. Repeating a finished run changes nothing.
+
+    Args:
+        profile: The store's settings.
+        store: Its tables. Their ledger is used only until the archive has one.
+        output: The archive's folder.
+        run_time: The shop's wall-clock time, which new ledger rows carry.
+        rules: Options that do not depend on the store.
+        run: The run's name, by default the stamp of ``run_time``.
+        orders: Stored rows whose ``order_id`` limits the run to these orders.
     """
     archive = Archive(Location(store.spark, output), profile)
     ledger = StoredLedger(archive.ledger_folder, store.ledger)
@@ -78,7 +86,10 @@ def run_export(
     run = run or run_stamp(run_time)
     if run in archive.runs():
         return archive.report(run)
-    report = prepare_run(archive, store.replace(ledger=ledger.current()), run, run_time, rules)
+    store = store.replace(ledger=ledger.current())
+    if orders is not None:
+        store = only_orders(store, orders)
+    report = prepare_run(archive, store, run, run_time, rules)
     finish_runs(archive, ledger)
     return report
 
@@ -111,7 +122,9 @@ def prepare_run(
 
     report = replace(report, work=f"{run}-{uuid4().hex}")
     files = archive.files_of(report)
-    lines = materialize(_lines_to_handle(store, profile, backlog, rules))
+    handled = _orders_to_handle(backlog, profile, rules)
+    store = only_orders(store, handled)
+    lines = materialize(essential_columns(order_lines(store, profile, handled), profile))
 
     def write_feeds() -> None:
         if rules.boundary == Boundary.ADJACENT:
@@ -150,10 +163,8 @@ def changes_of(archive: Archive, run: str) -> DataFrame:
     return changes.spark.read.schema(f"{SCHEMAS['ledger']}, action string").parquet(changes.path)
 
 
-def _lines_to_handle(
-    store: Store, profile: StoreProfile, backlog: DataFrame, rules: ExportRules
-) -> DataFrame:
-    """The run's lines. Unpaid orders pile up for good, so they are only built if a rule asks."""
-    if rules.boundary == Boundary.ORDER and rules.ledger_scope == LedgerScope.EXPORTED:
-        backlog = with_status(backlog, profile.exported_statuses)
-    return essential_columns(order_lines(only_orders(store, backlog), profile, backlog), profile)
+def _orders_to_handle(backlog: DataFrame, profile: StoreProfile, rules: ExportRules) -> DataFrame:
+    """Unpaid orders pile up for good, so their lines are only built if a rule looks at them."""
+    if rules.boundary == Boundary.ADJACENT or rules.ledger_scope == LedgerScope.ALL:
+        return backlog
+    return with_status(backlog, profile.exported_statuses)

@@ -11,7 +11,7 @@ from orderloom.operators.joins import IdFilter
 from orderloom.plans.catalogue import SKU_KEY
 from orderloom.plans.items import LINE_TYPES, exportable_items, typed_items, with_order
 from orderloom.plans.orders import is_paid, order_headers
-from orderloom.sources.scratch import materialize
+from orderloom.sources.scratch import materialize, stage
 from orderloom.sources.store import Store
 
 # A lone pending line waits for a second one before an export goes ahead.
@@ -33,28 +33,28 @@ def is_processed() -> Column:
     return F.col("processed") == 1
 
 
-def line_groups(store: Store) -> DataFrame:
-    """``line_count`` and ``first_line`` for each order id and line type among the items."""
-    return (
-        typed_items(store)
-        .groupBy(*LEDGER_KEY)
-        .agg(F.count("*").alias("line_count"), F.min("order_item_id").alias("first_line"))
+def line_groups(items: DataFrame) -> DataFrame:
+    """``line_count`` and ``first_line`` for each order id and line type among typed items."""
+    return items.groupBy(*LEDGER_KEY).agg(
+        F.count("*").alias("line_count"), F.min("order_item_id").alias("first_line")
     )
 
 
-def pending_groups(store: Store) -> DataFrame:
+def pending_groups(items: DataFrame, ledger: DataFrame) -> DataFrame:
     """The line groups that no processed ledger row hides, whether or not they have an order."""
-    return _with_recorded(line_groups(store), store).where(F.isnull("recorded")).drop("recorded")
+    return _with_recorded(line_groups(items), ledger).where(F.isnull("recorded")).drop("recorded")
 
 
-def pending_orders(store: Store) -> DataFrame:
+def pending_orders(store: Store, items: DataFrame | None = None) -> DataFrame:
     """The backlog: one row per order with pending lines, of any status.
 
     Beside the header it has ``line_types``, ``line_count`` and ``first_line`` of those lines.
+    ``items`` are the store's typed items, if the caller has them already.
     """
+    items = typed_items(store) if items is None else items
     types = [F.when(F.bool_or(F.col("order_type") == name), name) for name in LINE_TYPES]
     lines = (
-        pending_groups(store)
+        pending_groups(items, store.ledger)
         .groupBy("order_id")
         .agg(
             F.array(*types).alias("line_types"),
@@ -86,20 +86,17 @@ def lines_of(backlog: DataFrame, items: DataFrame, store: Store) -> DataFrame:
 
 def pending_lines(store: Store) -> DataFrame:
     """One narrow row per pending line."""
-    return lines_of(pending_orders(store), typed_items(store, "variation_id"), store).select(
-        "order_item_id",
-        "order_id",
-        "order_date",
-        "status",
-        "order_type",
-        "variation_id",
-        "payment_flag",
+    items = typed_items(store, "variation_id")
+    items = stage(items.select("order_item_id", *LEDGER_KEY, "variation_id"))
+    return lines_of(pending_orders(store, items), items, store).select(
+        *("order_item_id", "order_id", "order_date", "status"),
+        *("order_type", "variation_id", "payment_flag"),
     )
 
 
 def run_counts(store: Store, min_lines: int = MIN_LINES) -> DataFrame:
     """One row that says what an export would find, and whether it would go ahead."""
-    groups = _with_recorded(line_groups(store), store)
+    groups = _with_recorded(line_groups(typed_items(store)), store.ledger)
     groups = groups.join(order_headers(store), "order_id", "left")
     has_order = F.col("status").isNotNull()
     pending = has_order & F.col("recorded").isNull()
@@ -133,14 +130,15 @@ def only_orders(store: Store, orders: DataFrame) -> Store:
         postmeta=store.postmeta.where(is_sku | order_ids.may_hold("post_id")),
         order_items=items,
         order_itemmeta=store.order_itemmeta.where(item_ids.may_hold("order_item_id")),
+        ledger=store.ledger.where(order_ids.may_hold("order_id")),
     )
 
 
-def _with_recorded(groups: DataFrame, store: Store) -> DataFrame:
+def _with_recorded(groups: DataFrame, ledger: DataFrame) -> DataFrame:
     """Add ``recorded``, true or null.
 
     Spark would move an anti join below the aggregation of the groups, and so shuffle all lines
     of a huge order to one task. It leaves an outer join where it is.
     """
-    recorded = store.ledger.where(is_processed()).select(*LEDGER_KEY).distinct()
+    recorded = ledger.where(is_processed()).select(*LEDGER_KEY).distinct()
     return groups.join(recorded.withColumn("recorded", F.lit(True)), LEDGER_KEY, "left")

@@ -107,6 +107,7 @@ def revenue_with_subtotals(store: Store) -> DataFrame:
         F.sum(line_figure("tax")).alias("tax"),
     )
     orders = typed_orders(store, "channel", "currency_code").where("paid")
+    # An order has at most one row per line type here.
     first_type = F.min("order_type").over(Window.partitionBy("order_id"))
     parts = parts.withColumn("stands_for_order", F.col("order_type") == first_type)
 

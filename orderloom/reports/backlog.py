@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.dates import UNDATED, day_of, month_of, seconds_between
 from orderloom.operators.quantiles import quantile_summary
+from orderloom.plans.items import typed_items
 from orderloom.plans.orders import order_headers
 from orderloom.plans.pending import LEDGER_KEY, is_processed, pending_groups
 from orderloom.sources.store import Store
@@ -25,7 +26,7 @@ def backlog_by_age(store: Store, today: date) -> DataFrame:
         .otherwise("91+")
     )
     return (
-        pending_groups(store)
+        pending_groups(typed_items(store), store.ledger)
         .join(order_headers(store), "order_id")
         .groupBy("status", "order_type", band.alias("age_band"))
         .agg(

@@ -21,6 +21,7 @@ def cohort_retention(store: Store) -> DataFrame:
     """How many customers of each first month order again in each later month."""
     orders = paid_dated_orders(store, "customer_id", "channel").dropna(subset="customer_id")
     active_months = orders.groupBy("customer_id", "channel", "order_month").count()
+    # A customer has one row per month here, however many orders they place.
     first_month = F.min("order_month").over(Window.partitionBy("customer_id"))
     cells = (
         active_months.withColumn("cohort_month", first_month)

@@ -38,6 +38,7 @@ def rolling_demand(store: Store) -> DataFrame:
         .groupBy("sku", day_of("order_date").alias("order_day"))
         .agg(exact_sum("units").alias("units"))
     )
+    # A SKU has one row per day here, however often it sells.
     days = Window.partitionBy("sku").orderBy(F.unix_date("order_day"))
 
     def trailing(length: int) -> Column:
@@ -54,6 +55,7 @@ def best_sellers_by_state(store: Store, places: int = TOP_SKUS) -> DataFrame:
         .groupBy(*destination, "sku")
         .agg(exact_sum("units").alias("units"), F.count_distinct("order_id").alias("order_count"))
     )
+    # Spark applies the limit on the place before the shuffle as well.
     ranking = Window.partitionBy(*destination).orderBy(F.desc("units"), "sku")
     ranked = totals.withColumn("place", F.row_number().over(ranking))
     return ranked.where(F.col("place") <= places).select(

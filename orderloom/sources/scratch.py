@@ -34,8 +34,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 def stage(rows: DataFrame) -> DataFrame:
     """As ``materialize``, but through a Parquet table, whose true size Spark then knows.
 
-    A checkpoint keeps the size estimate of its plan. In a loop of self-joins that estimate is
-    squared again and again, until merely computing it takes longer than the job.
+    It is quicker for many narrow rows, and slower for few or wide ones. Loops need it, because
+    a checkpoint keeps the size estimate of its plan, which each self-join squares until merely
+    computing it takes longer than the job.
     """
     spark = rows.sparkSession
     path = Location(spark, shared_folder(spark)).fresh("stage").path

@@ -52,6 +52,7 @@ def count_statuses_hourly(changes: DataFrame, folder: Location) -> DataStreamWri
     A stream cannot count distinct values. So each change is split into a sighting of its id and
     one of its order, and each batch adds the sightings that it is the first to bring. These come
     from an aggregation since, unlike ``dropDuplicates``, that merges copies before the shuffle.
+    The current time is the same throughout a batch, so a new sighting has been seen at one only.
     """
     table = hourly_table(folder)
     sightings = status_changes(changes).select(

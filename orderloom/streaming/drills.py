@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.defaults import RUN_TIME
 from orderloom.ledger.state import StoredLedger
 from orderloom.profiles import US
 from orderloom.sources.archive import Archive, RunReport
@@ -34,7 +35,7 @@ def stream_ledger_restart(spark: SparkSession, source: str) -> DataFrame:
             raise PlannedStop(report.run)
 
     for (changes,) in deliveries(open_store(), ["order_changes"], archive.folder / "inbox"):
-        writer = export_announced_orders(changes, open_store, archive, after_batch=stop_once)
+        writer = export_announced_orders(changes, open_store, archive, stop_once, lambda: RUN_TIME)
         try:
             drain(writer)
         except StreamingQueryException as error:

@@ -4,10 +4,12 @@ The tables arrive in several deliveries. The stream stops after each, and resume
 progress for the next.
 """
 
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.defaults import RUN_TIME
 from orderloom.export.summaries import records_per_order
 from orderloom.profiles import US, StoreProfile
 from orderloom.sources.archive import Archive
@@ -22,13 +24,17 @@ from orderloom.streaming.subscriptions import counter_table, track_subscriptions
 
 
 def stream_export(
-    spark: SparkSession, source: str, output: str | None = None, profile: StoreProfile = US
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    run_time: datetime = RUN_TIME,
+    profile: StoreProfile = US,
 ) -> DataFrame:
     """Export each announced order once, and count its records in the published feeds."""
     open_store = partial(read_store, spark, source)
     archive = Archive(output_folder(spark, output), profile)
     for (changes,) in deliveries(open_store(), ["order_changes"], archive.folder / "inbox"):
-        drain(export_announced_orders(changes, open_store, archive))
+        drain(export_announced_orders(changes, open_store, archive, clock=lambda: run_time))
     return records_per_order(archive, archive.published_runs())
 
 
