@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from orderloom.audits.ledger import changed_after_export, contradictions, recorded_while_unpaid
 from orderloom.audits.orders import (
+    DELIVERY_COLUMNS,
     address_variants,
     double_submissions,
     opened_repeatedly,
@@ -12,11 +13,11 @@ from orderloom.audits.orders import (
 )
 from orderloom.audits.reconciliation import reconcile_feeds, reconcile_shipping, reconcile_totals
 from orderloom.audits.store import broken_links, colliding_skus, key_profile, repeated_attributes
+from orderloom.cluster.scratch import materialize, output_folder
 from orderloom.export.extracts import pending_feeds, write_edition
 from orderloom.plans.lines import pending_order_lines
 from orderloom.profiles import US, StoreProfile
 from orderloom.sources.archive import Archive
-from orderloom.sources.scratch import materialize, output_folder
 from orderloom.sources.store import read_store
 from orderloom.sources.versioned import publish_table
 
@@ -61,7 +62,8 @@ def pending_line_validation(
     spark: SparkSession, source: str, output: str | None = None, profile: StoreProfile = US
 ) -> DataFrame:
     """Publish paid pending lines in two folders: accepted, and quarantined with their reasons."""
-    lines = pending_order_lines(read_store(spark, source), profile, profile.goods_statuses)
+    store = read_store(spark, source)
+    lines = pending_order_lines(store, profile, profile.goods_statuses, DELIVERY_COLUMNS)
     judged = validate_lines(materialize(lines))
     verdict = F.when(F.col("quarantined"), "quarantined").otherwise("accepted")
     folder = output_folder(spark, output) / "validated_lines"

@@ -3,22 +3,24 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.cluster.scratch import stage
 from orderloom.functions.dates import seconds_between
 from orderloom.functions.money import as_number, is_number
 from orderloom.functions.text import digits_of, is_blank, simplified
-from orderloom.operators.joins import id_stripe, striped_join
 from orderloom.operators.sequences import SlicedWindow
 from orderloom.operators.similar_text import similar_pairs
 from orderloom.plans.boundaries import pending_adjacent_flags
 from orderloom.plans.facts import paid_dated_orders
-from orderloom.plans.feeds import with_status
-from orderloom.plans.orders import order_attributes, order_headers
+from orderloom.plans.orders import DELIVERY_FIELDS, order_attributes, order_headers, with_status
 from orderloom.plans.pending import PAYMENT_LINE
 from orderloom.profiles import StoreProfile
 from orderloom.sources.store import Store
 
-# Without any of these a parcel cannot be delivered.
-DELIVERY_FIELDS = ("ship_address_1", "ship_city", "ship_postcode", "ship_country")
+# The line columns that it takes to pick and deliver a line, or to see what is wrong with it.
+DELIVERY_COLUMNS = (
+    *("order_item_id", "order_id", "invoice_no", "model", "warehouse_sku", "description"),
+    *("quantity", "amount", "ship_name", "ship_address_2", "ship_state", *DELIVERY_FIELDS),
+)
 # A like order within this many seconds is taken for a second click on the checkout button.
 RESUBMIT_SECONDS = 600
 
@@ -37,10 +39,10 @@ def validate_lines(lines: DataFrame) -> DataFrame:
         "no_sku": is_blank("model"),
     }
     reasons = F.array_compact(F.array(*[F.when(fault, name) for name, fault in faults.items()]))
-    judged = lines.withColumn("reasons", reasons)
-    held = judged.where(F.size("reasons") > 0).select("order_id").distinct()
-    held = held.withColumn("quarantined", F.lit(True))
-    marked = striped_join(judged, held, ["order_id"], id_stripe("order_item_id"), "left")
+    held = lines.where(F.greatest(*faults.values())).select("order_id").distinct()
+    # Once staged, few held orders are broadcast, and with many Spark can split a huge order.
+    held = stage(held.withColumn("quarantined", F.lit(True)))
+    marked = lines.withColumn("reasons", reasons).join(held, "order_id", "left")
     return marked.fillna(False, "quarantined")
 
 

@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.cluster.locations import Location
 from orderloom.functions.money import SUM_TYPE, as_number, exact_sum, or_zero, within_a_cent
 from orderloom.plans.extras import with_item_extras
 from orderloom.plans.facts import line_figure, typed_orders
@@ -12,7 +13,6 @@ from orderloom.plans.items import exportable_items, is_shipping_item, with_item_
 from orderloom.plans.orders import order_headers
 from orderloom.profiles import MERCHANT, PAYMENTS, WAREHOUSE, StoreProfile
 from orderloom.sources.feed_files import read_feed
-from orderloom.sources.locations import Location
 from orderloom.sources.store import Store
 
 # For each feed, the figures taken from it and the field that each is read from.

@@ -1,20 +1,21 @@
 """Checks on the shop's raw tables."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.cluster.concurrency import in_parallel
+from orderloom.cluster.scratch import stage
 from orderloom.functions.money import is_number
 from orderloom.functions.skus import warehouse_code
 from orderloom.functions.text import or_empty
-from orderloom.operators.joins import id_stripe, rows_with_keys, striped_join
+from orderloom.operators.joins import rows_with_keys
 from orderloom.plans.catalogue import sku_catalogue
 from orderloom.plans.extras import order_referrals
 from orderloom.plans.items import exportable_items
 from orderloom.plans.orders import ORDER_POST, order_headers
 from orderloom.sources.schemas import id_column
-from orderloom.sources.scratch import stage
 from orderloom.sources.store import Store
 
 PRODUCT_POST = "product"
@@ -32,24 +33,21 @@ def broken_links(store: Store) -> DataFrame:
     )
     orders = order_headers(store).withColumnRenamed("order_id", "id")
     with_lines = exportable_items(store).select(F.col("order_id").alias("id")).distinct()
-    referrals = order_referrals(store.referrals)
+    referrals, item_meta = order_referrals(store.referrals), store.order_itemmeta
 
     missing, is_order = F.col("kind").isNull(), F.col("kind").eqNullSafe(ORDER_POST)
     item_rule = F.when(missing, "no_post").when(~is_order, "not_an_order")
+    links = [
+        ("referrals", referrals, "order_id", posts, F.when(~is_order, "no_order")),
+        ("order_items", store.order_items, "order_id", posts, item_rule),
+        ("postmeta", store.postmeta, "post_id", posts, F.when(missing, "no_post")),
+        ("order_itemmeta", item_meta, "order_item_id", items, F.when(missing, "no_item")),
+    ]
     findings = [
         _findings("posts", orders.where(F.isnull("order_date")), F.lit("no_date")),
         _findings("posts", orders.join(with_lines, "id", "left_anti"), F.lit("no_lines")),
         _findings("referrals", referrals.where(F.isnull("order_id")), F.lit("bad_reference")),
-        _dangling("referrals", referrals, "order_id", posts, F.when(~is_order, "no_order")),
-        _dangling("order_items", store.order_items, "order_id", posts, item_rule),
-        _dangling("postmeta", store.postmeta, "post_id", posts, F.when(missing, "no_post")),
-        _dangling(
-            "order_itemmeta",
-            store.order_itemmeta,
-            "order_item_id",
-            items,
-            F.when(missing, "no_item"),
-        ),
+        *in_parallel(store.spark, *[partial(_dangling, *link) for link in links]),
     ]
     return reduce(DataFrame.unionByName, findings)
 
@@ -62,12 +60,14 @@ def _findings(table: str, rows: DataFrame, rule: Column) -> DataFrame:
 def _dangling(
     table: str, rows: DataFrame, link: str, targets: DataFrame, rule: Column
 ) -> DataFrame:
-    """Judge each distinct link once, then fetch the rows of the few that break the rule."""
+    """Judge each distinct link once, then fetch the rows of those that break the rule.
+
+    These are staged. Spark then sees when they are few, and does not shuffle the table's rows.
+    """
     links = rows.select(id_column(table), F.col(link).alias("target"))
     judged = links.select("target").distinct().join(targets, "target", "left")
-    broken = judged.select("target", rule.alias("rule")).dropna()
-    found = striped_join(links, broken, ["target"], id_stripe(id_column(table)))
-    return _findings(table, found, F.col("rule"))
+    broken = stage(judged.select("target", rule.alias("rule")).dropna())
+    return _findings(table, links.join(broken, "target"), F.col("rule"))
 
 
 def meta_rows(store: Store) -> DataFrame:

@@ -9,6 +9,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 
 from orderloom.audits import jobs as audit_jobs
+from orderloom.cluster.session import build_session
 from orderloom.export import drills as export_drills
 from orderloom.export import jobs as export_jobs
 from orderloom.ledger import jobs as ledger_jobs
@@ -16,7 +17,6 @@ from orderloom.models import jobs as model_jobs
 from orderloom.plans import jobs as plan_jobs
 from orderloom.profiles import PROFILES, StoreProfile
 from orderloom.reports import jobs as report_jobs
-from orderloom.session import build_session
 from orderloom.streaming import drills as streaming_drills
 from orderloom.streaming import jobs as streaming_jobs
 

@@ -4,7 +4,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.sources.locations import Location
+from orderloom.cluster.locations import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

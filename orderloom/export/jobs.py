@@ -5,17 +5,17 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.cluster.concurrency import in_parallel
+from orderloom.cluster.scratch import materialize, output_folder
 from orderloom.defaults import RUN_TIME
 from orderloom.export import extracts
 from orderloom.export.run import LEGACY_RULES, STANDARD_RULES, ExportRules, run_export
 from orderloom.export.summaries import archive_contents, run_summary
 from orderloom.ledger.state import StoredLedger
-from orderloom.operators.concurrency import in_parallel
 from orderloom.plans.orders import as_of
 from orderloom.profiles import CA, MERCHANT, PAYMENTS, PROFILES, US, WAREHOUSE, StoreProfile
 from orderloom.sources.archive import Archive, run_stamp
 from orderloom.sources.feed_files import read_records
-from orderloom.sources.scratch import materialize, output_folder
 from orderloom.sources.snapshot import read_checked_store, table_figures, write_snapshot
 from orderloom.sources.store import read_store
 
@@ -132,7 +132,7 @@ def _run(
 ) -> DataFrame:
     store, archive = read_store(spark, source), Archive(output_folder(spark, output), profile)
     report = run_export(profile, store, archive.output.path, run_time, rules)
-    return run_summary(archive, StoredLedger(archive.ledger_folder, store.ledger), report)
+    return run_summary(archive, StoredLedger(archive, store), report)
 
 
 def _single_feed(

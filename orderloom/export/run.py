@@ -18,20 +18,21 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.cluster.concurrency import in_parallel
+from orderloom.cluster.locations import Location
+from orderloom.cluster.scratch import materialize
 from orderloom.ledger.recording import LedgerScope, commit_changes, ledger_changes
 from orderloom.ledger.state import StoredLedger
-from orderloom.operators.concurrency import in_parallel
 from orderloom.plans.boundaries import flag_adjacent_lines, flag_first_lines
-from orderloom.plans.feeds import all_feeds, essential_columns, with_status
+from orderloom.plans.feeds import FEED_BUILDERS, all_feeds, feed_columns
 from orderloom.plans.items import exportable_items
 from orderloom.plans.lines import order_lines
+from orderloom.plans.orders import with_status
 from orderloom.plans.pending import MIN_LINES, only_orders, pending_orders
 from orderloom.profiles import StoreProfile
 from orderloom.sources.archive import Archive, RunReport, run_stamp
 from orderloom.sources.feed_files import draft_feeds, publish_feeds
-from orderloom.sources.locations import Location
 from orderloom.sources.schemas import SCHEMAS
-from orderloom.sources.scratch import materialize
 from orderloom.sources.store import Store
 from orderloom.sources.versioned import ConcurrentWriteError
 
@@ -81,7 +82,7 @@ def run_export(
         orders: Stored rows whose ``order_id`` limits the run to these orders.
     """
     archive = Archive(Location(store.spark, output), profile)
-    ledger = StoredLedger(archive.ledger_folder, store.ledger)
+    ledger = StoredLedger(archive, store)
     finish_runs(archive, ledger)
     run = run or run_stamp(run_time)
     if run in archive.runs():
@@ -124,7 +125,8 @@ def prepare_run(
     files = archive.files_of(report)
     handled = _orders_to_handle(backlog, profile, rules)
     store = only_orders(store, handled)
-    lines = materialize(essential_columns(order_lines(store, profile, handled), profile))
+    columns = [*feed_columns(profile, FEED_BUILDERS), "order_type", "variation_id"]
+    lines = materialize(order_lines(store, profile, handled, columns))
 
     def write_feeds() -> None:
         if rules.boundary == Boundary.ADJACENT:

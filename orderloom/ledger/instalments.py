@@ -15,9 +15,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.cluster.scratch import materialize
 from orderloom.ledger.state import COUNTERS
 from orderloom.operators.sequences import SlicedWindow
-from orderloom.sources.scratch import materialize
 
 # The most instalments of one order that are folded at a time.
 PAGE_SIZE = 100_000

@@ -8,13 +8,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.cluster.scratch import materialize, output_folder
 from orderloom.defaults import RUN_TIME
 from orderloom.ledger import recording, subscriptions
 from orderloom.ledger.state import LEDGER_COLUMNS, StoredLedger, compacted
 from orderloom.plans.pending import MIN_LINES, pending_lines
 from orderloom.profiles import US, StoreProfile
 from orderloom.sources.archive import Archive, run_stamp
-from orderloom.sources.scratch import materialize, output_folder
 from orderloom.sources.store import Store, read_store
 from orderloom.sources.versioned import publish_table
 
@@ -82,5 +82,4 @@ def ledger_compact(
 
 
 def _ledger(store: Store, output: str | None, profile: StoreProfile) -> StoredLedger:
-    archive = Archive(output_folder(store.spark, output), profile)
-    return StoredLedger(archive.ledger_folder, store.ledger)
+    return StoredLedger(Archive(output_folder(store.spark, output), profile), store)

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import wall_clock
 from orderloom.ledger.state import LEDGER_COLUMNS, StoredLedger, holds_state
 from orderloom.ledger.subscriptions import INSERT, UPDATE, counters_from_lines
-from orderloom.plans.feeds import with_status
 from orderloom.plans.items import SUBSCRIPTION
 from orderloom.plans.lines import invoice_number
+from orderloom.plans.orders import with_status
 from orderloom.plans.pending import LEDGER_KEY
 from orderloom.profiles import StoreProfile
 from orderloom.sources.store import Store

@@ -9,8 +9,9 @@ from orderloom.operators.attributes import last_per_key
 from orderloom.operators.joins import rows_with_keys
 from orderloom.plans.items import SUBSCRIPTION
 from orderloom.plans.pending import LEDGER_KEY, is_processed
-from orderloom.sources.locations import Location
+from orderloom.sources.archive import Archive
 from orderloom.sources.schemas import column_types
+from orderloom.sources.store import Store
 from orderloom.sources.versioned import VersionedTable
 
 LEDGER_COLUMNS = tuple(column_types("ledger"))
@@ -53,11 +54,11 @@ def compacted(ledger: DataFrame) -> DataFrame:
 
 
 class StoredLedger:
-    """A ledger that changes by versions. ``initial`` is current until the first is committed."""
+    """A store's ledger in an archive. The shop's own is current until a version is committed."""
 
-    def __init__(self, folder: Location, initial: DataFrame) -> None:
-        self.table = VersionedTable(folder, LEDGER_KEY)
-        self.initial = initial
+    def __init__(self, archive: Archive, store: Store) -> None:
+        self.table = VersionedTable(archive.ledger_folder, LEDGER_KEY)
+        self.initial = store.ledger
 
     def current(self) -> DataFrame:
         """The rows of the current version."""

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.cluster.scratch import materialize
 from orderloom.functions.dates import day_of, months_apart
 from orderloom.functions.skus import terms_of
 from orderloom.functions.text import as_id
@@ -15,7 +16,6 @@ from orderloom.plans.catalogue import subscription_terms
 from orderloom.plans.items import SUBSCRIPTION
 from orderloom.plans.orders import is_paid, order_headers
 from orderloom.plans.pending import LEDGER_KEY, is_processed
-from orderloom.sources.scratch import materialize
 from orderloom.sources.store import Store
 
 INSERT = "insert"

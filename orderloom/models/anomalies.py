@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.audits.orders import DELIVERY_FIELDS
+from orderloom.cluster.scratch import materialize
 from orderloom.functions.parties import card_brand
 from orderloom.functions.text import is_blank, simplified
 from orderloom.operators.joins import hash_stripe, striped_join
@@ -19,9 +19,9 @@ from orderloom.operators.sequences import with_place
 from orderloom.plans.facts import line_figure, typed_orders
 from orderloom.plans.items import detailed_items, is_shipping_item, with_order
 from orderloom.plans.lines import item_code
+from orderloom.plans.orders import DELIVERY_FIELDS
 from orderloom.plans.pending import pending_orders
 from orderloom.profiles import StoreProfile
-from orderloom.sources.scratch import materialize
 from orderloom.sources.store import Store
 
 # A trait is given as a reason if the commonest value is about 55 times as frequent, or more.

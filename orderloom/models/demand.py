@@ -9,10 +9,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.cluster.scratch import materialize
 from orderloom.functions.dates import day_of
 from orderloom.functions.money import exact_sum, or_zero
 from orderloom.plans.facts import sold_goods
-from orderloom.sources.scratch import materialize
 from orderloom.sources.store import Store
 
 WEEKS_AHEAD = 4

@@ -9,11 +9,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.cluster.scratch import materialize
 from orderloom.functions.dates import day_of
 from orderloom.functions.text import or_empty, simplified
 from orderloom.plans.facts import typed_orders
 from orderloom.profiles import CANCELLED, FAILED, PAID_STATUSES, REFUNDED
-from orderloom.sources.scratch import materialize
 from orderloom.sources.store import Store
 
 HASHED_FEATURES = 1024

@@ -11,11 +11,11 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderloom.cluster.scratch import materialize
 from orderloom.functions.dates import day_of
 from orderloom.operators.joins import follow_link
 from orderloom.operators.sequences import with_place
 from orderloom.plans.facts import sold_goods
-from orderloom.sources.scratch import materialize
 from orderloom.sources.store import Store
 
 PLACES = 5

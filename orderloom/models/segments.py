@@ -8,10 +8,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.cluster.scratch import materialize
 from orderloom.functions.dates import day_of
 from orderloom.functions.money import exact_sum
 from orderloom.plans.facts import paid_dated_orders
-from orderloom.sources.scratch import materialize
 from orderloom.sources.store import Store
 
 SEGMENTS = 5

@@ -7,8 +7,8 @@ about log n passes even for a chain of n nodes, and never adds to the number of
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.cluster.scratch import stage
 from orderloom.operators.joins import follow_link
-from orderloom.sources.scratch import stage
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.sources.scratch import materialize
+from orderloom.cluster.scratch import materialize
 
 # Baskets with up to this many frequent items are always expanded.
 ORDINARY_WIDTH = 32

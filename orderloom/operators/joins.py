@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.sources.scratch import stage
+from orderloom.cluster.scratch import stage
 
 # The most tasks over which the rows of one key are spread.
 STRIPES = 4096

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from orderloom.sources.scratch import materialize
+from orderloom.cluster.scratch import materialize
 
 # A quantile's rank is off by at most the group's size divided by this.
 ACCURACY = 1000

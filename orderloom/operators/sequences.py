@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from orderloom.sources.scratch import materialize
+from orderloom.cluster.scratch import materialize
 
 SLICE_ROWS = 65_536
 # Up to this rank, Spark drops a group's later rows before the shuffle.

@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.cluster.scratch import materialize
 from orderloom.operators.joins import hash_stripe, striped_join
-from orderloom.sources.scratch import materialize
 
 MAX_DISTANCE = 2
 # In a block of up to this many texts, comparing is cheaper than making signatures.

@@ -13,11 +13,12 @@ from orderloom.sources.store import Store
 
 
 def flag_first_lines(lines: DataFrame) -> DataFrame:
-    """Add ``shows_affiliate`` and ``needs_packaging`` so that each falls once per order."""
+    """Add ``shows_affiliate``, and ``needs_packaging`` if the role is there, once per order."""
     first = F.col("payment_flag") == PAYMENT_LINE
-    return lines.withColumns(
-        {"shows_affiliate": first, "needs_packaging": first & ~is_wholesale("user_role")}
-    )
+    flags = {"shows_affiliate": first}
+    if "user_role" in lines.columns:
+        flags["needs_packaging"] = first & ~is_wholesale("user_role")
+    return lines.withColumns(flags)
 
 
 def flag_adjacent_lines(lines: DataFrame, profile: StoreProfile) -> DataFrame:

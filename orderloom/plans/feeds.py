@@ -3,7 +3,7 @@
 A feed has ``order_item_id`` (and ``slot``) to order it, then its layout's fields as text.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,28 +12,27 @@ from orderloom.functions.dates import clock_text
 from orderloom.functions.skus import SHIPPING_SKU
 from orderloom.functions.text import sql_text
 from orderloom.layouts import Field, Layout
+from orderloom.plans.lines import LINE_COLUMNS
+from orderloom.plans.orders import with_status
 from orderloom.plans.pending import PAYMENT_LINE
 from orderloom.profiles import MERCHANT, PAYMENTS, WAREHOUSE, StoreProfile
 
 # What a packaging row shows in place of its line's figures.
 PACKAGING_FIGURES = {"quantity": "1", "price": "0.00", "amount": "0.00", "item_tax": "0.00"}
-# Line columns that decide what is printed or recorded.
-_STEERING_COLUMNS = {
-    *("order_item_id", "order_id", "order_type", "variation_id"),
-    *("status", "user_role", "payment_flag", "warehouse_sku"),
-}
+# The line columns that ``pick_rows`` works with.
+PICK_COLUMNS = (
+    *("status", "payment_flag", "user_role", "warehouse_sku", "description"),
+    *PACKAGING_FIGURES,
+)
 
 
-def with_status(rows: DataFrame, statuses: Sequence[str]) -> DataFrame:
-    """The lines or orders whose status is one of the given ones."""
-    return rows.where(F.col("status").isin(*statuses))
-
-
-def essential_columns(lines: DataFrame, profile: StoreProfile) -> DataFrame:
-    """The lines without the columns that neither the store's feeds nor the ledger use."""
-    layouts = profile.layouts.values()
-    printed = {field.copies or field.name for layout in layouts for field in layout}
-    return lines.drop(*(set(lines.columns) - printed - _STEERING_COLUMNS))
+def feed_columns(profile: StoreProfile, feeds: Collection[str]) -> list[str]:
+    """The line columns that the named feeds print or depend on."""
+    needed = {"order_item_id", "order_id", "status", "payment_flag"}
+    needed |= {field.copies or field.name for feed in feeds for field in profile.layouts[feed]}
+    if WAREHOUSE in feeds:
+        needed |= set(PICK_COLUMNS)
+    return [name for name in LINE_COLUMNS if name in needed]
 
 
 def add_packaging(lines: DataFrame, packaging: Sequence[str]) -> DataFrame:
@@ -53,12 +52,17 @@ def add_packaging(lines: DataFrame, packaging: Sequence[str]) -> DataFrame:
     )
 
 
-def warehouse_feed(lines: DataFrame, profile: StoreProfile) -> DataFrame:
-    """The pick list. Packaging stays even where the shipping line that caused it is left out."""
+def pick_rows(lines: DataFrame, profile: StoreProfile) -> DataFrame:
+    """What the warehouse picks. Packaging stays even if the line that caused it is left out."""
     rows = add_packaging(with_status(lines, profile.goods_statuses), profile.packaging)
-    if not profile.picks_shipping_lines:
-        rows = rows.where(F.col("warehouse_sku") != SHIPPING_SKU)
-    return render(rows, profile.layouts[WAREHOUSE], "order_item_id", "slot")
+    if profile.picks_shipping_lines:
+        return rows
+    return rows.where(F.col("warehouse_sku") != SHIPPING_SKU)
+
+
+def warehouse_feed(lines: DataFrame, profile: StoreProfile) -> DataFrame:
+    """The pick list."""
+    return render(pick_rows(lines, profile), profile.layouts[WAREHOUSE], "order_item_id", "slot")
 
 
 def merchant_feed(lines: DataFrame, profile: StoreProfile) -> DataFrame:

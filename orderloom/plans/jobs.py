@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.cluster.locations import Location
+from orderloom.cluster.scratch import output_folder
 from orderloom.plans import catalogue, extras, facts, items, lines, orders, pending, statuses
 from orderloom.plans.boundaries import pending_adjacent_flags
 from orderloom.profiles import CA, US
-from orderloom.sources.locations import Location
-from orderloom.sources.scratch import output_folder
 from orderloom.sources.store import read_store
 from orderloom.sources.versioned import publish_table
 

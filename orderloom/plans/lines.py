@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.cluster.scratch import materialize
 from orderloom.functions.money import unit_price
 from orderloom.functions.skus import SHIPPING_SKU, warehouse_code, without_markers, without_terms
 from orderloom.functions.text import or_null
@@ -15,12 +16,11 @@ from orderloom.plans.orders import (
     ORDER_KEYS,
     order_headers,
     with_attributes,
-    with_names,
     with_role,
+    with_status,
 )
 from orderloom.plans.pending import lines_of, only_orders, pending_orders
 from orderloom.profiles import StoreProfile
-from orderloom.sources.scratch import materialize
 from orderloom.sources.store import Store
 
 # The only two descriptions that a shipping line can have.
@@ -93,16 +93,15 @@ def priced_lines(store: Store, profiles: Sequence[StoreProfile]) -> DataFrame:
     return with_charges(lines).select("order_item_id", "order_id", *codes, *priced)
 
 
-def order_lines(store: Store, profile: StoreProfile, backlog: DataFrame) -> DataFrame:
-    """The full lines that a backlog stands for.
+def order_lines(
+    store: Store, profile: StoreProfile, backlog: DataFrame, columns: Sequence[str] = LINE_COLUMNS
+) -> DataFrame:
+    """The lines that a backlog stands for. Only what the given columns need is read.
 
     Everything about an order is gathered on one row per order first, so the lines go through
     a single join on the order.
     """
-    attributes = [name for name in LINE_COLUMNS if name in ORDER_KEYS]
-    orders = with_attributes(backlog, store, attributes)
-    orders = with_affiliate_amount(with_item_extras(orders, store), store)
-    orders = with_role(with_names(orders), store)
+    orders = _order_details(backlog, store, columns)
     items = priced_items(store).withColumn("model", item_code(profile))
     lines = with_charges(lines_of(orders, items, store)).withColumns(
         {
@@ -113,15 +112,24 @@ def order_lines(store: Store, profile: StoreProfile, backlog: DataFrame) -> Data
             "shipping_code": F.when(is_shipping_item(), F.col("shipping_code")),
         }
     )
-    return lines.selectExpr(*LINE_COLUMNS)
+    return lines.selectExpr(*columns)
 
 
 def pending_order_lines(
-    store: Store, profile: StoreProfile, statuses: Sequence[str] | None = None
+    store: Store,
+    profile: StoreProfile,
+    statuses: Sequence[str] | None = None,
+    columns: Sequence[str] = LINE_COLUMNS,
 ) -> DataFrame:
-    """The full pending lines of orders with one of the statuses, by default of all."""
+    """The pending lines of orders with one of the statuses, by default of all."""
     backlog = pending_orders(store)
-    if statuses is not None:
-        backlog = backlog.where(F.col("status").isin(*statuses))
-    backlog = materialize(backlog)
-    return order_lines(only_orders(store, backlog), profile, backlog)
+    backlog = materialize(backlog if statuses is None else with_status(backlog, statuses))
+    return order_lines(only_orders(store, backlog), profile, backlog, columns)
+
+
+def _order_details(orders: DataFrame, store: Store, columns: Sequence[str]) -> DataFrame:
+    attributes = [name for name in columns if name in ORDER_KEYS or name in NAME_PARTS]
+    orders = with_item_extras(with_attributes(orders, store, ["customer_id", *attributes]), store)
+    if "affiliate_amount" in columns:
+        orders = with_affiliate_amount(orders, store)
+    return with_role(orders, store) if "user_role" in columns else orders

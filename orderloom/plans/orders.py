@@ -1,6 +1,6 @@
 """Orders: their headers, their attributes and the people on them."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -51,6 +51,9 @@ ORDER_KEYS = {
     "reference_num": "_wc_moneris_reference_num",
 }
 
+# Without any of these a parcel cannot be delivered.
+DELIVERY_FIELDS = ("ship_address_1", "ship_city", "ship_postcode", "ship_country")
+
 # Each printed name and the attributes that it is made of, in order.
 NAME_PARTS = {
     "bill_name": ("bill_company", "bill_first_name", "bill_last_name"),
@@ -64,6 +67,11 @@ def is_paid(status: str = "status") -> Column:
     return F.col(status).isin(*PAID_STATUSES)
 
 
+def with_status(rows: DataFrame, statuses: Collection[str]) -> DataFrame:
+    """The orders or lines whose status is one of the given ones."""
+    return rows.where(F.col("status").isin(*statuses))
+
+
 def as_of(store: Store, moment: datetime) -> Store:
     """The store without the posts created after a moment. Undated ones stay."""
     created = F.col("post_date")
@@ -80,16 +88,21 @@ def order_headers(store: Store) -> DataFrame:
     )
 
 
-def with_attributes(orders: DataFrame, store: Store, names: Iterable[str]) -> DataFrame:
-    """Add the named attributes as stored text. Only their keys' rows are read."""
-    keys = {name: ORDER_KEYS[name] for name in names}
+def with_attributes(orders: DataFrame, store: Store, names: Collection[str]) -> DataFrame:
+    """Add the named attributes as stored text. Only their keys' rows are read.
+
+    A printed name can be asked for too, and brings the attributes that it is made of.
+    """
+    keys = {part: ORDER_KEYS[part] for name in names for part in NAME_PARTS.get(name, [name])}
     if not keys:
         return orders
     meta = store.postmeta.withColumnRenamed("post_id", "order_id")
-    return orders.join(pivot_attributes(meta, "order_id", keys), "order_id", "left")
+    printed = {name: printed_name(*NAME_PARTS[name]) for name in names if name in NAME_PARTS}
+    wide = orders.join(pivot_attributes(meta, "order_id", keys), "order_id", "left")
+    return wide.withColumns(printed)
 
 
-def order_attributes(store: Store, names: Iterable[str] = tuple(ORDER_KEYS)) -> DataFrame:
+def order_attributes(store: Store, names: Collection[str] = tuple(ORDER_KEYS)) -> DataFrame:
     """One wide row per order: its header and the named attributes."""
     return with_attributes(order_headers(store), store, names)
 
@@ -108,15 +121,9 @@ def with_role(orders: DataFrame, store: Store) -> DataFrame:
     return linked.withColumn("user_role", or_empty("user_role"))
 
 
-def with_names(orders: DataFrame) -> DataFrame:
-    """Add the bill-to, ship-to and payer names."""
-    return orders.withColumns({name: printed_name(*parts) for name, parts in NAME_PARTS.items()})
-
-
 def order_parties(store: Store) -> DataFrame:
     """Each order's customer role, printed names and card brand."""
-    name_parts = [part for parts in NAME_PARTS.values() for part in parts]
-    orders = with_names(order_attributes(store, ["customer_id", "card_type", *name_parts]))
+    orders = order_attributes(store, ["customer_id", "card_type", *NAME_PARTS])
     return with_role(orders, store).select(
         "order_id", "user_role", *NAME_PARTS, card_brand("card_type").alias("card_brand")
     )

@@ -7,11 +7,11 @@ row per order and type before they meet it, and only ids and types of the histor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.cluster.scratch import materialize, stage
 from orderloom.operators.joins import IdFilter
 from orderloom.plans.catalogue import SKU_KEY
 from orderloom.plans.items import LINE_TYPES, exportable_items, typed_items, with_order
 from orderloom.plans.orders import is_paid, order_headers
-from orderloom.sources.scratch import materialize, stage
 from orderloom.sources.store import Store
 
 # A lone pending line waits for a second one before an export goes ahead.

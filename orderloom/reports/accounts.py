@@ -9,8 +9,8 @@ from orderloom.functions.parties import card_brand
 from orderloom.operators.quantiles import quantile_summary
 from orderloom.plans.extras import order_referrals, with_tax_and_coupon
 from orderloom.plans.facts import line_figure, paid_dated_orders, typed_orders
-from orderloom.plans.feeds import with_status
 from orderloom.plans.items import PRODUCT_ITEM, typed_items, with_item_attributes
+from orderloom.plans.orders import with_status
 from orderloom.plans.pending import pending_orders
 from orderloom.profiles import StoreProfile
 from orderloom.sources.store import Store

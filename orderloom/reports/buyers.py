@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderloom.cluster.scratch import materialize
 from orderloom.functions.dates import month_label, months_apart
 from orderloom.functions.text import digits_of
 from orderloom.operators.components import connected_components
 from orderloom.operators.joins import follow_link, id_stripe, striped_join
 from orderloom.plans.facts import paid_dated_orders, typed_orders
 from orderloom.reports.accounts import ALL
-from orderloom.sources.scratch import materialize
 from orderloom.sources.store import Store
 
 # 2^14 registers give a standard error of 0.8 percent.

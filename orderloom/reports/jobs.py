@@ -5,8 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.defaults import RUN_TIME
-from orderloom.export.extracts import pending_feed
-from orderloom.profiles import US, WAREHOUSE, StoreProfile
+from orderloom.profiles import US, StoreProfile
 from orderloom.reports import accounts, backlog, buyers, heavy_hitters, stock
 from orderloom.sources.store import read_store
 
@@ -59,7 +58,7 @@ def warehouse_pick_totals(
     spark: SparkSession, source: str, profile: StoreProfile = US
 ) -> DataFrame:
     """Total the units of each SKU, packaging included, that the next export will ask for."""
-    return stock.pick_totals(pending_feed(read_store(spark, source), profile, WAREHOUSE))
+    return stock.pick_totals(read_store(spark, source), profile)
 
 
 def sku_rolling_demand(spark: SparkSession, source: str) -> DataFrame:

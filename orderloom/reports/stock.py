@@ -5,11 +5,15 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderloom.cluster.scratch import materialize
 from orderloom.functions.dates import day_of
 from orderloom.functions.money import SUM_TYPE, as_number, exact_sum
 from orderloom.operators.itemsets import frequent_sets
+from orderloom.plans.boundaries import flag_first_lines
 from orderloom.plans.facts import sold_goods
-from orderloom.sources.scratch import materialize
+from orderloom.plans.feeds import PICK_COLUMNS, pick_rows
+from orderloom.plans.lines import pending_order_lines
+from orderloom.profiles import StoreProfile
 from orderloom.sources.store import Store
 
 TOP_SKUS = 10
@@ -19,9 +23,11 @@ MIN_KIT_BASKETS = 3
 KIT_RARITY = 10_000
 
 
-def pick_totals(warehouse_feed: DataFrame) -> DataFrame:
-    """The units of each SKU in a warehouse feed, packaging included."""
-    rows = warehouse_feed.withColumn("units", as_number("quantity"))
+def pick_totals(store: Store, profile: StoreProfile) -> DataFrame:
+    """The units of each SKU in the next warehouse feed, packaging included."""
+    columns = ["invoice_no", *PICK_COLUMNS]
+    lines = pending_order_lines(store, profile, profile.goods_statuses, columns)
+    rows = pick_rows(flag_first_lines(lines), profile).withColumn("units", as_number("quantity"))
     return rows.groupBy("warehouse_sku").agg(
         F.count("*").alias("row_count"),
         F.count_distinct("invoice_no").alias("invoices"),

@@ -17,9 +17,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from orderloom.cluster.locations import Location
 from orderloom.profiles import StoreProfile
 from orderloom.sources.feed_files import COMPLETE_MARKER, read_feed
-from orderloom.sources.locations import Location
 
 
 def run_stamp(run_time: datetime) -> str:

@@ -11,10 +11,10 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderloom.cluster.concurrency import in_parallel
+from orderloom.cluster.locations import Location
+from orderloom.cluster.scratch import materialize
 from orderloom.layouts import Layout
-from orderloom.operators.concurrency import in_parallel
-from orderloom.sources.locations import Location
-from orderloom.sources.scratch import materialize
 
 RECORD_END = "\r\n"
 # Appears in a folder of feeds once all their files are in place.

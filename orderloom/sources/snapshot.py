@@ -5,8 +5,8 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.operators.concurrency import in_parallel
-from orderloom.sources.locations import Location
+from orderloom.cluster.concurrency import in_parallel
+from orderloom.cluster.locations import Location
 from orderloom.sources.schemas import DATABASE_TABLES, column_types, id_column
 from orderloom.sources.store import Store, read_store, table_path
 

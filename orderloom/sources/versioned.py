@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orderloom.cluster.locations import Location
 from orderloom.operators.joins import same_key
-from orderloom.sources.locations import Location
 
 # An update adds a folder. Beyond this many the table is rewritten as one, to keep reads cheap.
 MAX_FOLDERS = 16

@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from orderloom.cluster.locations import Location
+from orderloom.cluster.scratch import materialize
 from orderloom.functions.dates import hour_of
 from orderloom.operators.attributes import first_values
 from orderloom.plans.extras import order_referrals
 from orderloom.plans.orders import ORDER_KEYS, is_paid, order_headers
 from orderloom.plans.statuses import status_changes
-from orderloom.sources.locations import Location
-from orderloom.sources.scratch import materialize
 from orderloom.sources.store import Store
 from orderloom.sources.versioned import VersionedTable
 from orderloom.streaming.batches import for_each_batch

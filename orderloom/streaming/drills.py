@@ -5,11 +5,11 @@ from functools import partial
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.cluster.scratch import output_folder
 from orderloom.defaults import RUN_TIME
 from orderloom.ledger.state import StoredLedger
 from orderloom.profiles import US
 from orderloom.sources.archive import Archive, RunReport
-from orderloom.sources.scratch import output_folder
 from orderloom.sources.store import read_store
 from orderloom.streaming.batches import drain
 from orderloom.streaming.export import export_announced_orders
@@ -42,4 +42,4 @@ def stream_ledger_restart(spark: SparkSession, source: str) -> DataFrame:
             if PlannedStop.__name__ not in str(error):
                 raise
             drain(writer)
-    return StoredLedger(archive.ledger_folder, open_store().ledger).current()
+    return StoredLedger(archive, open_store()).current()

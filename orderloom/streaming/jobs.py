@@ -9,11 +9,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.cluster.scratch import output_folder
 from orderloom.defaults import RUN_TIME
 from orderloom.export.summaries import records_per_order
 from orderloom.profiles import US, StoreProfile
 from orderloom.sources.archive import Archive
-from orderloom.sources.scratch import output_folder
 from orderloom.sources.store import read_store
 from orderloom.streaming import aggregates
 from orderloom.streaming.batches import drain

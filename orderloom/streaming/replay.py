@@ -6,8 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.concurrency import in_parallel
-from orderloom.sources.locations import Location
+from orderloom.cluster.concurrency import in_parallel
+from orderloom.cluster.locations import Location
 from orderloom.sources.store import Store
 from orderloom.streaming.batches import read_stream
 

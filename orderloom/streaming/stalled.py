@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from orderloom.cluster.locations import Location
+from orderloom.cluster.scratch import materialize
 from orderloom.functions.dates import SECONDS_PER_DAY, seconds_between
 from orderloom.operators.joins import IdFilter, id_stripe, striped_join
 from orderloom.plans.statuses import CHANGE_ORDER, status_changes
 from orderloom.profiles import PROCESSING
-from orderloom.sources.locations import Location
-from orderloom.sources.scratch import materialize
 from orderloom.sources.versioned import VersionedTable
 from orderloom.streaming.batches import for_each_batch
 

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from orderloom.cluster.locations import Location
+from orderloom.cluster.scratch import materialize
 from orderloom.ledger.state import subscription_states
 from orderloom.ledger.subscriptions import counted_shipments, counters_from_shipments
 from orderloom.operators.joins import IdFilter
-from orderloom.sources.locations import Location
-from orderloom.sources.scratch import materialize
 from orderloom.sources.versioned import VersionedTable
 from orderloom.streaming.batches import for_each_batch
 

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from orderloom.session import build_session
+from orderloom.cluster.session import build_session
 from tests.odd_shop import odd_shop
 from tests.shop import Shop, small_shop
 
@@ -17,7 +17,7 @@ def spark(tmp_path_factory):
     session = build_session(
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder}",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Toronto",

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from orderloom.cluster.locations import Location
 from orderloom.export import jobs
 from orderloom.export import run as run_module
 from orderloom.export.extracts import current_edition
@@ -13,7 +14,6 @@ from orderloom.export.summaries import records_per_order
 from orderloom.ledger.state import COUNTERS, StoredLedger
 from orderloom.profiles import US
 from orderloom.sources.archive import Archive
-from orderloom.sources.locations import Location
 from orderloom.sources.store import read_store
 from orderloom.sources.versioned import ConcurrentWriteError
 from tests.compare import tuples
@@ -46,7 +46,7 @@ def archive(spark, tmp_path):
 
 
 def ledger_rows(archive, store):
-    ledger = StoredLedger(archive.ledger_folder, store.ledger)
+    ledger = StoredLedger(archive, store)
     return tuples(ledger.current(), "order_id", "order_type", *COUNTERS)
 
 

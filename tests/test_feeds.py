@@ -7,12 +7,12 @@ from pathlib import Path
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from orderloom.cluster.locations import Location
 from orderloom.export import jobs
 from orderloom.export.extracts import pending_feeds, write_edition
 from orderloom.plans.jobs import adjacent_row_flags
 from orderloom.profiles import CA, US
 from orderloom.sources.feed_files import header_text, read_feed, read_records
-from orderloom.sources.locations import Location
 from orderloom.sources.store import read_store
 from tests.compare import assert_same_rows, expected, records, tuples
 from tests.shop import stocked_shop

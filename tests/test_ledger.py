@@ -5,12 +5,14 @@ from random import Random
 
 import pytest
 
+from orderloom.cluster.locations import Location
 from orderloom.export.jobs import export_run_us
 from orderloom.ledger import jobs
 from orderloom.ledger.instalments import apply_instalments
 from orderloom.ledger.state import COUNTERS, StoredLedger, subscription_states
 from orderloom.plans.pending import pending_lines
-from orderloom.sources.locations import Location
+from orderloom.profiles import US
+from orderloom.sources.archive import Archive
 from orderloom.sources.store import read_store
 from tests.compare import tuples
 from tests.shop import stocked_shop
@@ -81,7 +83,7 @@ def test_counters_equal_applying_instalments_one_by_one(spark, longest_term, pag
 
 
 def stored_ledger(store, output):
-    return StoredLedger(Location(store.spark, f"{output}/store=US/ledger"), store.ledger)
+    return StoredLedger(Archive(Location(store.spark, str(output)), US), store)
 
 
 def test_a_reopened_subscription_ships_its_next_instalment(spark, tmp_path):

@@ -9,10 +9,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from orderloom.cluster.concurrency import in_parallel
 from orderloom.operators import joins, sequences
 from orderloom.operators.attributes import first_per_key, last_per_key, pivot_attributes
 from orderloom.operators.components import connected_components
-from orderloom.operators.concurrency import in_parallel
 from orderloom.operators.itemsets import ORDINARY_WIDTH, frequent_sets
 from orderloom.operators.quantiles import quantile_summary
 from orderloom.operators.sequences import SlicedWindow, with_place

@@ -5,8 +5,11 @@ import re
 import pytest
 
 from orderloom.cli import all_jobs
+from orderloom.export.extracts import pending_feed
 from orderloom.operators import joins
 from orderloom.plans import jobs
+from orderloom.profiles import US
+from orderloom.sources.store import Store, read_store
 from tests.compare import assert_same_rows, expected, records
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -41,6 +44,16 @@ def test_order_lines_need_no_window_over_an_order(spark, sources, capsys):
     assert "Window" not in plan_of(jobs.order_lines_us(spark, sources["small"]), capsys)
 
 
+@pytest.mark.parametrize(
+    ("feed", "extra_tables"),
+    [("warehouse", {"usermeta"}), ("merchant", {"referrals"}), ("payments", set())],
+)
+def test_a_feed_opens_only_the_tables_it_needs(spark, sources, feed, extra_tables):
+    store, opened = read_store(spark, sources["small"]), set()
+    pending_feed(Store(spark, lambda name: opened.add(name) or store.table(name)), US, feed)
+    assert opened == {"posts", "postmeta", "order_items", "order_itemmeta", "ledger"} | extra_tables
+
+
 @pytest.mark.parametrize("limit", [2, 200])
 def test_lines_are_the_same_when_ids_are_too_many_to_broadcast(spark, sources, monkeypatch, limit):
     monkeypatch.setattr(joins, "MAX_BROADCAST_IDS", limit)

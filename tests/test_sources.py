@@ -12,6 +12,8 @@ from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from orderloom.cluster.locations import Location
+from orderloom.cluster.scratch import shared_folder
 from orderloom.export import database_sync
 from orderloom.export.database_sync import create_runs_table, sync_export
 from orderloom.export.jobs import store_snapshot_load
@@ -21,9 +23,7 @@ from orderloom.profiles import US
 from orderloom.sources import versioned
 from orderloom.sources.archive import Archive
 from orderloom.sources.database import Database
-from orderloom.sources.locations import Location
 from orderloom.sources.schemas import DATABASE_TABLES
-from orderloom.sources.scratch import shared_folder
 from orderloom.sources.snapshot import SchemaError, write_snapshot
 from orderloom.sources.store import read_store
 from orderloom.sources.versioned import ConcurrentWriteError, VersionedTable
@@ -158,5 +158,5 @@ def test_a_database_ledger_keeps_repeated_rows_but_not_retried_ones(
 
     store = read_store(spark, sources["odd"])
     run_export(US, store, folder.path, RUN_TIME, LEGACY_RULES)
-    in_files = StoredLedger(Archive(folder, US).ledger_folder, store.ledger).current()
+    in_files = StoredLedger(Archive(folder, US), store).current()
     assert_same_rows(records(database.store().ledger), records(in_files))

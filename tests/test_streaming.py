@@ -9,10 +9,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
+from orderloom.cluster.locations import Location
 from orderloom.export.summaries import published_invoices
 from orderloom.profiles import US
 from orderloom.sources.archive import Archive
-from orderloom.sources.locations import Location
 from orderloom.sources.store import read_store
 from orderloom.streaming import aggregates, jobs
 from orderloom.streaming.batches import drain, read_stream
