@@ -64,10 +64,10 @@ def pending_line_validation(
     """Publish paid pending lines in two folders: accepted, and quarantined with their reasons."""
     store = read_store(spark, source)
     lines = pending_order_lines(store, profile, profile.goods_statuses, DELIVERY_COLUMNS)
-    judged = validate_lines(materialize(lines))
+    checked = validate_lines(materialize(lines))
     verdict = F.when(F.col("quarantined"), "quarantined").otherwise("accepted")
     folder = output_folder(spark, output) / "validated_lines"
-    stored = publish_table(judged.withColumn("verdict", verdict), folder, ["verdict"])
+    stored = publish_table(checked.withColumn("verdict", verdict), folder, ["verdict"])
     return stored.select("order_item_id", "order_id", "reasons", "quarantined")
 
 

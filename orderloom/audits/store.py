@@ -60,13 +60,13 @@ def _findings(table: str, rows: DataFrame, rule: Column) -> DataFrame:
 def _dangling(
     table: str, rows: DataFrame, link: str, targets: DataFrame, rule: Column
 ) -> DataFrame:
-    """Judge each distinct link once, then fetch the rows of those that break the rule.
+    """Check each distinct link once, then fetch the rows of those that break the rule.
 
     These are staged. Spark then sees when they are few, and does not shuffle the table's rows.
     """
     links = rows.select(id_column(table), F.col(link).alias("target"))
-    judged = links.select("target").distinct().join(targets, "target", "left")
-    broken = stage(judged.select("target", rule.alias("rule")).dropna())
+    checked = links.select("target").distinct().join(targets, "target", "left")
+    broken = stage(checked.select("target", rule.alias("rule")).dropna())
     return _findings(table, links.join(broken, "target"), F.col("rule"))
 
 

@@ -10,7 +10,7 @@ working files, so that no line is lost or sent twice, even if the shop has chang
 """
 
 import logging
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import datetime
 from enum import StrEnum
 from uuid import uuid4
@@ -116,12 +116,12 @@ def prepare_run(
     backlog, records_found = in_parallel(
         store.spark, lambda: materialize(pending_orders(store)), exportable_items(store).count
     )
-    report = RunReport(run, records_found, backlog.agg(F.sum("line_count")).first()[0] or 0)
-    log.info("%s: %s", profile.code, report)
-    if report.lines_pending < rules.min_lines:
-        return report
+    lines_pending = backlog.agg(F.sum("line_count")).first()[0] or 0
+    log.info("%s %s: %d records found, %d pending", profile.code, run, records_found, lines_pending)
+    if lines_pending < rules.min_lines:
+        return RunReport(run, records_found, lines_pending)
 
-    report = replace(report, work=f"{run}-{uuid4().hex}")
+    report = RunReport(run, records_found, lines_pending, work=f"{run}-{uuid4().hex}")
     files = archive.files_of(report)
     handled = _orders_to_handle(backlog, profile, rules)
     store = only_orders(store, handled)

@@ -44,7 +44,7 @@ def with_segments(customers: DataFrame, seed: int = 0) -> DataFrame:
         return points.select(*customers.columns, F.lit(0).alias("segment"))
     scaler = StandardScaler(withMean=True, inputCol="logarithms", outputCol="features")
     scaled = scaler.fit(points).transform(points)
-    clustering = KMeans(
-        k=SEGMENTS, maxIter=MAX_ITERATIONS, tol=TOLERANCE, seed=seed, predictionCol="segment"
-    )
-    return clustering.fit(scaled).transform(scaled).select(*customers.columns, "segment")
+    # The block solver, which Spark may choose by itself, fails on very few customers.
+    clustering = KMeans(k=SEGMENTS, maxIter=MAX_ITERATIONS, tol=TOLERANCE, seed=seed, solver="row")
+    segmented = clustering.fit(scaled).transform(scaled)
+    return segmented.select(*customers.columns, F.col("prediction").alias("segment"))

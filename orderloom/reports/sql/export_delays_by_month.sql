@@ -7,7 +7,7 @@ WITH exports AS (
     GROUP BY ALL
 )
 SELECT CAST(date_trunc('month', order_date) AS DATE) AS order_month, order_type,
-       list(floor((epoch_us(exported_at) - epoch_us(order_date)) / 1e6)) AS delays
+       list(floor((epoch_us(exported_at) - epoch_us(order_date)) * 0.000001)) AS delays
 FROM exports JOIN orders_of_posts USING (order_id)
 WHERE order_date IS NOT NULL
 GROUP BY ALL

@@ -109,6 +109,8 @@ def read_feed(root: Location, folders: Sequence[str], layout: Layout) -> DataFra
         multiLine=True,
         lineSep=RECORD_END,
         escape='"',
+        # Left unset this is the NUL character, which would then vanish from some values.
+        charToEscapeQuoteEscaping='"',
     )
     return rows.toDF(*names.values(), *folder_columns).fillna("")
 

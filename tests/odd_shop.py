@@ -21,10 +21,13 @@ TIMES = [
     datetime(2024, 12, 1),
     datetime(2024, 12, 25),
     datetime(2025, 2, 1),
+    datetime(1969, 12, 31, 23, 59, 59, 500000),
+    datetime(1582, 10, 10),
 ]
 TEXTS = [
     *(None, "", " ", " a ", 'say "hi"', '"', '""', '","', "a,b", "back\\", '\\"', "\ttab\t"),
     *("two\nlines", "two\r\nlines", '"\r\n"', "\r", "\r\n\r\n", "#", "NULL", "é", "é", "😀"),
+    *("a\x00b", "\ufeffx", "\u2028", 'x"\r\n' * 500),
 ]
 NUMBERS = ["10", "50", "50.00", "3", "1", "7.25"] * 3 + [
     *(None, "", "0", "-0", "-2", "1.5", "007", "0.00005", "-0.00005", "1.00000000000001"),
@@ -34,7 +37,7 @@ NUMBERS = ["10", "50", "50.00", "3", "1", "7.25"] * 3 + [
 SKUS = [
     *("A:1-reg", "A:1", "A-1", "B:2-sub", "B:2-sub", "C-subtle", "D-SUB", "E-regular", "F-s-regub"),
     *("G/5m+1", "G/2m+1", "H:3/3m+0", "I/1m+1", "J-sub/4m+2-sub", "/K/2m+1", "L/m+", "M/3m"),
-    *("N/1234567890m+1", "SHIPPING : FLAT", "-sub", " ", "", None),
+    *("N/1234567890m+1", "O/999999999m+999999999", "SHIPPING : FLAT", "-sub", " ", "", None),
 ]
 ROLE_MAPS = [RETAIL_ROLE, WHOLESALE_ROLE, WHOLESALE_ROLE, "a:0:{}", 'a:1:{s:20:"whole', "", None]
 LINE_TYPES = ["regular", "shipping", "subscription", "subscription", "Regular"]

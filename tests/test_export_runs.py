@@ -145,7 +145,9 @@ def test_a_run_that_is_overtaken_publishes_nothing(store, archive, monkeypatch):
 def test_a_repeated_backfill_takes_the_place_of_the_first(spark, sources, archive):
     folder = archive.extract_folder("backfill")
     first = tuples(jobs.export_backfill(spark, sources["small"], archive.output.path))
-    first_edition = current_edition(folder)
+    # As in an archive whose earliest editions have expired.
+    first_edition = folder / "edition=000002"
+    current_edition(folder).move_to(first_edition)
     second = tuples(jobs.export_backfill(spark, sources["small"], archive.output.path))
     assert first == [
         ("2024-03", "merchant", 6, 3),

@@ -68,11 +68,13 @@ def test_segments_are_tight(spark, sources, source):
         assert ((points - centres[customers.segment]) ** 2).sum() <= 0.4 * (points**2).sum()
 
 
-def test_equal_customers_share_a_segment(spark, tmp_path):
+@pytest.mark.parametrize("totals", [["10"], ["10", "20"], ["10"] * 3, ["10", "10", "20"]], ids=str)
+def test_few_customers_share_a_segment_only_if_equal(spark, tmp_path, totals):
     shop = stocked_shop()
-    for n in (1, 2, 3):
-        shop.order(n, _customer_user=str(n), _order_total="10", _order_currency="USD")
-    assert len(set(tuples(jobs.customer_segments(spark, shop.write(tmp_path)), "segment"))) == 1
+    for n, total in enumerate(totals, start=1):
+        shop.order(n, _customer_user=str(n), _order_total=total, _order_currency="USD")
+    segments = tuples(jobs.customer_segments(spark, shop.write(tmp_path)), "segment")
+    assert (len(segments), len(set(segments))) == (len(totals), len(set(totals)))
 
 
 @pytest.mark.parametrize("source", SOURCES)
