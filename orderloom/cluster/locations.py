@@ -2,6 +2,8 @@
 
 import json
 import posixpath
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 from uuid import uuid4
@@ -12,7 +14,7 @@ from pyspark.sql import SparkSession
 
 @dataclass(frozen=True)
 class Location:
-    """A file or folder. Nothing here overwrites or deletes."""
+    """A file or folder. Nothing here overwrites, and only temporary folders are deleted."""
 
     spark: SparkSession
     path: str
@@ -34,6 +36,16 @@ class Location:
         """A path in this folder that nobody else uses."""
         return self / f"{prefix}-{uuid4().hex}"
 
+    @contextmanager
+    def temporary(self, prefix: str) -> Iterator["Location"]:
+        """A new folder in this one, which is removed again when the block is left."""
+        folder = self.fresh(prefix)
+        folder._file_system.mkdirs(folder._hadoop_path)
+        try:
+            yield folder
+        finally:
+            folder._file_system.delete(folder._hadoop_path, True)
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._file_system.exists(self._hadoop_path)

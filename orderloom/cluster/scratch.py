@@ -1,12 +1,16 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive executors."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.cluster.locations import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,9 +43,32 @@ def stage(rows: DataFrame) -> DataFrame:
     computing it takes longer than the job.
     """
     spark = rows.sparkSession
-    path = Location(spark, shared_folder(spark)).fresh("stage").path
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, Location(spark, shared_folder(spark)))
+
+
+@dataclass(frozen=True)
+class Workspace:
+    """Where a job of several steps keeps the tables that lie between them."""
+
+    folder: Location
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """Store the rows until the workspace is left, and free the shuffles that made them."""
+        settings = rows.sparkSession.conf
+        before = settings.get(SHUFFLE_CLEANUP_SETTING)
+        settings.set(SHUFFLE_CLEANUP_SETTING, "true")
+        try:
+            return _stored(rows, self.folder)
+        finally:
+            if before != "true":
+                settings.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Workspace]:
+    """A new workspace in the shared folder. What must outlive it goes through ``stage``."""
+    with Location(spark, shared_folder(spark)).temporary("work") as folder:
+        yield Workspace(folder)
 
 
 def output_folder(spark: SparkSession, output: str | None = None) -> Location:
@@ -49,3 +76,9 @@ def output_folder(spark: SparkSession, output: str | None = None) -> Location:
     if output is not None:
         return Location(spark, output)
     return Location(spark, shared_folder(spark)).fresh("output")
+
+
+def _stored(rows: DataFrame, folder: Location) -> DataFrame:
+    path = folder.fresh("stage").path
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -53,3 +53,8 @@ def as_id(text: ColumnOrName) -> Column:
     """The id that the text spells, leading zeros allowed; null for any other text."""
     text = to_column(text)
     return F.when(text.rlike(ID_PATTERN), text.try_cast("bigint"))
+
+
+def quoted(column: str) -> str:
+    """A column's name in a form that selects it whatever characters it has."""
+    return "`" + column.replace("`", "``") + "`"

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.cluster.scratch import stage
+from orderloom.functions.text import quoted
 
 # The most tasks over which the rows of one key are spread.
 STRIPES = 4096
@@ -93,6 +94,16 @@ def rows_with_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> Data
     return rows.alias("row").join(keys.alias("kept"), same_key("row", "kept", key), "left_semi")
 
 
+def splittable_join(
+    facts: DataFrame, dimension: DataFrame, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join on columns of equal name, so that Spark can split a key that is hot among the facts."""
+    added = [f"dimension.{name}" for name in dimension.columns if name not in key]
+    condition = same_key("fact", "dimension", key)
+    joined = facts.alias("fact").join(dimension.alias("dimension"), condition, how)
+    return joined.select("fact.*", *added)
+
+
 @dataclass(frozen=True)
 class IdFilter:
     """A set of ids of any size that thins out large tables as they are scanned.
@@ -132,3 +143,8 @@ class IdFilter:
         if not self.dropped_bits:
             return nearby
         return rows_with_keys(nearby, self.ids.toDF(column), [column])
+
+    def rows_without(self, rows: DataFrame, column: str) -> DataFrame:
+        """The rows with none of the ids."""
+        ids = self.ids if self.dropped_bits else F.broadcast(self.ids)
+        return rows.join(ids.toDF(column), column, "left_anti").select(*map(quoted, rows.columns))
