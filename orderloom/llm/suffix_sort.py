@@ -126,7 +126,8 @@ def _mergesort(
             searching = searching[low[searching] < high[searching]]
             probe = (low[searching] + high[searching]) >> 1
         merged = np.full(len(order), -1)
-        merged[low + within_run] = items
+        # Only a hash collision can make the places fall, and then no item may be lost.
+        merged[np.maximum.accumulate(low) + within_run] = items
         merged[merged < 0] = order[~is_right]
         order = merged
     return order
