@@ -28,9 +28,13 @@ class ProductCode:
 
     @classmethod
     def draw(cls, dimensions: int, vectors: int, filters: int, seed: int) -> "ProductCode":
-        """A code for so many ``vectors``, at a height where each passes ``filters`` on average."""
+        """A code for so many ``vectors``, each of which passes ``filters`` or more on average.
+
+        A larger code has narrower caps. Passing slowly more of them keeps the recall level.
+        """
         random = np.random.default_rng([seed, dimensions])
         codewords = max(MIN_CODEWORDS, round((SPARSITY * filters * vectors) ** (1 / BLOCKS)))
+        filters = round(filters * (codewords / MIN_CODEWORDS) ** 0.25)
         block_size = -(-max(dimensions, MIN_DIMENSIONS) // BLOCKS)
         rotation, _ = np.linalg.qr(random.standard_normal((BLOCKS * block_size, dimensions)))
         blocks = rotation.reshape(BLOCKS, block_size, dimensions).transpose(0, 2, 1)
