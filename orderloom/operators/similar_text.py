@@ -1,7 +1,10 @@
 """An exact self-join on edit distance up to 2 that does not compare all pairs of a large block.
 
-Each text gets signatures such that two texts within the distance must share one. Texts that share
-a signature are then compared whole.
+Between two such texts, one edit lies where their common beginning ends and the other where their
+common ending begins. Deleting a character there, in one or both, makes them equal. So a text only
+needs deleting at its forks: the few places at which it parts from some other text of its block,
+seen from either end. What remains of it is its signature. Wording that many texts share holds no
+fork and brings no texts together, however long it is.
 """
 
 from collections.abc import Sequence
@@ -9,14 +12,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.cluster.scratch import materialize
-from orderloom.operators.joins import hash_stripe, striped_join
+from orderloom.cluster.scratch import materialize, stage
+from orderloom.operators.joins import hash_stripe, id_stripe, splittable_join, striped_join
 
 MAX_DISTANCE = 2
 # In a block of up to this many texts, comparing is cheaper than making signatures.
 SMALL_BLOCK = 32
-# Deletion signatures grow with the square of the length, so longer texts use segments instead.
-SHORT_TEXT = 48
+# The texts with one signature meet in tiles of about this many, each in a task of its own.
+TILE_TEXTS = 256
 
 
 def similar_pairs(rows: DataFrame, block: Sequence[str], text: str) -> DataFrame:
@@ -28,52 +31,93 @@ def similar_pairs(rows: DataFrame, block: Sequence[str], text: str) -> DataFrame
     rows = materialize(rows)
     sizes = rows.groupBy(*block).agg(F.count("*").alias("block_size"))
     sized = striped_join(rows, sizes.where(F.col("block_size") > 1), block, hash_stripe(text))
-    signatures = F.when(F.col("block_size") > SMALL_BLOCK, _signatures(F.col(text)))
-    exploded = materialize(sized).withColumn("signature", F.explode_outer(signatures))
-    signed = exploded.select(
-        F.xxhash64("signature", *block).alias("signature"),
-        *block,
-        F.struct(*[name for name in rows.columns if name not in block]).alias("a"),
+    entries = stage(
+        sized.select(
+            F.monotonically_increasing_id().alias("id"),
+            F.struct(*block).alias("block"),
+            F.struct(*[name for name in rows.columns if name not in block]).alias("row"),
+            (F.col("block_size") > SMALL_BLOCK).alias("crowded"),
+        )
     )
-    candidates = signed.join(signed.withColumnRenamed("a", "b"), ["signature", *block])
-    text_a, text_b = F.col("a")[text], F.col("b")[text]
-    distance = F.levenshtein(text_a, text_b, MAX_DISTANCE).alias("distance")
-    pairs = candidates.where(text_a < text_b).select(*block, "a", "b", distance)
-    return pairs.where(F.col("distance").between(1, MAX_DISTANCE)).distinct()
-
-
-def _signatures(text: Column) -> Column:
-    """Texts near the length limit get both kinds, so that they meet shorter and longer ones."""
-    length, none = F.length(text), F.array()
-    deletions = F.when(length <= SHORT_TEXT + MAX_DISTANCE, _deletion_signatures(text))
-    segments = F.when(length > SHORT_TEXT, _segment_signatures(text))
-    return F.array_union(deletions.otherwise(none), segments.otherwise(none))
+    texts = entries.select("id", F.xxhash64("block").alias("seed"), F.col("row")[text].alias("text"))
+    whole_blocks = texts.where(~entries["crowded"]).select("id", F.col("seed").alias("signature"))
+    signed = _signatures(texts.where(entries["crowded"]))
+    pairs = _meetings(stage(signed.unionByName(whole_blocks, allowMissingColumns=True)))
+
+    for side in ("x", "y"):
+        named = entries.select(F.col("id").alias(f"{side}_id"), F.struct("*").alias(side))
+        pairs = splittable_join(pairs, named, [f"{side}_id"])
+    x, y = F.col("x.row"), F.col("y.row")
+    compared = pairs.where(F.col("x.block") == F.col("y.block")).select(
+        "x.block.*",
+        F.when(x[text] < y[text], x).otherwise(y).alias("a"),
+        F.when(x[text] < y[text], y).otherwise(x).alias("b"),
+        # As a generator, the distance is not computed a second time for the filter.
+        F.explode(F.array(F.levenshtein(x[text], y[text], MAX_DISTANCE))).alias("distance"),
+    )
+    return compared.where(F.col("distance") > 0)
 
 
-def _deletion_signatures(text: Column) -> Column:
-    """The text with up to two characters deleted. Deleting past its end changes nothing."""
-    past_end = F.length(text) + 1
+def _forks(texts: DataFrame) -> DataFrame:
+    """Per text, the positions just after a beginning (``fronts``) or just before an ending
+    (``backs``) that it shares with a text which goes on differently.
+    """
+    ends = F.posexplode(F.array("text", F.reverse("text"))).alias("from_back", "text")
+    depth = F.explode(F.sequence(F.lit(0), F.length("text"))).alias("depth")
+    steps = texts.select("id", "seed", ends).select("*", depth)
+    position = F.when(F.col("from_back") == 0, F.col("depth") + 1)
+    steps = steps.select(
+        *("id", "from_back"),
+        position.otherwise(F.length("text") - F.col("depth")).alias("position"),
+        F.xxhash64("seed", "from_back", F.left("text", "depth")).alias("path"),
+        F.ascii(F.substring("text", F.col("depth") + 1, 1)).alias("next"),
+        (F.col("depth") < F.length("text")).alias("goes_on"),
+    )
+    next_step = F.when(F.col("goes_on"), F.col("next")).otherwise(-1)
+    paths = steps.groupBy("path").agg((F.min(next_step) != F.max(next_step)).alias("forks"))
+    met = splittable_join(steps.where("goes_on"), stage(paths.where("forks")), ["path"])
+    return met.groupBy("id").agg(
+        F.collect_list(F.when(F.col("from_back") == 0, F.col("position"))).alias("fronts"),
+        F.collect_list(F.when(F.col("from_back") == 1, F.col("position"))).alias("backs"),
+    )
 
-    def without(value: Column, position: Column) -> Column:
-        return F.overlay(value, F.lit(""), position, 1)
 
-    def from_first(first: Column) -> Column:
-        seconds = F.sequence(first, past_end)
-        return F.transform(seconds, lambda then: F.xxhash64(without(without(text, first), then)))
+def _signatures(texts: DataFrame) -> DataFrame:
+    """Each text without up to one character at a front fork and one at a later back fork.
 
-    return F.flatten(F.transform(F.sequence(F.lit(1), past_end), from_first))
+    The character after the front one may go instead, for two that were inserted side by side.
+    ``front`` and ``back`` tell where in what remains the characters were; null if none went.
+    """
 
+    def without(value: Column, position: str) -> Column:
+        return F.coalesce(F.overlay(value, F.lit(""), F.col(position), 1), value)
 
-def _segment_signatures(text: Column) -> Column:
-    """Two edits leave one of three segments of the shorter text intact, moved by at most two."""
-    segments = MAX_DISTANCE + 1
-    shifts = F.sequence(F.lit(-MAX_DISTANCE), F.lit(MAX_DISTANCE))
+    none = F.array(F.lit(None).cast("int"))
+    backs = F.array_union(F.concat("backs", none), F.array(F.col("front") + 1))
+    choices = (
+        texts.join(_forks(texts), "id", "left")
+        .withColumn("front", F.explode_outer(F.concat("fronts", none)))
+        .withColumn("back", F.explode_outer(backs))
+        .where(F.coalesce(F.col("back").between(F.col("front") + 1, F.length("text")), F.lit(True)))
+    )
+    remainder = without(without(F.col("text"), "back"), "front")
+    return choices.select(
+        *("id", F.xxhash64("seed", remainder).alias("signature"), "front"),
+        (F.col("back") - F.col("front").isNotNull().cast("int")).alias("back"),
+    )
 
-    def shifted(shorter_by: int, segment: int) -> Column:
-        width = F.floor((F.length(text) - shorter_by) / segments).cast("int")
-        start = segment * width + 1
-        return F.transform(
-            shifts, lambda shift: F.xxhash64(F.lit(segment), text.substr(start + shift, width))
-        )
 
-    return F.concat(*[shifted(by, n) for by in (0, MAX_DISTANCE) for n in range(segments)])
+def _meetings(signed: DataFrame) -> DataFrame:
+    """The distinct pairs ``x_id``, ``y_id`` that reach a signature by deleting at the same gaps."""
+    crowds = signed.groupBy("signature").count().where(F.col("count") > 1)
+    tiles = crowds.select("signature", F.ceil(F.col("count") / TILE_TEXTS).alias("tiles"))
+    shared = stage(striped_join(signed, tiles, ["signature"], id_stripe("id")))
+    own = F.pmod(F.xxhash64("id"), F.col("tiles"))
+    other = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
+    left = shared.withColumns({"row": own, "column": other}).alias("x")
+    right = shared.withColumns({"column": own, "row": other}).alias("y")
+    is_pair = F.col("x.id") < F.col("y.id")
+    for gap in ("front", "back"):
+        is_pair &= F.coalesce(F.col(f"x.{gap}") == F.col(f"y.{gap}"), F.lit(True))
+    met = left.join(right, ["signature", "row", "column"]).where(is_pair)
+    return met.select(F.col("x.id").alias("x_id"), F.col("y.id").alias("y_id")).distinct()
