@@ -3,73 +3,95 @@
 Sets grow one item at a time, and only frequent ones grow further. Spark's FP-growth has no size
 limit, so a few large baskets that overlap would make it list exponentially many sets.
 
-The widest baskets are never expanded. As long as they are fewer than the minimum count, every
-frequent set also lies in some other basket, so they only have to be searched for sets found there.
+An ordinary basket is a short array, and lists its own sets. A wide one is never gathered. Its pairs
+are formed in tiles that spread over the cluster. Beyond pairs it is only searched, for the sets
+whose subsets have all proved frequent.
 """
 
 from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.cluster.scratch import materialize
+from orderloom.cluster.scratch import stage
+from orderloom.operators.joins import rows_with_keys, splittable_join
 
-# Baskets with up to this many frequent items are always expanded.
+# A basket with more frequent items than this is wide.
 ORDINARY_WIDTH = 32
+# A tile pairs two parts of a wide basket, each of about this many items.
+PART_ITEMS = 256
 
 
 def frequent_sets(contents: DataFrame, min_count: int, max_size: int) -> DataFrame:
     """The sorted ``items`` and the ``count`` of each set that is in ``min_count`` baskets or more.
 
     ``contents`` holds distinct, stored rows of ``basket`` and ``item``. Sets have two items or
-    more. A basket is gathered only after its rare items are gone, which leaves at most
-    ``rows / min_count`` of them.
+    more.
     """
     common = contents.groupBy("item").count().where(F.col("count") >= min_count)
-    kept = contents.join(materialize(common), "item", "left_semi")
-    items = F.sort_array(F.collect_list("item")).alias("rest")
-    baskets = materialize(kept.groupBy("basket").agg(items).where(F.size("rest") > 1))
-
-    width = _widest_to_expand(baskets, min_count)
-    searched = baskets.where(F.size("rest") > width)
-    searched = searched.select("basket", F.explode("rest").alias("item"))
-    expanded = baskets.where(F.size("rest") <= width)
-    occurrences = _extended(expanded.select(F.slice("rest", 1, 0).alias("items"), "rest"))
-
-    levels = []
+    codes = stage(common.select("item", F.monotonically_increasing_id().alias("code")))
+    kept = stage(splittable_join(contents, codes, ["item"]).drop("item"))
+    widths = kept.groupBy("basket").count().where(F.col("count") > ORDINARY_WIDTH)
+    parts = stage(widths.select("basket", F.ceil(F.col("count") / PART_ITEMS).alias("parts")))
+    marked = splittable_join(kept, parts, ["basket"], "left")
+
+    wide = stage(marked.where(F.col("parts").isNotNull()))
+    gathered = F.sort_array(F.collect_list("code")).alias("rest")
+    ordinary = marked.where(F.isnull("parts")).groupBy("basket").agg(gathered)
+    listed = _extended(stage(ordinary.where(F.size("rest") > 1).select("rest")), "item_1")
+
+    levels, searched = [], wide_pairs(wide)
     for size in range(2, max_size + 1):
-        occurrences = _extended(occurrences)
-        counts = _plus_searched(occurrences.groupBy("items").count(), searched, size)
-        levels.append(materialize(counts.where(F.col("count") >= min_count)))
-        occurrences = occurrences.where(F.size("rest") > 0).join(levels[-1], "items", "left_semi")
-    return reduce(DataFrame.unionByName, levels)
-
-
-def _widest_to_expand(baskets: DataFrame, min_count: int) -> int:
-    """The least width that fewer than ``min_count`` baskets exceed."""
-    widths = baskets.groupBy(F.size("rest").alias("width")).count()
-    wider = 0
-    for width, count in sorted(widths.where(F.col("width") > ORDINARY_WIDTH).collect())[::-1]:
-        wider += count
-        if wider >= min_count:
-            return width
-    return ORDINARY_WIDTH
-
-
-def _extended(occurrences: DataFrame) -> DataFrame:
-    """Each set with one more of the items that follow it in its basket."""
-    grown = occurrences.select("*", F.posexplode("rest").alias("index", "item"))
-    return grown.select(
-        F.array_append("items", F.col("item")).alias("items"),
-        F.slice("rest", F.col("index") + 2, F.size("rest")).alias("rest"),
+        members = [f"item_{place + 1}" for place in range(size)]
+        if levels:
+            smaller = members[:-1]
+            listed = rows_with_keys(listed.where(F.size("rest") > 0), levels[-1], smaller)
+            trials = splittable_join(searched, stage(_candidates(levels[-1], members)), smaller)
+            holds = wide.select("basket", F.col("code").alias(members[-1]))
+            searched = stage(rows_with_keys(trials, holds, ["basket", members[-1]]))
+        listed = _extended(listed, members[-1])
+        counts = listed.select(*members).union(searched.select(*members)).groupBy(*members).count()
+        levels.append(stage(counts.where(F.col("count") >= min_count)))
+    return _decoded(levels, codes)
+
+
+def wide_pairs(wide: DataFrame) -> DataFrame:
+    """``basket``, ``item_1`` and ``item_2`` for rows of ``basket``, ``code`` and its ``parts``."""
+    own = F.pmod(F.xxhash64("code"), F.col("parts"))
+    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    tile = ["basket", "row", "column"]
+    # A tile is small but yields much, so Spark must not merge tasks by the size of their input.
+    tasks = int(wide.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left = wide.withColumns({"row": own, "column": other}).repartition(tasks, *tile)
+    right = wide.withColumns({"column": own, "row": other})
+    pairs = left.select(*tile, F.col("code").alias("item_1")).join(
+        right.select(*tile, F.col("code").alias("item_2")).hint("shuffle_hash"), tile
     )
+    return pairs.where(F.col("item_1") < F.col("item_2")).drop("row", "column")
 
 
-def _plus_searched(counts: DataFrame, searched: DataFrame, size: int) -> DataFrame:
-    """Add to each set's count the unexpanded baskets that hold all its items."""
-    found = counts.select("items", F.col("items")[0].alias("item")).join(searched, "item")
-    for index in range(1, size):
-        found = found.withColumn("item", F.col("items")[index])
-        found = found.join(searched, ["basket", "item"], "left_semi")
-    tallies = counts.unionByName(found.select("items", F.lit(1).alias("count")))
-    return tallies.groupBy("items").agg(F.sum("count").alias("count"))
+def _extended(listed: DataFrame, member: str) -> DataFrame:
+    """Each set with one more of the items that follow it in its basket."""
+    grown = listed.select("*", F.posexplode("rest").alias("index", member))
+    rest = F.slice("rest", F.col("index") + 2, F.size("rest"))
+    return grown.withColumn("rest", rest).drop("index")
+
+
+def _candidates(frequent: DataFrame, members: list[str]) -> DataFrame:
+    """The sets of one more item all of whose subsets are among the frequent ones."""
+    sets, stem = frequent.drop("count"), members[:-2]
+    grown = splittable_join(sets, sets.toDF(*stem, members[-1]), stem)
+    grown = grown.where(F.col(members[-2]) < F.col(members[-1]))
+    for part_of_stem in combinations(stem, len(stem) - 1):
+        subset = [*part_of_stem, *members[-2:]]
+        grown = rows_with_keys(grown, sets.toDF(*subset), subset)
+    return grown
+
+
+def _decoded(levels: list[DataFrame], codes: DataFrame) -> DataFrame:
+    sets = [level.select(F.array(*level.columns[:-1]).alias("codes"), "count") for level in levels]
+    members = reduce(DataFrame.union, sets).withColumn("code", F.explode("codes"))
+    items = F.sort_array(F.collect_list("item")).alias("items")
+    named = splittable_join(members, codes, ["code"]).groupBy("codes", "count").agg(items)
+    return named.select("items", "count")
