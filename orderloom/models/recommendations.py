@@ -1,93 +1,83 @@
-"""SKU recommendations from association rules and popularity.
+"""SKU recommendations by implicit-feedback matrix factorisation (Hu, Koren and Volinsky, 2008).
 
-Each purchase is linked to the few that its customer made next. A rule leads from one SKU to
-another that takes a fair share of its links. A customer's score for a SKU is the sum of the rules
-that lead to it from their purchases, plus a small term for its popularity. The best SKUs by that
-score are found exactly, and all steps are linear in the number of purchases.
+Every purchase is one entry of the matrix that alternating least squares factorises, so the work
+follows the number of purchases, and no pairs of them are formed. A customer's score for a SKU is
+the product of their factors, plus a term for the SKU's popularity, which decides for customers
+about whom little is known.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.recommendation import ALS, ALSModel
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.cluster.scratch import materialize
+from orderloom.cluster.scratch import stage
 from orderloom.functions.dates import day_of
-from orderloom.operators.joins import follow_link
+from orderloom.operators.joins import splittable_join
 from orderloom.operators.sequences import with_place
 from orderloom.plans.facts import sold_goods
 from orderloom.sources.store import Store
 
 PLACES = 5
-LINKED_PURCHASES = 4
-# The share of a SKU's links that makes a rule. A SKU can thus have at most 100 rules.
-MIN_CONFIDENCE = 0.01
-# Added to a SKU's number of links, so that a rule resting on one or two weighs little.
-SHRINKAGE = 20
-POPULARITY_WEIGHT = 0.5
-# A customer with more purchases than this is linked in several strands of about this length.
-STRAND_LENGTH = 10_000
-# Decimal scores add up alike in any order, which keeps ties and results repeatable.
-SCORE_TYPE = "decimal(18,15)"
+FACTORISATION = {"rank": 48, "regParam": 1.0, "alpha": 10.0, "maxIter": 8, "seed": 0}
+# Multiplies the share of all customers who have bought a SKU.
+POPULARITY_WEIGHT = 2.0
+# Per place, so many of the SKUs that the factors favour compete with the most popular ones.
+FAVOURITES_PER_PLACE = 8
+# The factorisation works on blocks of customers and of SKUs, one per task.
+PURCHASES_PER_BLOCK = 2_000_000
+MIN_BLOCKS = 8
+
+# The most SKU numbers that are generated as a single array.
+_STEP = 1000
 
 
 def purchases_before(store: Store, cutoff: date) -> DataFrame:
-    """Each SKU that an account bought before the cutoff, with the ``first_line`` that has it."""
+    """Each SKU that an account bought before the cutoff."""
     goods = sold_goods(store, "customer_id").dropna(subset="customer_id")
-    earlier = goods.where(day_of("order_date") < cutoff)
-    return earlier.groupBy("customer_id", "sku").agg(F.min("order_item_id").alias("first_line"))
+    return goods.where(day_of("order_date") < cutoff).select("customer_id", "sku").distinct()
 
 
 def recommend(purchases: DataFrame, places: int = PLACES) -> DataFrame:
     """Each customer's best SKUs among those that others have bought and they have not."""
-    purchases = materialize(purchases)
-    skus = materialize(_ranked_skus(purchases))
-    owned = materialize(purchases.join(skus, "sku").select("customer_id", "rank", "first_line"))
-    customers = owned.groupBy("customer_id").count()
-
-    by_rule = owned.join(materialize(_rules(owned, customers)), "rank").select(
-        "customer_id", F.col("target").alias("rank"), "confidence"
-    )
-    # Whatever a customer owns, enough of the SKUs up to this rank are left to fill all places.
-    popular = F.sequence(F.lit(1), F.col("count") + places)
-    by_popularity = customers.select("customer_id", F.explode(popular).alias("rank"))
-    candidates = (
-        by_rule.unionByName(by_popularity, allowMissingColumns=True)
-        .unionByName(owned, allowMissingColumns=True)
-        .groupBy("customer_id", "rank")
-        .agg(F.sum("confidence").alias("confidence"), F.count("first_line").alias("bought"))
-        .where(F.col("bought") == 0)
-    )
-    score = (F.coalesce("confidence", F.lit(0)) + F.col("prior")).cast("double")
-    ranking = Window.partitionBy("customer_id").orderBy(F.desc("score"), "rank")
-    scored = candidates.join(skus, "rank").withColumn("score", score)
-    placed = scored.withColumn("place", F.row_number().over(ranking))
-    return placed.where(F.col("place") <= places).select("customer_id", "place", "sku", "score")
-
-
-def _ranked_skus(purchases: DataFrame) -> DataFrame:
-    """Each SKU's ``rank`` by customers, which also serves as its id, and its popularity term."""
-    ranked = with_place(purchases.groupBy("sku").count(), "count", "sku", "rank")
-    share = F.try_divide("count", F.lit(purchases.count()))
-    return ranked.select("sku", "rank", (share * POPULARITY_WEIGHT).cast(SCORE_TYPE).alias("prior"))
-
-
-def _rules(owned: DataFrame, customers: DataFrame) -> DataFrame:
-    """``rank``, ``target`` and ``confidence`` of each rule."""
-    sized = follow_link(owned, F.col("customer_id"), customers, "customer_id", spread_by="rank")
-    strand = F.pmod(F.xxhash64("rank"), F.ceil(F.col("count") / STRAND_LENGTH))
-    history = Window.partitionBy("customer_id", strand).orderBy("first_line")
-    later = [F.lead("rank", step + 1).over(history) for step in range(LINKED_PURCHASES)]
-    links = sized.select("rank", F.array(*later).alias("later"))
-    links = links.select("rank", F.explode("later").alias("target")).dropna()
-    reverse = F.struct(F.col("target").alias("rank"), F.col("rank").alias("target"))
-    both_ways = links.select(F.inline(F.array(F.struct("rank", "target"), reverse)))
-
-    pairs = materialize(both_ways.groupBy("rank", "target").count())
-    totals = pairs.groupBy("rank").agg(F.sum("count").alias("links"))
-    confidence = F.col("count") / (F.col("links") + SHRINKAGE)
-    return (
-        follow_link(pairs, F.col("rank"), totals, "rank", spread_by="target")
-        .where(confidence >= MIN_CONFIDENCE)
-        .select("rank", "target", confidence.cast(SCORE_TYPE).alias("confidence"))
-    )
+    purchases = stage(purchases.select("customer_id", "sku"))
+    skus, customers = _numbered(purchases, "sku", "item"), _numbered(purchases, "customer_id", "user")
+    if not (n_customers := customers.count()):
+        schema = "customer_id bigint, place int, sku string, score double"
+        return purchases.sparkSession.createDataFrame([], schema)
+    owned = splittable_join(purchases, skus.drop("count"), ["sku"])
+    owned = stage(splittable_join(owned, customers, ["customer_id"]).select("user", "item"))
+    model = _factorised(owned)
+
+    favourites = model.recommendForAllUsers(FAVOURITES_PER_PLACE * places)
+    favourites = favourites.select("user", F.explode("recommendations.item").alias("item"))
+    # Whatever a customer owns, enough of the SKUs up to this number are left to fill all places.
+    popular = _items_up_to(customers, F.col("count") + places)
+    candidates = favourites.union(popular).subtract(owned)
+    predicted = model.transform(splittable_join(candidates, skus, ["item"]))
+
+    score = F.col("prediction") + POPULARITY_WEIGHT * F.col("count") / n_customers
+    place = F.row_number().over(Window.partitionBy("user").orderBy(F.desc("score"), "item"))
+    placed = predicted.select("user", "item", "sku", score.alias("score")).withColumn("place", place)
+    best = placed.where(F.col("place") <= places).join(customers, "user")
+    return best.select("customer_id", "place", "sku", "score")
+
+
+def _numbered(purchases: DataFrame, column: str, name: str) -> DataFrame:
+    """Each value's ``count`` of purchases, and its number from 1 by falling count."""
+    ranked = with_place(purchases.groupBy(column).count(), "count", column, name)
+    return stage(ranked.withColumn(name, F.col(name).cast("int")))
+
+
+def _factorised(owned: DataFrame) -> ALSModel:
+    blocks = max(MIN_BLOCKS, owned.count() // PURCHASES_PER_BLOCK)
+    learner = ALS(implicitPrefs=True, **FACTORISATION).setNumBlocks(blocks)
+    return learner.fit(owned.withColumn("rating", F.lit(1.0)))
+
+
+def _items_up_to(customers: DataFrame, last: Column) -> DataFrame:
+    last = last.cast("int")
+    steps = customers.withColumn("step", F.explode(F.sequence(F.lit(1), last, F.lit(_STEP))))
+    numbers = F.sequence("step", F.least(last, F.col("step") + (_STEP - 1)))
+    return steps.repartition("user", "step").select("user", F.explode(numbers).alias("item"))
