@@ -1,9 +1,12 @@
-"""Jobs that check a shop's tables, its ledger and its feeds."""
+"""Jobs that check a shop's tables, its ledger and its feeds.
+
+The ledger is the one committed to ``archive`` or ``output``, if there is one, or else the shop's.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.audits.ledger import changed_after_export, contradictions, recorded_while_unpaid
+from orderloom.audits.ledger import changed_after_export, contradictions
 from orderloom.audits.orders import (
     DELIVERY_COLUMNS,
     address_variants,
@@ -16,8 +19,9 @@ from orderloom.audits.store import broken_links, colliding_skus, key_profile, re
 from orderloom.cluster.scratch import materialize, output_folder
 from orderloom.export.extracts import pending_feeds, write_edition
 from orderloom.plans.lines import pending_order_lines
+from orderloom.plans.statuses import recorded_while_unpaid
 from orderloom.profiles import US, StoreProfile
-from orderloom.sources.archive import Archive
+from orderloom.sources.archive import Archive, read_current_store
 from orderloom.sources.store import read_store
 from orderloom.sources.versioned import publish_table
 
@@ -43,9 +47,11 @@ def sku_collisions(spark: SparkSession, source: str) -> DataFrame:
     return colliding_skus(read_store(spark, source))
 
 
-def ledger_audit(spark: SparkSession, source: str, profile: StoreProfile = US) -> DataFrame:
+def ledger_audit(
+    spark: SparkSession, source: str, archive: str | None = None, profile: StoreProfile = US
+) -> DataFrame:
     """Find ledger entries that contradict the orders, each other or their own counters."""
-    return contradictions(read_store(spark, source), profile)
+    return contradictions(read_current_store(spark, source, archive, profile), profile)
 
 
 def orders_recorded_unpaid(spark: SparkSession, source: str) -> DataFrame:
@@ -53,16 +59,18 @@ def orders_recorded_unpaid(spark: SparkSession, source: str) -> DataFrame:
     return recorded_while_unpaid(read_store(spark, source))
 
 
-def orders_changed_after_export(spark: SparkSession, source: str) -> DataFrame:
+def orders_changed_after_export(
+    spark: SparkSession, source: str, archive: str | None = None, profile: StoreProfile = US
+) -> DataFrame:
     """Find recorded orders that were edited, cancelled or refunded, which no feed reports."""
-    return changed_after_export(read_store(spark, source))
+    return changed_after_export(read_current_store(spark, source, archive, profile))
 
 
 def pending_line_validation(
     spark: SparkSession, source: str, output: str | None = None, profile: StoreProfile = US
 ) -> DataFrame:
     """Publish paid pending lines in two folders: accepted, and quarantined with their reasons."""
-    store = read_store(spark, source)
+    store = read_current_store(spark, source, output, profile)
     lines = pending_order_lines(store, profile, profile.goods_statuses, DELIVERY_COLUMNS)
     checked = validate_lines(materialize(lines))
     verdict = F.when(F.col("quarantined"), "quarantined").otherwise("accepted")
@@ -71,9 +79,11 @@ def pending_line_validation(
     return stored.select("order_item_id", "order_id", "reasons", "quarantined")
 
 
-def interleaved_orders(spark: SparkSession, source: str, profile: StoreProfile = US) -> DataFrame:
+def interleaved_orders(
+    spark: SparkSession, source: str, archive: str | None = None, profile: StoreProfile = US
+) -> DataFrame:
     """Find pending orders whose payment, commission or packaging the legacy rules would repeat."""
-    return opened_repeatedly(read_store(spark, source), profile)
+    return opened_repeatedly(read_current_store(spark, source, archive, profile), profile)
 
 
 def misstated_shipping(spark: SparkSession, source: str) -> DataFrame:
@@ -99,5 +109,5 @@ def order_total_reconciliation(spark: SparkSession, source: str) -> DataFrame:
 def feed_reconciliation(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Write the pending US feeds, read them back and check that goods and payments agree."""
     folder = Archive(output_folder(spark, output), US).extract_folder("pending")
-    edition = write_edition(pending_feeds(read_store(spark, source), US), US, folder)
-    return reconcile_feeds(edition, US)
+    feeds = pending_feeds(read_current_store(spark, source, output), US)
+    return reconcile_feeds(write_edition(feeds, US, folder), US)

@@ -1,23 +1,21 @@
 """Checks of the ledger against the shop's orders and their history."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.money import as_number, or_zero
+from orderloom.functions.money import or_zero
 from orderloom.ledger.state import COUNTERS, holds_state
-from orderloom.operators.attributes import pivot_attributes
 from orderloom.operators.joins import id_stripe, striped_join
 from orderloom.plans.items import SUBSCRIPTION, typed_items
 from orderloom.plans.lines import invoice_number
-from orderloom.plans.orders import is_paid, order_headers
-from orderloom.plans.pending import LEDGER_KEY, is_processed, line_groups
-from orderloom.plans.statuses import CHANGE_ORDER, status_changes
+from orderloom.plans.orders import order_headers
+from orderloom.plans.pending import is_processed, line_groups
+from orderloom.plans.refunds import all_refunds
+from orderloom.plans.statuses import recorded_orders
 from orderloom.profiles import CANCELLED, REFUNDED, StoreProfile
+from orderloom.sources.schemas import LEDGER_KEY
 from orderloom.sources.store import Store
 
-REFUND_POST = "shop_order_refund"
-REFUND_KEYS = {"refund_amount": "_refund_amount"}
-
 
 def contradictions(store: Store, profile: StoreProfile) -> DataFrame:
     """Each order and line type whose ledger rows cannot be right, with a flag per reason."""
@@ -44,24 +42,9 @@ def contradictions(store: Store, profile: StoreProfile) -> DataFrame:
     )
 
 
-def recorded_while_unpaid(store: Store) -> DataFrame:
-    """Orders that are paid now but were not when first recorded, and so reached no feed."""
-    orders = _recorded_orders(store, F.min("processed_date")).where(is_paid())
-    changes = status_changes(store.order_changes).distinct()
-    history = striped_join(changes, orders, ["order_id"], id_stripe("change_id"))
-    by_then = F.col("changed_at") <= F.col("recorded_at")
-    summary = history.groupBy("order_id", "recorded_at", F.col("status").alias("status_now")).agg(
-        F.max_by("new_status", F.when(by_then, F.struct(*CHANGE_ORDER))).alias("status_then"),
-        F.min(F.when(~by_then & is_paid("new_status"), F.col("changed_at"))).alias("paid_at"),
-    )
-    return summary.where(~is_paid("status_then")).select(
-        "order_id", "recorded_at", "status_then", "status_now", "paid_at"
-    )
-
-
 def changed_after_export(store: Store) -> DataFrame:
     """Recorded orders that were edited afterwards, or have been cancelled or refunded."""
-    orders = _recorded_orders(store, F.max("processed_date"))
+    orders = recorded_orders(store, F.max("processed_date"))
     edits = store.order_changes.where(F.isnull("new_status")).distinct()
     late_edits = (
         striped_join(edits, orders, ["order_id"], id_stripe("change_id"))
@@ -79,18 +62,6 @@ def changed_after_export(store: Store) -> DataFrame:
     )
 
 
-def _recorded_orders(store: Store, recorded_at: Column) -> DataFrame:
-    rows = store.ledger.where(is_processed())
-    recorded = rows.groupBy("order_id").agg(recorded_at.alias("recorded_at"))
-    return order_headers(store).drop("order_date").join(recorded, "order_id")
-
-
 def _refunds(store: Store) -> DataFrame:
-    refunds = store.posts.where(F.col("post_type") == REFUND_POST).select(
-        F.col("id").alias("post_id"), F.col("post_parent").alias("order_id")
-    )
-    return (
-        refunds.join(pivot_attributes(store.postmeta, "post_id", REFUND_KEYS), "post_id", "left")
-        .groupBy("order_id")
-        .agg(F.count("*").alias("refunds"), F.sum(as_number("refund_amount")).alias("refunded"))
-    )
+    orders = all_refunds(store).groupBy("order_id")
+    return orders.agg(F.count("*").alias("refunds"), F.sum("refunded").alias("refunded"))

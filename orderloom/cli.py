@@ -8,6 +8,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
+from orderloom.audits import drills as audit_drills
 from orderloom.audits import jobs as audit_jobs
 from orderloom.cluster.session import build_session
 from orderloom.export import drills as export_drills
@@ -28,6 +29,7 @@ JOB_MODULES = (
     plan_jobs,
     ledger_jobs,
     audit_jobs,
+    audit_drills,
     report_jobs,
     model_jobs,
     streaming_jobs,
@@ -62,6 +64,8 @@ def _parser() -> argparse.ArgumentParser:
     """A command per job, with the options that the job's function takes."""
     options = {
         "output": {"help": "folder to publish into (default: a new one in the shared folder)"},
+        "archive": {"help": "the archive whose committed ledger counts"},
+        "run": {"help": "the name of a run, such as 250101-06-00-00"},
         "profile": {"type": _profile, "help": f"the store: {' or '.join(PROFILES)}"},
         "run_time": {
             "type": datetime.fromisoformat,
@@ -80,9 +84,10 @@ def _parser() -> argparse.ArgumentParser:
         )
         command.add_argument("source", help="folder with the shop's tables as <name>.parquet")
         command.add_argument("--result", help="new folder for the returned rows, as Parquet")
-        for parameter in inspect.signature(job).parameters:
-            if parameter in options:
-                command.add_argument("--" + parameter.replace("_", "-"), **options[parameter])
+        for option, parameter in inspect.signature(job).parameters.items():
+            if option in options:
+                flag, required = "--" + option.replace("_", "-"), parameter.default is parameter.empty
+                command.add_argument(flag, required=required, **options[option])
     return parser
 
 

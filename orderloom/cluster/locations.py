@@ -40,7 +40,7 @@ class Location:
     def temporary(self, prefix: str) -> Iterator["Location"]:
         """A new folder in this one, which is removed again when the block is left."""
         folder = self.fresh(prefix)
-        folder._file_system.mkdirs(folder._hadoop_path)
+        folder.make_folder()
         try:
             yield folder
         finally:
@@ -50,6 +50,14 @@ class Location:
         """Whether there is a file or folder here."""
         return self._file_system.exists(self._hadoop_path)
 
+    def make_folder(self) -> None:
+        """Create this folder and those above it, unless they are there."""
+        self._file_system.mkdirs(self._hadoop_path)
+
+    def size(self) -> int:
+        """The bytes in all files here."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+
     def names(self) -> list[str]:
         """The folder's entries in name order, without hidden ones; none if it is missing."""
         if not self.exists():

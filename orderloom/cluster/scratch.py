@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from orderloom.cluster.locations import Location
 
@@ -35,6 +35,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def measured(rows: DataFrame, *figures: Column) -> tuple[DataFrame, list]:
+    """As ``materialize``, and also the values of some aggregates, gathered on the way."""
+    observation = Observation()
+    named = {f"figure_{number}": figure for number, figure in enumerate(figures)}
+    stored = materialize(rows.observe(observation, *[f.alias(name) for name, f in named.items()]))
+    return stored, [observation.get[name] for name in named]
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """As ``materialize``, but through a Parquet table, whose true size Spark then knows.
 

@@ -1,5 +1,7 @@
-"""The moment that jobs assume when the caller names none, fixed so that results are repeatable."""
+"""The moments that jobs assume when the caller names none, fixed so that results are repeatable."""
 
 from datetime import datetime
 
 RUN_TIME = datetime(2025, 1, 1, 6)
+# For jobs that need a run before that one.
+EARLIER_RUN_TIME = datetime(2024, 7, 1, 6)

@@ -1,25 +1,34 @@
-"""Jobs that publish feeds into the archive ``output``, by default a new one."""
+"""Jobs that publish feeds into the archive ``output``, by default a new one.
+
+What is pending is judged by the ledger committed there, or by the shop's own until there is one.
+"""
 
 from datetime import datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderloom.cluster.concurrency import in_parallel
+from orderloom.cluster.locations import Location
 from orderloom.cluster.scratch import materialize, output_folder
-from orderloom.defaults import RUN_TIME
+from orderloom.defaults import EARLIER_RUN_TIME, RUN_TIME
 from orderloom.export import extracts
+from orderloom.export.catch_up import catch_up, catch_up_summary
+from orderloom.export.recall import recall_run
+from orderloom.export.renewals import close_shipped, renew
 from orderloom.export.run import LEGACY_RULES, STANDARD_RULES, ExportRules, run_export
 from orderloom.export.summaries import archive_contents, run_summary
 from orderloom.ledger.state import StoredLedger
 from orderloom.plans.orders import as_of
 from orderloom.profiles import CA, MERCHANT, PAYMENTS, PROFILES, US, WAREHOUSE, StoreProfile
-from orderloom.sources.archive import Archive, run_stamp
+from orderloom.sources.archive import Archive, read_current_store, run_stamp
 from orderloom.sources.feed_files import read_records
+from orderloom.sources.legacy_files import import_legacy_feeds
 from orderloom.sources.snapshot import read_checked_store, table_figures, write_snapshot
 from orderloom.sources.store import read_store
 
-HISTORY_RUN_TIMES = (datetime(2024, 7, 1, 6), RUN_TIME)
+HISTORY_RUN_TIMES = (EARLIER_RUN_TIME, RUN_TIME)
 
 
 def export_run_us(
@@ -43,6 +52,67 @@ def export_run_legacy_rules(
     return _run(spark, source, output, run_time, US, LEGACY_RULES)
 
 
+def export_run_ca_legacy_rules(
+    spark: SparkSession, source: str, output: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Run the Canadian export by the legacy rules, and count its affiliate amounts as well."""
+    archive, run = Archive(output_folder(spark, output), CA), run_stamp(run_time)
+    summary = _run(spark, source, archive.output.path, run_time, CA, LEGACY_RULES)
+    shown = summary.select("invoice_no", F.lit("").alias("affiliate_amount"))
+    if archive.has_run(run):
+        shown = shown.union(archive.read_feed(MERCHANT, [run]).select(*shown.columns))
+    count = F.count_if(F.col("affiliate_amount") != "").alias("affiliate_rows")
+    joined = summary.join(shown.groupBy("invoice_no").agg(count), "invoice_no")
+    return joined.select(*summary.columns[:-1], "affiliate_rows", summary.columns[-1])
+
+
+def renew_subscriptions(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    run_time: datetime = RUN_TIME,
+    profile: StoreProfile = US,
+) -> DataFrame:
+    """Reopen the subscriptions that are due, run the export, and close those that it shipped."""
+    archive = Archive(output_folder(spark, output), profile)
+    return renew(archive, read_store(spark, source), run_time)
+
+
+def close_subscriptions(
+    spark: SparkSession, source: str, archive: str, run: str, profile: StoreProfile = US
+) -> DataFrame:
+    """Mark the reopened subscriptions that a run shipped as sent, so that they do not ship again."""
+    runs = Archive(Location(spark, archive), profile)
+    return close_shipped(runs, StoredLedger(runs, read_store(spark, source)), run)
+
+
+def recall_export(
+    spark: SparkSession, source: str, archive: str, run: str, profile: StoreProfile = US
+) -> DataFrame:
+    """Take a published run back, so that its lines are exported afresh, and return the ledger."""
+    runs = Archive(Location(spark, archive), profile)
+    ledger = StoredLedger(runs, read_store(spark, source))
+    recall_run(runs, ledger, run)
+    return ledger.current()
+
+
+def export_catch_up(
+    spark: SparkSession, source: str, output: str | None = None, profile: StoreProfile = US
+) -> DataFrame:
+    """Publish the paid lines that a row-by-row exporter lost, and count them per order."""
+    archive = Archive(output_folder(spark, output) / "catch_up", profile)
+    catch_up(archive, read_store(spark, source))
+    return catch_up_summary(archive)
+
+
+def import_old_feeds(
+    spark: SparkSession, source: str, output: str | None = None, profile: StoreProfile = US
+) -> DataFrame:
+    """Load a folder of a row-by-row exporter's feed files into tables, and quarantine bad records."""
+    tables = output_folder(spark, output) / "old_feeds"
+    return import_legacy_feeds(Location(spark, source), profile, tables)
+
+
 def export_history(
     spark: SparkSession,
     source: str,
@@ -118,7 +188,7 @@ def feed_csv_records(
 ) -> DataFrame:
     """Write all three feeds without recording them, and show the records as receivers get them."""
     folder = Archive(output_folder(spark, output), profile).extract_folder("pending")
-    feeds = extracts.pending_feeds(read_store(spark, source), profile)
+    feeds = extracts.pending_feeds(read_current_store(spark, source, output, profile), profile)
     return read_records(extracts.write_edition(feeds, profile, folder))
 
 
@@ -139,6 +209,8 @@ def _single_feed(
     spark: SparkSession, source: str, output: str | None, profile: StoreProfile, feed: str
 ) -> DataFrame:
     folder = Archive(output_folder(spark, output), profile).extract_folder(feed)
-    rows = materialize(extracts.pending_feed(read_store(spark, source), profile, feed))
+    store = read_current_store(spark, source, output, profile)
+    build = partial(materialize, extracts.pending_feed(store, profile, feed))
+    rows, _ = in_parallel(spark, build, store.check)
     extracts.write_edition({feed: rows}, profile, folder)
     return rows

@@ -10,9 +10,10 @@ working files, so that no line is lost or sent twice, even if the shop has chang
 """
 
 import logging
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass, replace
 from datetime import datetime
 from enum import StrEnum
+from functools import partial, reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -20,24 +21,33 @@ from pyspark.sql import functions as F
 
 from orderloom.cluster.concurrency import in_parallel
 from orderloom.cluster.locations import Location
-from orderloom.cluster.scratch import materialize
-from orderloom.ledger.recording import LedgerScope, commit_changes, ledger_changes
+from orderloom.cluster.scratch import materialize, measured
+from orderloom.ledger.recording import LedgerScope, commit_changes, ledger_changes, recordable_lines
 from orderloom.ledger.state import StoredLedger
+from orderloom.ledger.subscriptions import line_instalments
+from orderloom.operators.joins import IdFilter
 from orderloom.plans.boundaries import flag_adjacent_lines, flag_first_lines
 from orderloom.plans.feeds import FEED_BUILDERS, all_feeds, feed_columns
 from orderloom.plans.items import exportable_items
 from orderloom.plans.lines import order_lines
 from orderloom.plans.orders import with_status
-from orderloom.plans.pending import MIN_LINES, only_orders, pending_orders
+from orderloom.plans.pending import (
+    MIN_LINES,
+    excerpt,
+    only_orders,
+    pending_orders,
+    with_stored_skus,
+)
 from orderloom.profiles import StoreProfile
 from orderloom.sources.archive import Archive, RunReport, run_stamp
 from orderloom.sources.feed_files import draft_feeds, publish_feeds
 from orderloom.sources.schemas import SCHEMAS
 from orderloom.sources.store import Store
-from orderloom.sources.versioned import ConcurrentWriteError
 
 log = logging.getLogger(__name__)
 
+INSTALMENT_SCHEMA = "order_id bigint, order_item_id bigint, months int, bonus int"
+
 
 class Boundary(StrEnum):
     """Which lines open an order: its first one, or each that follows a line of another order."""
@@ -83,50 +93,57 @@ def run_export(
     """
     archive = Archive(Location(store.spark, output), profile)
     ledger = StoredLedger(archive, store)
-    finish_runs(archive, ledger)
+    number = finish_runs(archive, ledger)
     run = run or run_stamp(run_time)
-    if run in archive.runs():
+    if archive.has_run(run):
         return archive.report(run)
     store = store.replace(ledger=ledger.current())
-    if orders is not None:
-        store = only_orders(store, orders)
-    report = prepare_run(archive, store, run, run_time, rules)
+    store = with_stored_skus(store) if orders is None else excerpt(store, orders)
+    report = prepare_run(archive, store, run, number, run_time, rules)
     finish_runs(archive, ledger)
     return report
 
 
-def finish_runs(archive: Archive, ledger: StoredLedger) -> None:
-    """Publish and commit every prepared run that the ledger does not have yet."""
-    committed = set(ledger.table.labels())
-    for run in archive.runs():
-        if run not in committed:
-            publish_run(archive, run)
-            commit_changes(ledger, changes_of(archive, run), run)
+def finish_runs(archive: Archive, ledger: StoredLedger) -> int:
+    """Publish and commit the last run if the ledger lacks it. Returns how many runs there are."""
+    count = len(archive.journal)
+    if count and not ledger.table.has(run := archive.journal[count - 1]["label"]):
+        publish_run(archive, run)
+        commit_changes(ledger, changes_of(archive, run), run)
+    return count
 
 
 def prepare_run(
     archive: Archive,
     store: Store,
     run: str,
+    number: int,
     run_time: datetime,
     rules: ExportRules = STANDARD_RULES,
 ) -> RunReport:
-    """Work out a run without publishing it. Writes nothing if too few lines are pending."""
-    profile, earlier_runs = archive.profile, archive.runs()
-    backlog, records_found = in_parallel(
-        store.spark, lambda: materialize(pending_orders(store)), exportable_items(store).count
+    """Work out a run without publishing it. Writes nothing if too few lines are pending.
+
+    The store's ledger must hold the archive's first ``number`` runs. If another run has been
+    prepared by the end, this one fails, as it might send the same lines.
+    """
+    profile = archive.profile
+    find_backlog = partial(measured, pending_orders(store), F.sum("line_count"))
+    (backlog, (lines_pending,)), records_found = in_parallel(
+        store.spark, find_backlog, exportable_items(store).count
     )
-    lines_pending = backlog.agg(F.sum("line_count")).first()[0] or 0
-    log.info("%s %s: %d records found, %d pending", profile.code, run, records_found, lines_pending)
-    if lines_pending < rules.min_lines:
-        return RunReport(run, records_found, lines_pending)
+    report = RunReport(run, records_found, lines_pending or 0)
+    log.info("%s %s: %d records found, %d pending", profile.code, *astuple(report)[:3])
+    if report.lines_pending < rules.min_lines:
+        store.check()
+        return report
 
-    report = RunReport(run, records_found, lines_pending, work=f"{run}-{uuid4().hex}")
+    report = replace(report, work=f"{run}-{uuid4().hex}")
     files = archive.files_of(report)
     handled = _orders_to_handle(backlog, profile, rules)
-    store = only_orders(store, handled)
+    store = only_orders(store, IdFilter.of(handled, "order_id"))
     columns = [*feed_columns(profile, FEED_BUILDERS), "order_type", "variation_id"]
-    lines = materialize(order_lines(store, profile, handled, columns))
+    build_lines = partial(materialize, order_lines(store, profile, handled, columns))
+    lines, _ = in_parallel(store.spark, build_lines, store.check)
 
     def write_feeds() -> None:
         if rules.boundary == Boundary.ADJACENT:
@@ -136,15 +153,17 @@ def prepare_run(
         draft_feeds(all_feeds(flagged, profile), profile.layouts, files.draft)
 
     def write_changes() -> None:
-        changes = ledger_changes(lines, store, profile, run_time, rules.ledger_scope)
+        scope = rules.ledger_scope
+        recorded = recordable_lines(lines, profile, scope)
+        line_instalments(recorded, store).write.parquet(files.instalments.path)
+        instalments = store.spark.read.schema(INSTALMENT_SCHEMA).parquet(files.instalments.path)
+        changes = ledger_changes(recorded, instalments, store.ledger, profile, run_time, scope)
         changes.write.parquet(files.changes.path)
 
     in_parallel(
         store.spark, write_feeds, write_changes, lambda: backlog.write.parquet(files.backlog.path)
     )
-    if archive.runs() != earlier_runs:
-        raise ConcurrentWriteError(f"another run overtook {run} and may have sent the same lines")
-    archive.save_report(report)
+    archive.save_report(report, number)
     return report
 
 
@@ -159,10 +178,22 @@ def backlog_of(archive: Archive, run: str) -> DataFrame:
     return backlog.spark.read.schema("order_id bigint, status string").parquet(backlog.path)
 
 
-def changes_of(archive: Archive, run: str) -> DataFrame:
-    """The ledger changes of a prepared run."""
-    changes = archive.files_of(archive.report(run)).changes
-    return changes.spark.read.schema(f"{SCHEMAS['ledger']}, action string").parquet(changes.path)
+def changes_of(archive: Archive, *runs: str) -> DataFrame:
+    """The ledger changes of prepared runs."""
+    paths = [archive.files_of(archive.report(run)).changes.path for run in runs]
+    return archive.output.spark.read.schema(f"{SCHEMAS['ledger']}, action string").parquet(*paths)
+
+
+def instalments_of(archive: Archive, *runs: str) -> DataFrame:
+    """The subscription lines that prepared runs recorded, with their terms as they were then.
+
+    ``run_number`` is the run's place among those given.
+    """
+    reader = archive.output.spark.read.schema(INSTALMENT_SCHEMA)
+    paths = [archive.files_of(archive.report(run)).instalments.path for run in runs]
+    parts = [reader.parquet(path) for path in paths] or [reader.parquet()]
+    numbered = [part.withColumn("run_number", F.lit(n)) for n, part in enumerate(parts)]
+    return reduce(DataFrame.union, numbered)
 
 
 def _orders_to_handle(backlog: DataFrame, profile: StoreProfile, rules: ExportRules) -> DataFrame:

@@ -15,9 +15,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.cluster.scratch import materialize
+from orderloom.cluster.scratch import materialize, measured
 from orderloom.ledger.state import COUNTERS
-from orderloom.operators.sequences import SlicedWindow
+from orderloom.operators.joins import rows_with_keys
+from orderloom.operators.sequences import MAX_PUSHED_RANK, SlicedWindow
 
 # The most instalments of one order that are folded at a time.
 PAGE_SIZE = 100_000
@@ -38,10 +39,27 @@ def apply_instalments(
     Returns:
         ``order_id``, the counters, the number ``applied``, and whether the state ``is_new``.
     """
-    progress = materialize(_starting_points(instalments, states, order_by))
     reach = F.least("applied", F.col("longest_term") - F.col("counters.processed"))
-    horizon = progress.agg(F.greatest(F.max(reach), F.lit(0))).first()[0]
+    progress, (horizon,) = measured(_starting_points(instalments, states, order_by), F.max(reach))
+    horizon = max(horizon or 0, 0)
+    if horizon <= MAX_PUSHED_RANK:
+        return _advanced(progress, instalments, order_by, horizon, page_size)
+
+    # Only the orders with very long terms need sorting across the cluster, and paging.
+    short, long = progress.where(reach <= MAX_PUSHED_RANK), progress.where(reach > MAX_PUSHED_RANK)
+    of_long = rows_with_keys(instalments, long, ["order_id"])
+    return _advanced(short, instalments, order_by, MAX_PUSHED_RANK, page_size).union(
+        _advanced(long, of_long, order_by, horizon, page_size)
+    )
+
 
+def _advanced(
+    progress: DataFrame,
+    instalments: DataFrame,
+    order_by: Sequence[str],
+    horizon: int,
+    page_size: int,
+) -> DataFrame:
     window = SlicedWindow(["order_id"], order_by)
     head = window.first_rows(instalments.dropna(subset="months"), horizon, "position")
     for start in range(0, horizon, page_size):

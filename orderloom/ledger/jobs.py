@@ -1,43 +1,55 @@
 """Jobs that record exports, keep subscription counters and maintain the ledger.
 
 Those that change the ledger work on the store's ledger in the archive ``output``. They start from
-the shop's own ledger if the archive has none yet.
+the shop's own ledger if the archive has none yet. The others read the one in ``archive`` likewise.
 """
 
 from datetime import datetime
+from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orderloom.cluster.scratch import materialize, output_folder
+from orderloom.cluster.concurrency import in_parallel
+from orderloom.cluster.scratch import materialize, measured, output_folder
 from orderloom.defaults import RUN_TIME
 from orderloom.ledger import recording, subscriptions
 from orderloom.ledger.state import LEDGER_COLUMNS, StoredLedger, compacted
-from orderloom.plans.pending import MIN_LINES, pending_lines
+from orderloom.plans.pending import MIN_LINES, pending_lines, with_stored_skus
 from orderloom.profiles import US, StoreProfile
-from orderloom.sources.archive import Archive, run_stamp
+from orderloom.sources.archive import Archive, read_current_store, run_stamp
 from orderloom.sources.store import Store, read_store
 from orderloom.sources.versioned import publish_table
 
 
-def subscription_counters(spark: SparkSession, source: str) -> DataFrame:
+def subscription_counters(
+    spark: SparkSession, source: str, archive: str | None = None, profile: StoreProfile = US
+) -> DataFrame:
     """Open or advance each order's subscription counters from its paid pending lines."""
-    store = read_store(spark, source)
-    lines = recording.recordable_lines(pending_lines(store), US)
-    return subscriptions.counters_from_lines(lines, store)
+    store = read_current_store(spark, source, archive, profile)
+    lines = recording.recordable_lines(pending_lines(store), profile)
+    instalments = materialize(subscriptions.line_instalments(lines, store))
+    return subscriptions.counters_after(instalments, store.ledger)
 
 
 def subscription_advance(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Publish the subscription counters after the shipments that the ledger has not counted."""
-    store = read_store(spark, source)
+    store = read_current_store(spark, source, output)
     counters = subscriptions.advance_subscriptions(store.ledger, store.subscription_shipments)
     return publish_table(counters, output_folder(spark, output) / "subscription_counters")
 
 
 def subscription_schedule(
-    spark: SparkSession, source: str, run_time: datetime = RUN_TIME
+    spark: SparkSession,
+    source: str,
+    archive: str | None = None,
+    run_time: datetime = RUN_TIME,
+    profile: StoreProfile = US,
 ) -> DataFrame:
     """List the instalments still owed on open subscriptions, with their due dates."""
-    return subscriptions.instalment_schedule(read_store(spark, source), run_time.date())
+    store = read_current_store(spark, source, archive, profile)
+    return subscriptions.instalment_schedule(store, run_time.date())
 
 
 def subscription_reopen_due(
@@ -48,8 +60,8 @@ def subscription_reopen_due(
     profile: StoreProfile = US,
 ) -> DataFrame:
     """Make subscriptions with an overdue instalment pending, so that the next export ships it."""
-    store = read_store(spark, source)
-    return subscriptions.reopen_due(store, _ledger(store, output, profile), run_time.date())
+    store, label = read_store(spark, source), f"reopened-{uuid4().hex}"
+    return subscriptions.reopen_due(store, _ledger(store, output, profile), run_time.date(), label)
 
 
 def ledger_commit(
@@ -62,12 +74,15 @@ def ledger_commit(
     """Record the pending lines as an export would, without writing feeds, and return the ledger."""
     store = read_store(spark, source)
     ledger, label = _ledger(store, output, profile), f"recorded-{run_stamp(run_time)}"
-    if label not in ledger.table.labels():
-        store = store.replace(ledger=ledger.current())
-        lines = materialize(pending_lines(store))
-        if lines.count() >= MIN_LINES:
-            changes = materialize(recording.ledger_changes(lines, store, profile, run_time))
-            recording.commit_changes(ledger, changes, label)
+    if not ledger.table.has(label):
+        store = with_stored_skus(store.replace(ledger=ledger.current()))
+        pending = pending_lines(store).drop("order_date", "payment_flag")
+        (lines, (count,)), _ = in_parallel(spark, partial(measured, pending, F.count("*")), store.check)
+        if count >= MIN_LINES:
+            lines = recording.recordable_lines(lines, profile)
+            instalments = materialize(subscriptions.line_instalments(lines, store))
+            changes = recording.ledger_changes(lines, instalments, store.ledger, profile, run_time)
+            recording.commit_changes(ledger, materialize(changes), label)
     return ledger.current()
 
 
@@ -76,8 +91,9 @@ def ledger_compact(
 ) -> DataFrame:
     """Rewrite the ledger as one row per order and line type, leaving the same lines pending."""
     ledger = _ledger(read_store(spark, source), output, profile)
+    version = len(ledger.table.versions)
     rows = materialize(compacted(ledger.current()))
-    ledger.table.replace(rows.select(*LEDGER_COLUMNS), "compacted")
+    ledger.table.replace(rows.select(*LEDGER_COLUMNS), "compacted", version=version)
     return rows
 
 

@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.dates import wall_clock
 from orderloom.ledger.state import LEDGER_COLUMNS, StoredLedger, holds_state
-from orderloom.ledger.subscriptions import INSERT, UPDATE, counters_from_lines
+from orderloom.ledger.subscriptions import INSERT, UPDATE, counters_after
 from orderloom.plans.items import SUBSCRIPTION
 from orderloom.plans.lines import invoice_number
 from orderloom.plans.orders import with_status
-from orderloom.plans.pending import LEDGER_KEY
 from orderloom.profiles import StoreProfile
-from orderloom.sources.store import Store
+from orderloom.sources.schemas import LEDGER_KEY
 
 # The counters that an update sets. The flag and the instalments bought stay as they are.
 UPDATED_COUNTERS = ("processed_qty", "remaining_qty")
@@ -37,22 +36,29 @@ def recordable_lines(
 ) -> DataFrame:
     """The lines that a run records. Order id 0 stands for no order and is never recorded."""
     lines = lines.where(F.col("order_id") != 0)
-    return lines if scope == LedgerScope.ALL else with_status(lines, profile.exported_statuses)
+    if scope == LedgerScope.EXPORTED:
+        return with_status(lines, profile.exported_statuses)
+    if profile.legacy_records_subscriptions:
+        return lines
+    return lines.where(F.col("order_type") != SUBSCRIPTION)
 
 
 def ledger_changes(
     lines: DataFrame,
-    store: Store,
+    instalments: DataFrame,
+    ledger: DataFrame,
     profile: StoreProfile,
     run_time: datetime,
     scope: LedgerScope = LedgerScope.EXPORTED,
 ) -> DataFrame:
-    """What exporting the lines does to the ledger: its columns and an ``action`` on each row."""
-    lines = recordable_lines(lines, profile, scope)
+    """What recordable lines and their stored instalments do to the ledger.
+
+    The result has the ledger's columns and an ``action`` on each row.
+    """
     plain = lines.where(F.col("order_type") != SUBSCRIPTION).select(*LEDGER_KEY)
-    counters = counters_from_lines(lines, store)
+    counters = counters_after(instalments, ledger)
     if scope == LedgerScope.ALL:
-        counters = _legacy_counters(counters, store.ledger)
+        counters = _legacy_counters(counters, ledger)
     else:
         plain = plain.distinct()
     changes = counters.withColumn("order_type", F.lit(SUBSCRIPTION)).unionByName(

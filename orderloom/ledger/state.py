@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from orderloom.operators.attributes import last_per_key
 from orderloom.operators.joins import rows_with_keys
 from orderloom.plans.items import SUBSCRIPTION
-from orderloom.plans.pending import LEDGER_KEY, is_processed
+from orderloom.plans.pending import is_processed
 from orderloom.sources.archive import Archive
-from orderloom.sources.schemas import column_types
+from orderloom.sources.schemas import LEDGER_KEY, column_types
 from orderloom.sources.store import Store
-from orderloom.sources.versioned import VersionedTable
 
 LEDGER_COLUMNS = tuple(column_types("ledger"))
 # Instalments bought, sent and left.
@@ -57,7 +56,7 @@ class StoredLedger:
     """A store's ledger in an archive. The shop's own is current until a version is committed."""
 
     def __init__(self, archive: Archive, store: Store) -> None:
-        self.table = VersionedTable(archive.ledger_folder, LEDGER_KEY)
+        self.table = archive.ledger
         self.initial = store.ledger
 
     def current(self) -> DataFrame:
@@ -66,22 +65,25 @@ class StoredLedger:
 
     def before(self, label: str) -> DataFrame:
         """The rows as they were just before the version with this label."""
-        version = self.table.labels().index(label)
+        version = self.table.versions.find(label)
         return self.table.read(version - 1) if version else self.initial
 
     def after(self, label: str) -> DataFrame:
         """The rows of the version with this label."""
-        return self.table.read(self.table.labels().index(label))
+        return self.table.read(self.table.versions.find(label))
 
     def commit(
         self, edit: Callable[[DataFrame], DataFrame], touched: DataFrame, label: str
     ) -> None:
         """Commit ``edit(ledger)``, which must keep to the orders and line types of ``touched``.
 
-        After the first version, only the rows with those keys are written again.
+        After the first version, only the rows with those keys are written again. A label is
+        committed once: if another writer has been first with it, nothing happens.
         """
-        if self.table.exists():
+        if version := len(self.table.versions):
             keys = touched.select(*LEDGER_KEY).distinct()
-            self.table.update(edit(rows_with_keys(self.table.read(), keys, LEDGER_KEY)), label)
+            rows = rows_with_keys(self.table.read(version - 1), keys, LEDGER_KEY)
         else:
-            self.table.replace(edit(self.initial), label)
+            rows = self.initial
+        if not self.table.has(label):
+            self.table.update(edit(rows), label, version)

@@ -1,5 +1,6 @@
 """Subscription counters from order lines or shipments, and the instalments still owed."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -11,11 +12,12 @@ from orderloom.functions.skus import terms_of
 from orderloom.functions.text import as_id
 from orderloom.ledger.instalments import apply_instalments
 from orderloom.ledger.state import COUNTERS, LEDGER_COLUMNS, StoredLedger, subscription_states
-from orderloom.operators.joins import follow_link
+from orderloom.operators.joins import follow_link, splittable_join
 from orderloom.plans.catalogue import subscription_terms
 from orderloom.plans.items import SUBSCRIPTION
 from orderloom.plans.orders import is_paid, order_headers
-from orderloom.plans.pending import LEDGER_KEY, is_processed
+from orderloom.plans.pending import is_processed
+from orderloom.sources.schemas import LEDGER_KEY
 from orderloom.sources.store import Store
 
 INSERT = "insert"
@@ -25,17 +27,25 @@ UPDATE = "update"
 _SCHEDULE_STEP = 10_000
 
 
-def counters_from_lines(lines: DataFrame, store: Store) -> DataFrame:
-    """Each order's counters after its subscription lines, and the ledger ``action`` to save them.
+def line_instalments(lines: DataFrame, store: Store) -> DataFrame:
+    """The subscription lines among the lines, with their terms.
 
-    A line is one instalment, whatever its quantity. One whose variation has no SKU has no terms
-    and leaves the counters as they are, which is null for an order without state.
+    A line is one instalment, whatever its quantity. One whose variation has no SKU has no terms.
     """
     terms = subscription_terms(store).select("post_id", "months", "bonus")
     lines = lines.where(F.col("order_type") == SUBSCRIPTION)
     lines = follow_link(lines, as_id("variation_id"), terms, "post_id", spread_by="order_item_id")
-    lines = materialize(lines.select("order_id", "order_item_id", "months", "bonus"))
-    counters = apply_instalments(lines, subscription_states(store.ledger), ["order_item_id"])
+    return lines.select("order_id", "order_item_id", "months", "bonus")
+
+
+def counters_after(
+    instalments: DataFrame, ledger: DataFrame, order_by: Sequence[str] = ("order_item_id",)
+) -> DataFrame:
+    """Each order's counters after its stored instalments, and the ledger ``action`` to save them.
+
+    One without terms leaves the counters as they are, which is null for an order without state.
+    """
+    counters = apply_instalments(instalments, subscription_states(ledger), order_by)
     action = F.when(F.col("is_new"), INSERT).otherwise(UPDATE)
     return counters.select("order_id", action.alias("action"), *COUNTERS)
 
@@ -70,6 +80,7 @@ def instalment_schedule(store: Store, today: date) -> DataFrame:
     steps = F.sequence(F.col("processed_qty") + 1, last, F.lit(_SCHEDULE_STEP))
     step_end = F.col("step") + F.least(last - F.col("step"), F.lit(_SCHEDULE_STEP - 1))
     owed = _open_subscriptions(store).withColumn("step", F.explode(steps))
+    owed = owed.repartition("order_id", "step")
     owed = owed.withColumn("instalment_no", F.explode(F.sequence("step", step_end)))
     due_date = F.add_months("start", F.col("instalment_no") - 1)
     return owed.select(
@@ -94,18 +105,27 @@ def overdue_subscriptions(store: Store, today: date) -> DataFrame:
     )
 
 
-def reopen_due(store: Store, ledger: StoredLedger, today: date) -> DataFrame:
+def with_flags(ledger: DataFrame, keys: DataFrame, sent: bool) -> DataFrame:
+    """The ledger with the given orders' given line types shown as sent, or else as pending."""
+    chosen = keys.select(*LEDGER_KEY).distinct().withColumn("chosen", F.lit(True))
+    must_change = F.col("chosen") & (is_processed() != sent)
+    flag = F.when(must_change, int(sent)).otherwise(F.col("processed"))
+    marked = splittable_join(ledger, chosen, LEDGER_KEY, "left")
+    return marked.withColumn("processed", flag).select(*LEDGER_COLUMNS)
+
+
+def set_flags(ledger: StoredLedger, orders: DataFrame, sent: bool, label: str) -> None:
+    """Commit a ledger that shows the subscriptions of the stored orders as sent, or as pending."""
+    keys = orders.select("order_id", F.lit(SUBSCRIPTION).alias("order_type"))
+    ledger.commit(lambda rows: with_flags(rows, keys, sent), keys, label)
+
+
+def reopen_due(store: Store, ledger: StoredLedger, today: date, label: str) -> DataFrame:
     """Commit a ledger in which overdue subscriptions are pending again, and list them."""
     store = store.replace(ledger=ledger.current())
     due = materialize(overdue_subscriptions(store, today))
-    keys = due.select("order_id", F.lit(SUBSCRIPTION).alias("order_type"))
-
-    def reopened(rows: DataFrame) -> DataFrame:
-        marked = rows.join(keys.withColumn("is_due", F.lit(True)), LEDGER_KEY, "left")
-        flag = F.when(F.col("is_due") & is_processed(), 0).otherwise(F.col("processed"))
-        return marked.withColumn("processed", flag).select(*LEDGER_COLUMNS)
-
-    ledger.commit(reopened, keys, f"reopened-{today}")
+    store.check()
+    set_flags(ledger, due, False, label)
     rows = store.ledger.where(F.col("order_type") == SUBSCRIPTION)
     resets = rows.groupBy("order_id").agg(F.count_if(is_processed()).alias("rows_reset"))
     return due.join(resets, "order_id")

@@ -11,6 +11,7 @@ from orderloom.models.payment_risk import failure_risks
 from orderloom.models.recommendations import purchases_before, recommend
 from orderloom.models.segments import customer_measures, with_segments
 from orderloom.profiles import US, StoreProfile
+from orderloom.sources.archive import read_current_store
 from orderloom.sources.store import read_store
 
 TRAINING_CUTOFF = date(2024, 7, 1)
@@ -45,6 +46,8 @@ def product_recommendations(
     return recommend(purchases_before(read_store(spark, source), cutoff))
 
 
-def order_anomaly_review(spark: SparkSession, source: str, profile: StoreProfile = US) -> DataFrame:
+def order_anomaly_review(
+    spark: SparkSession, source: str, archive: str | None = None, profile: StoreProfile = US
+) -> DataFrame:
     """Rank paid pending orders by how unusual they are, for a person to look at before shipping."""
-    return review_queue(read_store(spark, source), profile)
+    return review_queue(read_current_store(spark, source, archive, profile), profile)

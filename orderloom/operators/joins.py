@@ -7,13 +7,15 @@ or are shaped so that it applies. None forces a broadcast of unchecked size.
 
 import operator
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.cluster.scratch import stage
-from orderloom.functions.text import quoted
+from orderloom.cluster.scratch import measured, stage
+from orderloom.functions.text import quoted, to_column
 
 # The most tasks over which the rows of one key are spread.
 STRIPES = 4096
@@ -21,6 +23,8 @@ STRIPES = 4096
 NEIGHBOUR_BITS = 10
 # The most ids that are sent to every executor, about 100 MB as a hash table.
 MAX_BROADCAST_IDS = 2_000_000
+# The most ranges of ids that a scan is asked to look for.
+MAX_RANGES = 64
 
 # Nine such steps leave only the sign of any id.
 _BITS_PER_STEP = 7
@@ -115,27 +119,50 @@ class IdFilter:
     ids: DataFrame
     blocks: DataFrame
     dropped_bits: int
-    lowest: int | None
-    highest: int | None
+    # Closed ranges that hold all the ids.
+    ranges: Sequence[tuple[int | None, int | None]]
 
     @classmethod
     def of(cls, rows: DataFrame, column: str) -> "IdFilter":
         """The ids in a column of stored rows, which are read now and again with each use."""
+        return cls._sized(rows, column, *rows.agg(*_extent(column)).first())
+
+    @classmethod
+    def stored(cls, rows: DataFrame, column: str) -> tuple[DataFrame, "IdFilter"]:
+        """Store the rows, and get the ids in one of their columns without a further pass."""
+        rows, extent = measured(rows, *_extent(column))
+        return rows, cls._sized(rows, column, *extent)
+
+    @classmethod
+    def _sized(
+        cls, rows: DataFrame, column: str, count: int, lowest: int | None, highest: int | None
+    ) -> "IdFilter":
         ids = rows.select(F.col(column).alias(_KEY))
-        count, lowest, highest = ids.agg(F.count(_KEY), F.min(_KEY), F.max(_KEY)).first()
-        blocks, dropped_bits = ids, 0
+        blocks, dropped_bits = ids.dropna(), 0
         while count > MAX_BROADCAST_IDS:
             blocks = stage(blocks.select(F.shiftright(_KEY, _BITS_PER_STEP).alias(_KEY)).distinct())
             count, dropped_bits = blocks.count(), dropped_bits + _BITS_PER_STEP
-        return cls(ids, blocks, dropped_bits, lowest, highest)
+        return cls(ids, blocks, dropped_bits, [(lowest, highest)])
+
+    def with_gaps(self) -> "IdFilter":
+        """The same filter with its range cut at the widest gaps, for few and scattered ids.
 
-    def may_hold(self, column: str) -> Column:
+        One old id among many new ones then no longer makes a scan read all that lies between.
+        """
+        blocks = np.unique(self.blocks.toArrow()[_KEY].to_numpy())
+        widest = np.sort(np.argsort(-np.diff(blocks.astype(float)))[: MAX_RANGES - 1])
+        runs, bits = np.split(blocks, widest + 1), self.dropped_bits
+        ranges = [(int(r[0]) << bits, (int(r[-1]) + 1 << bits) - 1) for r in runs if len(r)]
+        return replace(self, ranges=ranges or self.ranges)
+
+    def may_hold(self, column: Column | str) -> Column:
         """True for all of the ids, and if bits were dropped also for their neighbours.
 
-        The range reaches the scan, which can then skip the files of older ids.
+        The ranges reach the scan, which can then skip the files and pages of other ids.
         """
         in_block = F.shiftright(column, self.dropped_bits).isin(F.broadcast(self.blocks))
-        return F.col(column).between(self.lowest, self.highest) & in_block
+        in_range = [to_column(column).between(*bounds) for bounds in self.ranges]
+        return reduce(operator.or_, in_range) & in_block
 
     def rows_of(self, rows: DataFrame, column: str) -> DataFrame:
         """Exactly the rows with one of the ids."""
@@ -146,5 +173,9 @@ class IdFilter:
 
     def rows_without(self, rows: DataFrame, column: str) -> DataFrame:
         """The rows with none of the ids."""
-        ids = self.ids if self.dropped_bits else F.broadcast(self.ids)
+        ids = self.ids if self.dropped_bits else F.broadcast(self.blocks)
         return rows.join(ids.toDF(column), column, "left_anti").select(*map(quoted, rows.columns))
+
+
+def _extent(column: str) -> list[Column]:
+    return [F.count(column), F.min(column), F.max(column)]

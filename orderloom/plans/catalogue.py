@@ -5,15 +5,12 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.skus import marks_subscription, terms_of, without_markers, without_terms
 from orderloom.functions.text import or_empty
-from orderloom.operators.attributes import first_per_key, last_per_key
 from orderloom.sources.store import Store
 
-SKU_KEY = "_sku"
-
 
 def stored_skus(store: Store) -> DataFrame:
     """Each post's ``sku`` as the feeds show it: the first one stored, even if null."""
-    return first_per_key(_sku_rows(store), ["post_id"], ["meta_id"]).drop("meta_id")
+    return store.skus.select("post_id", "sku")
 
 
 def sku_catalogue(store: Store) -> DataFrame:
@@ -31,11 +28,6 @@ def sku_catalogue(store: Store) -> DataFrame:
 
 def subscription_terms(store: Store) -> DataFrame:
     """The terms of each post whose SKU is filled. They come from the last SKU stored."""
-    latest = last_per_key(_sku_rows(store), ["post_id"], ["meta_id"]).drop("meta_id")
+    latest = store.skus.select("post_id", F.col("last_sku").alias("sku"))
     terms = latest.where(F.col("sku") != "").withColumns(terms_of("sku"))
     return terms.withColumn("order_qty", F.col("months") + F.col("bonus"))
-
-
-def _sku_rows(store: Store) -> DataFrame:
-    rows = store.postmeta.where(F.col("meta_key") == SKU_KEY)
-    return rows.select("post_id", "meta_id", F.col("meta_value").alias("sku"))

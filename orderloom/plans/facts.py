@@ -96,13 +96,18 @@ def line_figure(name: str) -> Column:
     return as_number(by_item_type(F.col(attribute), on_shipping_line))
 
 
+def figured_items(store: Store) -> DataFrame:
+    """Detailed items under their US warehouse ``sku``, with ``units``, ``amount`` and ``tax``."""
+    items = _with_warehouse_sku(detailed_items(store, "qty", "line_total", "line_tax", "cost"))
+    return items.withColumns({name: line_figure(name) for name in ("units", "amount", "tax")})
+
+
 def line_facts(store: Store) -> DataFrame:
     """One typed row per order line, exported or not, under its US warehouse SKU."""
-    items = _with_warehouse_sku(detailed_items(store, "qty", "line_total", "line_tax", "cost"))
     orders = typed_orders(store, "customer_id", "channel", "currency_code").drop("status")
-    figures = {name: line_figure(name) for name in ("units", "amount", "tax")}
-    lines = with_order(items.withColumns(figures), orders, store)
-    return lines.select("order_item_id", *orders.columns, "order_type", "sku", "goods", *figures)
+    return with_order(figured_items(store), orders, store).select(
+        "order_item_id", *orders.columns, "order_type", "sku", "goods", "units", "amount", "tax"
+    )
 
 
 def sold_goods(store: Store, *order_columns: str) -> DataFrame:

@@ -1,12 +1,27 @@
-"""Jobs that flatten a folder of shop tables into orders, lines and facts."""
+"""Jobs that flatten a folder of shop tables into orders, lines and facts.
+
+Those that ask what is pending follow the ledger committed to ``archive``, if one is named.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.cluster.locations import Location
 from orderloom.cluster.scratch import output_folder
-from orderloom.plans import catalogue, extras, facts, items, lines, orders, pending, statuses
+from orderloom.functions.dates import month_of
+from orderloom.plans import (
+    catalogue,
+    extras,
+    facts,
+    items,
+    lines,
+    orders,
+    pending,
+    refunds,
+    statuses,
+)
 from orderloom.plans.boundaries import pending_adjacent_flags
-from orderloom.profiles import CA, US
+from orderloom.profiles import CA, US, StoreProfile
+from orderloom.sources.archive import read_current_store
 from orderloom.sources.store import read_store
 from orderloom.sources.versioned import publish_table
 
@@ -51,29 +66,32 @@ def priced_lines(spark: SparkSession, source: str) -> DataFrame:
     return lines.priced_lines(read_store(spark, source), [US, CA])
 
 
-def pending_lines(spark: SparkSession, source: str) -> DataFrame:
+def pending_lines(spark: SparkSession, source: str, archive: str | None = None) -> DataFrame:
     """List the lines that the ledger does not show as exported, and mark the payment lines."""
-    return pending.pending_lines(read_store(spark, source))
+    return pending.pending_lines(read_current_store(spark, source, archive))
 
 
-def run_counts(spark: SparkSession, source: str) -> DataFrame:
+def run_counts(spark: SparkSession, source: str, archive: str | None = None) -> DataFrame:
     """Count what an export would find, without writing anything."""
-    return pending.run_counts(read_store(spark, source))
+    store = read_current_store(spark, source, archive)
+    counts = pending.run_counts(store)
+    store.check()
+    return counts
 
 
-def order_lines_us(spark: SparkSession, source: str) -> DataFrame:
+def order_lines_us(spark: SparkSession, source: str, archive: str | None = None) -> DataFrame:
     """Build the US store's pending lines with everything that its feeds print."""
-    return lines.pending_order_lines(read_store(spark, source), US)
+    return lines.pending_order_lines(read_current_store(spark, source, archive, US), US)
 
 
-def order_lines_ca(spark: SparkSession, source: str) -> DataFrame:
+def order_lines_ca(spark: SparkSession, source: str, archive: str | None = None) -> DataFrame:
     """Build the Canadian store's pending lines with everything that its feeds print."""
-    return lines.pending_order_lines(read_store(spark, source), CA)
+    return lines.pending_order_lines(read_current_store(spark, source, archive, CA), CA)
 
 
-def adjacent_row_flags(spark: SparkSession, source: str) -> DataFrame:
+def adjacent_row_flags(spark: SparkSession, source: str, archive: str | None = None) -> DataFrame:
     """Flag pending lines by the legacy rule, which compares each with the line before it."""
-    return pending_adjacent_flags(read_store(spark, source), US)
+    return pending_adjacent_flags(read_current_store(spark, source, archive), US)
 
 
 def order_facts(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -88,6 +106,16 @@ def line_facts(spark: SparkSession, source: str, output: str | None = None) -> D
     return _publish_by_month(rows, output_folder(spark, output) / "line_facts")
 
 
+def refund_credit_notes(
+    spark: SparkSession, source: str, output: str | None = None, profile: StoreProfile = US
+) -> DataFrame:
+    """Publish refunds as credit lines by month, and set aside those that have no order."""
+    store, folder = read_store(spark, source), output_folder(spark, output)
+    publish_table(refunds.orphan_refunds(store), folder / "refunds_without_order")
+    rows = refunds.credit_lines(store, profile).withColumn("refund_month", month_of("refund_date"))
+    return _publish_by_month(rows, folder / "credit_notes", "refund_month").drop("refund_month")
+
+
 def order_status_merge(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Publish the order headers with the change log applied."""
     store = read_store(spark, source)
@@ -101,6 +129,6 @@ def order_status_history(spark: SparkSession, source: str, output: str | None =
     return publish_table(rows, output_folder(spark, output) / "status_history")
 
 
-def _publish_by_month(rows: DataFrame, folder: Location) -> DataFrame:
+def _publish_by_month(rows: DataFrame, folder: Location, month: str = "order_month") -> DataFrame:
     """A rebalance keeps files few, and unlike a repartition it splits a month with many rows."""
-    return publish_table(rows.hint("rebalance", "order_month"), folder, ["order_month"])
+    return publish_table(rows.hint("rebalance", month), folder, [month])

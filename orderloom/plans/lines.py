@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.cluster.scratch import materialize
 from orderloom.functions.money import unit_price
 from orderloom.functions.skus import SHIPPING_SKU, warehouse_code, without_markers, without_terms
 from orderloom.functions.text import or_null
+from orderloom.operators.joins import IdFilter
 from orderloom.plans.extras import with_affiliate_amount, with_item_extras
-from orderloom.plans.items import detailed_items, is_shipping_item, with_order
+from orderloom.plans.items import PRODUCT_ITEM, detailed_items, is_shipping_item, with_order
 from orderloom.plans.orders import (
     NAME_PARTS,
     ORDER_KEYS,
@@ -19,7 +19,7 @@ from orderloom.plans.orders import (
     with_role,
     with_status,
 )
-from orderloom.plans.pending import lines_of, only_orders, pending_orders
+from orderloom.plans.pending import lines_of, only_orders, pending_orders, with_stored_skus
 from orderloom.profiles import StoreProfile
 from orderloom.sources.store import Store
 
@@ -45,6 +45,11 @@ def invoice_number(profile: StoreProfile) -> Column:
     return F.concat(F.lit(profile.invoice_prefix), F.col("order_id").cast("string"))
 
 
+def invoiced_order(profile: StoreProfile) -> Column:
+    """The order id in an ``invoice_no``."""
+    return F.substr("invoice_no", F.lit(len(profile.invoice_prefix) + 1)).cast("bigint")
+
+
 def by_item_type(product: Column, shipping: Column | str) -> Column:
     """One value on product lines and another on shipping lines, which pose as a product."""
     return F.when(is_shipping_item(), shipping).otherwise(product)
@@ -120,11 +125,21 @@ def pending_order_lines(
     profile: StoreProfile,
     statuses: Sequence[str] | None = None,
     columns: Sequence[str] = LINE_COLUMNS,
+    for_payments: bool = False,
 ) -> DataFrame:
-    """The pending lines of orders with one of the statuses, by default of all."""
+    """The pending lines of orders with one of the statuses, by default of all.
+
+    ``for_payments`` leaves out, before they are built, product lines that carry no payment.
+    """
+    store = with_stored_skus(store)
     backlog = pending_orders(store)
-    backlog = materialize(backlog if statuses is None else with_status(backlog, statuses))
-    return order_lines(only_orders(store, backlog), profile, backlog, columns)
+    backlog = backlog if statuses is None else with_status(backlog, statuses)
+    backlog, order_ids = IdFilter.stored(backlog, "order_id")
+    if for_payments:
+        is_first = IdFilter.of(backlog, "first_line").may_hold("order_item_id")
+        is_needed = is_first | (F.col("order_item_type") != PRODUCT_ITEM)
+        store = store.replace(order_items=store.order_items.where(is_needed))
+    return order_lines(only_orders(store, order_ids), profile, backlog, columns)
 
 
 def _order_details(orders: DataFrame, store: Store, columns: Sequence[str]) -> DataFrame:

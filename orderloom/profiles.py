@@ -31,6 +31,7 @@ class StoreProfile:
         cuts_sku_terms: Whether item codes lose the subscription terms after their slash.
         packaging: Items that the warehouse adds to each retail order, in pick order.
         picks_shipping_lines: Whether the warehouse feed lists shipping charges.
+        legacy_records_subscriptions: Whether the legacy rules record subscription lines at all.
         layouts: The file layout of each feed.
         shipping_method: The carrier service named on every line.
     """
@@ -43,6 +44,7 @@ class StoreProfile:
     cuts_sku_terms: bool
     packaging: tuple[str, ...]
     picks_shipping_lines: bool
+    legacy_records_subscriptions: bool
     layouts: Mapping[str, Layout]
     shipping_method: str = "upsground"
 
@@ -61,6 +63,7 @@ US = StoreProfile(
     cuts_sku_terms=True,
     packaging=("COL-4000", "Retail Shipper"),
     picks_shipping_lines=False,
+    legacy_records_subscriptions=True,
     layouts={
         WAREHOUSE: layouts.US_WAREHOUSE,
         MERCHANT: layouts.US_MERCHANT,
@@ -77,6 +80,7 @@ CA = StoreProfile(
     cuts_sku_terms=False,
     packaging=("Retail Shipper",),
     picks_shipping_lines=True,
+    legacy_records_subscriptions=False,
     layouts={
         WAREHOUSE: layouts.CA_WAREHOUSE,
         MERCHANT: layouts.CA_MERCHANT,

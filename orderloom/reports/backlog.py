@@ -9,7 +9,8 @@ from orderloom.functions.dates import UNDATED, day_of, month_of, seconds_between
 from orderloom.operators.quantiles import quantile_summary
 from orderloom.plans.items import typed_items
 from orderloom.plans.orders import order_headers
-from orderloom.plans.pending import LEDGER_KEY, is_processed, pending_groups
+from orderloom.plans.pending import is_processed, pending_groups
+from orderloom.sources.schemas import LEDGER_KEY
 from orderloom.sources.store import Store
 
 DELAY_SHARES = {"p50_seconds": 0.5, "p95_seconds": 0.95, "p99_seconds": 0.99}

@@ -1,4 +1,7 @@
-"""Jobs that report on a shop's orders. Those named ``approx`` use sketches of fixed size."""
+"""Jobs that report on a shop's orders. Those named ``approx`` use sketches of fixed size.
+
+Those that read the ledger take the one committed to ``archive``, if one is named.
+"""
 
 from datetime import datetime
 
@@ -7,26 +10,34 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.defaults import RUN_TIME
 from orderloom.profiles import US, StoreProfile
 from orderloom.reports import accounts, backlog, buyers, heavy_hitters, stock
+from orderloom.sources.archive import read_current_store
 from orderloom.sources.store import read_store
 
 
 def export_backlog_aging(
-    spark: SparkSession, source: str, run_time: datetime = RUN_TIME
+    spark: SparkSession,
+    source: str,
+    archive: str | None = None,
+    run_time: datetime = RUN_TIME,
+    profile: StoreProfile = US,
 ) -> DataFrame:
     """Show how much waits for export, by status, line type and age."""
-    return backlog.backlog_by_age(read_store(spark, source), run_time.date())
+    store = read_current_store(spark, source, archive, profile)
+    return backlog.backlog_by_age(store, run_time.date())
 
 
-def approx_export_delay(spark: SparkSession, source: str) -> DataFrame:
+def approx_export_delay(
+    spark: SparkSession, source: str, archive: str | None = None, profile: StoreProfile = US
+) -> DataFrame:
     """Estimate how long orders waited to be exported, per month and line type."""
-    return backlog.export_delays(read_store(spark, source))
+    return backlog.export_delays(read_current_store(spark, source, archive, profile))
 
 
 def card_settlement_daily(
-    spark: SparkSession, source: str, profile: StoreProfile = US
+    spark: SparkSession, source: str, archive: str | None = None, profile: StoreProfile = US
 ) -> DataFrame:
     """Total the pending payments by day, currency and card brand, to match bank statements."""
-    return accounts.card_settlement(read_store(spark, source), profile)
+    return accounts.card_settlement(read_current_store(spark, source, archive, profile), profile)
 
 
 def tax_by_jurisdiction(spark: SparkSession, source: str) -> DataFrame:
@@ -55,10 +66,10 @@ def approx_order_value_quantiles(spark: SparkSession, source: str) -> DataFrame:
 
 
 def warehouse_pick_totals(
-    spark: SparkSession, source: str, profile: StoreProfile = US
+    spark: SparkSession, source: str, archive: str | None = None, profile: StoreProfile = US
 ) -> DataFrame:
     """Total the units of each SKU, packaging included, that the next export will ask for."""
-    return stock.pick_totals(read_store(spark, source), profile)
+    return stock.pick_totals(read_current_store(spark, source, archive, profile), profile)
 
 
 def sku_rolling_demand(spark: SparkSession, source: str) -> DataFrame:

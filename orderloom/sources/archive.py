@@ -4,22 +4,29 @@
 
     store=US/
         feeds/run=250101-06-00-00/feed=warehouse/part-00000000.csv
-        ledger/                    the versioned ledger
-        runs/250101-06-00-00.json  one report per run that went ahead
-        work/                      each run's backlog and ledger changes
-        snapshots/                 copies of the shop's tables
-        extracts/                  single feeds and backfills
+        ledger/     the versioned ledger
+        runs/       a journal with one report per run that went ahead
+        work/       each run's backlog, instalments and ledger changes
+        snapshots/  copies of the shop's tables
+        extracts/   single feeds and backfills
 """
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.cluster.locations import Location
-from orderloom.profiles import StoreProfile
+from orderloom.profiles import US, StoreProfile
 from orderloom.sources.feed_files import COMPLETE_MARKER, read_feed
+from orderloom.sources.journal import Journal
+from orderloom.sources.schemas import LEDGER_KEY
+from orderloom.sources.store import Store, read_store
+from orderloom.sources.versioned import VersionedTable
+
+# Appears beside the feeds of a run that has been taken back.
+RECALLED_MARKER = "_RECALLED"
 
 
 def run_stamp(run_time: datetime) -> str:
@@ -48,6 +55,7 @@ class RunFiles:
 
     backlog: Location
     draft: Location
+    instalments: Location
     changes: Location
 
 
@@ -68,6 +76,16 @@ class Archive:
         """The folder of the store's ledger."""
         return self.folder / "ledger"
 
+    @property
+    def ledger(self) -> VersionedTable:
+        """The store's ledger, which has no version until something is committed to it."""
+        return VersionedTable(self.ledger_folder, LEDGER_KEY, "order_id")
+
+    @property
+    def journal(self) -> Journal:
+        """The reports of the runs that went ahead. All but the last are finished."""
+        return Journal(self.folder / "runs")
+
     @property
     def snapshots_folder(self) -> Location:
         """The folder for copies of the store's tables."""
@@ -84,25 +102,55 @@ class Archive:
     def files_of(self, report: RunReport) -> RunFiles:
         """The working files of a run that went ahead."""
         work = self.folder / "work" / report.work
-        return RunFiles(work / "backlog", work / "draft", work / "changes")
+        return RunFiles(work / "backlog", work / "draft", work / "instalments", work / "changes")
 
     def runs(self) -> list[str]:
-        """The runs that went ahead, finished or not, in name order."""
-        return [name.removesuffix(".json") for name in (self.folder / "runs").names()]
+        """The runs that went ahead, finished or not, oldest first."""
+        return self.journal.labels()
+
+    def has_run(self, run: str) -> bool:
+        """Whether a run of this name went ahead."""
+        return self.journal.find(run) is not None
 
     def published_runs(self) -> list[str]:
         """The runs whose feeds are complete."""
         return [run for run in self.runs() if (self.feeds_folder(run) / COMPLETE_MARKER).exists()]
 
     def report(self, run: str) -> RunReport:
-        """The saved report of a run."""
-        return RunReport(**(self.folder / "runs" / f"{run}.json").read_json())
+        """The saved report of a run that went ahead."""
+        return RunReport(**self.journal[self.journal.find(run)]["report"])
 
-    def save_report(self, report: RunReport) -> None:
-        """Note a run whose working files are complete. From now on it will be finished."""
-        (self.folder / "runs" / f"{report.run}.json").write_json(asdict(report))
+    def save_report(self, report: RunReport, number: int) -> None:
+        """Note a run whose working files are complete. From now on it will be finished.
+
+        It fails unless there are still just the ``number`` runs that this one started from.
+        """
+        self.journal.append(number, report.run, {"report": asdict(report)})
+
+    def is_recalled(self, run: str) -> bool:
+        """Whether the run has been taken back."""
+        return (self.feeds_folder(run) / RECALLED_MARKER).exists()
+
+    def mark_recalled(self, run: str) -> None:
+        """Tell receivers to disregard a run's feeds."""
+        if not self.is_recalled(run):
+            (self.feeds_folder(run) / RECALLED_MARKER).write_json({})
 
     def read_feed(self, feed: str, runs: Sequence[str]) -> DataFrame:
         """The records of one feed in the given runs, with the columns ``run`` and ``feed``."""
         folders = [f"run={run}/feed={feed}" for run in runs]
         return read_feed(self.folder / "feeds", folders, self.profile.layouts[feed])
+
+
+def read_current_store(
+    spark: SparkSession, source: str, archive: str | None, profile: StoreProfile = US
+) -> Store:
+    """The shop as the next run into an archive would see it: with the ledger committed there.
+
+    The shop's own ledger counts if no archive is named or nothing has been committed to it.
+    """
+    store = read_store(spark, source)
+    if archive is None:
+        return store
+    ledger = Archive(Location(spark, archive), profile).ledger
+    return store.replace(ledger=ledger.read()) if ledger.exists() else store

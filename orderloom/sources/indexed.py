@@ -1,0 +1,55 @@
+"""A copy of a shop in which the rows of a few orders can be found without reading the rest."""
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+
+from orderloom.cluster.concurrency import in_parallel
+from orderloom.cluster.locations import Location
+from orderloom.functions.text import as_id
+from orderloom.sources.schemas import DATABASE_TABLES
+from orderloom.sources.store import Store, table_path
+from orderloom.sources.versioned import LOOKUP_OPTIONS
+
+# The order id that a referral's reference spells. Only an indexed copy has this column.
+REFERRED_ID = "referred_id"
+# The column by which an export looks each table's rows up.
+LOOKUP_COLUMNS = {
+    "posts": "id",
+    "postmeta": "post_id",
+    "order_items": "order_id",
+    "order_itemmeta": "order_item_id",
+    "usermeta": "user_id",
+    "referrals": REFERRED_ID,
+    "ledger": "order_id",
+    "skus": "post_id",
+}
+
+
+def write_indexed_copy(store: Store, folder: Location) -> Store:
+    """Check the database tables and copy them, with their SKUs, sorted by their lookup columns.
+
+    In the shop's own order, one standing order with rows everywhere keeps Parquet from skipping
+    anything. The tables are cut by row id too, so such an order spans many files.
+    """
+    tables = {name: store.table(name) for name in DATABASE_TABLES} | {
+        "referrals": store.referrals.withColumn(REFERRED_ID, as_id("reference")),
+        "skus": store.skus,
+    }
+    store.check()
+
+    def copy(name: str, rows: DataFrame) -> None:
+        writer = rows.orderBy(LOOKUP_COLUMNS[name], rows.columns[0]).write
+        writer.options(**LOOKUP_OPTIONS).parquet(table_path(folder.path, name))
+
+    in_parallel(store.spark, *[partial(copy, name, rows) for name, rows in tables.items()])
+    return read_indexed_copy(store.spark, folder.path)
+
+
+def read_indexed_copy(spark: SparkSession, folder: str) -> Store:
+    """The store that ``write_indexed_copy`` left in a folder."""
+
+    def open_table(name: str) -> DataFrame:
+        return spark.read.parquet(table_path(folder, name))
+
+    return Store(spark, open_table, skus=open_table("skus"))

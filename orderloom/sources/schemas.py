@@ -36,6 +36,17 @@ DATABASE_TABLES = (
     "referrals",
     "ledger",
 )
+# The columns that may hold nulls.
+OPTIONAL_COLUMNS = (
+    *("post_date", "meta_key", "meta_value", "order_qty", "processed_qty", "remaining_qty"),
+    *("new_status", "variation_sku"),
+)
+# The ledger records an order's lines by type.
+LEDGER_KEY = ["order_id", "order_type"]
+
+
+class SchemaError(ValueError):
+    """A source table lacks a declared column, or holds it as another type or with nulls."""
 
 
 def column_types(table: str) -> dict[str, str]:

@@ -7,12 +7,8 @@ from pyspark.sql import functions as F
 
 from orderloom.cluster.concurrency import in_parallel
 from orderloom.cluster.locations import Location
-from orderloom.sources.schemas import DATABASE_TABLES, column_types, id_column
-from orderloom.sources.store import Store, read_store, table_path
-
-
-class SchemaError(ValueError):
-    """A source table lacks a declared column or holds it as another type."""
+from orderloom.sources.schemas import DATABASE_TABLES, SchemaError, column_types, id_column
+from orderloom.sources.store import Store, check_files, read_store, table_path
 
 
 def check_columns(rows: DataFrame, table: str) -> None:
@@ -32,6 +28,7 @@ def read_checked_store(spark: SparkSession, folder: str) -> Store:
         check_columns(spark.read.parquet(table_path(folder, table)), table)
 
     in_parallel(spark, *[partial(check, table) for table in DATABASE_TABLES])
+    check_files(spark, folder, DATABASE_TABLES)
     return read_store(spark, folder)
 
 

@@ -1,31 +1,67 @@
 """The tables of one web shop."""
 
-from collections.abc import Callable
-from functools import cache
+from collections.abc import Callable, Collection
+from functools import cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from orderloom.sources.schemas import SCHEMAS
+from orderloom.sources.schemas import OPTIONAL_COLUMNS, SCHEMAS, SchemaError, column_types
+
+SKU_KEY = "_sku"
+
+# For each type, a value that no shop holds. A file's missing column is read as this, not as null.
+_ABSENT = {
+    "int": "-2147483647",
+    "string": r"'\U0010FFFFabsent'",
+    "timestamp_ntz": "TIMESTAMP_NTZ '9999-12-31 23:59:58.765432'",
+}
 
 
 class Store:
     """A shop's tables by name, as in ``store.posts`` or ``store.table("posts")``.
 
-    A table is opened on first use, so a job needs only the tables that it reads.
+    A table is opened on first use, so a job needs only the tables that it reads. ``check`` fails
+    if a table opened so far breaks its schema.
     """
 
-    def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        open_table: Callable[[str], DataFrame],
+        check: Callable[[], None] = lambda: None,
+        skus: DataFrame | None = None,
+    ) -> None:
         self.spark = spark
         self.table = cache(open_table)
+        self.check = check
+        self._skus = skus
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
             raise AttributeError(f"a store has no table {name!r}")
         return self.table(name)
 
-    def replace(self, **tables: DataFrame) -> "Store":
+    @property
+    def skus(self) -> DataFrame:
+        """Per ``post_id`` with a SKU: the first one stored, ``sku``, and ``last_sku``."""
+        if self._skus is not None:
+            return self._skus
+        entry = F.struct("meta_id", "meta_value")
+        rows = self.postmeta.where(F.col("meta_key") == SKU_KEY)
+        return rows.groupBy("post_id").agg(
+            F.min(entry)["meta_value"].alias("sku"), F.max(entry)["meta_value"].alias("last_sku")
+        )
+
+    def replace(self, skus: DataFrame | None = None, **tables: DataFrame) -> "Store":
         """The same store with other rows for the given tables."""
-        return Store(self.spark, lambda name: tables[name] if name in tables else self.table(name))
+        return Store(
+            self.spark,
+            lambda name: tables[name] if name in tables else self.table(name),
+            self.check,
+            self._skus if skus is None else skus,
+        )
 
 
 def table_path(folder: str, table: str) -> str:
@@ -35,6 +71,34 @@ def table_path(folder: str, table: str) -> str:
 
 def read_store(spark: SparkSession, folder: str) -> Store:
     """The store whose tables lie in ``folder`` as Parquet, read with their declared schemas."""
-    return Store(
-        spark, lambda name: spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
-    )
+    opened = set()
+
+    def open_table(name: str) -> DataFrame:
+        opened.add(name)
+        return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+
+    return Store(spark, open_table, lambda: check_files(spark, folder, sorted(opened)))
+
+
+def check_files(spark: SparkSession, folder: str, tables: Collection[str]) -> None:
+    """Fail if any file of the tables lacks a column, or has a null where there may be none.
+
+    Spark reads a missing column as nulls, and a ledger without its flag would ship everything
+    again. The tests reach Parquet's statistics, so little but the footers of sound files is read.
+    """
+    faults = [_faults(spark, table_path(folder, table), table) for table in tables]
+    if faults and (fault := reduce(DataFrame.union, faults).orderBy("fault").first()):
+        raise SchemaError(fault[0])
+
+
+def _faults(spark: SparkSession, path: str, table: str) -> DataFrame:
+    schema, tests = StructType.fromDDL(SCHEMAS[table]), {}
+    for name, kind in column_types(table).items():
+        if name in OPTIONAL_COLUMNS:
+            schema[name].metadata = {"EXISTS_DEFAULT": _ABSENT[kind]}
+            tests[f"{name} = {_ABSENT[kind]}"] = f"{table} has no column {name} in "
+        else:
+            tests[f"{name} IS NULL"] = f"{table} has no column {name}, or nulls in it, in "
+    cases = " ".join(f"WHEN {test} THEN '{message}'" for test, message in tests.items())
+    faulty = spark.read.schema(schema).parquet(path).where(" OR ".join(tests))
+    return faulty.selectExpr(f"CASE {cases} END || _metadata.file_path AS fault")

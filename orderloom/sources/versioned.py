@@ -1,8 +1,8 @@
 """Parquet tables that change by whole versions.
 
-Rows go to a new folder, and a small file that lists the version's folders is created last. That
-file is the commit: a write that stops earlier leaves the previous version current, and no folder
-is ever changed once written. A table takes one writer at a time.
+Rows go to a new folder, and a journal entry that lists the version's folders is added last. That
+entry is the commit: a write that stops earlier leaves the previous version current, and no folder
+is ever changed once written. Of two writers that start from the same version, one fails.
 """
 
 from collections.abc import Sequence
@@ -15,79 +15,94 @@ from pyspark.sql.types import StructType
 
 from orderloom.cluster.locations import Location
 from orderloom.operators.joins import same_key
+from orderloom.sources.journal import Journal
 
-# An update adds a folder. Beyond this many the table is rewritten as one, to keep reads cheap.
+# An update adds a folder. Beyond this many the small ones are merged, to keep reads cheap.
 MAX_FOLDERS = 16
+# Parquet skips by pages, so a table in which single rows are sought is given small ones.
+LOOKUP_OPTIONS = {"parquet.page.row.count.limit": 1024}
 
 _LAYER = "_layer"
 
 
-class ConcurrentWriteError(RuntimeError):
-    """Another writer committed while this one was still at work."""
-
-
 @dataclass(frozen=True)
 class VersionedTable:
-    """A table in ``folder``. ``key`` says which rows an update replaces; without, it appends."""
+    """A table in ``folder``. ``key`` says which rows an update replaces; without, it appends.
+
+    Files are sorted by the ``lookup`` column, so that a filter on it reads little else.
+    """
 
     folder: Location
     key: Sequence[str] = ()
+    lookup: str | None = None
 
-    def labels(self) -> list[str]:
-        """The label of each version, oldest first. A version's number is its index here."""
-        return [_label_of(name) for name in self._commits.names()]
+    @property
+    def versions(self) -> Journal:
+        """One labelled entry per version."""
+        return Journal(self.folder / "versions")
 
     def exists(self) -> bool:
         """Whether a version has been committed."""
-        return bool(self.labels())
+        return bool(self.versions)
+
+    def has(self, label: str) -> bool:
+        """Whether a version with this label has been committed."""
+        return self.versions.find(label) is not None
 
     def read(self, version: int = -1) -> DataFrame:
         """The rows of a version, by default the current one."""
-        commits = self._commits.names()
-        if not commits:
+        if not self.exists():
             raise FileNotFoundError(f"no version has been committed in {self.folder.path}")
-        commit = (self._commits / commits[version]).read_json()
-        schema = StructType.fromJson(commit["schema"])
-        reader = self.folder.spark.read.schema(schema)
-        layers = [reader.parquet((self.folder / name).path) for name in commit["folders"]]
-        return self._merged(layers).select(*schema.names)
-
-    def replace(self, rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> None:
-        """Commit ``rows`` as the whole next version."""
-        self._commit(rows, label, self._commits.names(), [], partition_by)
-
-    def update(self, rows: DataFrame, label: str) -> None:
-        """Commit a version in which ``rows`` take the place of all stored rows with their keys.
-
-        Only these rows are written, so the cost follows the change and not the table.
-        """
-        commits = self._commits.names()
-        folders = (self._commits / commits[-1]).read_json()["folders"] if commits else []
-        if len(folders) >= MAX_FOLDERS:
-            rows, folders = self._merged([self.read(), rows]), []
-        self._commit(rows, label, commits, folders)
+        commit = self.versions[version]
+        return self._merged(commit["folders"], StructType.fromJson(commit["schema"]))
 
-    @property
-    def _commits(self) -> Location:
-        return self.folder / "versions"
-
-    def _commit(
+    def replace(
         self,
         rows: DataFrame,
         label: str,
-        earlier_commits: list[str],
-        kept_folders: list[str],
         partition_by: Sequence[str] = (),
+        version: int | None = None,
     ) -> None:
-        version = f"{len(earlier_commits):010d}"
-        data = self.folder.fresh(f"rows-{version}")
-        rows.write.partitionBy(*partition_by).parquet(data.path)
-        if self._commits.names() != earlier_commits:
-            raise ConcurrentWriteError(f"{self.folder.path} changed during the write")
-        commit = {"schema": rows.schema.jsonValue(), "folders": [*kept_folders, data.name]}
-        (self._commits / f"{version}-{label}.json").write_json(commit)
-
-    def _merged(self, layers: list[DataFrame]) -> DataFrame:
+        """Commit ``rows`` as the whole next version.
+
+        If the rows were worked out from the table, pass as ``version`` how many it had then.
+        """
+        version = len(self.versions) if version is None else version
+        self._commit(version, label, [self._write(rows, version, partition_by)], rows.schema)
+
+    def update(self, rows: DataFrame, label: str, version: int | None = None) -> None:
+        """Commit a version in which ``rows`` take the place of all stored rows with their keys.
+
+        Only these rows are written, and now and then the folders that are not much larger than
+        those after them. The cost therefore follows the changes and not the table.
+        """
+        version = len(self.versions) if version is None else version
+        earlier = self.versions[version - 1]["folders"] if version else []
+        folders = [*earlier, self._write(rows, version)]
+        if len(folders) > MAX_FOLDERS:
+            sizes, first = [(self.folder / name).size() for name in folders], len(folders) - 2
+            while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
+                first -= 1
+            merged = self._merged(folders[first:], rows.schema)
+            merged = merged.orderBy(self.lookup) if self.lookup else merged
+            folders[first:] = [self._write(merged, version)]
+        self._commit(version, label, folders, rows.schema)
+
+    def _write(self, rows: DataFrame, version: int, partition_by: Sequence[str] = ()) -> str:
+        data = self.folder.fresh(f"rows-{version:010d}")
+        writer = rows.write
+        if self.lookup:
+            writer = rows.sortWithinPartitions(self.lookup).write.options(**LOOKUP_OPTIONS)
+        writer.partitionBy(*partition_by).parquet(data.path)
+        return data.name
+
+    def _commit(self, version: int, label: str, folders: list[str], schema: StructType) -> None:
+        self.versions.append(version, label, {"schema": schema.jsonValue(), "folders": folders})
+
+    def _merged(self, folders: list[str], schema: StructType) -> DataFrame:
+        reader = self.folder.spark.read.schema(schema)
+        paths = [(self.folder / name).path for name in folders]
+        layers = [reader.parquet(path).select(*schema.names) for path in paths]
         if len(layers) == 1 or not self.key:
             return reduce(DataFrame.unionByName, layers)
         numbered = [layer.withColumn(_LAYER, F.lit(n)) for n, layer in enumerate(layers)]
@@ -105,7 +120,3 @@ def publish_table(
     table = VersionedTable(folder)
     table.replace(rows, "published", partition_by)
     return table.read()
-
-
-def _label_of(commit_name: str) -> str:
-    return commit_name.partition("-")[2].removesuffix(".json")

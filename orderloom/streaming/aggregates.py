@@ -50,9 +50,7 @@ def count_statuses_hourly(changes: DataFrame, folder: Location) -> DataStreamWri
     """Keep the exact number of distinct changes and orders per hour and status.
 
     A stream cannot count distinct values. So each change is split into a sighting of its id and
-    one of its order, and each batch adds the sightings that it is the first to bring. These come
-    from an aggregation since, unlike ``dropDuplicates``, that merges copies before the shuffle.
-    The current time is the same throughout a batch, so a new sighting has been seen at one only.
+    one of its order, and each batch adds the sightings that it is the first to bring.
     """
     table = hourly_table(folder)
     sightings = status_changes(changes).select(
@@ -60,12 +58,6 @@ def count_statuses_hourly(changes: DataFrame, folder: Location) -> DataStreamWri
         "new_status",
         F.posexplode(F.array("change_id", "order_id")).alias("is_order", "id"),
     )
-    new_sightings = (
-        sightings.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*sightings.columns)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-    )
 
     def add(batch: DataFrame, label: str) -> None:
         # Even a batch that has been added already must be read, for Spark to save its state.
@@ -75,14 +67,14 @@ def count_statuses_hourly(changes: DataFrame, folder: Location) -> DataStreamWri
                 F.count_if(F.col("is_order") == 1).alias("order_count"),
             )
         )
-        if label in table.labels():
+        if table.has(label):
             return
         if table.exists():
             counts = table.read().join(counts, list(table.key), "left_semi").unionByName(counts)
         sums = [F.sum(name).alias(name) for name in ("changes", "order_count")]
         table.update(counts.groupBy(*table.key).agg(*sums), label)
 
-    return for_each_batch(new_sightings, add, folder)
+    return for_each_batch(sightings.dropDuplicates(), add, folder)
 
 
 def match_table(folder: Location) -> VersionedTable:

@@ -1,15 +1,14 @@
 """A drill that shows on a shop's real tables that the streaming export survives a stop."""
 
-from functools import partial
-
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.cluster.scratch import output_folder
+from orderloom.cluster.scratch import output_folder, workspace
 from orderloom.defaults import RUN_TIME
 from orderloom.ledger.state import StoredLedger
 from orderloom.profiles import US
 from orderloom.sources.archive import Archive, RunReport
+from orderloom.sources.indexed import write_indexed_copy
 from orderloom.sources.store import read_store
 from orderloom.streaming.batches import drain
 from orderloom.streaming.export import export_announced_orders
@@ -25,8 +24,7 @@ def stream_ledger_restart(spark: SparkSession, source: str) -> DataFrame:
 
     Returns the final ledger, which should be as if the stream had never stopped.
     """
-    open_store = partial(read_store, spark, source)
-    archive = Archive(output_folder(spark), US)
+    store, archive = read_store(spark, source), Archive(output_folder(spark), US)
     stopped_runs = []
 
     def stop_once(report: RunReport) -> None:
@@ -34,12 +32,16 @@ def stream_ledger_restart(spark: SparkSession, source: str) -> DataFrame:
             stopped_runs.append(report.run)
             raise PlannedStop(report.run)
 
-    for (changes,) in deliveries(open_store(), ["order_changes"], archive.folder / "inbox"):
-        writer = export_announced_orders(changes, open_store, archive, stop_once, lambda: RUN_TIME)
-        try:
-            drain(writer)
-        except StreamingQueryException as error:
-            if PlannedStop.__name__ not in str(error):
-                raise
-            drain(writer)
-    return StoredLedger(archive, open_store()).current()
+    with workspace(spark) as work:
+        indexed = write_indexed_copy(store, work.folder)
+        for (changes,) in deliveries(store, ["order_changes"], archive.folder / "inbox"):
+            writer = export_announced_orders(
+                changes, lambda: indexed, archive, stop_once, lambda: RUN_TIME
+            )
+            try:
+                drain(writer)
+            except StreamingQueryException as error:
+                if PlannedStop.__name__ not in str(error):
+                    raise
+                drain(writer)
+    return StoredLedger(archive, store).current()

@@ -5,15 +5,15 @@ progress for the next.
 """
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.cluster.scratch import output_folder
+from orderloom.cluster.scratch import output_folder, workspace
 from orderloom.defaults import RUN_TIME
 from orderloom.export.summaries import records_per_order
 from orderloom.profiles import US, StoreProfile
 from orderloom.sources.archive import Archive
+from orderloom.sources.indexed import write_indexed_copy
 from orderloom.sources.store import read_store
 from orderloom.streaming import aggregates
 from orderloom.streaming.batches import drain
@@ -31,10 +31,11 @@ def stream_export(
     profile: StoreProfile = US,
 ) -> DataFrame:
     """Export each announced order once, and count its records in the published feeds."""
-    open_store = partial(read_store, spark, source)
-    archive = Archive(output_folder(spark, output), profile)
-    for (changes,) in deliveries(open_store(), ["order_changes"], archive.folder / "inbox"):
-        drain(export_announced_orders(changes, open_store, archive, clock=lambda: run_time))
+    store, archive = read_store(spark, source), Archive(output_folder(spark, output), profile)
+    with workspace(spark) as work:
+        indexed = write_indexed_copy(store, work.folder)
+        for (changes,) in deliveries(store, ["order_changes"], archive.folder / "inbox"):
+            drain(export_announced_orders(changes, lambda: indexed, archive, clock=lambda: run_time))
     return records_per_order(archive, archive.published_runs())
 
 

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from orderloom.cluster.concurrency import in_parallel
 from orderloom.cluster.locations import Location
+from orderloom.cluster.scratch import stage
+from orderloom.operators.joins import splittable_join
 from orderloom.sources.store import Store
 from orderloom.streaming.batches import read_stream
 
@@ -24,21 +26,23 @@ def deliveries(
     """
     waiting = inbox.fresh("_waiting")
 
-    def write(table: str, number: int) -> None:
-        part = _stretch(store.table(table), number, count)
-        part.write.parquet((waiting / table / str(number)).path)
+    def write(table: str) -> None:
+        rows = _with_stretch(store.table(table), count)
+        rows.write.partitionBy("stretch").parquet((waiting / table).path)
 
-    in_parallel(store.spark, *[partial(write, t, n) for t in tables for n in range(count)])
+    in_parallel(store.spark, *[partial(write, table) for table in tables])
     for number in range(count):
         for table in tables:
-            (waiting / table / str(number)).move_to((inbox / table).fresh("delivery"))
+            part = waiting / table / f"stretch={number}"
+            if not part.exists():
+                store.table(table).limit(0).write.parquet(part.path)
+            part.move_to((inbox / table).fresh("delivery"))
         yield [read_stream(inbox, table) for table in tables]
 
 
-def _stretch(table: DataFrame, number: int, count: int) -> DataFrame:
-    """The ``number``-th of ``count`` equal stretches of each file."""
+def _with_stretch(table: DataFrame, count: int) -> DataFrame:
+    """Add in which of ``count`` equal stretches of its file each row lies."""
     rows = table.select("*", "_metadata.file_path", "_metadata.row_index")
-    # One row per file, and so no larger than the file listing that the job already holds.
-    lengths = F.broadcast(rows.groupBy("file_path").agg(F.count("*").alias("file_rows")))
-    stretch = F.floor(F.col("row_index") * count / F.col("file_rows"))
-    return rows.join(lengths, "file_path").where(stretch == number).select(*table.columns)
+    lengths = rows.groupBy("file_path").agg(F.count("*").alias("file_rows"))
+    stretch = F.floor(F.col("row_index") * count / F.col("file_rows")).alias("stretch")
+    return splittable_join(rows, stage(lengths), ["file_path"]).select(*table.columns, stretch)

@@ -29,20 +29,31 @@ def track_stalled_orders(
     """Keep the list of orders in processing for longer than ``patience``.
 
     The clock is the latest change seen, so orders stall without news of their own. Of an order's
-    history only its tail is kept, and a batch rewrites just the tails of the orders it names.
+    history only its tail is kept, and a batch reads and rewrites just the tails of the orders it
+    names. The list comes from a further table, of only the orders that are now in processing.
     """
     clock = VersionedTable(folder / "clock")
-    tails = VersionedTable(folder / "tails", ["order_id"])
+    tails = VersionedTable(folder / "tails", ["order_id"], "order_id")
+    in_processing = VersionedTable(folder / "in_processing")
 
     def refresh(batch: DataFrame, label: str) -> None:
-        clock.update(batch.agg(F.max("changed_at").alias("changed_at")), label)
+        times = batch.select("changed_at")
+        times = times.union(clock.read()) if clock.exists() else times
+        clock.replace(times.agg(F.max("changed_at").alias("changed_at")), label)
+
         known = status_changes(batch)
+        _, touched = IdFilter.stored(known.select("order_id").distinct(), "order_id")
         if tails.exists():
-            touched = IdFilter.of(materialize(known.select("order_id").distinct()), "order_id")
-            known = known.unionByName(touched.rows_of(tails.read(), "order_id"))
-        tails.update(_tails(materialize(known.distinct())), label)
-        now = clock.read().agg(F.max("changed_at")).scalar()
-        stalled_table(folder).replace(_stalled(tails.read(), now, patience), label)
+            known = known.unionByName(touched.with_gaps().rows_of(tails.read(), "order_id"))
+        new_tails = materialize(_tails(materialize(known.distinct())))
+        tails.update(new_tails.repartitionByRange("order_id", "change_id"), label)
+
+        waiting = _processing_since(new_tails)
+        if in_processing.exists():
+            waiting = waiting.union(touched.rows_without(in_processing.read(), "order_id"))
+        in_processing.replace(waiting, label)
+        stalled = _stalled(in_processing.read(), clock.read().scalar(), patience)
+        stalled_table(folder).replace(stalled, label)
 
     return for_each_batch(changes, refresh, folder)
 
@@ -59,9 +70,12 @@ def _tails(changes: DataFrame) -> DataFrame:
     return marked.where(F.isnull("last_break") | (place >= F.col("last_break"))).drop("last_break")
 
 
-def _stalled(tails: DataFrame, now: Column, patience: timedelta) -> DataFrame:
+def _processing_since(tails: DataFrame) -> DataFrame:
     processing = tails.where(F.col("new_status") == PROCESSING)
-    orders = processing.groupBy("order_id").agg(F.min("changed_at").alias("processing_since"))
+    return processing.groupBy("order_id").agg(F.min("changed_at").alias("processing_since"))
+
+
+def _stalled(orders: DataFrame, now: Column, patience: timedelta) -> DataFrame:
     orders = orders.withColumn("waited", seconds_between("processing_since", now))
     days = F.floor(F.col("waited") / SECONDS_PER_DAY).cast("int")
     return orders.where(F.col("waited") > patience.total_seconds()).select(

@@ -24,16 +24,21 @@ def track_subscriptions(
 
     A late shipment changes the effect of all later ones, so the counters alone are not enough
     state. Shipments are logged in a table, where a large order spans many files instead of one
-    state value, and the orders that a batch names are worked out again from it.
+    state value, and the orders that a batch names are worked out again from it. The ledger's
+    states are copied when the stream first runs. Both tables are sorted, so a batch reads only the
+    pages that hold its orders.
     """
-    log = VersionedTable(folder / "shipments")
+    log = VersionedTable(folder / "shipments", lookup="order_id")
+    starts = VersionedTable(folder / "starting_states", lookup="order_id")
 
     def advance(batch: DataFrame, label: str) -> None:
+        if not starts.exists():
+            starts.replace(subscription_states(ledger).repartitionByRange("order_id"), label)
         arrived = materialize(counted_shipments(batch))
-        log.update(arrived, label)
-        orders = IdFilter.of(materialize(arrived.select("order_id").distinct()), "order_id")
+        log.update(arrived.repartitionByRange("order_id", "shipment_id"), label)
+        orders = IdFilter.stored(arrived.select("order_id").distinct(), "order_id")[1].with_gaps()
         history = orders.rows_of(log.read(), "order_id").distinct()
-        states = subscription_states(ledger.where(orders.may_hold("order_id")))
+        states = starts.read().where(orders.may_hold("order_id"))
         counter_table(folder).update(counters_from_shipments(history, states), label)
 
     return for_each_batch(shipments, advance, folder)
