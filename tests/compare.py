@@ -1,6 +1,8 @@
 """Comparing results with plain values and with the SQL statements."""
 
 from collections import Counter
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -36,3 +38,15 @@ def assert_same_rows(actual: list[dict], wanted: list[dict]) -> None:
     actual_rows, wanted_rows = Counter(map(repr, actual)), Counter(map(repr, wanted))
     extra, missing = actual_rows - wanted_rows, wanted_rows - actual_rows
     assert not extra and not missing, f"extra {sorted(extra)[:3]}, missing {sorted(missing)[:3]}"
+
+
+def started_together(request, run: Callable[[object, str], object]) -> Iterator[dict]:
+    """For a fixture: ``run(job, source)`` for each selected test of its module, as futures.
+
+    They start a few at a time, as one job on small tables leaves most cores idle.
+    """
+    tests = [test for test in request.session.items if test.module is request.module]
+    cases = [(test.callspec.params["job"], test.callspec.params["source"]) for test in tests]
+    pool = ThreadPoolExecutor(6)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)

@@ -14,8 +14,8 @@ from orderloom.export.summaries import records_per_order
 from orderloom.ledger.state import COUNTERS, StoredLedger
 from orderloom.profiles import US
 from orderloom.sources.archive import Archive
+from orderloom.sources.journal import ConcurrentWriteError
 from orderloom.sources.store import read_store
-from orderloom.sources.versioned import ConcurrentWriteError
 from tests.compare import tuples
 from tests.shop import small_shop, stocked_shop
 
@@ -142,18 +142,61 @@ def test_a_run_that_is_overtaken_publishes_nothing(store, archive, monkeypatch):
     assert published(archive) == PUBLISHED
 
 
-def test_a_repeated_backfill_takes_the_place_of_the_first(spark, sources, archive):
-    folder = archive.extract_folder("backfill")
+def test_a_repeated_backfill_leaves_each_record_once(spark, sources, archive):
     first = tuples(jobs.export_backfill(spark, sources["small"], archive.output.path))
-    # As in an archive whose earliest editions have expired.
-    first_edition = folder / "edition=000002"
-    current_edition(folder).move_to(first_edition)
-    second = tuples(jobs.export_backfill(spark, sources["small"], archive.output.path))
+    files = files_in(archive.folder)
     assert first == [
         ("2024-03", "merchant", 6, 3),
         ("2024-03", "payments", 3, 3),
         ("2024-03", "warehouse", 8, 3),
     ]
-    assert second == first
-    assert current_edition(folder) != first_edition
+    assert tuples(jobs.export_backfill(spark, sources["small"], archive.output.path)) == first
+    assert files_in(archive.folder) == files
     assert not archive.ledger_folder.exists()
+
+
+def test_a_backfill_of_a_changed_shop_takes_the_place_of_the_first(spark, archive, tmp_path):
+    shop, folder = small_shop(), archive.extract_folder("backfill")
+    jobs.export_backfill(spark, shop.write(tmp_path / "before"), archive.output.path)
+    # As in an archive whose earliest editions have expired.
+    current_edition(folder).move_to(folder / "edition=000002")
+    shop.line(12, 104, 501)
+    second = jobs.export_backfill(spark, shop.write(tmp_path / "after"), archive.output.path)
+    assert tuples(second, "feed", "records") == [("merchant", 7), ("payments", 3), ("warehouse", 9)]
+    assert current_edition(folder).name == "edition=000003"
+
+
+def test_history_by_hand(spark, tmp_path):
+    shop = small_shop()
+    shop.order(106, "wc-completed", datetime(2024, 8, 1))
+    shop.line(12, 106, 501)
+    sizes = [row[:2] + row[3:] for row in tuples(jobs.export_history(spark, shop.write(tmp_path)))]
+    july, january = "240701-06-00-00", "250101-06-00-00"
+    # Each line has a run's merchant, payments and warehouse feed.
+    assert sizes == [
+        *[("CA", july, 3, 1), ("CA", july, 2, 2), ("CA", july, 4, 1)],
+        *[("CA", january, 0, 0), ("CA", january, 1, 1), ("CA", january, 0, 0)],
+        *[("US", july, 5, 2), ("US", july, 2, 2), ("US", july, 5, 2)],
+        *[("US", january, 1, 1), ("US", january, 1, 1), ("US", january, 3, 1)],
+    ]
+
+
+def test_the_canadian_runs_by_hand(spark, tmp_path):
+    shop = stocked_shop()
+    for order_id, status in enumerate(["wc-processing", "wc-completed", "wc-processing", "trash"], 1):
+        shop.order(order_id, status)
+    for item_id, order_id in enumerate([1, 2, 1, 3, 4], 1):
+        shop.line(item_id, order_id, 501)
+    shop.line(6, 1, 502, 602)
+    shop.add("referrals", "1", "woocommerce", "4.00", 1)
+    source = shop.write(tmp_path)
+    assert [row[3:] for row in tuples(jobs.export_run_ca(spark, source))] == [
+        *[(4, 3, 1, 2), (0, 0, 1, 1), (2, 1, 1, 1), (0, 0, 0, 0)]
+    ]
+    # Order 1 is interrupted twice, but only once by an order that is in the goods feeds.
+    assert tuples(jobs.export_run_ca_legacy_rules(spark, source)) == [
+        (1, "WCA-1", "wc-processing", 5, 3, 3, 2, 2),
+        (2, "WCA-2", "wc-completed", 0, 0, 1, 0, 1),
+        (3, "WCA-3", "wc-processing", 2, 1, 1, 0, 1),
+        (4, "WCA-4", "trash", 0, 0, 0, 0, 1),
+    ]

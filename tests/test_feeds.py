@@ -113,6 +113,29 @@ def test_layouts_have_the_agreed_widths():
     assert widths == [28, 31, 42, 29, 32, 42]
 
 
+def test_headers_are_those_that_the_receivers_parse():
+    addresses = (
+        "Date,Invoice Number,Invoice to Name,Invoice To Address 1,Invoice to Address 2,"
+        "Invoice To Address 3,Invoice To City,Invoice To State,Invoice To PostalCode,"
+        "Invoice To Country,Ship To Name,Ship To Address1,Ship To Address2,Ship To Address 3,"
+        "Ship To City,Ship To State,Ship To PostalCode,Ship To Country"
+    )
+    item = "PO Number,Ship Date,Ship Via,Qty,Item,Description"
+    with_contact = f"{addresses},Email,Phone,{item},Price Each,Amount,Tax"
+    payments = (
+        "OrderID,OrderDate,ISBN/UPC,QtyOrdered,ListPrice,Net Price,ShipVia,ShipCost,TaxAmt,"
+        "OrderTot,TaxCode,Source code,list code,comments,Bill2ID,Bill2Name,Bill2addr1,Bill2addr2,"
+        "Bill2city,bill2state,bill2zip,bill2country,bill2phone,bill2email,ship2id,ship2name,"
+        "ship2first,ship2addr1,ship2addr2,ship2city,ship2state,ship2zip,ship2country,ship2phone,"
+        "ship2email,cctype,ccnum,ccexp,ccamt,group,payment_flag,bank_code"
+    )
+    us = [f"{addresses},{item},Price,Amount,Tax,CustomerNum", f"{with_contact},Coupon,Affiliate Amount"]
+    ca = [with_contact, f"{with_contact},Coupon,TaxCode,Affiliate Amount"]
+    assert [header_text(layout) for profile in (US, CA) for layout in profile.layouts.values()] == [
+        '"' + names.replace(",", '","') + '"' for names in (*us, payments, *ca, payments)
+    ]
+
+
 def test_the_bytes_of_a_feed_file(spark, tmp_path):
     shop = stocked_shop()
     shop.order(1, _customer_user="8", _billing_address_1=' a "b",\\ ', _billing_city="c\nd\r\né")

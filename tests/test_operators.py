@@ -4,19 +4,20 @@ from collections import Counter
 from decimal import Decimal
 from itertools import combinations, pairwise
 from random import Random
+from string import ascii_lowercase
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from orderloom.cluster.concurrency import in_parallel
-from orderloom.operators import joins, sequences
+from orderloom.operators import itemsets, joins, sequences, similar_text
 from orderloom.operators.attributes import first_per_key, last_per_key, pivot_attributes
 from orderloom.operators.components import connected_components
 from orderloom.operators.itemsets import ORDINARY_WIDTH, frequent_sets
 from orderloom.operators.quantiles import quantile_summary
 from orderloom.operators.sequences import SlicedWindow, with_place
-from orderloom.operators.similar_text import SHORT_TEXT, SMALL_BLOCK, similar_pairs
+from orderloom.operators.similar_text import SMALL_BLOCK, similar_pairs
 from orderloom.sources.schemas import SCHEMAS
 from tests.compare import tuples
 
@@ -82,6 +83,13 @@ def test_following_a_link_spreads_any_hot_key(spark, hot_key):
     assert largest_share(linked) < 0.2
 
 
+@pytest.mark.usefixtures("eager_skew_handling")
+def test_a_splittable_join_spreads_the_hot_key_of_an_aggregated_dimension(spark):
+    facts = skewed_rows(spark, 60_000)
+    joined = joins.splittable_join(facts, totals_by_key(facts), ["key"])
+    assert joined.count() == 60_000 and largest_share(joined) < 0.2
+
+
 @pytest.mark.parametrize(("limit", "let_through"), [(5, 5), (3, 3 + 128 + 5), (2, 904)])
 def test_an_id_filter_broadcasts_no_more_than_its_limit(spark, monkeypatch, limit, let_through):
     monkeypatch.setattr(joins, "MAX_BROADCAST_IDS", limit)
@@ -89,7 +97,8 @@ def test_an_id_filter_broadcasts_no_more_than_its_limit(spark, monkeypatch, limi
     wanted = joins.IdFilter.of(spark.createDataFrame(ids, "id bigint"), "id")
     assert wanted.blocks.count() <= limit
     assert rows.where(wanted.may_hold("id")).count() == let_through
-    assert tuples(wanted.rows_of(rows, "id")) == ids
+    assert tuples(wanted.rows_of(rows, "id")) == tuples(wanted.with_gaps().rows_of(rows, "id")) == ids
+    assert wanted.rows_without(rows, "id").count() == 2000 - len(ids)
 
 
 @pytest.mark.usefixtures("eager_skew_handling")
@@ -153,6 +162,22 @@ def test_frequent_sets_equal_counting_every_subset(spark, wide_baskets):
     assert {tuple(items): count for items, count in found.collect()} == wanted
 
 
+def test_many_baskets_of_thousands_of_frequent_items(spark):
+    # Any two of five baskets share 500 items, which lone baskets make frequent. A kit is in all.
+    twos = list(combinations(range(5), 2))
+    contents = [(basket, item) for item in range(5000) for basket in (*twos[item % 10], 5 + item)]
+    contents += [(basket, item) for basket in range(5) for item in (-3, -2, -1)]
+    found = frequent_sets(spark.createDataFrame(contents, "basket int, item int"), 3, 4)
+    assert tuples(found) == [([-3, -2], 5), ([-3, -2, -1], 5), ([-3, -1], 5), ([-2, -1], 5)]
+
+
+def test_the_pairs_of_one_wide_basket_are_spread(spark, spark_settings):
+    spark_settings({"spark.sql.adaptive.coalescePartitions.enabled": "true"})
+    basket = spark.range(0, 3000, 1, 1).selectExpr("7 AS basket", "id AS code", "12L AS parts")
+    pairs = itemsets.wide_pairs(basket).withColumn("total", F.col("item_2"))
+    assert pairs.count() == 3000 * 2999 // 2 and largest_share(pairs) < 0.25
+
+
 def within(a, b, edits):
     """Whether that many edits turn one text into the other."""
     while a and b and a[0] == b[0]:
@@ -162,7 +187,8 @@ def within(a, b, edits):
     return any(within(x, y, edits - 1) for x, y in [(a[1:], b), (a, b[1:]), (a[1:], b[1:])])
 
 
-def test_similar_pairs_equal_comparing_every_pair(spark):
+def test_similar_pairs_equal_comparing_every_pair(spark, monkeypatch):
+    monkeypatch.setattr(similar_text, "TILE_TEXTS", 4)
     random, letters = Random(1), "abcdé😀"
 
     def edited(text):
@@ -171,10 +197,12 @@ def test_similar_pairs_equal_comparing_every_pair(spark):
             text = text[:at] + random.choice(["", *letters[:2]]) + text[at + random.randint(0, 1) :]
         return text
 
-    lengths = [1, 3, 12, *range(SHORT_TEXT - 1, SHORT_TEXT + 4), 200]
+    lengths = [1, 3, 12, *range(47, 52), 200]
     stems = ["".join(random.choices(letters, k=length)) for length in lengths]
     blocks = {
         "crowded": {edited(stem) for stem in stems for _ in range(40)},
+        "framed": {f"{stems[3]}{edited(edited(stems[1]))}{stems[4]}" for _ in range(200)},
+        "binary": {"".join(random.choices("a\0", k=random.randrange(7))) for _ in range(200)},
         "small": {edited(stems[2]) for _ in range(SMALL_BLOCK)},
         "single": {stems[2]},
     }
@@ -188,6 +216,18 @@ def test_similar_pairs_equal_comparing_every_pair(spark):
     ]
 
 
+def test_a_long_common_beginning_brings_no_texts_together(spark, monkeypatch):
+    random, compared, meetings = Random(2), [], similar_text._meetings
+    names = ["".join(random.choices(ascii_lowercase, k=14)) for _ in range(20_000)]
+    typos = [name[:5] + name[6:] for name in names[:50]]
+    rows = [(0, "careofthecentralmailroomofthenorthcampusattention" + n) for n in names + typos]
+    monkeypatch.setattr(
+        similar_text, "_meetings", lambda s: compared.append(meetings(s).count()) or meetings(s)
+    )
+    pairs = similar_pairs(spark.createDataFrame(rows, "block int, t string"), ["block"], "t")
+    assert [pairs.count()] == compared == [len(typos)]
+
+
 def test_quantiles_keep_digits_that_a_double_loses(spark):
     values = [Decimal("0.0001"), Decimal("999999999999.9997"), Decimal("-999999999999.0003")]
     rows = list(enumerate(values)) * 3 + [(1, values[0])]

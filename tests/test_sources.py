@@ -13,20 +13,21 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from orderloom.cluster.locations import Location
-from orderloom.cluster.scratch import shared_folder
+from orderloom.cluster.scratch import shared_folder, workspace
 from orderloom.export import database_sync
 from orderloom.export.database_sync import create_runs_table, sync_export
-from orderloom.export.jobs import store_snapshot_load
+from orderloom.export.jobs import export_run_us, store_snapshot_load
 from orderloom.export.run import LEGACY_RULES, changes_of, run_export
 from orderloom.ledger.state import StoredLedger
 from orderloom.profiles import US
 from orderloom.sources import versioned
 from orderloom.sources.archive import Archive
 from orderloom.sources.database import Database
-from orderloom.sources.schemas import DATABASE_TABLES
-from orderloom.sources.snapshot import SchemaError, write_snapshot
+from orderloom.sources.journal import ConcurrentWriteError, Journal
+from orderloom.sources.schemas import DATABASE_TABLES, SchemaError
+from orderloom.sources.snapshot import write_snapshot
 from orderloom.sources.store import read_store
-from orderloom.sources.versioned import ConcurrentWriteError, VersionedTable
+from orderloom.sources.versioned import VersionedTable
 from tests.compare import assert_same_rows, expected, records, tuples
 from tests.shop import small_shop
 
@@ -51,7 +52,7 @@ def test_an_update_replaces_all_rows_of_its_keys(spark, folder, monkeypatch, max
     table.update(pairs(spark), "nothing-new")
     table.update(pairs(spark, (4, None), (2, "g"), (2, "g")), "last")
 
-    assert table.labels() == ["first", "second", "nothing-new", "last"]
+    assert table.versions.labels() == ["first", "second", "nothing-new", "last"]
     assert tuples(table.read()) == [(1, "e"), (2, "g"), (2, "g"), (3, "d"), (3, "d"), (4, None)]
     assert tuples(table.read(0)) == [(1, "a"), (1, "b"), (2, "c"), (3, "d"), (3, "d")]
 
@@ -81,6 +82,41 @@ def test_a_writer_notices_another(spark, folder, monkeypatch):
     assert tuples(table.read()) == [(1, "faster")]
 
 
+def test_of_two_writers_that_both_find_the_entry_free_one_fails(folder, monkeypatch):
+    journal, exists = Journal(folder), Location.exists
+
+    def overtaken_after_looking(location):
+        found = exists(location)
+        if location.name == "0000000000":
+            monkeypatch.undo()
+            journal.append(0, "faster", {})
+        return found
+
+    monkeypatch.setattr(Location, "exists", overtaken_after_looking)
+    with pytest.raises(ConcurrentWriteError):
+        journal.append(0, "slower", {})
+    assert (journal.labels(), journal.find("faster"), journal.find("slower")) == (["faster"], 0, None)
+    for number in range(1, 10):
+        journal.append(number, "slower", {})
+        assert (len(journal), journal.find("slower")) == (number + 1, 1)
+
+
+def test_many_small_updates_leave_a_large_table_where_it_is(spark, folder, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_FOLDERS", 3)
+    table = VersionedTable(folder, ["id"], "id")
+    for number, size in enumerate([100_000, 5, 4, 3, 2, 1]):
+        table.update(spark.range(0, size, 1, 1).withColumn("from", F.lit(number)), str(number))
+    folders = table.versions[-1]["folders"]
+    assert len(folders) <= 3 and folders[:1] == table.versions[0]["folders"]
+    assert tuples(table.read().where("id < 6")) == list(enumerate([5, 4, 3, 2, 1, 0]))
+
+
+def test_a_workspace_goes_with_its_tables(spark):
+    with workspace(spark) as work:
+        assert work.stage(spark.range(3)).count() == 3
+    assert not work.folder.exists() and work.folder.parent.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
@@ -104,6 +140,29 @@ def test_a_snapshot_refuses_other_columns(spark, tmp_path, folder, damage, messa
     assert not folder.exists()
 
 
+@pytest.mark.parametrize("job", [store_snapshot_load, export_run_us])
+@pytest.mark.parametrize(
+    ("table", "column"),
+    [
+        ("ledger", "processed"),
+        ("ledger", "order_qty"),
+        ("posts", "post_date"),
+        ("usermeta", "meta_value"),
+    ],
+)
+def test_a_column_missing_from_one_file_fails_the_job(spark, tmp_path, folder, job, table, column):
+    source = small_shop().write(tmp_path / "shop")
+    path = Path(source, f"{table}.parquet")
+    rows = pq.read_table(path)
+    path.unlink()
+    path.mkdir()
+    pq.write_table(rows[:-1], path / "a.parquet")
+    pq.write_table(rows[-1:].drop_columns(column), path / "b.parquet")
+    with pytest.raises(SchemaError, match=f"{table} has no column {column}.*b.parquet"):
+        job(spark, source, folder.path)
+    assert not folder.exists()
+
+
 def test_a_snapshot_refuses_a_missing_table(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         store_snapshot_load(spark, str(tmp_path))

@@ -4,24 +4,27 @@ from contextlib import suppress
 from datetime import datetime, timedelta
 from functools import partial
 from itertools import count
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from orderloom.cluster.locations import Location
+from orderloom.export.run import run_export
 from orderloom.export.summaries import published_invoices
 from orderloom.profiles import US
 from orderloom.sources.archive import Archive
+from orderloom.sources.indexed import write_indexed_copy
 from orderloom.sources.store import read_store
 from orderloom.streaming import aggregates, jobs
 from orderloom.streaming.batches import drain, read_stream
-from orderloom.streaming.export import export_announced_orders
+from orderloom.streaming.export import STREAM_RULES, export_announced_orders
 from orderloom.streaming.replay import deliveries
 from orderloom.streaming.stalled import stalled_table, track_stalled_orders
 from orderloom.streaming.subscriptions import counter_table, track_subscriptions
 from tests.compare import assert_same_rows, expected, records, tuples
-from tests.shop import stocked_shop, write_table
+from tests.shop import RETAIL_ROLE, stocked_shop, write_table
 
 PROCESSING = "wc-processing"
 
@@ -154,6 +157,61 @@ def test_an_order_leaves_once_and_an_unpaid_one_when_it_is_paid(spark, tmp_path,
     ]
 
 
+def rows_read(spark, action) -> int:
+    """How many rows the scans of an action deliver, by Spark's own task metrics."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextStageId()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    stages = range(first, context.dagScheduler().nextStageId())
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
+def test_a_batch_reads_no_more_after_ten_times_the_history(spark, tmp_path):
+    def cost_of_batch(orders):
+        shop, folder = stocked_shop(), Location(spark, str(tmp_path / str(orders)))
+        shop.order(700)
+        # Order 700 is charged again throughout, so its attributes lie all over their table.
+        for n in range(1000, 1000 + orders):
+            shop.order(n, _customer_user=str(n), _order_total="30")
+            shop.add("postmeta", 700 if n % (orders // 50) == 0 else n, "_paid_date", "")
+            shop.add("usermeta", n, "wpxa_capabilities", RETAIL_ROLE)
+            shop.add("referrals", str(n), "woocommerce", "1", 1)
+            shop.post(n + 10**6, "product", _sku=f"SK:{n}")
+            shop.line(n, 700 if n == 1000 else n, n + 10**6)
+            shop.record(n, "subscription", counters=(6, 1, 5))
+            shop.add("order_changes", n, day(0), "wc-completed")
+            shop.add("subscription_shipments", n, day(0), "A/5m+1")
+        store = read_store(spark, shop.write(tmp_path / str(orders)))
+        indexed, inbox = write_indexed_copy(store, folder / "indexed"), folder / "inbox"
+        batch = [700, *range(990 + orders, 1000 + orders)]
+
+        def deliver(table, name, rows):
+            write_table(table, rows, Path(inbox.path, table, f"{name}.parquet"))
+            return read_stream(inbox, table)
+
+        def stalled(*delivery):
+            drain(track_stalled_orders(deliver("order_changes", *delivery), folder / "stalled"))
+
+        def counters(*delivery):
+            shipments = deliver("subscription_shipments", *delivery)
+            drain(track_subscriptions(shipments, store.ledger, folder / "counters"))
+
+        def export():
+            named = spark.createDataFrame([(n,) for n in batch], "order_id bigint")
+            report = run_export(US, indexed, folder.path, day(0), STREAM_RULES, orders=named)
+            assert report.lines_pending == len(batch)
+
+        stalled("history", shop.rows["order_changes"])
+        counters("history", shop.rows["subscription_shipments"])
+        news = [(10**6 + n, n, day(1), PROCESSING) for n in batch]
+        actions = [export, partial(stalled, "news", news), partial(counters, "news", news)]
+        return [rows_read(spark, action) for action in actions]
+
+    for short, long in zip(cost_of_batch(10_240), cost_of_batch(102_400), strict=True):
+        assert long < 1.5 * short
+
+
 @pytest.mark.parametrize(
     "job",
     [
