@@ -2,10 +2,15 @@
 
 Equal vectors are merged first, and only ids are shuffled until it is known which filters several
 vectors pass. The vectors of such a filter are compared in tiles of bounded size. A tile returns
-link counts and a spanning forest, never its pairs. Counting the links of a group of near copies
-still takes arithmetic in proportion to their number, spread over as many tiles as it needs.
+link counts and a spanning forest, never its pairs.
+
+A crowd of near copies would still need tiles in proportion to the square of its size. But vectors
+within half the threshold's angle of one centre are all linked, by the triangle inequality. Such a
+clique is counted by its size, and only vectors outside it are compared with its members.
 """
 
+import math
+import operator
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
@@ -28,6 +33,8 @@ PART_VECTORS = 512
 BUNDLE_VECTORS = 256
 # So many vectors are decoded at once.
 DECODE_VECTORS = 256
+# Far more than the rounding error of a cosine.
+ROUNDING = 1e-9
 
 _TILE = ("filter", "low", "high")
 
@@ -73,9 +80,13 @@ def embedding_components(
         )
 
 
+def _largest_magnitude() -> Column:
+    return F.greatest(F.array_max("embedding"), -F.array_min("embedding"))
+
+
 def _is_comparable() -> Column:
     """Spark orders NaN above infinity, so the largest magnitude tells whether all are finite."""
-    largest = F.greatest(F.array_max("embedding"), -F.array_min("embedding"))
+    largest = _largest_magnitude()
     is_whole = ~F.exists("embedding", F.isnull)
     return F.col("label").isNotNull() & is_whole & (largest > 0) & (largest < float("inf"))
 
@@ -103,33 +114,76 @@ def _compare(
     )
     # Of several filters that pass the very same vectors, one is enough.
     shared = crowds.where("size > 1").groupBy("size", "crowd").agg(F.min("filter").alias("filter"))
-    parts = shared.select("filter", F.ceil(F.col("size") / PART_VECTORS).alias("parts"))
-    seats = splittable_join(passes, parts, ["filter"]).groupBy("vec_id")
-    seats = work.stage(seats.agg(F.collect_list(F.struct("filter", "parts")).alias("seats")))
-    n_seats = seats.select(F.inline("seats")).agg(F.sum("parts")).first()[0] or 0
+    passes = work.stage(splittable_join(passes, shared.drop("crowd"), ["filter"]))
+    cliques = _cliques(distinct, passes, threshold, work)
+    seats = work.stage(_seats(passes, cliques))
+    n_visits = seats.select(F.inline("seats")).agg(F.sum("visits")).first()[0] or 0
 
-    seated = distinct.join(seats, "vec_id").select(
-        "vec_id", "embedding", "copies", F.col("seats.filter").alias("filters"), F.inline("seats")
-    )
-    visits = seated.withColumns(
-        {
-            "part": F.pmod(F.xxhash64("vec_id"), F.col("parts")),
-            "other": F.explode(F.sequence(F.lit(0), F.col("parts") - 1)),
-        }
-    )
+    seated = distinct.join(seats, "vec_id").select("*", F.inline("seats"))
+    visits = seated.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("visits") - 1)))
     tiled = visits.select(
-        *("vec_id", "embedding", "copies", "filter", "part"),
+        *("vec_id", "embedding", "copies", "clique", "filter", "part"),
         F.least("part", "other").alias("low"),
         F.greatest("part", "other").alias("high"),
-        F.filter("filters", lambda other: other < F.col("filter")).alias("earlier"),
+        F.filter("seats.filter", lambda other: other < F.col("filter")).alias("earlier"),
     )
-    bundle = F.pmod(F.xxhash64(*_TILE), F.lit(n_seats // BUNDLE_VECTORS + 1))
+    bundle = F.pmod(F.xxhash64(*_TILE), F.lit(n_visits // BUNDLE_VECTORS + 1))
 
     def verify(tiles: pa.Table) -> pa.Table:
         return _verify_bundle(tiles, threshold)
 
     bundles = tiled.withColumn("bundle", bundle).groupBy("bundle")
-    return bundles.applyInArrow(verify, "node bigint, links bigint, root bigint")
+    return bundles.applyInArrow(verify, "node bigint, links bigint, root bigint").union(cliques)
+
+
+def _cliques(distinct: DataFrame, passes: DataFrame, threshold: float, work: Workspace) -> DataFrame:
+    """``node``, its ``links`` within its clique, and the clique's least id, ``root``.
+
+    Vectors whose fullest filter takes several tiles are tested against their common mean.
+    """
+
+    def dot(a: Column | str, b: Column | str) -> Column:
+        return F.aggregate(F.zip_with(a, b, operator.mul), F.lit(0.0), operator.add)
+
+    homes = passes.where(F.col("size") > PART_VECTORS).groupBy("vec_id")
+    homes = homes.agg(F.max(F.struct("size", "filter"))["filter"].alias("home"))
+    scale = F.array_repeat(_largest_magnitude().cast("double"), F.size("embedding"))
+    scaled = F.zip_with("embedding", scale, operator.truediv).alias("vector")
+    crowded = distinct.join(homes, "vec_id").select("vec_id", "copies", "home", scaled)
+
+    sums = crowded.select("home", F.posexplode("vector")).groupBy("home", "pos").sum("col")
+    centre = F.sort_array(F.collect_list(F.struct("pos", "sum(col)")))["sum(col)"]
+    centres = sums.groupBy("home").agg(centre.alias("centre"))
+    lengths = F.sqrt(dot("vector", "vector") * dot("centre", "centre"))
+    is_near = dot("vector", "centre") > lengths * (math.sqrt((1 + threshold) / 2) + ROUNDING)
+    tested = striped_join(crowded, centres, ["home"], id_stripe("vec_id"), roster=homes)
+    members = work.stage(tested.where(is_near).select("vec_id", "copies", "home"))
+
+    totals = members.groupBy("home").agg(F.sum("copies").alias("size"), F.min("vec_id").alias("root"))
+    counted = striped_join(members, totals, ["home"], id_stripe("vec_id"))
+    return work.stage(counted.selectExpr("vec_id AS node", "size - copies AS links", "root"))
+
+
+def _seats(passes: DataFrame, cliques: DataFrame) -> DataFrame:
+    """Per vector: its ``clique``, and for each ``filter`` its ``part`` and the parts it ``visits``.
+
+    A filter's largest clique fills its last parts, which do not visit each other.
+    """
+    marked = passes.join(cliques.selectExpr("node AS vec_id", "root"), "vec_id", "left")
+    parties = marked.dropna().groupBy("filter", "root").count()
+    largest = parties.groupBy("filter").agg(F.max(F.struct("count", "root")).alias("largest"))
+    inside = F.coalesce("largest.count", F.lit(0))
+    inner, outer = (F.ceil(count / PART_VECTORS) for count in (inside, F.col("size") - inside))
+    is_inside, lot = F.col("root") == F.col("largest.root"), F.xxhash64("vec_id")
+    part = F.when(is_inside, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer))
+    visits = F.when(is_inside, outer).otherwise(outer + inner)
+    seat = F.struct("filter", part.alias("part"), visits.alias("visits"))
+    return (
+        splittable_join(marked, largest, ["filter"], "left")
+        .where(outer > 0)
+        .groupBy("vec_id", F.coalesce("root", "vec_id").alias("clique"))
+        .agg(F.collect_list(seat).alias("seats"))
+    )
 
 
 def _units(vectors: np.ndarray) -> np.ndarray:
@@ -163,8 +217,8 @@ def _decoded(
 def _verify_bundle(tiles: pa.Table, threshold: float) -> pa.Table:
     """A pair that shares several filters is counted in the least of them."""
     tiles = tiles.sort_by([(name, "ascending") for name in (*_TILE, "vec_id")])
-    ids, copies, part, low, high = (
-        tiles[name].to_numpy() for name in ("vec_id", "copies", "part", "low", "high")
+    ids, copies, clique, part, low, high = (
+        tiles[name].to_numpy() for name in ("vec_id", "copies", "clique", "part", "low", "high")
     )
     vectors, vector_at = list_values(tiles["embedding"]), offsets_of(list_lengths(tiles["embedding"]))
     earlier, n_earlier = list_values(tiles["earlier"]), list_lengths(tiles["earlier"])
@@ -175,9 +229,9 @@ def _verify_bundle(tiles: pa.Table, threshold: float) -> pa.Table:
     for start, end in pairwise([*cuts, len(ids)]):
         tile = slice(start, end)
         units = _units(vectors[vector_at[start] : vector_at[end]].reshape(end - start, -1))
-        linked = np.triu(units @ units.T >= threshold, 1)
+        linked = np.triu(units @ units.T >= threshold, 1) & (clique[tile, None] != clique[tile])
         if low[start] != high[start]:
-            linked &= part[tile, None] != part[None, tile]
+            linked &= part[tile, None] != part[tile]
         if not linked.any():
             continue
         linked &= ~_have_met(earlier[earlier_at[start] : earlier_at[end]], n_earlier[tile])

@@ -67,7 +67,7 @@ def test_links_and_groups_equal_those_of_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(embeddings, "PART_VECTORS", 16)
     random = np.random.default_rng(3)
     centres = unit(random.standard_normal((40, 32)))
-    crowd = at_cosine(random, np.repeat(centres[:1], 150, axis=0), 0.99)
+    crowd = at_cosine(random, np.repeat(centres[:2], 150, axis=0), random.uniform(0.985, 1, (300, 1)))
     pairs = at_cosine(random, np.repeat(centres, 3, axis=0), random.uniform(0.97, 1, (120, 1)))
     chain = [centres[1]]
     for _ in range(20):
@@ -83,5 +83,14 @@ def test_links_and_groups_equal_those_of_all_pairs(spark, monkeypatch):
     assert tuples(embedding_components(with_clashing_columns(table))) == all_pairs(rows, 0.98)
 
 
+def test_a_crowd_of_near_copies_is_counted_without_tiles(spark, monkeypatch):
+    random, seats, seated = np.random.default_rng(4), embeddings._seats, []
+    crowd = at_cosine(random, np.repeat(unit(random.standard_normal((1, 32))), 10_000, axis=0), 0.997)
+    monkeypatch.setattr(embeddings, "_seats", lambda *a: seated.append(seats(*a).count()) or seats(*a))
+    table = spark.createDataFrame([(n, vector.tolist(), 0) for n, vector in enumerate(crowd)], SCHEMA)
+    found = embedding_components(table).groupBy("n_links", "component_id").count()
+    assert tuples(found) == [(9999, 0, 10_000)] and seated == [0]
+
+
 def test_no_vectors(spark):
     assert embedding_components(spark.createDataFrame([], SCHEMA)).isEmpty()
