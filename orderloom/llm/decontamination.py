@@ -16,15 +16,17 @@ import operator
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from orderloom.cluster.scratch import Workspace, stage, workspace
+from orderloom.cluster.scratch import stage, workspace
 from orderloom.llm.corpus import one_row_per_id
 from orderloom.operators.joins import IdFilter, splittable_join
 
 # Words are what lies between these, so that case, spacing and punctuation hide no item.
 WORD_SEPARATORS = r"[^\p{L}\p{M}\p{N}]+"
+# A shingle that more items than this have is stock wording.
+STOCK_ITEMS = 16
 
 
 @dataclass(frozen=True)
@@ -56,7 +58,8 @@ def contained_items(
     texts = one_row_per_id(docs.select("doc_id", "text"))
     with workspace(docs.sparkSession) as work:
         index = work.stage(_index(items, rule))
-        candidates = work.stage(_candidates(texts, index, rule, work))
+        min_hashes = work.stage(_min_hashes(index, rule))
+        candidates = work.stage(_candidates(texts, min_hashes, rule))
         return stage(_verified(candidates, texts, index, rule))
 
 
@@ -118,38 +121,44 @@ def _shingles() -> Column:
 
 
 def _index(items: DataFrame, rule: Containment) -> DataFrame:
-    """Per item text, as ``entry``: its ``shingles``, its partition and its ``sketch``.
-
-    A sketch is twice as long as it must be, and so can ask for several hits, ``min_hits``. That
-    keeps a stock phrase in an item from making every document with that phrase a candidate.
-    """
+    """Per item text, as ``entry``: its ``shingles``, their ``hashes`` and their ``width``."""
     worded = items.select("item_id", _words("text")).distinct().where(F.size("words") > 0)
-    shingled = worded.withColumn("width", F.least(F.size("words"), F.lit(rule.width))).select(
-        "item_id",
-        F.xxhash64("item_id", "words").alias("entry"),
-        "width",
+    hashes = F.transform(_shingle_starts(), lambda start: _shingle_hash(start, rule))
+    return worded.withColumn("width", F.least(F.size("words"), F.lit(rule.width))).select(
+        *("item_id", F.xxhash64("item_id", "words").alias("entry"), "width"),
         F.array_distinct(_shingles()).alias("shingles"),
-        F.transform(_shingle_starts(), lambda start: _shingle_hash(start, rule)).alias("hashes"),
+        F.array_distinct(hashes).alias("hashes"),
     )
-    size_bound = F.pow(F.lit(2), F.ceil(F.log2(F.size("shingles")))).cast("bigint")
-    length = (2 * rule.may_lack(size_bound) + 1).cast("int")
-    sketch = F.slice(F.sort_array(F.array_distinct("hashes")), 1, length)
-    sketched = shingled.withColumns({"size_bound": size_bound, "sketch": sketch}).drop("hashes")
-    return sketched.withColumn("min_hits", F.size("sketch") - rule.may_lack(F.size("shingles")))
 
 
-def _candidates(
-    texts: DataFrame, index: DataFrame, rule: Containment, work: Workspace
-) -> DataFrame:
-    """The documents and entries that have enough min-hashes in common."""
-    min_hashes = work.stage(
-        index.select("entry", "width", "min_hits", F.explode("sketch").alias("hash"))
+def _min_hashes(index: DataFrame, rule: Containment) -> DataFrame:
+    """A row per ``hash`` of each entry's sketch, with the entry's partition and ``min_hits``.
+
+    A sketch is twice as long as it must be, and so can ask for several hits. Wording that many
+    items share, such as a prompt's template, enters it last, so that a document with that wording
+    does not meet them all.
+    """
+    size = F.size("hashes")
+    size_bound = F.pow(F.lit(2), F.ceil(F.log2(size))).cast("bigint")
+    length = F.least(size, 2 * rule.may_lack(size_bound) + 1)
+    hashes = index.select(
+        *("entry", "width", size_bound.alias("size_bound"), length.alias("length")),
+        (length - rule.may_lack(size)).alias("min_hits"),
+        (size - rule.may_lack(size) + F.col("width") - 1).alias("min_words"),
+        F.explode("hashes").alias("hash"),
     )
-    fewest = F.size("shingles") - rule.may_lack(F.size("shingles")) + F.col("width") - 1
+    usage = hashes.groupBy("hash").agg((F.count("*") > STOCK_ITEMS).alias("is_stock"))
+    place = F.row_number().over(Window.partitionBy("entry").orderBy("is_stock", "hash"))
+    ranked = splittable_join(hashes, usage, ["hash"]).withColumn("place", place)
+    return ranked.where(F.col("place") <= F.col("length"))
+
+
+def _candidates(texts: DataFrame, min_hashes: DataFrame, rule: Containment) -> DataFrame:
+    """The documents and entries that have enough min-hashes in common."""
     # There is at most one partition per power of two, and one per narrower width.
     partitions = (
-        index.groupBy("width", "size_bound")
-        .agg(F.min(fewest).alias("min_words"), F.max(F.array_max("sketch")).alias("ceiling"))
+        min_hashes.groupBy("width", "size_bound")
+        .agg(F.min("min_words").alias("min_words"), F.max("hash").alias("ceiling"))
         .collect()
     )
 

@@ -39,7 +39,7 @@ def test_matches_equal_those_of_all_pairs(spark, monkeypatch, rule, broadcast):
     random = Random(rule.percent)
     stock = prose(random, 8)
     questions = [prose(random, size) for size in (1, 2, 4, 5, 9, 14, 29, 36, 37, 70, 300)]
-    questions += [f"{stock} {prose(random, 20)}" for _ in range(5)]
+    questions += [f"{stock} {prose(random, 20)}" for _ in range(20)] + [f"{stock} end"]
     items = [*enumerate(questions), (3, questions[3]), (3, questions[7]), (90, None), (91, "?!")]
     items.append((92, "Où est l'école, s'il vous plaît ?"))
 
@@ -47,7 +47,7 @@ def test_matches_equal_those_of_all_pairs(spark, monkeypatch, rule, broadcast):
         quote = edited(random, question, random.randrange(2 + len(question) // 130))
         return f"{prose(random, length)} {stock}\n{quote}. {prose(random, 5)}"
 
-    texts = [quoting(question, 30) for question in questions for _ in range(8)]
+    texts = [quoting(question, 30) for question in questions for _ in range(5)]
     texts += [f"{prose(random, 50_000)} {questions[5]}", " ".join(questions), *questions]
     texts += [None, "", "...", "OÙ EST L’ÉCOLE\ns’il vous PLAÎT"]
     rows = numbered(random, texts)
