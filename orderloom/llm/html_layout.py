@@ -89,7 +89,8 @@ class _Page:
         else:
             if element.tag == "pre" and element.children and isinstance(element.children[0], str):
                 element.children[0] = element.children[0].removeprefix("\n")
-            marker = self.next_marker(element) if element.tag == "li" else INDENTS.get(element.tag, "")
+            is_item = element.tag == "li"
+            marker = self.next_marker(element) if is_item else INDENTS.get(element.tag, "")
             lead, indent, written = self.lead, self.indent, len(self.lines)
             self.lead, self.indent = lead + marker, indent + " " * len(marker)
             self.add_all(element)

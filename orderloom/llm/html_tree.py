@@ -47,6 +47,8 @@ IMPLIED_ENDS = {
 }
 
 _DECLARATION = re.compile(r"(?:^|;)\s*(display|visibility|white-space)\s*:\s*([\w-]+)")
+# No character has such a number, and Python refuses to read one of thousands of digits.
+_HUGE_REFERENCE = re.compile(r"&#[0-9]{99,};?")
 
 
 @dataclass(slots=True)
@@ -65,6 +67,7 @@ class Element:
 def parse(html: str) -> tuple[Element, str]:
     """The root of a page's visible content, and its title."""
     builder = _TreeBuilder()
+    html = _HUGE_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html)
     builder.feed(html.replace("\r\n", "\n").replace("\r", "\n").replace("\0", ""))
     builder.close()
     return builder.open[0], " ".join("".join(builder.title).split())
@@ -110,9 +113,13 @@ class _TreeBuilder(HTMLParser):
             self._end((tag,), TABLE_SCOPE)
         elif tag in UNRENDERED:
             self._end((tag,), ())
-        elif tag == "br" or not self._end(HEADINGS if tag in HEADINGS else (tag,), SCOPE):
-            if tag in ("br", "p") and not self.open[-1].hidden:
+        elif tag in BLOCKS or tag == "br":
+            is_stray = not self._end(HEADINGS if tag in HEADINGS else (tag,), SCOPE)
+            if is_stray and tag in ("br", "p"):
                 self.open[-1].children.append(Element(tag))
+        elif depth := self._innermost((tag,), SCOPE):
+            # A block that began inside an inline element outlasts it.
+            self.open[depth:] = [inner for inner in self.open[depth:] if inner.tag in BLOCKS]
 
     def handle_data(self, data: str) -> None:
         parent = self.open[-1]

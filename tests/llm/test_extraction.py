@@ -24,7 +24,7 @@ def rendered(html):
 @pytest.mark.parametrize(
     ("html", "text"),
     [
-        ("<h1>Head</h1><p>one\n  two<p>three<div>a</div><div>b", "Head\n\none two\n\nthree\n\na\nb"),
+        ("<h1>Top</h1><p>one\n  two<p>three<div>a</div><div>b", "Top\n\none two\n\nthree\n\na\nb"),
         ("un<b>believ</b>able <i> space </i> here", "unbelievable space here"),
         ("a<br>b<br><br>c</br>d</p>e", "a\nb\n\nc\nd\n\ne"),
         ("1 &lt; 2 &amp;&nbsp;&nbsp;3 &#233; &bogus; a < b", "1 < 2 &  3 é &bogus; a < b"),
@@ -32,6 +32,8 @@ def rendered(html):
         ("<ul><li>a<li>b<ul><li>c<br>d</ul><li><li>e</ul>f", "* a\n* b\n  * c\n    d\n* e\n\nf"),
         ("<ol start=9><li>a<li>b<br>c<li value=2>d<li>e</ol>", "9. a\n10. b\n    c\n2. d\n3. e"),
         ("<dl><dt>term<dd>sense<dt>next</dl><blockquote>q", "term\n  sense\nnext\n\n  q"),
+        ("<b>a<p>b</b>c</p>d", "a\n\nbc\n\nd"),
+        pytest.param("a&#" + "9" * 5000 + ";b", "a\ufffdb", id="huge character number"),
         ("<h1>a<h2>b</h1>c", "a\n\nb\n\nc"),
         ("a<span style='display: block'>b</span>c<div style='display:inline'>d</div>", "a\nb\ncd"),
     ],
