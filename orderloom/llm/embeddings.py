@@ -104,7 +104,7 @@ def _equal_vectors(rows: DataFrame) -> DataFrame:
 def _compare(
     distinct: DataFrame, threshold: float, filters: int, seed: int, work: Workspace
 ) -> DataFrame:
-    """Per tile and linked ``node``: its ``links`` there, and the least id they lead to, ``root``."""
+    """Per tile or clique and ``node``: its ``links`` there, and the least id linked, ``root``."""
     labelled = distinct.select("vec_id", "embedding", F.xxhash64("label").alias("label"))
     decode = partial(_decoded, distinct.count(), filters, seed)
     passes = work.stage(labelled.mapInArrow(decode, "vec_id bigint, filter bigint"))
@@ -136,7 +136,9 @@ def _compare(
     return bundles.applyInArrow(verify, "node bigint, links bigint, root bigint").union(cliques)
 
 
-def _cliques(distinct: DataFrame, passes: DataFrame, threshold: float, work: Workspace) -> DataFrame:
+def _cliques(
+    distinct: DataFrame, passes: DataFrame, threshold: float, work: Workspace
+) -> DataFrame:
     """``node``, its ``links`` within its clique, and the clique's least id, ``root``.
 
     Vectors whose fullest filter takes several tiles are tested against their common mean.
@@ -145,8 +147,10 @@ def _cliques(distinct: DataFrame, passes: DataFrame, threshold: float, work: Wor
     def dot(a: Column | str, b: Column | str) -> Column:
         return F.aggregate(F.zip_with(a, b, operator.mul), F.lit(0.0), operator.add)
 
-    homes = passes.where(F.col("size") > PART_VECTORS).groupBy("vec_id")
-    homes = homes.agg(F.max(F.struct("size", "filter"))["filter"].alias("home"))
+    full = passes.where(F.col("size") > PART_VECTORS)
+    if full.isEmpty():
+        return full.limit(0).selectExpr("vec_id AS node", "0L AS links", "vec_id AS root")
+    homes = full.groupBy("vec_id").agg(F.max(F.struct("size", "filter"))["filter"].alias("home"))
     scale = F.array_repeat(_largest_magnitude().cast("double"), F.size("embedding"))
     scaled = F.zip_with("embedding", scale, operator.truediv).alias("vector")
     crowded = distinct.join(homes, "vec_id").select("vec_id", "copies", "home", scaled)
@@ -159,7 +163,9 @@ def _cliques(distinct: DataFrame, passes: DataFrame, threshold: float, work: Wor
     tested = striped_join(crowded, centres, ["home"], id_stripe("vec_id"), roster=homes)
     members = work.stage(tested.where(is_near).select("vec_id", "copies", "home"))
 
-    totals = members.groupBy("home").agg(F.sum("copies").alias("size"), F.min("vec_id").alias("root"))
+    totals = members.groupBy("home").agg(
+        F.sum("copies").alias("size"), F.min("vec_id").alias("root")
+    )
     counted = striped_join(members, totals, ["home"], id_stripe("vec_id"))
     return work.stage(counted.selectExpr("vec_id AS node", "size - copies AS links", "root"))
 
@@ -220,9 +226,9 @@ def _verify_bundle(tiles: pa.Table, threshold: float) -> pa.Table:
     ids, copies, clique, part, low, high = (
         tiles[name].to_numpy() for name in ("vec_id", "copies", "clique", "part", "low", "high")
     )
-    vectors, vector_at = list_values(tiles["embedding"]), offsets_of(list_lengths(tiles["embedding"]))
+    vectors, lengths = list_values(tiles["embedding"]), list_lengths(tiles["embedding"])
     earlier, n_earlier = list_values(tiles["earlier"]), list_lengths(tiles["earlier"])
-    earlier_at = offsets_of(n_earlier)
+    vector_at, earlier_at = offsets_of(lengths), offsets_of(n_earlier)
 
     links, roots = np.zeros(len(ids), np.int64), ids.copy()
     cuts = np.flatnonzero(run_starts(tiles["filter"].to_numpy(), low, high)).tolist()

@@ -27,7 +27,7 @@ def quality_model(spark: SparkSession, docs: DataFrame, source: str) -> quality.
 
 
 def source_mix(spark: SparkSession, source: str) -> DataFrame:
-    """Draw as many tokens as the corpus has, in an even mix that reads no source over four times."""
+    """Draw as many tokens as the corpus has, evenly, but no source more than four times."""
     return mixing.mix_sources(read_table(spark, source, "documents"))
 
 

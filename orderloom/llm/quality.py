@@ -90,7 +90,8 @@ def fit_quality_model(
     with workspace(docs.sparkSession) as work:
         examples = work.stage(joined.select("statistics", "label"))
         each = [F.stddev_pop(F.col("statistics")[place]) for place in range(len(STATISTICS))]
-        count, base_rate, spreads = examples.agg(F.count("*"), F.avg("label"), F.array(each)).first()
+        summary = examples.agg(F.count("*"), F.avg("label"), F.array(each))
+        count, base_rate, spreads = summary.first()
         spreads = np.array([spread or 0.0 for spread in spreads])
         features = FourierFeatures.draw(spreads, n_features, kernel_width, seed)
         if not count:

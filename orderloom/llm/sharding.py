@@ -10,7 +10,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions.text import quoted
+from orderloom.functions.text import quoted, to_column
 
 # The multiplier of the linear congruential generator in the published algorithm.
 JUMP_MULTIPLIER = 2862933555777941757
@@ -53,7 +53,7 @@ def jump_hash(key: Column, shards: int) -> Column:
 
 def shard_of(key: Column | str, shards: int) -> Column:
     """The shard of a key of any type. It is hashed as text, so widening a type moves nothing."""
-    return jump_hash(F.xxhash64((F.col(key) if isinstance(key, str) else key).cast("string")), shards)
+    return jump_hash(F.xxhash64(to_column(key).cast("string")), shards)
 
 
 def assign_shards(
@@ -90,5 +90,5 @@ def moves(rows: DataFrame, shards: int, grown: int, key: str = "doc_id") -> Data
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:
-    """Write a new folder with ``shard=<n>`` below it. Each file holds a range of slots, in order."""
+    """Write a new folder with ``shard=<n>`` below it. A file holds a range of slots, in order."""
     sharded.orderBy("shard", "slot").write.partitionBy("shard").parquet(folder)
