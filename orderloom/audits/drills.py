@@ -32,7 +32,7 @@ VIEWS = {
 def pending_after_export(
     spark: SparkSession, source: str, run_time: datetime = EARLIER_RUN_TIME
 ) -> DataFrame:
-    """Export the orders up to a time, then count per order what each view shows as still to ship."""
+    """Export the orders up to a time, then count per order what each view shows as unsent."""
     store, archive = read_store(spark, source), output_folder(spark).path
     run_export(US, as_of(store, run_time), archive, run_time)
 

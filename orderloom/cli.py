@@ -86,7 +86,8 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--result", help="new folder for the returned rows, as Parquet")
         for option, parameter in inspect.signature(job).parameters.items():
             if option in options:
-                flag, required = "--" + option.replace("_", "-"), parameter.default is parameter.empty
+                flag = "--" + option.replace("_", "-")
+                required = parameter.default is parameter.empty
                 command.add_argument(flag, required=required, **options[option])
     return parser
 

@@ -46,6 +46,13 @@ class Location:
         finally:
             folder._file_system.delete(folder._hadoop_path, True)
 
+    def until_exit(self, prefix: str) -> "Location":
+        """A new folder in this one, which is removed again when the application ends."""
+        folder = self.fresh(prefix)
+        folder.make_folder()
+        folder._file_system.deleteOnExit(folder._hadoop_path)
+        return folder
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._file_system.exists(self._hadoop_path)

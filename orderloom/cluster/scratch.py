@@ -48,10 +48,10 @@ def stage(rows: DataFrame) -> DataFrame:
 
     It is quicker for many narrow rows, and slower for few or wide ones. Loops need it, because
     a checkpoint keeps the size estimate of its plan, which each self-join squares until merely
-    computing it takes longer than the job.
+    computing it takes longer than the job. The table is removed when the application ends.
     """
     spark = rows.sparkSession
-    return _stored(rows, Location(spark, shared_folder(spark)))
+    return _stored(rows, Location(spark, shared_folder(spark)).until_exit("stage"))
 
 
 @dataclass(frozen=True)
@@ -60,13 +60,17 @@ class Workspace:
 
     folder: Location
 
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Store the rows as a Parquet table until the workspace is left."""
+        return _stored(rows, self.folder)
+
     def stage(self, rows: DataFrame) -> DataFrame:
-        """Store the rows until the workspace is left, and free the shuffles that made them."""
+        """As ``keep``, for a step of a large job: the shuffles that made the rows are freed."""
         settings = rows.sparkSession.conf
         before = settings.get(SHUFFLE_CLEANUP_SETTING)
         settings.set(SHUFFLE_CLEANUP_SETTING, "true")
         try:
-            return _stored(rows, self.folder)
+            return self.keep(rows)
         finally:
             if before != "true":
                 settings.set(SHUFFLE_CLEANUP_SETTING, before)
@@ -87,6 +91,6 @@ def output_folder(spark: SparkSession, output: str | None = None) -> Location:
 
 
 def _stored(rows: DataFrame, folder: Location) -> DataFrame:
-    path = folder.fresh("stage").path
+    path = folder.fresh("rows").path
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

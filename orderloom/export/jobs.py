@@ -81,7 +81,7 @@ def renew_subscriptions(
 def close_subscriptions(
     spark: SparkSession, source: str, archive: str, run: str, profile: StoreProfile = US
 ) -> DataFrame:
-    """Mark the reopened subscriptions that a run shipped as sent, so that they do not ship again."""
+    """Mark the reopened subscriptions that a run shipped as sent, so that they rest until due."""
     runs = Archive(Location(spark, archive), profile)
     return close_shipped(runs, StoredLedger(runs, read_store(spark, source)), run)
 
@@ -108,7 +108,7 @@ def export_catch_up(
 def import_old_feeds(
     spark: SparkSession, source: str, output: str | None = None, profile: StoreProfile = US
 ) -> DataFrame:
-    """Load a folder of a row-by-row exporter's feed files into tables, and quarantine bad records."""
+    """Load a folder of a row-by-row exporter's feeds into tables, and quarantine bad records."""
     tables = output_folder(spark, output) / "old_feeds"
     return import_legacy_feeds(Location(spark, source), profile, tables)
 

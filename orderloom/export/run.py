@@ -16,21 +16,20 @@ from enum import StrEnum
 from functools import partial, reduce
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.cluster.concurrency import in_parallel
 from orderloom.cluster.locations import Location
-from orderloom.cluster.scratch import materialize, measured
+from orderloom.cluster.scratch import materialize, measured, workspace
 from orderloom.ledger.recording import LedgerScope, commit_changes, ledger_changes, recordable_lines
 from orderloom.ledger.state import StoredLedger
 from orderloom.ledger.subscriptions import line_instalments
-from orderloom.operators.joins import IdFilter
+from orderloom.operators.joins import IdFilter, id_extent
 from orderloom.plans.boundaries import flag_adjacent_lines, flag_first_lines
 from orderloom.plans.feeds import FEED_BUILDERS, all_feeds, feed_columns
 from orderloom.plans.items import exportable_items
 from orderloom.plans.lines import order_lines
-from orderloom.plans.orders import with_status
 from orderloom.plans.pending import (
     MIN_LINES,
     excerpt,
@@ -98,8 +97,9 @@ def run_export(
     if archive.has_run(run):
         return archive.report(run)
     store = store.replace(ledger=ledger.current())
-    store = with_stored_skus(store) if orders is None else excerpt(store, orders)
-    report = prepare_run(archive, store, run, number, run_time, rules)
+    with workspace(store.spark) as work:
+        store = with_stored_skus(store) if orders is None else excerpt(store, orders, work)
+        report = prepare_run(archive, store, run, number, run_time, rules)
     finish_runs(archive, ledger)
     return report
 
@@ -126,9 +126,10 @@ def prepare_run(
     The store's ledger must hold the archive's first ``number`` runs. If another run has been
     prepared by the end, this one fails, as it might send the same lines.
     """
-    profile = archive.profile
-    find_backlog = partial(measured, pending_orders(store), F.sum("line_count"))
-    (backlog, (lines_pending,)), records_found = in_parallel(
+    profile, is_handled = archive.profile, _is_handled(archive.profile, rules)
+    figures = [F.sum("line_count"), *id_extent(F.when(is_handled, F.col("order_id")))]
+    find_backlog = partial(measured, pending_orders(store), *figures)
+    (backlog, (lines_pending, *extent)), records_found = in_parallel(
         store.spark, find_backlog, exportable_items(store).count
     )
     report = RunReport(run, records_found, lines_pending or 0)
@@ -139,8 +140,8 @@ def prepare_run(
 
     report = replace(report, work=f"{run}-{uuid4().hex}")
     files = archive.files_of(report)
-    handled = _orders_to_handle(backlog, profile, rules)
-    store = only_orders(store, IdFilter.of(handled, "order_id"))
+    handled = backlog.where(is_handled)
+    store = only_orders(store, IdFilter.known(handled, "order_id", *extent))
     columns = [*feed_columns(profile, FEED_BUILDERS), "order_type", "variation_id"]
     build_lines = partial(materialize, order_lines(store, profile, handled, columns))
     lines, _ = in_parallel(store.spark, build_lines, store.check)
@@ -196,8 +197,8 @@ def instalments_of(archive: Archive, *runs: str) -> DataFrame:
     return reduce(DataFrame.union, numbered)
 
 
-def _orders_to_handle(backlog: DataFrame, profile: StoreProfile, rules: ExportRules) -> DataFrame:
+def _is_handled(profile: StoreProfile, rules: ExportRules) -> Column:
     """Unpaid orders pile up for good, so their lines are only built if a rule looks at them."""
     if rules.boundary == Boundary.ADJACENT or rules.ledger_scope == LedgerScope.ALL:
-        return backlog
-    return with_status(backlog, profile.exported_statuses)
+        return F.lit(True)
+    return F.col("status").isin(*profile.exported_statuses)

@@ -77,7 +77,8 @@ def ledger_commit(
     if not ledger.table.has(label):
         store = with_stored_skus(store.replace(ledger=ledger.current()))
         pending = pending_lines(store).drop("order_date", "payment_flag")
-        (lines, (count,)), _ = in_parallel(spark, partial(measured, pending, F.count("*")), store.check)
+        find_lines = partial(measured, pending, F.count("*"))
+        (lines, (count,)), _ = in_parallel(spark, find_lines, store.check)
         if count >= MIN_LINES:
             lines = recording.recordable_lines(lines, profile)
             instalments = materialize(subscriptions.line_instalments(lines, store))

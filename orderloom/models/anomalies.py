@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from orderloom.cluster.scratch import materialize
 from orderloom.functions.parties import card_brand
 from orderloom.functions.text import is_blank, simplified
-from orderloom.operators.joins import hash_stripe, striped_join
+from orderloom.operators.joins import hash_stripe, id_stripe, striped_join
 from orderloom.operators.sequences import with_place
 from orderloom.plans.facts import line_figure, typed_orders
 from orderloom.plans.items import detailed_items, is_shipping_item, with_order
@@ -35,7 +35,8 @@ Traits = Mapping[str, tuple[list[Column | str], list[Column | str]]]
 def review_queue(store: Store, profile: StoreProfile) -> DataFrame:
     """Every paid pending order with its ``place``, ``score`` and ``reasons``, oddest first."""
     traits = _observed_traits(store, profile)
-    pending = traits.where("is_pending").join(materialize(_surprises(traits)), ["context", "value"])
+    surprises, stripe = materialize(_surprises(traits)), id_stripe("order_id")
+    pending = striped_join(traits.where("is_pending"), surprises, ["context", "value"], stripe)
     worst = pending.groupBy("order_id", "trait").agg(F.max("surprise").alias("surprise"))
     notable = F.when(F.col("surprise") >= NOTABLE_SURPRISE, F.struct("surprise", "trait"))
     orders = worst.groupBy("order_id").agg(

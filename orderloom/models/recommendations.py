@@ -42,7 +42,8 @@ def purchases_before(store: Store, cutoff: date) -> DataFrame:
 def recommend(purchases: DataFrame, places: int = PLACES) -> DataFrame:
     """Each customer's best SKUs among those that others have bought and they have not."""
     purchases = stage(purchases.select("customer_id", "sku"))
-    skus, customers = _numbered(purchases, "sku", "item"), _numbered(purchases, "customer_id", "user")
+    skus = _numbered(purchases, "sku", "item")
+    customers = _numbered(purchases, "customer_id", "user")
     if not (n_customers := customers.count()):
         schema = "customer_id bigint, place int, sku string, score double"
         return purchases.sparkSession.createDataFrame([], schema)
@@ -59,7 +60,7 @@ def recommend(purchases: DataFrame, places: int = PLACES) -> DataFrame:
 
     score = F.col("prediction") + POPULARITY_WEIGHT * F.col("count") / n_customers
     place = F.row_number().over(Window.partitionBy("user").orderBy(F.desc("score"), "item"))
-    placed = predicted.select("user", "item", "sku", score.alias("score")).withColumn("place", place)
+    placed = predicted.withColumn("score", score).withColumn("place", place)
     best = placed.where(F.col("place") <= places).join(customers, "user")
     return best.select("customer_id", "place", "sku", "score")
 

@@ -64,7 +64,7 @@ def wide_pairs(wide: DataFrame) -> DataFrame:
     # A tile is small but yields much, so Spark must not merge tasks by the size of their input.
     tasks = int(wide.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     left = wide.withColumns({"row": own, "column": other}).repartition(tasks, *tile)
-    right = wide.withColumns({"column": own, "row": other})
+    right = wide.withColumns({"column": own, "row": other}).repartition(tasks, *tile)
     pairs = left.select(*tile, F.col("code").alias("item_1")).join(
         right.select(*tile, F.col("code").alias("item_2")).hint("shuffle_hash"), tile
     )

@@ -125,18 +125,19 @@ class IdFilter:
     @classmethod
     def of(cls, rows: DataFrame, column: str) -> "IdFilter":
         """The ids in a column of stored rows, which are read now and again with each use."""
-        return cls._sized(rows, column, *rows.agg(*_extent(column)).first())
+        return cls.known(rows, column, *rows.agg(*id_extent(column)).first())
 
     @classmethod
     def stored(cls, rows: DataFrame, column: str) -> tuple[DataFrame, "IdFilter"]:
         """Store the rows, and get the ids in one of their columns without a further pass."""
-        rows, extent = measured(rows, *_extent(column))
-        return rows, cls._sized(rows, column, *extent)
+        rows, extent = measured(rows, *id_extent(column))
+        return rows, cls.known(rows, column, *extent)
 
     @classmethod
-    def _sized(
+    def known(
         cls, rows: DataFrame, column: str, count: int, lowest: int | None, highest: int | None
     ) -> "IdFilter":
+        """As ``of``, for a caller who has the ``id_extent`` of the stored rows already."""
         ids = rows.select(F.col(column).alias(_KEY))
         blocks, dropped_bits = ids.dropna(), 0
         while count > MAX_BROADCAST_IDS:
@@ -177,5 +178,6 @@ class IdFilter:
         return rows.join(ids.toDF(column), column, "left_anti").select(*map(quoted, rows.columns))
 
 
-def _extent(column: str) -> list[Column]:
+def id_extent(column: Column | str) -> list[Column]:
+    """Aggregates: how many ids there are, the lowest and the highest."""
     return [F.count(column), F.min(column), F.max(column)]

@@ -39,9 +39,10 @@ def similar_pairs(rows: DataFrame, block: Sequence[str], text: str) -> DataFrame
             (F.col("block_size") > SMALL_BLOCK).alias("crowded"),
         )
     )
-    texts = entries.select("id", F.xxhash64("block").alias("seed"), F.col("row")[text].alias("text"))
-    whole_blocks = texts.where(~entries["crowded"]).select("id", F.col("seed").alias("signature"))
-    signed = _signatures(texts.where(entries["crowded"]))
+    seed = F.xxhash64("block").alias("seed")
+    texts = entries.select("id", "crowded", seed, F.col("row")[text].alias("text"))
+    whole_blocks = texts.where(~F.col("crowded")).select("id", F.col("seed").alias("signature"))
+    signed = _signatures(texts.where("crowded"))
     pairs = _meetings(stage(signed.unionByName(whole_blocks, allowMissingColumns=True)))
 
     for side in ("x", "y"):
@@ -59,9 +60,7 @@ def similar_pairs(rows: DataFrame, block: Sequence[str], text: str) -> DataFrame
 
 
 def _forks(texts: DataFrame) -> DataFrame:
-    """Per text, the positions just after a beginning (``fronts``) or just before an ending
-    (``backs``) that it shares with a text which goes on differently.
-    """
+    """The positions at which each text parts from another, seen from the front and the back."""
     ends = F.posexplode(F.array("text", F.reverse("text"))).alias("from_back", "text")
     depth = F.explode(F.sequence(F.lit(0), F.length("text"))).alias("depth")
     steps = texts.select("id", "seed", ends).select("*", depth)

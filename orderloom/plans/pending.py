@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.cluster.concurrency import in_parallel
-from orderloom.cluster.scratch import stage
+from orderloom.cluster.scratch import Workspace, stage
 from orderloom.functions.text import as_id
 from orderloom.operators.joins import IdFilter
 from orderloom.plans.items import ITEM_KEYS, LINE_TYPES, exportable_items, typed_items, with_order
@@ -144,7 +144,7 @@ def only_orders(store: Store, order_ids: IdFilter, scattered: bool = False) -> S
     )
 
 
-def excerpt(store: Store, orders: DataFrame) -> Store:
+def excerpt(store: Store, orders: DataFrame, work: Workspace) -> Store:
     """A small store of a few orders, given as stored rows, and of what they refer to.
 
     Every table is read once, by id. From an indexed copy, that costs the same whatever the length
@@ -156,7 +156,7 @@ def excerpt(store: Store, orders: DataFrame) -> Store:
         return IdFilter.stored(links.distinct(), "id")[1].with_gaps()
 
     def copied(**tables: DataFrame) -> dict[str, DataFrame]:
-        copies = in_parallel(store.spark, *[partial(stage, rows) for rows in tables.values()])
+        copies = in_parallel(store.spark, *[partial(work.keep, rows) for rows in tables.values()])
         return dict(zip(tables, copies, strict=True))
 
     order_ids = IdFilter.of(orders, "order_id")

@@ -35,7 +35,10 @@ def stream_export(
     with workspace(spark) as work:
         indexed = write_indexed_copy(store, work.folder)
         for (changes,) in deliveries(store, ["order_changes"], archive.folder / "inbox"):
-            drain(export_announced_orders(changes, lambda: indexed, archive, clock=lambda: run_time))
+            writer = export_announced_orders(
+                changes, lambda: indexed, archive, clock=lambda: run_time
+            )
+            drain(writer)
     return records_per_order(archive, archive.published_runs())
 
 

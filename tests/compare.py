@@ -3,6 +3,7 @@
 from collections import Counter
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from types import ModuleType
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -50,3 +51,16 @@ def started_together(request, run: Callable[[object, str], object]) -> Iterator[
     pool = ThreadPoolExecutor(6)
     yield {case: pool.submit(run, *case) for case in cases}
     pool.shutdown(cancel_futures=True)
+
+
+def counted_results(monkeypatch, module: ModuleType, name: str) -> list[int]:
+    """A list that gains the number of rows each time the module's function returns some."""
+    counts, function = [], getattr(module, name)
+
+    def counting(*arguments):
+        rows = function(*arguments)
+        counts.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(module, name, counting)
+    return counts

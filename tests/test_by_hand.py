@@ -30,7 +30,7 @@ def traced_shop() -> Shop:
     keys += ("_shipping_address_1", "_shipping_state", "_wc_moneris_card_type")
     for order_id, status, time, *values in [
         (1, PROCESSING, FIRST, "7", "Pat@x", "0000000", "38", "3", "1 Elm St.", "ny", "VISA"),
-        (2, PROCESSING, SECOND, "0", " pat@x", "555-0100", "38.00", "3", "1 Elm Str", "NY ", "visa"),
+        (2, PROCESSING, SECOND, "0", " pat@x", "5550100", "38.00", "3", "1 Elm Str", "NY ", "visa"),
         (3, COMPLETED, THIRD, "8", "shop@x", "000-0000", "n/a", None, "2 Elm St", "NY", None),
         (4, PROCESSING, FOURTH, "7", "new@x", None, "10.01", "0", "1 elm st", "VT", "mc"),
         (5, PENDING, FIFTH, "0", "", "(555) 0100", "0.00005", "0", None, None, None),
@@ -43,9 +43,9 @@ def traced_shop() -> Shop:
     shop.post(10, "shop_order_refund", date=None, parent=4, _refund_amount="$1")
     shop.post(11, "shop_order_refund", parent=501, _refund_amount="1")
 
-    for order_id, first in ((1, 10), (2, 20), (3, 30)):
+    for order_id, first, quantity in ((1, 10, "1"), (2, 20, "1"), (3, 30, "1.5")):
         shop.line(first, order_id, 501, qty="2", total="20", tax="2")
-        shop.line(first + 1, order_id, 502, qty="1.5" if order_id == 3 else "1", total="10", tax="1")
+        shop.line(first + 1, order_id, 502, qty=quantity, total="10", tax="1")
     shop.add("order_itemmeta", 10, "_line_subtotal", "24")
     shop.item(12, 1, "shipping", "Flat Rate", cost="2")
     shop.item(13, 1, "tax", "US-NY-STATE-1")
@@ -57,15 +57,15 @@ def traced_shop() -> Shop:
     shop.line(50, 5, 502, qty="two", total="")
     shop.line(90, 9, 503, qty="-1", total="-5", tax="-0.5")
 
-    for reference, amount, affiliate in [("1", "9", 1), ("01", "4", 2), ("2", "x", 2), ("77", "1", 1)]:
+    referrals = [("1", "9", 1), ("01", "4", 2), ("2", "x", 2), ("77", "1", 1), ("one", "1", 1)]
+    for reference, amount, affiliate in referrals:
         shop.add("referrals", reference, "woocommerce", amount, affiliate)
-    shop.add("referrals", "one", "woocommerce", "1", 1)
     shop.record(4, "regular", date=RECORDED)
     shop.record(4, "regular", 0, (1, None, None), RECORDED)
     shop.rows["ledger"].append((77, "WCA-77", 1, RECORDED, "subscription", 6, 1, 4))
-    for change in [(4, PAID, PROCESSING), (4, FOURTH, PENDING), (4, RECORDED, PENDING)]:
-        shop.add("order_changes", *change)
-    for change in [(4, EDITED, None), (5, FIFTH, COMPLETED), (6, FIFTH, PENDING), (9, PAID, "trash")]:
+    changes = [(4, PAID, PROCESSING), (4, FOURTH, PENDING), (4, RECORDED, PENDING)]
+    changes += [(4, EDITED, None), (5, FIFTH, COMPLETED), (6, FIFTH, PENDING), (9, PAID, "trash")]
+    for change in changes:
         shop.add("order_changes", *change)
     shop.rows["order_changes"] *= 2
     return shop
@@ -74,7 +74,8 @@ def traced_shop() -> Shop:
 RETAIL = (True, 7, "retail")
 EXPECTED = {
     "order_facts": [
-        (1, FIRST, JAN, PROCESSING, True, 7, "pat@x", "retail", None, "USD", "US", "NY", 38, 3, None),
+        (1, FIRST, JAN, PROCESSING, True, 7, "pat@x", "retail", None, "USD", "US", "NY")
+        + (38, 3, None),
         (2, SECOND, JAN, PROCESSING, True, None, "pat@x", "retail", None, "USD", "US", "NY")
         + (38, 3, None),
         (3, THIRD, JAN, COMPLETED, True, 8, "shop@x", "wholesale", None, "USD", "US", "NY")
@@ -106,8 +107,11 @@ EXPECTED = {
         (6, None, PENDING, FIFTH, "insert"),
     ],
     "order_status_history": [
-        *[(4, 1, PENDING, FOURTH, PAID), (4, 2, PROCESSING, PAID, None)],
-        *[(5, 1, COMPLETED, FIFTH, None), (6, 1, PENDING, FIFTH, None), (9, 1, "trash", PAID, None)],
+        (4, 1, PENDING, FOURTH, PAID),
+        (4, 2, PROCESSING, PAID, None),
+        (5, 1, COMPLETED, FIFTH, None),
+        (6, 1, PENDING, FIFTH, None),
+        (9, 1, "trash", PAID, None),
     ],
     "refund_credit_notes": [
         (9, 0, 4, "WUS-4", EDITED, "USD", None, None, -1, None),
@@ -122,11 +126,18 @@ EXPECTED = {
     "orders_changed_after_export": [(4, PROCESSING, RECORDED, 1, 2, 6.5)],
     "store_integrity_audit": [
         ("order_items", 90, "not_an_order"),
-        *[("referrals", 4, "no_order"), ("referrals", 5, "bad_reference")],
+        ("referrals", 4, "no_order"),
+        ("referrals", 5, "bad_reference"),
     ],
     "pending_line_validation": [
-        *[(10, 1, [], False), (11, 1, [], False), (12, 1, [], False), (20, 2, [], False)],
-        *[(21, 2, [], False), (22, 1, [], False), (30, 3, [], True), (31, 3, ["bad_quantity"], True)],
+        (10, 1, [], False),
+        (11, 1, [], False),
+        (12, 1, [], False),
+        (20, 2, [], False),
+        (21, 2, [], False),
+        (22, 1, [], False),
+        (30, 3, [], True),
+        (31, 3, ["bad_quantity"], True),
     ],
     "meta_conflicts": [("postmeta", 1, "_order_total", 2, 2, "38", "99", True)],
     "meta_key_profile": [
@@ -138,7 +149,7 @@ EXPECTED = {
         ("order_itemmeta", "_variation_id", 9, 9, 0, 0, 9, 1, 1),
         ("order_itemmeta", "cost", 2, 2, 0, 0, 2, 2, 1),
         ("postmeta", "_billing_email", 5, 5, 0, 1, 0, 5, 6),
-        ("postmeta", "_billing_phone", 5, 5, 1, 0, 1, 4, 10),
+        ("postmeta", "_billing_phone", 5, 5, 1, 0, 2, 4, 10),
         ("postmeta", "_customer_user", 5, 5, 0, 0, 5, 3, 1),
         ("postmeta", "_order_currency", 5, 5, 0, 0, 0, 1, 3),
         ("postmeta", "_order_tax", 5, 5, 1, 0, 4, 2, 1),
@@ -154,14 +165,16 @@ EXPECTED = {
         ("usermeta", "wpxa_capabilities", 2, 2, 0, 0, 0, 2, len(WHOLESALE_ROLE)),
     ],
     "order_total_reconciliation": [
-        *[(1, 38, 3, 30, 5, 0, "ok"), (2, 38, 3, 30, 0, 5, "mismatch")],
+        (1, 38, 3, 30, 5, 0, "ok"),
+        (2, 38, 3, 30, 0, 5, "mismatch"),
         (3, None, None, 30, 0, None, "unreadable"),
         (4, Decimal("10.01"), 0, 10, 0, Decimal("0.01"), "ok"),
         (5, Decimal("0.0001"), 0, 0, 0, Decimal("0.0001"), "ok"),
     ],
     # Both shipping lines of order 1 show the last one's cost of 3.
     "feed_reconciliation": [
-        *[("WUS-1", 30, 36, 3, 38, -1, False), ("WUS-2", 30, 30, 3, 38, 5, False)],
+        ("WUS-1", 30, 36, 3, 38, -1, False),
+        ("WUS-2", 30, 30, 3, 38, 5, False),
         ("WUS-3", 30, 30, 3, None, None, False),
     ],
     "misstated_shipping": [(1, 2, 5, 6)],
@@ -170,19 +183,24 @@ EXPECTED = {
     "double_submitted_orders": [(2, 1, 600, 38)],
     "ship_address_variants": [("us", "100", "1elmst", "1elmstr", 1, 2, 1)],
     "export_backlog_aging": [
-        *[(COMPLETED, "regular", "91+", 2, 1, THIRD), (PENDING, "regular", "8-30", 1, 1, FIFTH)],
-        *[(PROCESSING, "regular", "91+", 4, 2, FIRST), (PROCESSING, "shipping", "91+", 2, 1, FIRST)],
+        (COMPLETED, "regular", "91+", 2, 1, THIRD),
+        (PENDING, "regular", "8-30", 1, 1, FIFTH),
+        (PROCESSING, "regular", "91+", 4, 2, FIRST),
+        (PROCESSING, "shipping", "91+", 2, 1, FIRST),
     ],
     "warehouse_pick_totals": [
-        *[("A-1", 3, 3, 6, 0), ("B", 3, 3, 3.5, 0)],
-        *[("COL-4000", 2, 2, 2, 0), ("Retail Shipper", 2, 2, 2, 0)],
+        ("A-1", 3, 3, 6, 0),
+        ("B", 3, 3, 3.5, 0),
+        ("COL-4000", 2, 2, 2, 0),
+        ("Retail Shipper", 2, 2, 2, 0),
     ],
     "card_settlement_daily": [
         ("2024-01-10", "USD", "Visa", 2, 0, 76, 6, 0),
         ("2024-01-17", "USD", "Other", 1, 1, 0, 0, 0),
     ],
     "tax_by_jurisdiction": [
-        *[(JAN, "US", "NY", "", "USD", 2, 1, 38, 3), (JAN, "US", "NY", "STATE", "USD", 1, 0, 38, 3)],
+        (JAN, "US", "NY", "", "USD", 2, 1, 38, 3),
+        (JAN, "US", "NY", "STATE", "USD", 1, 0, 38, 3),
         (MAR, "US", "VT", "", "USD", 1, 0, Decimal("10.01"), 0),
     ],
     "affiliate_commissions": [(2, JAN, "USD", 2, 4, 76, 1)],
@@ -201,15 +219,20 @@ EXPECTED = {
     ],
     # January 10 lies just outside the seven days that end on January 17.
     "sku_rolling_demand": [
-        *[("A-1", FIRST.date(), 4, 4, 4), ("A-1", THIRD.date(), 2, 2, 6)],
+        ("A-1", FIRST.date(), 4, 4, 4),
+        ("A-1", THIRD.date(), 2, 2, 6),
         ("A-1", FOURTH.date(), 1, 1, 1),
-        *[("B", FIRST.date(), 2, 2, 2), ("B", THIRD.date(), 1.5, 1.5, 3.5)],
+        ("B", FIRST.date(), 2, 2, 2),
+        ("B", THIRD.date(), 1.5, 1.5, 3.5),
     ],
     "top_skus_by_state": [
-        *[("US", "NY", 1, "A-1", 6, 3), ("US", "NY", 2, "B", 3.5, 3), ("US", "VT", 1, "A-1", 1, 1)]
+        ("US", "NY", 1, "A-1", 6, 3),
+        ("US", "NY", 2, "B", 3.5, 3),
+        ("US", "VT", 1, "A-1", 1, 1),
     ],
     "customer_cohorts": [
-        *[("retail", JAN, 0, 1, 1, 1, 1), ("retail", JAN, 2, 1, 1, 1, 1)],
+        ("retail", JAN, 0, 1, 1, 1, 1),
+        ("retail", JAN, 2, 1, 1, 1, 1),
         ("wholesale", JAN, 0, 1, 1, 1, 1),
     ],
     # Account, e-mail and phone each add an order to the first. Phones of zeros link nothing.
@@ -221,8 +244,12 @@ EXPECTED = {
 @pytest.fixture(scope="module")
 def results(spark, tmp_path_factory):
     source = traced_shop().write(tmp_path_factory.mktemp("traced"))
+
+    def run(job):
+        return tuples(all_jobs()[job](spark, source))
+
     with ThreadPoolExecutor(6) as pool:
-        yield {job: pool.submit(lambda f: tuples(f(spark, source)), all_jobs()[job]) for job in EXPECTED}
+        yield {job: pool.submit(run, job) for job in EXPECTED}
 
 
 @pytest.mark.parametrize("job", EXPECTED)

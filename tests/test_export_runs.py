@@ -182,17 +182,16 @@ def test_history_by_hand(spark, tmp_path):
 
 
 def test_the_canadian_runs_by_hand(spark, tmp_path):
-    shop = stocked_shop()
-    for order_id, status in enumerate(["wc-processing", "wc-completed", "wc-processing", "trash"], 1):
+    shop, statuses = stocked_shop(), ["wc-processing", "wc-completed", "wc-processing", "trash"]
+    for order_id, status in enumerate(statuses, 1):
         shop.order(order_id, status)
     for item_id, order_id in enumerate([1, 2, 1, 3, 4], 1):
         shop.line(item_id, order_id, 501)
     shop.line(6, 1, 502, 602)
     shop.add("referrals", "1", "woocommerce", "4.00", 1)
     source = shop.write(tmp_path)
-    assert [row[3:] for row in tuples(jobs.export_run_ca(spark, source))] == [
-        *[(4, 3, 1, 2), (0, 0, 1, 1), (2, 1, 1, 1), (0, 0, 0, 0)]
-    ]
+    counts = [row[3:] for row in tuples(jobs.export_run_ca(spark, source))]
+    assert counts == [(4, 3, 1, 2), (0, 0, 1, 1), (2, 1, 1, 1), (0, 0, 0, 0)]
     # Order 1 is interrupted twice, but only once by an order that is in the goods feeds.
     assert tuples(jobs.export_run_ca_legacy_rules(spark, source)) == [
         (1, "WCA-1", "wc-processing", 5, 3, 3, 2, 2),

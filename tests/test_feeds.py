@@ -129,7 +129,8 @@ def test_headers_are_those_that_the_receivers_parse():
         "ship2first,ship2addr1,ship2addr2,ship2city,ship2state,ship2zip,ship2country,ship2phone,"
         "ship2email,cctype,ccnum,ccexp,ccamt,group,payment_flag,bank_code"
     )
-    us = [f"{addresses},{item},Price,Amount,Tax,CustomerNum", f"{with_contact},Coupon,Affiliate Amount"]
+    us_warehouse = f"{addresses},{item},Price,Amount,Tax,CustomerNum"
+    us = [us_warehouse, f"{with_contact},Coupon,Affiliate Amount"]
     ca = [with_contact, f"{with_contact},Coupon,TaxCode,Affiliate Amount"]
     assert [header_text(layout) for profile in (US, CA) for layout in profile.layouts.values()] == [
         '"' + names.replace(",", '","') + '"' for names in (*us, payments, *ca, payments)

@@ -126,7 +126,10 @@ def test_a_recall_counts_the_later_run_again(spark, tmp_path, archive):
         jobs.export_run_us(spark, source, archive, time)
     ledger = jobs.recall_export(spark, source, archive, run_stamp(JANUARY))
     assert tuples(ledger, "order_id", "processed", "processed_qty", "remaining_qty") == [
-        *[(1, 0, None, None), (1, 0, 6, 0), (1, 0, 6, 0), (3, 0, 1, 5)]
+        (1, 0, None, None),
+        (1, 0, 6, 0),
+        (1, 0, 6, 0),
+        (3, 0, 1, 5),
     ]
 
 
@@ -143,13 +146,16 @@ def test_lost_lines_are_caught_up_once(spark, tmp_path, archive):
     shop.record(1, "shipping", date=datetime(2024, 4, 1))
     shop.line(5, 2, 501, qty="7")
     wanted = [(1, 1, 0, 3, 1, 1), (2, 0, 1, 3, 1, 0)]
-    for attempt in ("first", "again"):
-        assert tuples(jobs.export_catch_up(spark, shop.write(tmp_path / attempt), archive)) == wanted
+    source = shop.write(tmp_path / "first")
+    for _ in range(2):
+        assert tuples(jobs.export_catch_up(spark, source, archive)) == wanted
 
     shop.line(6, 2, 501, qty="8")
     jobs.export_catch_up(spark, shop.write(tmp_path / "later"), archive)
     catch_ups = Archive(Location(spark, archive) / "catch_up", US)
     assert tuples(catch_ups.read_feed("merchant", catch_ups.runs()), "run", "quantity") == [
-        *[("000001", "1"), ("000001", "7"), ("000002", "8")]
+        ("000001", "1"),
+        ("000001", "7"),
+        ("000002", "8"),
     ]
     assert not Path(archive, "store=US").exists()

@@ -46,13 +46,20 @@ def test_records_are_accepted_or_quarantined(spark, spark_settings, tmp_path, bl
         return [(file.rpartition("/")[2], *rest) for file, *rest in tuples(rows, "file", *columns)]
 
     assert table("merchant", "position", "invoice_no") == [
-        *[("a.csv", 1, 'a "quoted", é\r\nline'), ("a.csv", 2, "ragged"), ("a.csv", 6, "last")]
+        ("a.csv", 1, 'a "quoted", é\r\nline'),
+        ("a.csv", 2, "ragged"),
+        ("a.csv", 6, "last"),
     ]
     assert table("warehouse", "position", "invoice_no") == [("c.csv", 1, "w")]
     assert table("payments") == []
     assert table("quarantine", "position", "reason") == [
-        *[("a.csv", 3, "fields"), ("a.csv", 4, "fields"), ("a.csv", 5, "no_opening_quote")],
-        *[("b.csv", 1, "fields"), ("b.csv", 2, "cut_off"), ("e.txt", 0, "wrong_header")],
-        *[("d.csv", 0, "wrong_header"), ("d.csv", 1, "wrong_header")],
+        ("a.csv", 3, "fields"),
+        ("a.csv", 4, "fields"),
+        ("a.csv", 5, "no_opening_quote"),
+        ("b.csv", 1, "fields"),
+        ("b.csv", 2, "cut_off"),
+        ("e.txt", 0, "wrong_header"),
+        ("d.csv", 0, "wrong_header"),
+        ("d.csv", 1, "wrong_header"),
     ]
     assert {("a.csv", '"day","ends"'), ("b.csv", '"day","cut')} <= {*table("quarantine", "text")}

@@ -19,7 +19,7 @@ from orderloom.operators.quantiles import quantile_summary
 from orderloom.operators.sequences import SlicedWindow, with_place
 from orderloom.operators.similar_text import SMALL_BLOCK, similar_pairs
 from orderloom.sources.schemas import SCHEMAS
-from tests.compare import tuples
+from tests.compare import counted_results, tuples
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -97,7 +97,8 @@ def test_an_id_filter_broadcasts_no_more_than_its_limit(spark, monkeypatch, limi
     wanted = joins.IdFilter.of(spark.createDataFrame(ids, "id bigint"), "id")
     assert wanted.blocks.count() <= limit
     assert rows.where(wanted.may_hold("id")).count() == let_through
-    assert tuples(wanted.rows_of(rows, "id")) == tuples(wanted.with_gaps().rows_of(rows, "id")) == ids
+    assert tuples(wanted.rows_of(rows, "id")) == ids
+    assert tuples(wanted.with_gaps().rows_of(rows, "id")) == ids
     assert wanted.rows_without(rows, "id").count() == 2000 - len(ids)
 
 
@@ -173,7 +174,7 @@ def test_many_baskets_of_thousands_of_frequent_items(spark):
 
 def test_the_pairs_of_one_wide_basket_are_spread(spark, spark_settings):
     spark_settings({"spark.sql.adaptive.coalescePartitions.enabled": "true"})
-    basket = spark.range(0, 3000, 1, 1).selectExpr("7 AS basket", "id AS code", "12L AS parts")
+    basket = spark.range(0, 3000, 1, 1).selectExpr("id % 1 AS basket", "id AS code", "12L AS parts")
     pairs = itemsets.wide_pairs(basket).withColumn("total", F.col("item_2"))
     assert pairs.count() == 3000 * 2999 // 2 and largest_share(pairs) < 0.25
 
@@ -210,20 +211,17 @@ def test_similar_pairs_equal_comparing_every_pair(spark, monkeypatch):
     pairs = similar_pairs(spark.createDataFrame(rows, "block string, t string"), ["block"], "t")
     assert sorted(pairs.select("block", "a.t", "b.t", "distance").collect()) == [
         (block, a, b, 1 if within(a, b, 1) else 2)
-        for block, texts in blocks.items()
+        for block, texts in sorted(blocks.items())
         for a, b in combinations(sorted(texts), 2)
         if within(a, b, 2)
     ]
 
 
 def test_a_long_common_beginning_brings_no_texts_together(spark, monkeypatch):
-    random, compared, meetings = Random(2), [], similar_text._meetings
+    random, compared = Random(2), counted_results(monkeypatch, similar_text, "_meetings")
     names = ["".join(random.choices(ascii_lowercase, k=14)) for _ in range(20_000)]
     typos = [name[:5] + name[6:] for name in names[:50]]
     rows = [(0, "careofthecentralmailroomofthenorthcampusattention" + n) for n in names + typos]
-    monkeypatch.setattr(
-        similar_text, "_meetings", lambda s: compared.append(meetings(s).count()) or meetings(s)
-    )
     pairs = similar_pairs(spark.createDataFrame(rows, "block int, t string"), ["block"], "t")
     assert [pairs.count()] == compared == [len(typos)]
 

@@ -95,7 +95,8 @@ def test_of_two_writers_that_both_find_the_entry_free_one_fails(folder, monkeypa
     monkeypatch.setattr(Location, "exists", overtaken_after_looking)
     with pytest.raises(ConcurrentWriteError):
         journal.append(0, "slower", {})
-    assert (journal.labels(), journal.find("faster"), journal.find("slower")) == (["faster"], 0, None)
+    assert journal.labels() == ["faster"]
+    assert (journal.find("faster"), journal.find("slower")) == (0, None)
     for number in range(1, 10):
         journal.append(number, "slower", {})
         assert (len(journal), journal.find("slower")) == (number + 1, 1)

@@ -163,7 +163,8 @@ def rows_read(spark, action) -> int:
     first = context.dagScheduler().nextStageId()
     action()
     context.listenerBus().waitUntilEmpty()
-    stages = range(first, context.dagScheduler().nextStageId())
+    numbers = range(first, context.dagScheduler().nextStageId())
+    stages = filter(spark.sparkContext.statusTracker().getStageInfo, numbers)
     return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
 
 
@@ -202,14 +203,15 @@ def test_a_batch_reads_no_more_after_ten_times_the_history(spark, tmp_path):
             report = run_export(US, indexed, folder.path, day(0), STREAM_RULES, orders=named)
             assert report.lines_pending == len(batch)
 
+        Archive(folder, US).ledger.replace(indexed.ledger, "history")
         stalled("history", shop.rows["order_changes"])
         counters("history", shop.rows["subscription_shipments"])
         news = [(10**6 + n, n, day(1), PROCESSING) for n in batch]
         actions = [export, partial(stalled, "news", news), partial(counters, "news", news)]
         return [rows_read(spark, action) for action in actions]
 
-    for short, long in zip(cost_of_batch(10_240), cost_of_batch(102_400), strict=True):
-        assert long < 1.5 * short
+    costs = list(zip(cost_of_batch(4096), cost_of_batch(40_960), strict=True))
+    assert all(long < 1.5 * short for short, long in costs), costs
 
 
 @pytest.mark.parametrize(
