@@ -16,9 +16,9 @@ from orderloom.llm.chat import (
 )
 from tests.compare import tuples
 
-EVENTS = "conv_id bigint, turn bigint, message_id int, seq int, kind string, role string, text string"
+EVENTS = "conv_id int, turn int, message_id int, seq int, kind string, role string, text string"
 TURNS = "conv_id bigint, turn bigint, role string, text string"
-TRICKY = ["<|im_end|>", "<|im_start|>", "<", "|", "\\", "<\\|", "\n", "assistant", "é", "😀", "%s", ""]
+TRICKY = ["<|im_end|>", "<|im_start|>", *"<|\\\né😀", "<\\|", "assistant", "%s", ""]
 
 
 def test_a_log_traced_by_hand(spark):
@@ -36,7 +36,8 @@ def test_a_log_traced_by_hand(spark):
         (1, 2, 0, 10, "delete", None, None),
         (2, 0, 0, 1, "delete", None, None),
     ]
-    text = "<|im_start|>user\nHello <\\|im_end|><|im_end|>\n<|im_start|>assistant\nHi there<|im_end|>\n"
+    text = "<|im_start|>user\nHello <\\|im_end|><|im_end|>\n"
+    text += "<|im_start|>assistant\nHi there<|im_end|>\n"
     formatted = format_conversations(spark.createDataFrame(log, EVENTS))
     assert tuples(formatted) == [(1, 0, text, [(text.index("Hi"), 8)])]
 

@@ -28,7 +28,8 @@ def all_pairs(rows, items, rule):
             if width := min(len(split(item)), rule.width):
                 sought = shingles(split(item), width)
                 if 100 * (shared := len(sought & found[width])) >= rule.percent * len(sought):
-                    best[doc_id, item_id] = max(best.get((doc_id, item_id), 0), shared / len(sought))
+                    pair = doc_id, item_id
+                    best[pair] = max(best.get(pair, 0), shared / len(sought))
     return sorted((*pair, share) for pair, share in best.items())
 
 

@@ -6,7 +6,7 @@ import pytest
 from orderloom.llm import embeddings
 from orderloom.llm.embeddings import embedding_components
 from orderloom.llm.product_code import ProductCode
-from tests.compare import tuples
+from tests.compare import counted_results, tuples
 from tests.llm.texts import with_clashing_columns
 
 SCHEMA = "vec_id bigint, embedding array<float>, label int"
@@ -67,7 +67,8 @@ def test_links_and_groups_equal_those_of_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(embeddings, "PART_VECTORS", 16)
     random = np.random.default_rng(3)
     centres = unit(random.standard_normal((40, 32)))
-    crowd = at_cosine(random, np.repeat(centres[:2], 150, axis=0), random.uniform(0.985, 1, (300, 1)))
+    closeness = random.uniform(0.985, 1, (300, 1))
+    crowd = at_cosine(random, np.repeat(centres[:2], 150, axis=0), closeness)
     pairs = at_cosine(random, np.repeat(centres, 3, axis=0), random.uniform(0.97, 1, (120, 1)))
     chain = [centres[1]]
     for _ in range(20):
@@ -84,10 +85,10 @@ def test_links_and_groups_equal_those_of_all_pairs(spark, monkeypatch):
 
 
 def test_a_crowd_of_near_copies_is_counted_without_tiles(spark, monkeypatch):
-    random, seats, seated = np.random.default_rng(4), embeddings._seats, []
-    crowd = at_cosine(random, np.repeat(unit(random.standard_normal((1, 32))), 10_000, axis=0), 0.997)
-    monkeypatch.setattr(embeddings, "_seats", lambda *a: seated.append(seats(*a).count()) or seats(*a))
-    table = spark.createDataFrame([(n, vector.tolist(), 0) for n, vector in enumerate(crowd)], SCHEMA)
+    random, seated = np.random.default_rng(4), counted_results(monkeypatch, embeddings, "_seats")
+    centre = unit(random.standard_normal((1, 32)))
+    crowd = at_cosine(random, np.repeat(centre, 10_000, axis=0), 0.997).tolist()
+    table = spark.createDataFrame([(n, vector, 0) for n, vector in enumerate(crowd)], SCHEMA)
     found = embedding_components(table).groupBy("n_links", "component_id").count()
     assert tuples(found) == [(9999, 0, 10_000)] and seated == [0]
 

@@ -7,7 +7,7 @@ import pytest
 
 from orderloom.llm import jaccard, jobs
 from orderloom.llm.jaccard import Similarity, jaccard_components
-from tests.compare import assert_same_rows, records, tuples
+from tests.compare import assert_same_rows, counted_results, records, tuples
 from tests.llm.texts import SCHEMA, by_sql, edited, numbered, odd_documents, prose, words
 
 
@@ -58,15 +58,13 @@ def test_a_pair_exactly_at_the_threshold_links(spark):
 
 
 def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
-    random, compared, links = Random(3), [], jaccard._links
+    random, steps = Random(3), ("_pairs_with_leaders", "_pairs_across_groups")
     base = prose(random, 150)
     rows = [(doc_id, edited(random, base, 1)) for doc_id in range(3000)]
-    monkeypatch.setattr(
-        jaccard, "_links", lambda pairs, *rest: compared.append(pairs.count()) or links(pairs, *rest)
-    )
+    first, second = (counted_results(monkeypatch, jaccard, step) for step in steps)
     found = jaccard_components(spark.createDataFrame(rows, SCHEMA))
     assert tuples(found.groupBy("component_id").count()) == [(0, len(rows))]
-    assert sum(compared) < 10 * len(rows)
+    assert sum(first + second) < 10 * len(rows)
 
 
 def test_no_documents(spark):

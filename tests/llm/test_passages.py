@@ -21,7 +21,8 @@ def repeated_words(rows, rule, percent):
     for doc_id, text in sorted(rows):
         parts = (text or "").lower().split()
         tokens = [tuple(parts[at : at + rule.width]) for at in range(len(parts) - rule.width + 1)]
-        runs = [frozenset(tokens[at : at + rule.tokens]) for at in range(len(parts) - rule.words + 1)]
+        starts = range(len(parts) - rule.words + 1)
+        runs = [frozenset(tokens[at : at + rule.tokens]) for at in starts]
         for start, run in enumerate(runs):
             rivals = set().union(*[holders[token] for token in run])
             if any(100 * len(run & other) >= percent * len(run | other) for other in rivals):
@@ -73,7 +74,8 @@ def test_all_verbatim_and_nearly_all_similar_passages_go_and_nothing_else(spark,
 
     def quoting(passage):
         quote = edited(random, passage, random.randrange(1 + len(passage) // 300))
-        return f"{prose(random, random.randrange(30))} {quote}\n{prose(random, random.randrange(9))}"
+        before, after = (prose(random, random.randrange(most)) for most in (30, 9))
+        return f"{before} {quote}\n{after}"
 
     copied = prose(random, 70)
     texts = [

@@ -52,7 +52,8 @@ def test_the_partitions_sums_give_the_ridge_fit_of_all_examples(spark, monkeypat
     design = model.features(text_statistics(pa.array([text for _, text in rows])))
     target = np.array([n % 3 > 0 for n, _ in rows], float)
     system = design.T @ design + 0.5 * np.eye(design.shape[1])
-    assert model.weights == pytest.approx(np.linalg.solve(system, design.T @ (target - target.mean())))
+    moments = design.T @ (target - target.mean())
+    assert model.weights == pytest.approx(np.linalg.solve(system, moments))
     scored = with_quality(docs.withColumn("score", F.lit("old")), model).collect()
     assert len(scored) == len(rows) + 1 and all(0 <= row.score <= 1 for row in scored)
     assert all(row.predicted == (row.doc_id % 3 > 0) for row in scored[:120])

@@ -35,7 +35,7 @@ def test_shards_are_those_of_the_published_algorithm(spark):
     keys = [0, 1, -1, 2**63 - 1, -(2**63), *[random.randrange(-(2**63), 2**63) for _ in range(500)]]
     rows = spark.createDataFrame([(key,) for key in keys], "key bigint")
     found = rows.select("key", *[jump_hash(F.col("key"), n).alias(f"of_{n}") for n in counts])
-    assert tuples(found) == [(key, *[published_jump(key, n) for n in counts]) for key in sorted(keys)]
+    assert tuples(found) == sorted((key, *[published_jump(key, n) for n in counts]) for key in keys)
 
 
 def test_appended_shards_take_their_share_and_nothing_else_moves(spark):

@@ -64,7 +64,8 @@ def test_postings_learn_their_keys_count_and_first_holder(spark, monkeypatch):
     postings = sorted((i, at, word) for i, text in rows for at, word in enumerate(text.split()))
     counts = Counter(word for _, _, word in postings)
     firsts = {word: (i, at) for i, at, word in reversed(postings)}
-    assert tuples(found) == [(i, at, counts[w], *firsts[w]) for i, at, w in postings if counts[w] > 1]
+    shared = [(i, at, counts[word], *firsts[word]) for i, at, word in postings if counts[word] > 1]
+    assert tuples(found) == shared
 
 
 def test_components_of_a_chain_that_spans_many_tasks(spark, monkeypatch):
