@@ -8,7 +8,7 @@ row per posting would make the shuffle several times larger than the corpus. Ins
 2. Each bucket adds up the counts and returns the postings of shared keys to their chunk.
 3. There they meet the postings that stayed behind, and a document's postings are together again.
 
-A key is its bucket and 32 bits of its hash. About one key in 4,000 is therefore mistaken for
+A key is its bucket and 32 bits of its hash. About one key in 8,000 is therefore mistaken for
 another, at any corpus size. Callers use the result to choose what to compare, never as proof.
 """
 
@@ -30,7 +30,7 @@ from orderloom.llm.arrays import (
     to_lists,
 )
 
-POSTINGS_PER_BUCKET = 1 << 20
+POSTINGS_PER_BUCKET = 1 << 19
 MIN_BUCKETS = 64
 
 Extractor = Callable[[np.ndarray, Texts], tuple[np.ndarray, Columns]]
