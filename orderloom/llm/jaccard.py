@@ -12,7 +12,7 @@ holders in different groups. A group of near copies thus costs in proportion to
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -200,14 +200,17 @@ def _plausible(meetings: DataFrame, similarity: Similarity) -> DataFrame:
     return pairs.toDF("a", "b", "size_a", "size_b").distinct()
 
 
+def _is_early(similarity: Similarity) -> Column:
+    """The smaller document of a link has their first shared key at least this early."""
+    return similarity.is_met(F.col("rest"), F.col("size"), F.col("size"))
+
+
 def _contested_holders(prefixes: DataFrame, roots: DataFrame, similarity: Similarity) -> DataFrame:
     """The holders of keys that several groups hold, with their ``group`` and the key's largest."""
     grouped = prefixes.join(roots.toDF("doc_id", "group"), "doc_id", "left")
     holders = _holders(grouped.withColumn("group", F.coalesce("group", "doc_id")))
-    # The smaller document of a link has their first shared key at least this early.
-    is_early = similarity.is_met(F.col("rest"), F.col("size"), F.col("size"))
     parties = holders.groupBy("key", "group").agg(
-        F.count("*").alias("holders"), F.max(is_early).alias("early")
+        F.count("*").alias("holders"), F.max(_is_early(similarity)).alias("early")
     )
     keys = parties.groupBy("key").agg(
         ((F.count("*") > 1) & F.max("early")).alias("contested"),
@@ -235,20 +238,23 @@ def _sketches(
 
 
 def _pairs_across_groups(holders: DataFrame, similarity: Similarity) -> DataFrame:
-    """Holders outside a key's largest group visit each tile of its holders."""
-    holder = F.struct("doc_id", "size", "rest", "group", "sketch")
-    visitors = holders.where(F.col("group") != F.col("largest")).select(
-        "key", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"), holder.alias("a")
-    )
-    tile = F.pmod(F.xxhash64("doc_id"), F.col("tiles")).alias("tile")
-    hosts = holders.select("key", tile, "largest", holder.alias("b"))
-    once = (F.col("b.group") == F.col("largest")) | (F.col("a.group") < F.col("b.group"))
+    """Each early holder of a key visits the tiles of its holders, looking for larger partners.
+
+    The key's largest group has tiles of its own, which its own members pass by.
+    """
+    holder, tiles = F.struct("doc_id", "size", "rest", "group", "sketch"), F.col("tiles")
+    in_largest = (F.col("group") == F.col("largest")).cast("int")
+    route = F.explode(F.sequence(F.lit(0), (2 - in_largest) * tiles - 1)).alias("tile")
+    visitors = holders.where(_is_early(similarity)).select("key", route, holder.alias("a"))
+    tile = F.pmod(F.xxhash64("doc_id"), tiles) + in_largest * tiles
+    hosts = holders.select("key", tile.alias("tile"), holder.alias("b"))
+    once = F.expr("a.group != b.group AND (a.size, a.doc_id) < (b.size, b.doc_id)")
     differences = [
         F.bit_count(F.col("a.sketch")[word].bitwiseXOR(F.col("b.sketch")[word]))
         for word in range(SKETCH_BITS // 64)
     ]
     size_a, size_b = F.col("a.size"), F.col("b.size")
-    overlap = F.shiftright(size_a + size_b - reduce(lambda x, y: x + y, differences), 1)
+    overlap = F.shiftright(size_a + size_b - sum(differences), 1)
     meetings = visitors.join(hosts, ["key", "tile"])
     return _plausible(meetings.where(once & similarity.is_met(overlap, size_a, size_b)), similarity)
 
