@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from orderloom.llm import jobs
+from orderloom.llm.__main__ import main
 from orderloom.llm.extraction import extract_text
 from orderloom.llm.html_layout import lay_out
 from orderloom.llm.html_tree import parse
@@ -106,7 +106,8 @@ def test_odd_rows_keep_their_other_columns(spark):
     assert extract_text(pages.limit(0)).isEmpty()
 
 
-def test_sample_pages_have_text_and_no_markup_left(spark, sources):
-    texts = [text for (text,) in tuples(jobs.page_texts(spark, sources["sf0.01"]), "text")]
+def test_the_command_leaves_text_and_no_markup_of_sample_pages(spark, sources, tmp_path):
+    main(["page_texts", sources["sf0.01"], f"{tmp_path}/texts"])
+    texts = [text for (text,) in tuples(spark.read.parquet(f"{tmp_path}/texts"), "text")]
     assert texts and all(texts)
     assert not any(re.search(r"</?(p|li|div)>|&amp;|track\(|margin:0", text) for text in texts)
