@@ -73,9 +73,11 @@ def jaccard_components(docs: DataFrame, similarity: Similarity = Similarity()) -
     """
     with workspace(docs.sparkSession) as work:
         corpus = Corpus.of(docs, work)
-        prefixes = work.stage(_prefixes(corpus, similarity))
+        schema = "doc_id bigint, size bigint"
+        sizes = work.stage(corpus.texts.mapInArrow(partial(_set_sizes, similarity), schema))
+        prefixes = work.stage(_prefixes(corpus, sizes, similarity))
         roots = _roots(corpus, prefixes, similarity, work)
-        return stage(_membership(corpus, roots, similarity))
+        return stage(_membership(sizes, roots, corpus.copies))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -88,7 +90,15 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return surplus.rows_without(one_row_per_id(docs), "doc_id")
 
 
-def _prefixes(corpus: Corpus, similarity: Similarity) -> DataFrame:
+def _set_sizes(
+    similarity: Similarity, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in chunks(batches):
+        sizes = similarity.sets(Texts.of(batch["text"])).counts
+        yield pa.record_batch({"doc_id": batch["doc_id"], "size": sizes})
+
+
+def _prefixes(corpus: Corpus, sizes: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``size`` and the rarest shared n-grams, ``prefix``, of each document that may link.
 
     Its n-grams are ordered by their frequency in the corpus. Those that nobody else has come
@@ -97,30 +107,24 @@ def _prefixes(corpus: Corpus, similarity: Similarity) -> DataFrame:
 
     def ngrams(ids: np.ndarray, texts: Texts) -> tuple[np.ndarray, Columns]:
         sets = similarity.sets(texts)
-        columns = {"doc_id": ids, "size": sets.counts.astype(np.int32)}
-        return sets.values, {name: np.repeat(each, sets.counts) for name, each in columns.items()}
+        return sets.values, {"doc_id": np.repeat(ids, sets.counts)}
 
     def rarest(shared: Columns) -> pa.Table:
-        ids, first, owner, n_shared = np.unique_all(shared["doc_id"])
-        size = shared["size"][first].astype(np.int64)
-        least_overlap = (size * similarity.percent + 99) // 100
-        length = n_shared - least_overlap + 1
-        may_link = length > 0
-        rows = np.flatnonzero(may_link[owner])
-        rows = rows[np.lexsort((shared["key"][rows], shared["count"][rows], owner[rows]))]
-        rows = rows[ranges(offsets_of(n_shared[may_link])[:-1], length[may_link])]
-        return pa.table(
-            {
-                "doc_id": ids[may_link],
-                "size": size[may_link],
-                "n_shared": n_shared[may_link],
-                "prefix": to_lists(offsets_of(length[may_link]), shared["key"][rows]),
-            }
-        )
-
-    schema = "doc_id bigint, size bigint, n_shared bigint, prefix array<bigint>"
+        """As many as the prefix would have if the document had no n-grams of its own."""
+        order = np.lexsort((shared["key"], shared["count"], shared["doc_id"]))
+        firsts = np.flatnonzero(run_starts(shared["doc_id"][order]))
+        n_shared = np.diff(firsts, append=len(order))
+        length = n_shared * (100 - similarity.percent) // 100 + 1
+        keys = to_lists(offsets_of(length), shared["key"][order[ranges(firsts, length)]])
+        ids = shared["doc_id"][order[firsts]]
+        return pa.table({"doc_id": ids, "n_shared": n_shared, "prefix": keys})
+
+    schema = "doc_id bigint, n_shared bigint, prefix array<bigint>"
     expected = corpus.n_bytes / BYTES_PER_WORD
-    return shared_postings(corpus.originals, ngrams, {"size": "int"}, expected, rarest, schema)
+    sharing = shared_postings(corpus.originals, ngrams, {}, expected, rarest, schema)
+    length = F.col("n_shared") - F.ceil(F.col("size") * similarity.percent / 100) + 1
+    may_link = sharing.join(sizes, "doc_id").where(length > 0)
+    return may_link.withColumn("prefix", F.slice("prefix", 1, length.cast("int")))
 
 
 def _roots(
@@ -259,15 +263,10 @@ def _pairs_across_groups(holders: DataFrame, similarity: Similarity) -> DataFram
     return _plausible(meetings.where(once & similarity.is_met(overlap, size_a, size_b)), similarity)
 
 
-def _membership(corpus: Corpus, roots: DataFrame, similarity: Similarity) -> DataFrame:
-    def set_sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches):
-            sizes = similarity.sets(Texts.of(batch["text"])).counts
-            yield pa.record_batch({"doc_id": batch["doc_id"], "n_shingles": sizes})
-
-    sizes = corpus.texts.mapInArrow(set_sizes, "doc_id bigint, n_shingles bigint")
-    copies = splittable_join(corpus.copies.toDF("doc_id", "node"), roots, ["node"], "left")
+def _membership(sizes: DataFrame, roots: DataFrame, copies: DataFrame) -> DataFrame:
+    copies = splittable_join(copies.toDF("doc_id", "node"), roots, ["node"], "left")
     placed = roots.union(copies.select("doc_id", F.coalesce("root", "node")))
-    component = F.coalesce(F.when(F.col("n_shingles") > 0, F.col("root")), "doc_id")
-    joined = sizes.join(placed.toDF("doc_id", "root"), "doc_id", "left")
-    return joined.select("doc_id", "n_shingles", component.alias("component_id"))
+    component = F.coalesce(F.when(F.col("size") > 0, F.col("root")), "doc_id")
+    return sizes.join(placed.toDF("doc_id", "root"), "doc_id", "left").select(
+        "doc_id", F.col("size").alias("n_shingles"), component.alias("component_id")
+    )
