@@ -47,9 +47,8 @@ def final_messages(events: DataFrame) -> DataFrame:
     least counts. A null ``seq`` comes first. Null texts and roles are empty, and a null id or turn
     is a value like any other. Events of any other kind, and other columns, are ignored.
     """
-    part = F.coalesce(F.expr(f"turn DIV {PART_TURNS}"), F.lit(_LAST_PART)).alias("part")
-    known = events.where(F.col("kind").isin("delta", *RESETS))
-    log = known.select("conv_id", part, "turn", "message_id", "seq", "kind", "role", "text")
+    known = events.where(F.col("kind").isin("delta", *RESETS)).withColumn("part", _part())
+    log = known.select(*_MESSAGE, "seq", "kind", "role", "text")
 
     in_order = Window.partitionBy(*_MESSAGE).orderBy("seq", "kind", "text", "role")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -110,10 +109,12 @@ def turns_as_events(turns: DataFrame) -> DataFrame:
     """The log of a table of finished turns: ``conv_id``, ``turn``, ``role`` and ``text``.
 
     Each row is a message, a repeated one too. Rows of one turn are ordered by role, then text, and
-    rows without a turn come last.
+    rows without a turn come last. The log is partitioned as its fold needs it, so the texts are
+    shuffled once in all.
     """
-    ties = Window.partitionBy("conv_id", "turn").orderBy("role", "text")
-    return turns.select(
+    in_parts = turns.select("conv_id", "turn", "role", "text").repartition("conv_id", _part())
+    ties = Window.partitionBy(*_PART, "turn").orderBy("role", "text")
+    return in_parts.withColumn("part", _part()).select(
         *("conv_id", "turn", F.row_number().over(ties).alias("message_id")),
         *(F.lit(0).alias("seq"), F.lit("message").alias("kind"), "role", "text"),
     )
@@ -158,3 +159,7 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
         F.sha2(F.array_join(parts["loss"], ""), 256).alias("loss_sha256"),
         F.sum("n_chars").alias("formatted_chars"),
     )
+
+
+def _part() -> Column:
+    return F.coalesce(F.expr(f"turn DIV {PART_TURNS}"), F.lit(_LAST_PART))

@@ -94,3 +94,8 @@ def test_formatting_takes_one_shuffle_and_accepts_an_empty_log(spark, capsys):
     formatted.explain()
     assert capsys.readouterr().out.count("Exchange") == 1
     assert conversation_digests(formatted).isEmpty()
+
+
+def test_finished_turns_are_numbered_and_formatted_in_one_shuffle(spark, capsys):
+    format_conversations(turns_as_events(spark.createDataFrame([], TURNS))).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
