@@ -6,10 +6,10 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate
 
-from orderloom.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, Element
+from orderloom.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, VERBATIM, Element
 
 # Blocks with an empty line above and below. Others only begin and end a line.
-SPACED = HEADINGS | LISTS | {"blockquote", "dl", "figure", "hr", "p", "pre", "table"}
+SPACED = HEADINGS | LISTS | VERBATIM | {"blockquote", "dl", "figure", "hr", "p", "table"}
 LINES = BLOCKS | {"caption", "option"}
 INDENTS = {"blockquote": "  ", "dd": "  "}
 BULLET = "* "
@@ -135,7 +135,7 @@ class _Cell:
 
 
 def _integer(element: Element, attribute: str, default: int) -> int:
-    found = _INTEGER.match(element.attributes.get(attribute) or "")
+    found = _INTEGER.match(element.attributes.get(attribute, ""))
     return int(found[1]) if found else default
 
 

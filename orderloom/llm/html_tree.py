@@ -3,7 +3,8 @@
 import re
 from collections.abc import Container
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+
+from orderloom.llm.html_tokens import EndTag, StartTag, tokenize
 
 # Elements nested deeper than this become siblings, as in browsers.
 MAX_DEPTH = 128
@@ -23,9 +24,10 @@ HEADINGS = _tags("h1 h2 h3 h4 h5 h6")
 LISTS = _tags("dir menu ol ul")
 CELLS = _tags("td th")
 ROW_GROUPS = _tags("tbody tfoot thead")
-BLOCKS = (HEADINGS | LISTS) | _tags(
+VERBATIM = _tags("listing plaintext pre xmp")
+BLOCKS = (HEADINGS | LISTS | VERBATIM) | _tags(
     "address article aside blockquote center dd details dialog div dl dt fieldset figcaption "
-    "figure footer form header hgroup hr legend li main nav p pre section summary table"
+    "figure footer form header hgroup hr legend li main nav p section summary table"
 )
 TABLE_PARTS = CELLS | ROW_GROUPS | _tags("caption col colgroup tr")
 FOREIGN = _tags("math svg")
@@ -47,8 +49,6 @@ IMPLIED_ENDS = {
 }
 
 _DECLARATION = re.compile(r"(?:^|;)\s*(display|visibility|white-space)\s*:\s*([\w-]+)")
-# No character has such a number, and Python refuses to read one of thousands of digits.
-_HUGE_REFERENCE = re.compile(r"&#[0-9]{99,};?")
 
 
 @dataclass(slots=True)
@@ -56,7 +56,7 @@ class Element:
     """``hidden`` takes all that is inside out of the layout; the other flags are inherited."""
 
     tag: str
-    attributes: dict[str, str | None] = field(default_factory=dict)
+    attributes: dict[str, str] = field(default_factory=dict)
     children: list["Element | str"] = field(default_factory=list)
     display: str | None = None
     hidden: bool = False
@@ -67,21 +67,24 @@ class Element:
 def parse(html: str) -> tuple[Element, str]:
     """The root of a page's visible content, and its title."""
     builder = _TreeBuilder()
-    html = _HUGE_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html)
-    builder.feed(html.replace("\r\n", "\n").replace("\r", "\n").replace("\0", ""))
-    builder.close()
+    for token in tokenize(html):
+        if isinstance(token, StartTag):
+            builder.start_tag(*token)
+        elif isinstance(token, EndTag):
+            builder.end_tag(token.tag)
+        else:
+            builder.text(token)
     return builder.open[0], " ".join("".join(builder.title).split())
 
 
-class _TreeBuilder(HTMLParser):
+class _TreeBuilder:
     """Supplies the tags that authors may leave out, and drops what a browser would not show."""
 
     def __init__(self) -> None:
-        super().__init__()
         self.open = [Element("body")]
         self.title: list[str] = []
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start_tag(self, tag: str, attributes: dict[str, str], self_closing: bool = False) -> None:
         if tag in ("html", "head", "body"):
             return
         if tag in TABLE_PARTS and not any(element.tag == "table" for element in self.open):
@@ -92,23 +95,19 @@ class _TreeBuilder(HTMLParser):
             while self._end(*IMPLIED_ENDS[tag]):
                 pass
         if tag in CELLS and self._innermost(("tr",), TABLE_SCOPE) is None:
-            self.handle_starttag("tr", [])
+            self.start_tag("tr", {})
 
-        element = _styled(tag, dict(reversed(attrs)), self.open[-1])
+        element = _styled(tag, attributes, self.open[-1])
         if len(self.open) >= MAX_DEPTH and tag not in VOID:
             self.open.pop()
         if not element.hidden:
             self.open[-1].children.append(element)
         if tag not in VOID:
             self.open.append(element)
+            if self_closing and (tag in UNRENDERED or self._innermost(FOREIGN, ())):
+                self.open.pop()
 
-    def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.handle_starttag(tag, attrs)
-        is_foreign = any(element.tag in FOREIGN for element in self.open)
-        if tag not in VOID and (is_foreign or tag in UNRENDERED):
-            self.handle_endtag(tag)
-
-    def handle_endtag(self, tag: str) -> None:
+    def end_tag(self, tag: str) -> None:
         if tag == "table" or tag in TABLE_PARTS:
             self._end((tag,), TABLE_SCOPE)
         elif tag in UNRENDERED:
@@ -121,7 +120,7 @@ class _TreeBuilder(HTMLParser):
             # A block that began inside an inline element outlasts it.
             self.open[depth:] = [inner for inner in self.open[depth:] if inner.tag in BLOCKS]
 
-    def handle_data(self, data: str) -> None:
+    def text(self, data: str) -> None:
         parent = self.open[-1]
         if parent.tag == "title" and len(self.open) == 2:
             self.title.append(data)
@@ -147,7 +146,7 @@ def _is_folded(element: Element) -> bool:
     return element.tag == "details" and "open" not in element.attributes
 
 
-def _styled(tag: str, attributes: dict[str, str | None], parent: Element) -> Element:
+def _styled(tag: str, attributes: dict[str, str], parent: Element) -> Element:
     style = dict(_DECLARATION.findall((attributes.get("style") or "").lower()))
     hidden = (
         parent.hidden
@@ -159,6 +158,6 @@ def _styled(tag: str, attributes: dict[str, str | None], parent: Element) -> Ele
     visible = {"visible": True, "hidden": False, "collapse": False}.get(
         style.get("visibility"), parent.visible
     )
-    spacing = "pre" if parent.preformatted or tag in ("pre", "textarea") else "normal"
+    spacing = "pre" if parent.preformatted or tag in VERBATIM or tag == "textarea" else "normal"
     preformatted = style.get("white-space", spacing).startswith("pre")
     return Element(tag, attributes, [], style.get("display"), hidden, visible, preformatted)

@@ -1,6 +1,7 @@
 """Rendering pages as text. All pages are made up, and many are broken on purpose."""
 
 import re
+import time
 
 import pytest
 from hypothesis import given, settings
@@ -15,6 +16,7 @@ from tests.compare import tuples
 from tests.llm.texts import with_clashing_columns
 
 VISIBLE_TAGS = "p div b a ul ol li table tbody tr td th caption h1 h2 pre br dl dd form".split()
+FRAGMENTS = [*"<>![]&#;-?/='x9 ", "<![", "<!--", "CDATA", "<a ", "<script>", "&#", "9" * 5000]
 
 
 def rendered(html):
@@ -42,6 +44,37 @@ def test_blocks_lines_and_lists(html, text):
     assert rendered(html) == text
 
 
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        ("a<![x]>b<![ c>d<![if !IE]>e<![endif]><?xml?><!DOCTYPE html></>f", "abdef"),
+        ("a<!-->b<!--->c<!-- x --!>d<!-- <p> -- > x", "abcd"),
+        ("a<p class='x>y", "a"),
+        ("a <3 b </", "a <3 b </"),
+        ("""<a title='>' href=x/y"z b = ">" =>a</a x='>'>b""", "ab"),
+        ("<script>x</scripts>x</SCRIPT foo>a<iframe><!--</iframe>b", "ab"),
+        ("<script><!-- write('<script>x</script>') x --></script>a<script><!--</script>b", "ab"),
+        ("<script src=x />a<svg><g hidden/>b</svg>", "ab"),
+        ("<textarea><b>a&lt;</b></textarea><xmp><b>&lt;</xmp>", "<b>a<</b>\n\n<b>&lt;"),
+        ("<plaintext>a  </plaintext>", "a  </plaintext>"),
+        ("<OL START=&#51; start=9><LI>a", "3. a"),
+    ],
+)
+def test_odd_markup_is_read_as_a_browser_reads_it(html, text):
+    assert rendered(html) == text
+
+
+def test_a_title_may_look_like_markup():
+    assert parse("<title>a <b> &amp; c</title>")[1] == "a <b> & c"
+
+
+@pytest.mark.parametrize("opening", ["<a ", "<a b='", "<a /", "<!--", "</", "<?", "<script><!--"])
+def test_markup_that_is_never_closed_is_read_in_one_pass(opening):
+    start = time.process_time()
+    assert rendered("seen" + opening * 200_000) == "seen"
+    assert time.process_time() - start < 5
+
+
 @pytest.mark.parametrize(
     "html",
     [
@@ -83,7 +116,7 @@ def test_no_soup_of_tags_loses_or_repeats_a_word(tags):
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.sampled_from([*"<>![]&#;-?/='x9 ", "CDATA", "<a ", "9" * 5000])).map("".join))
+@given(st.lists(st.sampled_from(FRAGMENTS)).map("".join))
 def test_no_markup_is_rejected(html):
     assert rendered(f"start {html}").startswith("start")
 
