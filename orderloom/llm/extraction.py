@@ -16,8 +16,9 @@ def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:
 
     Paragraphs and headings are set off by empty lines, list items get bullets or numbers and are
     indented by depth, table cells are aligned in columns, and preformatted text keeps its spacing.
-    Scripts, styles, comments, templates and whatever an attribute or inline style hides are left
-    out. Style sheets are not applied, and nothing is judged to be boilerplate.
+    Scripts, styles, comments, templates and whatever an attribute, an inline style or a plain rule
+    of the page's own style sheets hides are left out. Linked sheets are not fetched, and nothing is
+    judged to be boilerplate.
 
     Markup is never rejected, and each page is read whole. A null page gives two empty texts.
     Repeated rows stay, and columns named ``title`` or ``text`` are replaced. Nothing is shuffled.

@@ -1,9 +1,9 @@
 """From HTML as it is found on the web to a tree of its visible elements and text."""
 
-import re
 from collections.abc import Container
 from dataclasses import dataclass, field
 
+from orderloom.llm.html_style import StyleSheet
 from orderloom.llm.html_tokens import EndTag, StartTag, tokenize
 
 # Elements nested deeper than this become siblings, as in browsers.
@@ -48,8 +48,6 @@ IMPLIED_ENDS = {
     **dict.fromkeys(ROW_GROUPS, (TABLE_PARTS, TABLE_SCOPE)),
 }
 
-_DECLARATION = re.compile(r"(?:^|;)\s*(display|visibility|white-space)\s*:\s*([\w-]+)")
-
 
 @dataclass(slots=True)
 class Element:
@@ -66,8 +64,9 @@ class Element:
 
 def parse(html: str) -> tuple[Element, str]:
     """The root of a page's visible content, and its title."""
-    builder = _TreeBuilder()
-    for token in tokenize(html):
+    tokens = list(tokenize(html))
+    builder = _TreeBuilder(StyleSheet(tokens))
+    for token in tokens:
         if isinstance(token, StartTag):
             builder.start_tag(*token)
         elif isinstance(token, EndTag):
@@ -80,7 +79,8 @@ def parse(html: str) -> tuple[Element, str]:
 class _TreeBuilder:
     """Supplies the tags that authors may leave out, and drops what a browser would not show."""
 
-    def __init__(self) -> None:
+    def __init__(self, sheet: StyleSheet) -> None:
+        self.sheet = sheet
         self.open = [Element("body")]
         self.title: list[str] = []
 
@@ -97,7 +97,7 @@ class _TreeBuilder:
         if tag in CELLS and self._innermost(("tr",), TABLE_SCOPE) is None:
             self.start_tag("tr", {})
 
-        element = _styled(tag, attributes, self.open[-1])
+        element = _styled(tag, attributes, self.sheet.style_of(tag, attributes), self.open[-1])
         if len(self.open) >= MAX_DEPTH and tag not in VOID:
             self.open.pop()
         if not element.hidden:
@@ -146,8 +146,9 @@ def _is_folded(element: Element) -> bool:
     return element.tag == "details" and "open" not in element.attributes
 
 
-def _styled(tag: str, attributes: dict[str, str], parent: Element) -> Element:
-    style = dict(_DECLARATION.findall((attributes.get("style") or "").lower()))
+def _styled(
+    tag: str, attributes: dict[str, str], style: dict[str, str], parent: Element
+) -> Element:
     hidden = (
         parent.hidden
         or tag in UNRENDERED

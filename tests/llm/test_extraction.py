@@ -92,6 +92,45 @@ def test_what_a_browser_hides_is_left_out(html):
     assert rendered(html) == "seen"
 
 
+@pytest.mark.parametrize(
+    ("css", "is_hidden"),
+    [
+        (".a { display: none }", True),
+        ("@import 'x'; /* } */ h1, P.a.b#c { color: red; Visibility: HIDDEN }", True),
+        ("#c { display: none } .a.b { display: block }", True),
+        (".a { display: none !important } #c { display: block }", True),
+        ("@media print { .other { display: block } } .a { display: none", True),
+        (".a { display: none } .b { display: flex }", False),
+        (".a.other, div.a, .A, #a, .a::after, .a[title='x, .a, y'] { display: none }", False),
+        (".closed .a { display: none } @media print { .a { display: none } }", False),
+        (".a { display: none } .open > .a { display: block }", False),
+        (r".a { display: none } @media (min-width: 9em) { .md\:block { display: block } }", False),
+    ],
+)
+def test_a_style_sheet_hides_only_what_it_surely_does(css, is_hidden):
+    page = f"seen<p class='a b md:block' id=c><b>text</b></p><style>{css}</style>"
+    assert rendered(page) == ("seen" if is_hidden else "seen\n\ntext")
+
+
+@pytest.mark.parametrize(
+    "html",
+    [
+        "<style media=print>p { display: none }</style><p>seen",
+        "<template><style>p { display: none }</style></template><p>seen",
+        "<style>p { display: none }</style><p style='display: block'>seen<p>x",
+        "<style>body { display: none }</style><body>seen",
+    ],
+)
+def test_sheets_that_do_not_apply_hide_nothing(html):
+    assert rendered(html) == "seen"
+
+
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.lists(st.sampled_from([*"{}[]().#,:;\\*/@> a", "{display:none}"])).map("".join))
+def test_no_style_sheet_is_rejected(css):
+    assert rendered(f"<style>{css}</style><p>seen") == "seen"
+
+
 @pytest.mark.parametrize(
     ("html", "lines"),
     [
