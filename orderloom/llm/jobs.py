@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.cluster.scratch import stage
 from orderloom.llm import chat, decontamination, jaccard, mixing, quality, sharding
 from orderloom.llm.corpus import read_table
 from orderloom.llm.embeddings import embedding_components
@@ -84,6 +85,7 @@ def shard_manifest(spark: SparkSession, source: str) -> DataFrame:
     """Place each document in one of eight shards, and tell where it would be among nine.
 
     ``size`` counts the text's bytes and one separator. ``law`` records that the key alone decides.
+    Rows that share an id, or have none, share a shard, and their texts spread them over its slots.
     """
     content = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     described = read_table(spark, source, "documents").select(
@@ -92,5 +94,5 @@ def shard_manifest(spark: SparkSession, source: str) -> DataFrame:
         F.crc32(content).alias("text_crc32"),
         F.lit("key").alias("law"),
     )
-    grown = sharding.shard_of("doc_id", SHARDS + 1)
-    return sharding.assign_shards(described, SHARDS).withColumn("grown_shard", grown)
+    sharded = sharding.assign_shards(stage(described), SHARDS, tie_break=("text_crc32", "size"))
+    return sharded.withColumn("grown_shard", sharding.shard_of("doc_id", SHARDS + 1))

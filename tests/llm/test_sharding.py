@@ -71,3 +71,12 @@ def test_the_manifest(spark, sources):
     assert_gapless(row[4:6] for row in manifest)
     assert {row[4] for row in manifest} == set(range(8))
     assert {grown for *_, shard, _, grown in manifest if grown != shard} == {8}
+
+
+def test_the_manifest_spreads_a_hot_id_over_its_shard(spark, tmp_path):
+    rows = [(n if n % 3 else None, f"text {n}") for n in range(3000)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    places = tuples(jobs.shard_manifest(spark, str(tmp_path)), "doc_id", "shard", "slot")
+    assert_gapless(place[1:] for place in places)
+    hot = [slot for doc_id, _, slot in places if doc_id is None]
+    assert len(hot) == 1000 and max(hot) - min(hot) > 1100
