@@ -5,9 +5,10 @@ segments. A fragment counts the part of a pair's overlap that lies in it, and th
 per pair (Rong et al., "Fast and Scalable Distributed Set Similarity Joins", ICDE 2017).
 
 Only pairs that share one of their rarest n-grams are counted, which loses no link (the prefix
-filter). The result is the linked groups, so pairs already known to be in one group are skipped:
-each holder of a rare n-gram is first compared with a single other holder, and after that only
-holders in different groups. A group of near copies thus costs in proportion to its size.
+filter). ``jaccard_join`` gives every link. Deduplication needs only the linked groups, so
+``jaccard_components`` skips pairs already known to be in one: each holder of a rare n-gram is first
+compared with a single other holder, and after that only holders in different groups. A group of
+near copies then costs in proportion to its size.
 """
 
 from collections.abc import Iterator
@@ -63,6 +64,49 @@ class Similarity:
         return 100 * overlap >= self.percent * (size_a + size_b - overlap)
 
 
+@dataclass(frozen=True)
+class JaccardJoin:
+    """All links of a corpus. Equal texts are represented by the smallest of their ids."""
+
+    # Linked representatives a < b, with the overlap of their sets and their jaccard similarity.
+    pairs: DataFrame
+    # Per doc_id: its representative, and the size of its set, n_shingles.
+    members: DataFrame
+
+    def link_counts(self) -> DataFrame:
+        """Per ``doc_id``: ``n_links``, the number of other documents that it links with."""
+        classes = self.members.groupBy("representative").agg(F.count("*").alias("copies"))
+        ends = self.pairs.select("a", "b").union(self.pairs.select("b", "a"))
+        partners = splittable_join(ends, classes.toDF("b", "copies"), ["b"]).select("a", "copies")
+        own = classes.select("representative", (F.col("copies") - 1).alias("links"))
+        totals = own.union(partners).groupBy("representative").agg(F.sum("links").alias("n_links"))
+        return splittable_join(self.members, totals, ["representative"]).select("doc_id", "n_links")
+
+
+def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> JaccardJoin:
+    """Every link between different texts, and the documents that have each text.
+
+    Odd rows are treated as by ``jaccard_components``; a text without words represents itself alone.
+    Near copies have links in proportion to the square of their number, so prefer that function
+    where the groups are enough.
+    """
+    with workspace(docs.sparkSession) as work:
+        corpus = Corpus.of(docs, work)
+        sizes, prefixes, segments = _index(corpus, similarity, work)
+        ungrouped = docs.sparkSession.range(0).selectExpr("id AS node", "id AS root")
+        holders = _contested_holders(prefixes, ungrouped, similarity)
+        sketched = work.stage(_with_sketches(holders, corpus.texts_of(prefixes), similarity))
+        pairs = _links(_pairs_across_groups(sketched, similarity), segments, similarity).select(
+            *(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "overlap"),
+            F.expr("overlap / (size_a + size_b - overlap) AS jaccard"),
+        )
+        representative = F.coalesce(F.when(F.col("size") > 0, F.col("original_id")), "doc_id")
+        members = sizes.join(corpus.copies, "doc_id", "left").select(
+            "doc_id", representative.alias("representative"), F.col("size").alias("n_shingles")
+        )
+        return JaccardJoin(stage(pairs), stage(members))
+
+
 def jaccard_components(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Per document: ``doc_id``, its set's size ``n_shingles``, and ``component_id``.
 
@@ -73,10 +117,8 @@ def jaccard_components(docs: DataFrame, similarity: Similarity = Similarity()) -
     """
     with workspace(docs.sparkSession) as work:
         corpus = Corpus.of(docs, work)
-        schema = "doc_id bigint, size bigint"
-        sizes = work.stage(corpus.texts.mapInArrow(partial(_set_sizes, similarity), schema))
-        prefixes = work.stage(_prefixes(corpus, sizes, similarity))
-        roots = _roots(corpus, prefixes, similarity, work)
+        sizes, prefixes, segments = _index(corpus, similarity, work)
+        roots = _roots(corpus, prefixes, segments, similarity, work)
         return stage(_membership(sizes, roots, corpus.copies))
 
 
@@ -90,6 +132,18 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return surplus.rows_without(one_row_per_id(docs), "doc_id")
 
 
+def _index(
+    corpus: Corpus, similarity: Similarity, work: Workspace
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Store the size of every set, and the prefixes and segments of those that may link."""
+    schema = "doc_id bigint, size bigint"
+    sizes = work.stage(corpus.texts.mapInArrow(partial(_set_sizes, similarity), schema))
+    prefixes = work.stage(_prefixes(corpus, sizes, similarity))
+    schema = "doc_id bigint, fragment int, segment array<bigint>"
+    segments = corpus.texts_of(prefixes).mapInArrow(partial(_segments, similarity), schema)
+    return sizes, prefixes, work.stage(segments)
+
+
 def _set_sizes(
     similarity: Similarity, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -128,22 +182,23 @@ def _prefixes(corpus: Corpus, sizes: DataFrame, similarity: Similarity) -> DataF
 
 
 def _roots(
-    corpus: Corpus, prefixes: DataFrame, similarity: Similarity, work: Workspace
+    corpus: Corpus,
+    prefixes: DataFrame,
+    segments: DataFrame,
+    similarity: Similarity,
+    work: Workspace,
 ) -> DataFrame:
     """``node`` and ``root`` for each distinct text that a smaller id is connected with."""
-    texts = corpus.texts_of(prefixes)
-    schema = "doc_id bigint, fragment int, segment array<bigint>"
-    segments = work.stage(texts.mapInArrow(partial(_segments, similarity), schema))
-    links = work.stage(_links(_pairs_with_leaders(prefixes, similarity), segments, similarity))
-    roots = link_components(links)
 
+    def linked(pairs: DataFrame) -> DataFrame:
+        return work.stage(_links(pairs, segments, similarity).select("a", "b"))
+
+    roots = link_components(linked(_pairs_with_leaders(prefixes, similarity)))
     contested = work.stage(_contested_holders(prefixes, roots, similarity))
     if contested.isEmpty():
         return roots
-    schema = "doc_id bigint, sketch array<bigint>"
-    sketched = contested.join(texts.mapInArrow(partial(_sketches, similarity), schema), "doc_id")
-    pairs = _pairs_across_groups(work.stage(sketched), similarity)
-    bridges = work.stage(_links(pairs, segments, similarity))
+    sketched = work.stage(_with_sketches(contested, corpus.texts_of(contested), similarity))
+    bridges = linked(_pairs_across_groups(sketched, similarity))
     return roots if bridges.isEmpty() else link_components(roots.union(bridges))
 
 
@@ -165,13 +220,13 @@ def _segments(
 
 
 def _links(pairs: DataFrame, segments: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs ``a``, ``b`` whose partial overlaps add up to enough. Any ``b`` may be hot."""
+    """The pairs whose partial overlaps add up to enough, as ``overlap``. Any ``b`` may be hot."""
     halves = splittable_join(pairs, segments.toDF("a", "fragment", "segment_a"), ["a"])
     both = splittable_join(halves, segments.toDF("b", "fragment", "segment_b"), ["b", "fragment"])
     partial_overlap = F.size(F.array_intersect("segment_a", "segment_b"))
     sums = both.groupBy("a", "b", "size_a", "size_b").agg(F.sum(partial_overlap).alias("overlap"))
     linked = similarity.is_met(F.col("overlap"), F.col("size_a"), F.col("size_b"))
-    return sums.where(linked).select("a", "b")
+    return sums.where(linked)
 
 
 def _holders(prefixes: DataFrame) -> DataFrame:
@@ -224,6 +279,11 @@ def _contested_holders(prefixes: DataFrame, roots: DataFrame, similarity: Simila
     return splittable_join(holders, keys.where("contested").drop("contested"), ["key"])
 
 
+def _with_sketches(holders: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    schema = "doc_id bigint, sketch array<bigint>"
+    return holders.join(texts.mapInArrow(partial(_sketches, similarity), schema), "doc_id")
+
+
 def _sketches(
     similarity: Similarity, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -1,27 +1,39 @@
 """The n-gram Jaccard join against a comparison of all pairs."""
 
-from itertools import combinations
+from collections import Counter
+from itertools import chain, combinations
 from random import Random
 
 import pytest
 
 from orderloom.llm import jaccard, jobs
-from orderloom.llm.jaccard import Similarity, jaccard_components
+from orderloom.llm.jaccard import Similarity, jaccard_components, jaccard_join
 from tests.compare import assert_same_rows, counted_results, records, tuples
 from tests.llm.texts import SCHEMA, by_sql, edited, numbered, odd_documents, prose, words
 
 
-def all_pairs(rows, similarity):
+def shingle_sets(rows, similarity):
     sets = {}
     for doc_id, text in rows:
         parts = (text or "").encode().lower().split()
         starts = range(max(len(parts) - similarity.width + 1, bool(parts)))
         sets[doc_id] = {tuple(parts[at : at + similarity.width]) for at in starts}
-    groups = {doc_id: {doc_id} for doc_id in sets}
-    for a, b in combinations(sets, 2):
+    return sets
+
+
+def all_links(sets, similarity):
+    for a, b in combinations(sorted(sets), 2):
         shared = len(sets[a] & sets[b])
-        if shared and 100 * shared >= similarity.percent * (len(sets[a]) + len(sets[b]) - shared):
-            groups |= dict.fromkeys(merged := groups[a] | groups[b], merged)
+        union = len(sets[a]) + len(sets[b]) - shared
+        if shared and 100 * shared >= similarity.percent * union:
+            yield a, b, shared, shared / union
+
+
+def all_pairs(rows, similarity):
+    sets = shingle_sets(rows, similarity)
+    groups = {doc_id: {doc_id} for doc_id in sets}
+    for a, b, *_ in all_links(sets, similarity):
+        groups |= dict.fromkeys(merged := groups[a] | groups[b], merged)
     return sorted((doc_id, len(sets[doc_id]), min(groups[doc_id])) for doc_id in sets)
 
 
@@ -50,6 +62,24 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, similarity):
     assert tuples(found) == all_pairs(rows, similarity)
 
 
+@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.parametrize("similarity", [Similarity(4, 85), Similarity(2, 50)])
+def test_the_join_has_every_link_once(spark, monkeypatch, similarity):
+    monkeypatch.setattr(jaccard, "TILE_DOCUMENTS", 8)
+    random = Random(similarity.percent)
+    rows = numbered(random, hard_texts(random))
+    sets = shingle_sets(rows, similarity)
+    links = list(all_links(sets, similarity))
+    firsts = {text: doc_id for doc_id, text in sorted(rows, reverse=True)}
+    members = sorted((n, firsts[text] if sets[n] else n, len(sets[n])) for n, text in rows)
+    counts = Counter(chain.from_iterable(link[:2] for link in links))
+
+    join = jaccard_join(odd_documents(spark, rows), similarity)
+    assert tuples(join.members) == members
+    assert tuples(join.pairs) == [link for link in links if {*link[:2]} <= {*firsts.values()}]
+    assert tuples(join.link_counts()) == [(doc_id, counts[doc_id]) for doc_id in sorted(sets)]
+
+
 def test_a_pair_exactly_at_the_threshold_links(spark):
     a, b = words(Random(1), 23), words(Random(2), 23)
     rows = [(n, " ".join(parts)) for n, parts in enumerate([a, a[:20], b, b[:19]])]
@@ -68,7 +98,9 @@ def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch)
 
 
 def test_no_documents(spark):
-    assert jaccard_components(spark.createDataFrame([], SCHEMA)).isEmpty()
+    docs = spark.createDataFrame([], SCHEMA)
+    assert jaccard_components(docs).isEmpty()
+    assert jaccard_join(docs).link_counts().isEmpty()
 
 
 def test_the_job_returns_what_its_statement_says(spark, sources):
