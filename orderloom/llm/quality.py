@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from orderloom.cluster.scratch import workspace
 from orderloom.llm.arrays import list_values, to_lists
 from orderloom.llm.text_statistics import STATISTICS, text_statistics
+from orderloom.operators.joins import IdFilter
 
 # Documents that score less are rejected.
 MIN_SCORE = 0.3
@@ -84,8 +85,9 @@ def fit_quality_model(
         return to_lists(len(STATISTICS) * np.arange(len(texts) + 1), text_statistics(texts).ravel())
 
     known = labels.select("doc_id", F.col("quality").cast("double").alias("label"))
+    labelled = docs.where(IdFilter.of(known, "doc_id").may_hold("doc_id"))
     # Measuring before the join keeps the texts out of its shuffle.
-    measured = docs.select("doc_id", statistics("text").alias("statistics"))
+    measured = labelled.select("doc_id", statistics("text").alias("statistics"))
     joined = measured.join(known.where("label IN (0, 1)"), "doc_id")
     with workspace(docs.sparkSession) as work:
         examples = work.stage(joined.select("statistics", "label"))
