@@ -1,9 +1,9 @@
 """The risk that an order ends failed or cancelled, from what is known at checkout."""
 
+import operator
 from datetime import date
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -45,11 +45,23 @@ def failure_risks(store: Store, cutoff: date) -> DataFrame:
             numFeatures=HASHED_FEATURES, inputCols=list(features), outputCol="features"
         )
         regression = LogisticRegression(weightCol="count", regParam=REGULARISATION)
-        scored = Pipeline(stages=[hasher, regression]).fit(examples).transform(scored)
-        risk = vector_to_array(F.col("probability"))[1]
+        scored = hasher.transform(scored).withColumn("features", vector_to_array(F.col("features")))
+        risk = _probability(regression.fit(hasher.transform(examples)), F.col("features"))
     return scored.select("order_id", "label", F.round(risk, RISK_DIGITS).alias("risk"))
 
 
+def _probability(model: LogisticRegressionModel, features: Column) -> Column:
+    """The model as an expression over an array of features.
+
+    Its own ``transform`` would send the training summary, and with it the session, to every task.
+    That fails once the session has observed a metric, as every export does.
+    """
+    weights = enumerate(model.coefficients.toArray().tolist())
+    terms = F.array(*[features[place] * weight for place, weight in weights if weight])
+    margin = F.aggregate(terms.cast("array<double>"), F.lit(model.intercept), operator.add)
+    return 1 / (1 + F.exp(-margin))
+
+
 def _checkout_features() -> dict[str, Column]:
     """Status, paid date and card details are written on payment, and would give the answer away."""
     features = {

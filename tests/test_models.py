@@ -6,7 +6,9 @@ from datetime import date, datetime
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from orderloom.cluster.scratch import measured
 from orderloom.models import jobs
 from orderloom.models.segments import MEASURES
 from tests.compare import assert_same_rows, expected, records, tuples
@@ -29,6 +31,12 @@ def test_failure_risks_rank_held_out_orders(spark, sources, source):
         assert area_under_curve >= 0.7
 
 
+def test_risks_in_a_session_that_has_observed_metrics(spark, sources):
+    measured(spark.range(1), F.count("*"))
+    risks = tuples(jobs.payment_failure_model(spark, sources["sf0.001"]), "risk")
+    assert len(set(risks)) > 1
+
+
 def test_risks_without_both_outcomes_to_learn_from(spark, sources):
     risks = jobs.payment_failure_model(spark, sources["small"], date(2020, 1, 1))
     assert tuples(risks, "risk") == [(0.5,)] * 4
