@@ -6,14 +6,14 @@ These groups, the compact windows, are the nodes of the Cartesian tree over a te
 shingles here. The search has three steps:
 
 1. Each compact window that is wide enough for a passage learns which window was the first to have
-   its signature. However common a signature is, no other pairs are formed.
+   its signature. However common a signature is, that is one pair per window.
 2. The intervals of matched windows are joined across the hash functions. A passage is a candidate
    where enough of them overlap.
 3. A candidate is compared exactly with the passage that each of its signatures points to.
 
-A passage can be made entirely of parts that first occurred in other company, and then none of its
-signatures points to its earlier copy. Such passages are matched by fingerprint, so that verbatim
-repeats are always found.
+That settles most repeats. But the signatures of a passage that was revised twice, or that is made
+of common lines, may first occur elsewhere than in its partner. Candidates that fail are therefore
+compared with all other earlier passages that could match them; see ``partners``.
 """
 
 from collections.abc import Iterator
@@ -43,10 +43,11 @@ from orderloom.llm.arrays import (
     to_lists,
 )
 from orderloom.llm.corpus import Corpus
+from orderloom.llm.partners import partnered_starts
 from orderloom.llm.postings import shared_postings
 from orderloom.llm.spans import cut_marks, whole_texts
 from orderloom.llm.words import BYTES_PER_WORD, word_bounds, word_hashes
-from orderloom.operators.joins import id_stripe, splittable_join, striped_join
+from orderloom.operators.joins import splittable_join
 
 
 @dataclass(frozen=True)
@@ -136,7 +137,7 @@ def _matched_starts(corpus: Corpus, rule: PassageRule, work: Workspace) -> DataF
         {"centre": "int", "back": "smallint", "starts": "smallint"},
         windows_per_word * corpus.n_bytes / BYTES_PER_WORD,
         partial(_candidates, rule),
-        "doc_id bigint, start int, stop int, source_id bigint, source_start int",
+        "doc_id bigint, start int, stop int, source_id bigint, source_start int, voted boolean",
         earliest=("doc_id", "centre"),
     )
     candidates = work.stage(candidates)
@@ -151,14 +152,9 @@ def _matched_starts(corpus: Corpus, rule: PassageRule, work: Workspace) -> DataF
     schema = "doc_id bigint, start int, stop int"
     verified = work.stage(pairs.mapInArrow(partial(_verified, rule), schema))
 
-    familiar = candidates.where(F.col("source_id").isNull()).select(*verified.columns)
-    is_settled = F.expr("a.doc_id = b.doc_id AND a.start >= b.start AND a.stop <= b.stop")
-    unsettled = familiar.alias("a").join(verified.alias("b"), is_settled, "left_anti")
-    prints = work.stage(_fingerprints(_with_own_tokens(unsettled, tokens, rule), rule))
-    firsts = prints.groupBy("print").agg(F.min("doc_id").alias("first_id"))
-    met = striped_join(prints, firsts, ["print"], id_stripe("doc_id"))
-    verbatim = met.where(F.col("doc_id") > F.col("first_id"))
-    return verified.union(verbatim.select("doc_id", "start", F.col("start") + 1))
+    shared, voted = candidates.where("NOT voted"), candidates.where("voted")
+    others = partnered_starts(tokens, shared, voted, verified, rule.tokens, rule.percent, work)
+    return verified.union(others)
 
 
 def _signatures(rule: PassageRule, ids: np.ndarray, texts: Texts) -> tuple[np.ndarray, Columns]:
@@ -173,6 +169,8 @@ def _signatures(rule: PassageRule, ids: np.ndarray, texts: Texts) -> tuple[np.nd
         parts.append((mix(tokens.values[centre] + salt), centre, centre - first, last - first + 1))
     signature, centre, back, starts = (np.concatenate(part) for part in zip(*parts, strict=True))
     order = np.argsort(centre, kind="stable")
+    # A repeated minimum can leave a window too narrow for a passage, which would cancel a vote.
+    order = order[starts[order] > 0]
     owner = np.searchsorted(tokens.offsets, centre[order], "right") - 1
     return signature[order], {
         "doc_id": ids[owner],
@@ -185,7 +183,8 @@ def _signatures(rule: PassageRule, ids: np.ndarray, texts: Texts) -> tuple[np.nd
 def _candidates(rule: PassageRule, windows: Columns) -> pa.Table:
     """Ranges of passages to verify, each with the place in an earlier document to compare it with.
 
-    Ranges without such a place hold the passages whose signatures have all occurred before.
+    Ranges without such a place hold all candidates if they are ``voted``, and otherwise all their
+    possible partners: the passages that share enough signatures with any others.
     """
     ids, owner = np.unique_inverse(windows["doc_id"])
     start = (owner << 32) + windows["centre"] - windows["back"]
@@ -210,14 +209,13 @@ def _candidates(rule: PassageRule, windows: Columns) -> pa.Table:
         "source_start": first.astype(np.int32) + shift[heads],
     }
 
-    is_seen = is_foreign | (shift < 0)
-    first, last = _overlaps(start[is_seen], stop[is_seen], rule.hashes)
-    familiar = {
-        "doc_id": ids[first >> 32],
-        "start": first.astype(np.int32),
-        "stop": last.astype(np.int32),
-    }
-    return pa.concat_tables([pa.table(aligned), pa.table(familiar)], promote_options="default")
+    def unaligned(first: np.ndarray, last: np.ndarray, voted: bool) -> pa.Table:
+        bounds = {"start": first.astype(np.int32), "stop": last.astype(np.int32)}
+        return pa.table({"doc_id": ids[first >> 32], **bounds, "voted": np.full(len(first), voted)})
+
+    voted = unaligned(voted_start, voted_stop, True)
+    shared = unaligned(*_overlaps(start, stop, rule.votes), False)
+    return pa.concat_tables([pa.table(aligned), voted, shared], promote_options="default")
 
 
 def _overlaps(start: np.ndarray, stop: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -253,12 +251,6 @@ def _with_own_tokens(passages: DataFrame, tokens: DataFrame, rule: PassageRule)
     return passages.join(tokens, "doc_id").withColumn("own", own).drop("tokens")
 
 
-def _fingerprints(passages: DataFrame, rule: PassageRule) -> DataFrame:
-    each = passages.select("*", F.explode(F.sequence("start", F.col("stop") - 1)).alias("place"))
-    fingerprint = F.xxhash64(F.slice("own", F.col("place") - F.col("start") + 1, rule.tokens))
-    return each.select("doc_id", F.col("place").alias("start"), fingerprint.alias("print"))
-
-
 def _verified(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The passages whose exact Jaccard similarity with their counterpart is high enough."""
     for whole in batches:

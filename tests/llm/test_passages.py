@@ -5,12 +5,18 @@ from collections import defaultdict
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from orderloom.llm import arrays
-from orderloom.llm.passages import PassageRule, compact_windows, remove_repeated_passages
+from orderloom.llm.passages import (
+    PassageRule,
+    _signatures,
+    compact_windows,
+    remove_repeated_passages,
+)
 from tests.compare import tuples
 from tests.llm.texts import SCHEMA, edited, numbered, odd_documents, prose
 
@@ -103,5 +109,46 @@ def test_a_passage_at_the_end_of_a_very_long_text_and_in_many_others(spark):
     assert all(15 <= len(text.split()) <= 20 for text in kept.values())
 
 
+def test_every_window_of_a_periodic_text_holds_a_passage():
+    texts = arrays.Texts.of(pa.array(["one two three " * 40]))
+    _, windows = _signatures(PassageRule(), np.array([1]), texts)
+    assert windows["starts"].min() > 0
+
+
+def revision_chains(random, chains, revisions):
+    texts = []
+    for _ in range(chains):
+        parts = prose(random, 55).split()
+        texts.append(" ".join(parts))
+        for place in (19, 35, 27, 11)[:revisions]:
+            parts[place] = prose(random, 1)
+            texts.append(" ".join(parts))
+    return texts
+
+
+def test_a_passage_that_matches_only_its_latest_revision(spark):
+    rows, rule = list(enumerate(revision_chains(Random(3), 40, 4))), PassageRule()
+    result = tuples(remove_repeated_passages(spark.createDataFrame(rows, SCHEMA), rule))
+    removed, similar = removed_words(rows, result), repeated_words(rows, rule, rule.percent)
+    assert removed <= similar
+    assert len(removed) >= 0.98 * len(similar)
+
+
+@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.parametrize("tiled", [False, True])
+def test_every_candidate_with_an_earlier_partner_goes(spark, monkeypatch, tiled):
+    if tiled:
+        monkeypatch.setattr("orderloom.llm.partners.TILE_ROWS", 8)
+    # With one vote, every passage that has a partner is a candidate.
+    random, rule = Random(4), PassageRule(votes=1)
+    lines = [prose(random, random.randrange(8, 25)) for _ in range(6)]
+    texts = ["\n".join(random.choices(lines, k=5)) for _ in range(80)]
+    texts = [edited(random, text, random.randrange(2)) for text in texts]
+    rows = numbered(random, [*texts, *revision_chains(random, 10, 4), "é " * 80, "é " * 300])
+    result = tuples(remove_repeated_passages(spark.createDataFrame(rows, SCHEMA), rule))
+    removed, similar = removed_words(rows, result), repeated_words(rows, rule, rule.percent)
+    assert len(removed) == len(similar) and removed == similar
+
+
 def test_no_documents(spark):
     assert remove_repeated_passages(spark.createDataFrame([], SCHEMA)).isEmpty()
