@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import date, datetime
+from random import Random
 
 import numpy as np
 import pandas as pd
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom.cluster.scratch import measured
-from orderloom.models import jobs
+from orderloom.models import jobs, recommendations
 from orderloom.models.segments import MEASURES
 from tests.compare import assert_same_rows, expected, records, tuples
 from tests.odd_shop import odd_shop
@@ -111,6 +112,35 @@ def test_recommendations_beat_popularity(spark, sources, source):
         assert hits > 1.1 * popular_hits
 
 
+def test_recommendations_are_the_best_of_all_unowned_skus(spark, monkeypatch):
+    # Made-up purchases: customer 0 owns most of a niche, and none of the more popular SKUs.
+    random = Random(1)
+    baskets = [range(100, 170)]
+    baskets += [[*range(100, 170), *random.sample(range(170, 180), 5)] for _ in range(12)]
+    baskets += [random.sample(range(100), 8) for _ in range(400)]
+    rows = [(customer, f"sku{n}") for customer, basket in enumerate(baskets) for n in basket]
+    purchases = spark.createDataFrame(rows, "customer_id bigint, sku string")
+    fit, models = recommendations._factorised, []
+    monkeypatch.setattr(
+        recommendations, "_factorised", lambda owned: models.append(fit(owned)) or models[0]
+    )
+    offers = tuples(recommendations.recommend(purchases), "customer_id", "place", "score")
+
+    def by_value(counts, factors):
+        order = sorted(counts, key=lambda value: (-counts[value], value))
+        return {order[number - 1]: np.array(features) for number, features in factors.collect()}
+
+    buyers, owned = Counter(sku for _, sku in rows), set(rows)
+    tastes = by_value(Counter(customer for customer, _ in rows), models[0].userFactors)
+    traits = by_value(buyers, models[0].itemFactors)
+    weight, wanted = recommendations.POPULARITY_WEIGHT / len(baskets), []
+    for customer in range(len(baskets)):
+        unowned = [sku for sku in buyers if (customer, sku) not in owned]
+        scores = [tastes[customer] @ traits[sku] + weight * buyers[sku] for sku in unowned]
+        wanted += sorted(scores, reverse=True)[:5]
+    np.testing.assert_allclose([score for _, _, score in offers], wanted, atol=1e-5)
+
+
 @pytest.mark.parametrize(
     ("job", "cutoff", "outcome"),
     [
