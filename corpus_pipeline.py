@@ -16,7 +16,7 @@ from orderloom.llm.quality import drop_low_quality
 from orderloom.llm.sharding import assign_shards
 
 # The mix is evened out by thinning large sources, so that it brings no duplicates back.
-MIX = MixTarget(budget=0.8, entropy=0.98, max_epochs=1.0)
+MIX = MixTarget(budget=None, entropy=0.98, max_epochs=1.0)
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw four fifths of the words, as evenly over the sources as is possible without repeats.
+    """Thin the larger sources until the mix is even enough. One that already is stays whole.
 
     Null counts as a source. Texts without words and rows without an id are never drawn.
     """

@@ -32,14 +32,18 @@ class MixTarget:
     ``budget`` is a multiple of the corpus's tokens. The mix is flattened until its entropy is
     ``entropy`` times that of equal weights, but never so far that a source would be read more than
     ``max_epochs`` times. A natural mix that is already even enough is kept.
+
+    A ``budget`` of None is the largest at which the flattened mix stays within ``max_epochs``. The
+    smallest source is then read that often, and so are all others if the natural mix is kept.
     """
 
-    budget: float = 1.0
+    budget: float | None = 1.0
     entropy: float = 0.98
     max_epochs: float = 4.0
 
     def __post_init__(self) -> None:
-        if not (0 < self.budget <= self.max_epochs and 0 <= self.entropy <= 1):
+        budget = self.max_epochs if self.budget is None else self.budget
+        if not (0 < budget <= self.max_epochs and 0 <= self.entropy <= 1):
             raise ValueError("budget must be positive and within max_epochs, entropy from 0 to 1")
 
 
@@ -105,8 +109,12 @@ def source_quotas(sizes: DataFrame, target: MixTarget) -> DataFrame:
     totals, counts = (column.to_numpy().astype(float) for column in census.columns)
     exponent = fit_exponent(totals, counts, target)
     weight = F.pow("total", exponent) / float(counts @ totals**exponent)
-    budget = target.budget * float(counts @ totals)
-    return sources.withColumns({"weight": weight, "quota": weight * budget})
+    if target.budget is None:
+        excess = F.col("total") / float(totals.min(initial=math.inf))
+        quota = target.max_epochs * F.col("total") * F.pow(excess, exponent - 1)
+    else:
+        quota = weight * (target.budget * float(counts @ totals))
+    return sources.withColumns({"weight": weight, "quota": quota})
 
 
 def fit_exponent(totals: np.ndarray, counts: np.ndarray, target: MixTarget) -> float:
@@ -128,7 +136,8 @@ def fit_exponent(totals: np.ndarray, counts: np.ndarray, target: MixTarget) -> f
         quotas = weights(exponent) * target.budget * (counts @ totals)
         return (quotas / totals).max() <= target.max_epochs
 
-    return max(_least_exponent(is_too_uneven), _least_exponent(is_within_epochs))
+    exponent = _least_exponent(is_too_uneven)
+    return exponent if target.budget is None else max(exponent, _least_exponent(is_within_epochs))
 
 
 def _least_exponent(holds: Callable[[float], bool]) -> float:

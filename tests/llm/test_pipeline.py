@@ -44,11 +44,21 @@ def test_each_stage_removes_its_cases_and_nothing_else(spark, tmp_path):
     assert kept["quality"] == [None, *sorted([*range(200), 3]), *range(300, 305)]
     assert kept["near_duplicates"] == [*range(200), 302, 303, 304]
     assert kept["decontamination"] == [*range(200), 303, 304]
-    assert len(set(kept["mixing"])) == len(kept["mixing"]) == 160
+    # The small source's 50 texts and 70 of the large one's have an entropy of 0.98 bits.
+    assert len(set(kept["mixing"])) == len(kept["mixing"]) == 120
     assert set(range(0, 200, 4)) <= set(kept["mixing"]) <= set(range(200))
     assert kept["sharding"] == kept["mixing"]
 
 
+@pytest.mark.parametrize("sizes", [(30,), (18, 20, 22)], ids=str)
+def test_a_mix_that_is_even_enough_loses_nothing(spark, tmp_path, sizes):
+    random = Random(2)
+    sources = [f"source{n}" for n, size in enumerate(sizes) for _ in range(size)]
+    rows = [(n, prose(random, 20), source) for n, source in enumerate(sources)]
+    mixed = corpus_pipeline.mix(spark, spark.createDataFrame(rows, SCHEMA), str(tmp_path))
+    assert tuples(mixed) == rows
+
+
 def test_empty_tables(spark, tmp_path):
     write_tables(spark, tmp_path, [], [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
