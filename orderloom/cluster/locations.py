@@ -32,6 +32,11 @@ class Location:
         """The last part of the path."""
         return posixpath.basename(self.path.rstrip("/"))
 
+    @property
+    def uri(self) -> str:
+        """The absolute path, with its file system's scheme."""
+        return self._file_system.makeQualified(self._hadoop_path).toString()
+
     def fresh(self, prefix: str) -> "Location":
         """A path in this folder that nobody else uses."""
         return self / f"{prefix}-{uuid4().hex}"

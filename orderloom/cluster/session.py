@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # With thousands of partitions Spark averages block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5.0",
+    # Lets Spark trust that the files of a bucketed table are sorted, and not sort them again.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     # Lets Spark remove the checkpoints of intermediate results once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # An export compiles more classes than the default cache holds, and a stream repeats them.

@@ -5,7 +5,7 @@ slices. A window function runs within each slice of a group, and a one-row summa
 neighbouring slice repairs its result at the cuts.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -22,6 +22,7 @@ _SUMMARY = "_summary"
 _CARRY = "_carry"
 _EVERYONE = "_everyone"
 _DESCENDING = "_descending"
+_COMBINED_BY = {F.sum: lambda a, b: a + b, F.bit_xor: lambda a, b: a.bitwiseXOR(b)}
 
 
 @dataclass(frozen=True)
@@ -63,6 +64,23 @@ class SlicedWindow:
         number = F.row_number().over(self._within_slice) + F.coalesce(_CARRY, F.lit(0))
         return carried.withColumn(name, number).drop(_CARRY)
 
+    def with_running(self, rows: DataFrame, **totals: tuple[Callable, str]) -> DataFrame:
+        """Add each named total, a ``sum`` or ``bit_xor`` of a column, over the group's rows so far.
+
+        The row itself is included. The columns must not hold nulls.
+        """
+        earlier_slices = self._slices.rowsBetween(Window.unboundedPreceding, -1)
+        so_far = self._within_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        summaries, carries, results = [], [], {}
+        for name, (total, column) in totals.items():
+            summaries.append(total(column).alias(name))
+            carries.append(total(f"{_SUMMARY}.{name}").over(earlier_slices).alias(name))
+            before = F.coalesce(f"{_CARRY}.{name}", F.lit(0))
+            results[name] = _COMBINED_BY[total](before, total(column).over(so_far))
+        carry = F.when(F.row_number().over(self._slices) > 1, F.struct(*carries))
+        carried = self._with_carry(rows, F.struct(*summaries), carry)
+        return carried.withColumns(results).drop(_CARRY)
+
     def first_rows(self, rows: DataFrame, count: int, name: str) -> DataFrame:
         """The first ``count`` rows of each group with their position. Takes unsplit rows."""
         if count <= MAX_PUSHED_RANK:

@@ -111,6 +111,17 @@ def test_a_key_filter_is_split_even_before_an_aggregation_on_its_key(spark, caps
     assert "skew=true" in capsys.readouterr().out
 
 
+def test_running_totals_carry_over_the_cuts(spark, monkeypatch):
+    monkeypatch.setattr(sequences, "SLICE_ROWS", 7)
+    rows, sliced = skewed_rows(spark, 600), SlicedWindow(["key"], ["id"])
+    found = sliced.with_running(sliced.split(rows), total=(F.sum, "id"), parity=(F.bit_xor, "id"))
+    whole = Window.partitionBy("key").orderBy("id")
+    wanted = rows.withColumns(
+        {"total": F.sum("id").over(whole), "parity": F.bit_xor("id").over(whole)}
+    )
+    assert tuples(found, *wanted.columns) == tuples(wanted)
+
+
 def test_a_sliced_window_equals_a_whole_one(spark, monkeypatch):
     monkeypatch.setattr(sequences, "SLICE_ROWS", 7)
     rows = skewed_rows(spark, 600).withColumn("value", F.nullif(F.col("id") % 4, F.lit(0)))
