@@ -13,10 +13,13 @@ JOBS = (
     jobs.jaccard_groups,
     jobs.passage_dedup,
     jobs.suffix_dedup,
+    jobs.line_dedup,
+    jobs.periodic_runs,
     jobs.embedding_groups,
     jobs.benchmark_contamination,
     jobs.source_mix,
     jobs.formatted_chats,
+    jobs.shared_prefixes,
     jobs.shard_manifest,
 )
 

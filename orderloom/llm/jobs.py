@@ -8,7 +8,10 @@ from orderloom.llm import chat, decontamination, jaccard, mixing, quality, shard
 from orderloom.llm.corpus import read_table
 from orderloom.llm.embeddings import embedding_components
 from orderloom.llm.extraction import extract_text
+from orderloom.llm.line_dedup import drop_repeated_lines
 from orderloom.llm.passages import remove_repeated_passages
+from orderloom.llm.periodic import run_summary, with_periodic_runs
+from orderloom.llm.prefix_trie import prefix_trie, trie_summary
 from orderloom.llm.repeats import remove_repeats
 
 SHARDS = 8
@@ -81,6 +84,22 @@ def suffix_dedup(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def line_dedup(spark: SparkSession, source: str) -> DataFrame:
+    """Drop long lines that five documents share, and describe what is left of each document."""
+    kept = drop_repeated_lines(read_table(spark, source, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def periodic_runs(spark: SparkSession, source: str) -> DataFrame:
+    """Describe the stretches in which each document repeats the same words four times or more."""
+    return run_summary(with_periodic_runs(read_table(spark, source, "documents")))
+
+
+def shared_prefixes(spark: SparkSession, source: str) -> DataFrame:
+    """List the openings of all conversations, and the tokens that caching each would save."""
+    return trie_summary(prefix_trie(read_table(spark, source, "conversations")))
+
+
 def shard_manifest(spark: SparkSession, source: str) -> DataFrame:
     """Place each document in one of eight shards, and tell where it would be among nine.
 
