@@ -14,8 +14,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.cluster.scratch import measured, stage
+from orderloom.cluster.scratch import measured
 from orderloom.functions.text import quoted, to_column
+from orderloom.operators.bloom import BloomFilter
 
 # The most tasks over which the rows of one key are spread.
 STRIPES = 4096
@@ -26,11 +27,12 @@ MAX_BROADCAST_IDS = 2_000_000
 # The most ranges of ids that a scan is asked to look for.
 MAX_RANGES = 64
 
-# Nine such steps leave only the sign of any id.
-_BITS_PER_STEP = 7
 _STRIPE = "_stripe"
 _KEY = "_key"
 
+# Closed ranges of ids.
+Ranges = Sequence[tuple[int, int]]
+
 
 def hash_stripe(*columns: Column | str) -> Column:
     """A stripe that spreads rows evenly by the given values."""
@@ -112,15 +114,14 @@ def splittable_join(
 class IdFilter:
     """A set of ids of any size that thins out large tables as they are scanned.
 
-    What is broadcast is counted first. If the ids are too many, they lose their ``dropped_bits``
-    lowest bits, and the blocks of neighbouring ids that remain are broadcast in their place.
+    What is broadcast is counted first. If the ids are too many, a ``bloom`` filter of bounded size
+    is broadcast in their place, and the few strangers that pass it fall away in a join.
     """
 
     ids: DataFrame
-    blocks: DataFrame
-    dropped_bits: int
-    # Closed ranges that hold all the ids.
-    ranges: Sequence[tuple[int | None, int | None]]
+    count: int
+    ranges: Ranges
+    bloom: BloomFilter | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, column: str) -> "IdFilter":
@@ -138,44 +139,57 @@ class IdFilter:
         cls, rows: DataFrame, column: str, count: int, lowest: int | None, highest: int | None
     ) -> "IdFilter":
         """As ``of``, for a caller who has the ``id_extent`` of the stored rows already."""
-        ids = rows.select(F.col(column).alias(_KEY))
-        blocks, dropped_bits = ids.dropna(), 0
-        while count > MAX_BROADCAST_IDS:
-            blocks = stage(blocks.select(F.shiftright(_KEY, _BITS_PER_STEP).alias(_KEY)).distinct())
-            count, dropped_bits = blocks.count(), dropped_bits + _BITS_PER_STEP
-        return cls(ids, blocks, dropped_bits, [(lowest, highest)])
+        ids = rows.select(F.col(column).alias(_KEY)).dropna()
+        bloom = BloomFilter.of(ids, _KEY, count).stored() if count > MAX_BROADCAST_IDS else None
+        return cls(ids, count, [(lowest, highest)] if count else [], bloom)
 
     def with_gaps(self) -> "IdFilter":
-        """The same filter with its range cut at the widest gaps, for few and scattered ids.
+        """The same filter with its range cut at the widest gaps, if the ids are few enough.
 
         One old id among many new ones then no longer makes a scan read all that lies between.
         """
-        blocks = np.unique(self.blocks.toArrow()[_KEY].to_numpy())
-        widest = np.sort(np.argsort(-np.diff(blocks.astype(float)))[: MAX_RANGES - 1])
-        runs, bits = np.split(blocks, widest + 1), self.dropped_bits
-        ranges = [(int(r[0]) << bits, (int(r[-1]) + 1 << bits) - 1) for r in runs if len(r)]
-        return replace(self, ranges=ranges or self.ranges)
+        if not 1 < self.count <= MAX_BROADCAST_IDS or len(self.ranges) > 1:
+            return self
+        ids = np.unique(self.ids.toArrow()[_KEY].to_numpy())
+        widest = np.sort(np.argsort(-np.diff(ids.astype(float)))[: MAX_RANGES - 1])
+        cuts = [place + 1 for place in widest if ids[place] + 1 < ids[place + 1]]
+        return replace(self, ranges=[(int(run[0]), int(run[-1])) for run in np.split(ids, cuts)])
+
+    def blurred(self) -> "IdFilter":
+        """The same filter with a far smaller broadcast, for rows that will be joined anyway."""
+        return replace(self, bloom=self.bloom or BloomFilter.of(self.ids, _KEY, self.count))
 
     def may_hold(self, column: Column | str) -> Column:
-        """True for all of the ids, and if bits were dropped also for their neighbours.
+        """True for all of the ids, and behind a Bloom filter also for a few others.
 
         The ranges reach the scan, which can then skip the files and pages of other ids.
         """
-        in_block = F.shiftright(column, self.dropped_bits).isin(F.broadcast(self.blocks))
-        in_range = [to_column(column).between(*bounds) for bounds in self.ranges]
-        return reduce(operator.or_, in_range) & in_block
+        value = to_column(column)
+        is_listed = self.bloom.may_hold(value) if self.bloom else value.isin(F.broadcast(self.ids))
+        return in_ranges(value, self.ranges) & is_listed
 
     def rows_of(self, rows: DataFrame, column: str) -> DataFrame:
         """Exactly the rows with one of the ids."""
-        nearby = rows.where(self.may_hold(column))
-        if not self.dropped_bits:
-            return nearby
-        return rows_with_keys(nearby, self.ids.toDF(column), [column])
+        return self.without_strangers(rows.where(self.may_hold(column)), column)
+
+    def without_strangers(self, nearby: DataFrame, column: str) -> DataFrame:
+        """As ``rows_of``, for rows that have passed ``may_hold``."""
+        return rows_with_keys(nearby, self.ids.toDF(column), [column]) if self.bloom else nearby
 
     def rows_without(self, rows: DataFrame, column: str) -> DataFrame:
-        """The rows with none of the ids."""
-        ids = self.ids if self.dropped_bits else F.broadcast(self.blocks)
-        return rows.join(ids.toDF(column), column, "left_anti").select(*map(quoted, rows.columns))
+        """The rows with none of the ids. Those that a Bloom filter rules out are not shuffled."""
+        ids, names = self.ids.toDF(column), [quoted(name) for name in rows.columns]
+        if not self.bloom:
+            return rows.join(F.broadcast(ids), column, "left_anti").select(*names)
+        suspects = rows.where(self.bloom.may_hold(column))
+        cleared = suspects.join(ids, column, "left_anti").select(*names)
+        return rows.where(~self.bloom.may_hold(column)).union(cleared)
+
+
+def in_ranges(column: Column | str, ranges: Ranges) -> Column:
+    """Whether the value lies in one of the ranges."""
+    tests = [to_column(column).between(*bounds) for bounds in ranges]
+    return reduce(operator.or_, tests, F.lit(False))
 
 
 def id_extent(column: Column | str) -> list[Column]:

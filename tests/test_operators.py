@@ -90,18 +90,25 @@ def test_a_splittable_join_spreads_the_hot_key_of_an_aggregated_dimension(spark)
     assert joined.count() == 60_000 and largest_share(joined) < 0.2
 
 
-@pytest.mark.parametrize(("limit", "let_through"), [(5, 5), (3, 3 + 128 + 5), (2, 904)])
-def test_an_id_filter_broadcasts_no_more_than_its_limit(spark, monkeypatch, limit, let_through):
+@pytest.mark.parametrize("limit", [5, 4])
+def test_an_id_filter_broadcasts_no_more_than_its_limit(spark, monkeypatch, limit):
     monkeypatch.setattr(joins, "MAX_BROADCAST_IDS", limit)
     ids, rows = [(-3,), (3,), (6,), (127,), (900,)], spark.range(-1000, 1000)
-    wanted = joins.IdFilter.of(spark.createDataFrame(ids, "id bigint"), "id")
-    assert wanted.blocks.count() <= limit
-    assert rows.where(wanted.may_hold("id")).count() == let_through
+    wanted = joins.IdFilter.of(spark.createDataFrame([*ids, (None,)], "id bigint"), "id")
+    assert bool(wanted.bloom) == (limit < len(ids))
+    assert rows.where(wanted.may_hold("id")).count() == len(ids)
     assert tuples(wanted.rows_of(rows, "id")) == ids
     assert tuples(wanted.with_gaps().rows_of(rows, "id")) == ids
     assert wanted.rows_without(rows, "id").count() == 2000 - len(ids)
 
 
+def test_strangers_that_pass_a_bloom_filter_change_no_result(spark):
+    rows = spark.range(50_000).selectExpr("nullif(id, 1) AS id")
+    evens = joins.IdFilter.of(rows.where("id % 2 = 0"), "id").blurred()
+    assert rows.where(evens.may_hold("id")).count() > 25_000
+    assert evens.rows_of(rows, "id").count() == evens.rows_without(rows, "id").count() == 25_000
+
+
 @pytest.mark.usefixtures("eager_skew_handling")
 def test_a_key_filter_is_split_even_before_an_aggregation_on_its_key(spark, capsys):
     facts = skewed_rows(spark, 60_000)
