@@ -22,6 +22,7 @@ from orderloom.sources.store import Store
 
 INSERT = "insert"
 UPDATE = "update"
+SHIPPING_ORDER = ["shipped_at", "shipment_id"]
 
 # The most instalments of one order that a schedule generates as a single array.
 _SCHEDULE_STEP = 10_000
@@ -58,7 +59,7 @@ def counted_shipments(shipments: DataFrame) -> DataFrame:
 
 def counters_from_shipments(counted: DataFrame, states: DataFrame) -> DataFrame:
     """The counters of each order with counted shipments, applied in shipping order."""
-    counters = apply_instalments(materialize(counted), states, ["shipped_at", "shipment_id"])
+    counters = apply_instalments(materialize(counted), states, SHIPPING_ORDER)
     return counters.select("order_id", *COUNTERS, F.col("applied").alias("shipments"))
 
 

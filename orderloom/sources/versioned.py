@@ -29,12 +29,14 @@ _LAYER = "_layer"
 class VersionedTable:
     """A table in ``folder``. ``key`` says which rows an update replaces; without, it appends.
 
-    Files are sorted by the ``lookup`` column, so that a filter on it reads little else.
+    Files are sorted by the ``lookup`` column, so that a filter on it reads little else, and
+    ``then_by`` any further ones.
     """
 
     folder: Location
     key: Sequence[str] = ()
     lookup: str | None = None
+    then_by: Sequence[str] = ()
 
     @property
     def versions(self) -> Journal:
@@ -84,7 +86,7 @@ class VersionedTable:
             while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
                 first -= 1
             merged = self._merged(folders[first:], rows.schema)
-            merged = merged.orderBy(self.lookup) if self.lookup else merged
+            merged = merged.orderBy(self.lookup, *self.then_by) if self.lookup else merged
             folders[first:] = [self._write(merged, version)]
         self._commit(version, label, folders, rows.schema)
 
@@ -92,7 +94,8 @@ class VersionedTable:
         data = self.folder.fresh(f"rows-{version:010d}")
         writer = rows.write
         if self.lookup:
-            writer = rows.sortWithinPartitions(self.lookup).write.options(**LOOKUP_OPTIONS)
+            ordered = rows.sortWithinPartitions(self.lookup, *self.then_by)
+            writer = ordered.write.options(**LOOKUP_OPTIONS)
         writer.partitionBy(*partition_by).parquet(data.path)
         return data.name
 

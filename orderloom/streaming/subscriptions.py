@@ -1,13 +1,26 @@
-"""Subscription counters from a stream of shipments that come late and more than once."""
+"""Subscription counters from a stream of shipments that come late and more than once.
+
+A late shipment changes the effect of those after it, so the counters alone are not enough state.
+But the sequence matters only until an order's count has passed its longest term; any shipment after
+that just moves one instalment. An order's saved state is therefore its *head*, the shipments up to
+that point, and the number of all. A batch merges its rows into the heads of its orders and folds
+only these, so an order's cost follows its new rows and its term, and not its history.
+"""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from orderloom.cluster.locations import Location
-from orderloom.cluster.scratch import materialize
+from orderloom.cluster.scratch import measured
 from orderloom.ledger.state import subscription_states
-from orderloom.ledger.subscriptions import counted_shipments, counters_from_shipments
-from orderloom.operators.joins import IdFilter
+from orderloom.ledger.subscriptions import (
+    SHIPPING_ORDER,
+    counted_shipments,
+    counters_from_shipments,
+)
+from orderloom.operators.joins import IdFilter, id_extent, splittable_join
+from orderloom.operators.sequences import SlicedWindow
 from orderloom.sources.versioned import VersionedTable
 from orderloom.streaming.batches import for_each_batch
 
@@ -22,23 +35,69 @@ def track_subscriptions(
 ) -> DataStreamWriter:
     """Keep each order's counters as they are after its shipments so far, in shipping order.
 
-    A late shipment changes the effect of all later ones, so the counters alone are not enough
-    state. Shipments are logged in a table, where a large order spans many files instead of one
-    state value, and the orders that a batch names are worked out again from it. The ledger's
-    states are copied when the stream first runs. Both tables are sorted, so a batch reads only the
-    pages that hold its orders.
+    The ledger's states are copied when the stream first runs. A log of all shipments tells repeats
+    from new ones, and lengthens the head of an order whose term has grown. It is written last, so a
+    batch that is delivered again finds the same rows new. All these tables are sorted, and a batch
+    reads only the pages that it needs.
     """
-    log = VersionedTable(folder / "shipments", lookup="order_id")
+    log = VersionedTable(folder / "shipments", lookup="order_id", then_by=["shipment_id"])
     starts = VersionedTable(folder / "starting_states", lookup="order_id")
+    heads = VersionedTable(folder / "heads", ["order_id"], "order_id")
 
     def advance(batch: DataFrame, label: str) -> None:
+        if log.has(label):
+            return
         if not starts.exists():
             starts.replace(subscription_states(ledger).repartitionByRange("order_id"), label)
-        arrived = materialize(counted_shipments(batch))
-        log.update(arrived.repartitionByRange("order_id", "shipment_id"), label)
-        orders = IdFilter.stored(arrived.select("order_id").distinct(), "order_id")[1].with_gaps()
-        history = orders.rows_of(log.read(), "order_id").distinct()
-        states = starts.read().where(orders.may_hold("order_id"))
-        counter_table(folder).update(counters_from_shipments(history, states), label)
+        arrived, ids = IdFilter.stored(counted_shipments(batch), "shipment_id")
+        named = IdFilter.of(arrived, "order_id").with_gaps().may_hold("order_id")
+        logged = log.read().where(named) if log.exists() else arrived.limit(0)
+        repeats = logged.where(ids.with_gaps().may_hold("shipment_id"))
+        new, orders = IdFilter.stored(arrived.join(repeats, "shipment_id", "left_anti"), "order_id")
+        orders, states = orders.with_gaps(), starts.read().where(named)
+
+        def saved() -> DataFrame:
+            if heads.exists():
+                return orders.rows_of(heads.read(), "order_id")
+            return new.limit(0).withColumns({"total": F.lit(0), "longest_term": F.lit(0)})
+
+        if not heads.has(label):
+            heads.update(_merged_heads(saved(), new, logged, states), label)
+        counter_table(folder).update(_counters(saved(), states), label)
+        log.update(new.repartitionByRange("order_id", "shipment_id"), label)
 
     return for_each_batch(shipments, advance, folder)
+
+
+def _merged_heads(saved: DataFrame, new: DataFrame, log: DataFrame, states: DataFrame) -> DataFrame:
+    """The heads of the orders with new shipments. Each row has its order's totals."""
+    before = saved.groupBy("order_id", "total", "longest_term").agg(F.count("*").alias("kept"))
+    added = new.groupBy("order_id").agg(F.count("*").alias("added"), F.max("months").alias("term"))
+    longest = F.greatest("term", "longest_term")
+    reach = F.greatest(longest.cast("bigint") - F.zeroifnull("processed_qty"), F.lit(1))
+    totals = added.join(before, "order_id", "left").join(states, "order_id", "left")
+    totals = totals.select(
+        *("order_id", longest.alias("longest_term"), reach.alias("reach")),
+        (F.zeroifnull("total") + F.col("added")).alias("total"),
+        F.expr("term > longest_term AND kept < total").alias("falls_short"),
+    )
+    short = F.when(F.col("falls_short"), F.col("order_id"))
+    totals, (most, *extent) = measured(totals, F.max(F.least("reach", "total")), *id_extent(short))
+    short = IdFilter.known(totals.where("falls_short"), "order_id", *extent).with_gaps()
+
+    standing = short.rows_without(saved, "order_id").select(*new.columns)
+    known = new.unionByName(standing).unionByName(short.rows_of(log, "order_id"))
+    first = SlicedWindow(["order_id"], SHIPPING_ORDER).first_rows(known, most or 0, "position")
+    heads = splittable_join(first, totals, ["order_id"]).where("position <= reach")
+    return heads.select(*new.columns, "total", "longest_term")
+
+
+def _counters(heads: DataFrame, states: DataFrame) -> DataFrame:
+    totals, rest = heads.select("order_id", "total").distinct(), F.expr("total - shipments")
+    folded = counters_from_shipments(heads, states).join(totals, "order_id")
+    return folded.select(
+        *("order_id", "order_qty"),
+        (F.col("processed_qty") + rest).cast("int").alias("processed_qty"),
+        (F.col("remaining_qty") - rest).cast("int").alias("remaining_qty"),
+        F.col("total").alias("shipments"),
+    )
