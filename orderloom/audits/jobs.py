@@ -6,7 +6,8 @@ The ledger is the one committed to ``archive`` or ``output``, if there is one, o
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.audits.ledger import changed_after_export, contradictions
+from orderloom.audits.archive import feed_soundness, file_findings
+from orderloom.audits.ledger import changed_after_export, contradictions, lines_changed_after_export
 from orderloom.audits.orders import (
     DELIVERY_COLUMNS,
     address_variants,
@@ -16,6 +17,7 @@ from orderloom.audits.orders import (
 )
 from orderloom.audits.reconciliation import reconcile_feeds, reconcile_shipping, reconcile_totals
 from orderloom.audits.store import broken_links, colliding_skus, key_profile, repeated_attributes
+from orderloom.cluster.locations import Location
 from orderloom.cluster.scratch import materialize, output_folder
 from orderloom.export.extracts import pending_feeds, write_edition
 from orderloom.plans.lines import pending_order_lines
@@ -66,6 +68,13 @@ def orders_changed_after_export(
     return changed_after_export(read_current_store(spark, source, archive, profile))
 
 
+def changed_order_lines(
+    spark: SparkSession, source: str, archive: str | None = None, profile: StoreProfile = US
+) -> DataFrame:
+    """List the present lines of the orders that changed after export, for correcting them."""
+    return lines_changed_after_export(read_current_store(spark, source, archive, profile))
+
+
 def pending_line_validation(
     spark: SparkSession, source: str, output: str | None = None, profile: StoreProfile = US
 ) -> DataFrame:
@@ -111,3 +120,10 @@ def feed_reconciliation(spark: SparkSession, source: str, output: str | None = N
     folder = Archive(output_folder(spark, output), US).extract_folder("pending")
     feeds = pending_feeds(read_current_store(spark, source, output), US)
     return reconcile_feeds(write_edition(feeds, US, folder), US)
+
+
+def verify_archive(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Hold an archive's feeds against their manifests, and publish a list of the files amiss."""
+    findings = file_findings(Location(spark, source))
+    publish_table(findings.dropna(subset="finding"), output_folder(spark, output) / "damaged_files")
+    return feed_soundness(findings)

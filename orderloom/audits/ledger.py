@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.cluster.scratch import stage
 from orderloom.functions.money import or_zero
 from orderloom.ledger.state import COUNTERS, holds_state
-from orderloom.operators.joins import id_stripe, striped_join
-from orderloom.plans.items import SUBSCRIPTION, typed_items
+from orderloom.operators.joins import IdFilter, id_stripe, striped_join
+from orderloom.plans.excerpts import excerpt
+from orderloom.plans.items import SUBSCRIPTION, detailed_items, typed_items, with_order
 from orderloom.plans.lines import invoice_number
-from orderloom.plans.orders import order_headers
+from orderloom.plans.orders import order_headers, with_attributes, with_role
 from orderloom.plans.pending import is_processed, line_groups
 from orderloom.plans.refunds import all_refunds
 from orderloom.plans.statuses import recorded_orders
@@ -62,6 +64,21 @@ def changed_after_export(store: Store) -> DataFrame:
     )
 
 
+def lines_changed_after_export(store: Store) -> DataFrame:
+    """The lines of those orders as they are now, with their SKUs and their customer's role.
+
+    They are few and of any age, so only their own rows, products and users are aggregated.
+    """
+    changed = changed_after_export(store).select("order_id", "status")
+    orders, ids = IdFilter.stored(changed, "order_id")
+    part = excerpt(store, ids, stage)
+    orders = with_role(with_attributes(orders, part, ["customer_id"]), part)
+    return with_order(detailed_items(part, "qty"), orders, part).select(
+        *("order_item_id", "order_id", "status", "order_type"),
+        *("sku", "variation_sku", "qty", "user_role"),
+    )
+
+
 def _refunds(store: Store) -> DataFrame:
     orders = all_refunds(store).groupBy("order_id")
     return orders.agg(F.count("*").alias("refunds"), F.sum("refunded").alias("refunded"))

@@ -72,6 +72,12 @@ def _parser() -> argparse.ArgumentParser:
             "default": datetime.now().replace(microsecond=0),
             "help": "the shop's wall-clock time (default: now)",
         },
+        "cut_over": {
+            "type": datetime.fromisoformat,
+            "required": True,
+            "help": "the time of the first run that took the old exporter's place",
+        },
+        "accounts": {"help": "a Parquet table with the customer_id of each account"},
         "cutoff": {"type": date.fromisoformat, "help": "learn only from orders before this day"},
         "currency": {"help": "count only orders in this currency"},
     }
@@ -82,13 +88,13 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(
             name, help=about.splitlines()[0], description=about, argument_default=argparse.SUPPRESS
         )
-        command.add_argument("source", help="folder with the shop's tables as <name>.parquet")
+        command.add_argument("source", help="the shop's folder, or the one that the job names")
         command.add_argument("--result", help="new folder for the returned rows, as Parquet")
         for option, parameter in inspect.signature(job).parameters.items():
             if option in options:
                 flag = "--" + option.replace("_", "-")
-                required = parameter.default is parameter.empty
-                command.add_argument(flag, required=required, **options[option])
+                required = {"required": parameter.default is parameter.empty}
+                command.add_argument(flag, **(required | options[option]))
     return parser
 
 

@@ -4,10 +4,12 @@ It lost lines in two ways. It recorded orders that were still ``unpaid`` without
 once a line of some type was recorded, lines of that type that were added ``late`` were skipped,
 which shows in an order having more of them than ledger rows.
 
-Only the shop's own ledger can tell this, as runs write one row per type and not per line. Catch-ups
-change no ledger. They have an archive of their own, and remember there which lines they have sent.
+Only that exporter's ledger rows can tell this, as runs write one row per type and not per line. So
+whatever was recorded from the cut-over on is left alone. Catch-ups change no ledger. They have an
+archive of their own, and remember there which lines they have sent.
 """
 
+from datetime import datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -16,14 +18,16 @@ from pyspark.sql import functions as F
 from orderloom.cluster.scratch import materialize, stage
 from orderloom.export.run import publish_run
 from orderloom.export.summaries import records_per_order
+from orderloom.functions.dates import wall_clock
 from orderloom.operators.joins import IdFilter, id_stripe, splittable_join, striped_join
 from orderloom.operators.sequences import SlicedWindow
 from orderloom.plans.boundaries import flag_first_lines
+from orderloom.plans.excerpts import only_orders
 from orderloom.plans.feeds import FEED_BUILDERS, all_feeds, feed_columns, payments_feed
 from orderloom.plans.items import LINE_TYPES, SUBSCRIPTION, typed_items
 from orderloom.plans.lines import order_lines
 from orderloom.plans.orders import is_paid, order_headers
-from orderloom.plans.pending import is_processed, line_groups, only_orders
+from orderloom.plans.pending import is_processed, line_groups
 from orderloom.plans.statuses import recorded_while_unpaid
 from orderloom.profiles import PAYMENTS
 from orderloom.sources.archive import Archive, RunReport
@@ -35,13 +39,15 @@ UNPAID = "unpaid"
 LATE = "late"
 
 
-def lost_lines(store: Store) -> DataFrame:
+def lost_lines(store: Store, cut_over: datetime) -> DataFrame:
     """``order_item_id``, ``order_id`` and ``cause`` of each paid line that was lost."""
     items = stage(typed_items(store).select("order_item_id", *LEDGER_KEY))
     recorded = store.ledger.groupBy(*LEDGER_KEY).agg(
         F.count("*").alias("ledger_rows"),
         F.min(F.when(is_processed(), F.col("processed_date"))).alias("sent_at"),
+        F.max("processed_date").alias("last_recorded"),
     )
+    recorded = recorded.where(F.col("last_recorded") < wall_clock(cut_over))
     was_unpaid = F.col("status_then").isNotNull() & (
         F.isnull("paid_at") | (F.col("sent_at") < F.col("paid_at"))
     )
@@ -61,16 +67,17 @@ def lost_lines(store: Store) -> DataFrame:
     return numbered.where(is_lost).select("order_item_id", "order_id", "cause")
 
 
-def catch_up(archive: Archive, store: Store) -> None:
+def catch_up(archive: Archive, store: Store, cut_over: datetime) -> None:
     """Publish the lost lines that no earlier catch-up into this archive has sent.
 
-    An order gets a payment record only if it never had one, which is when it was lost unpaid.
+    ``cut_over`` is the time of the first run that took the old exporter's place. An order gets a
+    payment record only if it never had one, which is when it was lost unpaid.
     """
     number = len(archive.journal)
     if number:
         publish_run(archive, archive.journal[number - 1]["label"])
     earlier = recovered_lines(archive)
-    lost = materialize(lost_lines(store).join(earlier, "order_item_id", "left_anti"))
+    lost = materialize(lost_lines(store, cut_over).join(earlier, "order_item_id", "left_anti"))
     count = lost.count()
     if number and not count:
         return
@@ -79,7 +86,7 @@ def catch_up(archive: Archive, store: Store) -> None:
     files, feeds = archive.files_of(report), _feeds(archive, store, lost, earlier)
     store.check()
     lost.write.parquet(files.backlog.path)
-    draft_feeds(feeds, archive.profile.layouts, files.draft)
+    draft_feeds(feeds, archive.profile, files.draft)
     archive.save_report(report, number)
     publish_run(archive, report.run)
 

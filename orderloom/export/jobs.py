@@ -9,24 +9,30 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.cluster.buckets import default_buckets
 from orderloom.cluster.concurrency import in_parallel
 from orderloom.cluster.locations import Location
 from orderloom.cluster.scratch import materialize, output_folder
 from orderloom.defaults import EARLIER_RUN_TIME, RUN_TIME
 from orderloom.export import extracts
 from orderloom.export.catch_up import catch_up, catch_up_summary
+from orderloom.export.erasure import erase
 from orderloom.export.recall import recall_run
 from orderloom.export.renewals import close_shipped, renew
 from orderloom.export.run import LEGACY_RULES, STANDARD_RULES, ExportRules, run_export
 from orderloom.export.summaries import archive_contents, run_summary
 from orderloom.ledger.state import StoredLedger
+from orderloom.plans.excerpts import ATTRIBUTE_KEYS
 from orderloom.plans.orders import as_of
 from orderloom.profiles import CA, MERCHANT, PAYMENTS, PROFILES, US, WAREHOUSE, StoreProfile
+from orderloom.sources import snapshot
 from orderloom.sources.archive import Archive, read_current_store, run_stamp
+from orderloom.sources.bucketed import write_bucketed
 from orderloom.sources.feed_files import read_records
 from orderloom.sources.legacy_files import import_legacy_feeds
-from orderloom.sources.snapshot import read_checked_store, table_figures, write_snapshot
-from orderloom.sources.store import read_store
+from orderloom.sources.replica import Replica
+from orderloom.sources.schemas import DATABASE_TABLES, SHOP_TABLES
+from orderloom.sources.store import read_store, table_path
 
 HISTORY_RUN_TIMES = (EARLIER_RUN_TIME, RUN_TIME)
 
@@ -45,6 +51,17 @@ def export_run_ca(
     return _run(spark, source, output, run_time, CA, STANDARD_RULES)
 
 
+def export_incremental(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    run_time: datetime = RUN_TIME,
+    profile: StoreProfile = US,
+) -> DataFrame:
+    """Run an export that reworks only what is pending or has changed since the last one."""
+    return _run(spark, source, output, run_time, profile, STANDARD_RULES, incremental=True)
+
+
 def export_run_legacy_rules(
     spark: SparkSession, source: str, output: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
@@ -96,12 +113,26 @@ def recall_export(
     return ledger.current()
 
 
+def erase_customers(
+    spark: SparkSession, source: str, archive: str, accounts: str, profile: StoreProfile = US
+) -> DataFrame:
+    """Erase some accounts' personal values from a replica and from the archive's feeds."""
+    replica = Replica(Location(spark, source))
+    if not replica.versions:
+        raise ValueError(f"{source} is no replica; refresh_snapshot makes one")
+    return erase(replica, Archive(Location(spark, archive), profile), spark.read.parquet(accounts))
+
+
 def export_catch_up(
-    spark: SparkSession, source: str, output: str | None = None, profile: StoreProfile = US
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    profile: StoreProfile = US,
+    cut_over: datetime = RUN_TIME,
 ) -> DataFrame:
     """Publish the paid lines that a row-by-row exporter lost, and count them per order."""
-    archive = Archive(output_folder(spark, output) / "catch_up", profile)
-    catch_up(archive, read_store(spark, source))
+    archive = Archive(output_folder(spark, output), profile).catch_ups
+    catch_up(archive, read_store(spark, source), cut_over)
     return catch_up_summary(archive)
 
 
@@ -149,8 +180,37 @@ def store_snapshot_load(
 ) -> DataFrame:
     """Check the shop's tables, copy them into a snapshot and describe the copy."""
     archive = Archive(output_folder(spark, output), profile)
-    store = read_checked_store(spark, source)
-    return table_figures(write_snapshot(store, archive.snapshots_folder / run_stamp(run_time)))
+    store, folder = snapshot.read_checked_store(spark, source), archive.snapshots_folder
+    return snapshot.table_figures(snapshot.write_snapshot(store, folder / run_stamp(run_time)))
+
+
+def store_snapshot_bucketed(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    run_time: datetime = RUN_TIME,
+    profile: StoreProfile = US,
+) -> DataFrame:
+    """Copy the shop into a snapshot on which jobs pivot without a shuffle, and describe it."""
+    folder = Archive(output_folder(spark, output), profile).snapshots_folder / run_stamp(run_time)
+    store = snapshot.read_checked_store(spark, source)
+    tables = {name: store.table(name) for name in DATABASE_TABLES}
+    write_bucketed(tables, ATTRIBUTE_KEYS, folder, default_buckets(spark))
+    return snapshot.table_figures(read_store(spark, folder.path))
+
+
+def refresh_snapshot(
+    spark: SparkSession, source: str, output: str | None = None, profile: StoreProfile = US
+) -> DataFrame:
+    """Bring the archive's replica of the shop up to date, and list the rows that had changed.
+
+    The first refresh copies everything and lists nothing. A ledger is copied if the shop has one.
+    """
+    replica = Archive(output_folder(spark, output), profile).replica
+    has_ledger, known = Location(spark, table_path(source, "ledger")).exists(), len(replica.versions)
+    tables = DATABASE_TABLES if has_ledger else SHOP_TABLES
+    version = snapshot.refresh_replica(replica, read_store(spark, source), tables)
+    return snapshot.changed_rows(replica, range(known, version + 1))
 
 
 def warehouse_feed_us(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -199,9 +259,11 @@ def _run(
     run_time: datetime,
     profile: StoreProfile,
     rules: ExportRules,
+    incremental: bool = False,
 ) -> DataFrame:
     store, archive = read_store(spark, source), Archive(output_folder(spark, output), profile)
-    report = run_export(profile, store, archive.output.path, run_time, rules)
+    folder = archive.output.path
+    report = run_export(profile, store, folder, run_time, rules, incremental=incremental)
     return run_summary(archive, StoredLedger(archive, store), report)
 
 

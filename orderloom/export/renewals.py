@@ -48,7 +48,7 @@ def renew(archive: Archive, store: Store, run_time: datetime) -> DataFrame:
             reopen_due(store, ledger, run_time.date(), opening)
         run_export(archive.profile, store, archive.output.path, run_time)
         close_shipped(archive, ledger, run)
-        ledger.table.update(ledger.current().limit(0), ending)
+        ledger.commit(lambda rows: rows, ledger.current().limit(0), ending)
 
     def sent(rows: DataFrame, name: str) -> DataFrame:
         orders = _subscription_rows(rows).groupBy("order_id")

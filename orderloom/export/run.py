@@ -26,19 +26,15 @@ from orderloom.ledger.recording import LedgerScope, commit_changes, ledger_chang
 from orderloom.ledger.state import StoredLedger
 from orderloom.ledger.subscriptions import line_instalments
 from orderloom.operators.joins import IdFilter, id_extent
+from orderloom.plans.backlog import Backlog, BacklogState
 from orderloom.plans.boundaries import flag_adjacent_lines, flag_first_lines
+from orderloom.plans.excerpts import excerpt, narrowed
 from orderloom.plans.feeds import FEED_BUILDERS, all_feeds, feed_columns
 from orderloom.plans.items import exportable_items
 from orderloom.plans.lines import order_lines
-from orderloom.plans.pending import (
-    MIN_LINES,
-    excerpt,
-    only_orders,
-    pending_orders,
-    with_stored_skus,
-)
+from orderloom.plans.pending import MIN_LINES, pending_orders, with_stored_skus
 from orderloom.profiles import StoreProfile
-from orderloom.sources.archive import Archive, RunReport, run_stamp
+from orderloom.sources.archive import Archive, RunFiles, RunReport, run_stamp
 from orderloom.sources.feed_files import draft_feeds, publish_feeds
 from orderloom.sources.schemas import SCHEMAS
 from orderloom.sources.store import Store
@@ -78,6 +74,7 @@ def run_export(
     *,
     run: str | None = None,
     orders: DataFrame | None = None,
+    incremental: bool = False,
 ) -> RunReport:
     """Export a store's pending lines and record them. Repeating a finished run changes nothing.
 
@@ -89,6 +86,8 @@ def run_export(
         rules: Options that do not depend on the store.
         run: The run's name, by default the stamp of ``run_time``.
         orders: Stored rows whose ``order_id`` limits the run to these orders.
+        incremental: Whether a run of all orders takes them from the archive's stored backlog and
+            replica, which it first brings up to date. The outcome is the same.
     """
     archive = Archive(Location(store.spark, output), profile)
     ledger = StoredLedger(archive, store)
@@ -96,10 +95,16 @@ def run_export(
     run = run or run_stamp(run_time)
     if archive.has_run(run):
         return archive.report(run)
-    store = store.replace(ledger=ledger.current())
+    store, backlog = store.replace(ledger=ledger.state()), None
     with workspace(store.spark) as work:
-        store = with_stored_skus(store) if orders is None else excerpt(store, orders, work)
-        report = prepare_run(archive, store, run, number, run_time, rules)
+        if orders is not None:
+            store = excerpt(store, IdFilter.of(orders, "order_id"), work.keep)
+        elif incremental:
+            backlog = Backlog.of(archive).update(store)
+            store = backlog.store()
+        else:
+            store = with_stored_skus(store)
+        report = prepare_run(archive, store, run, number, run_time, rules, backlog)
     finish_runs(archive, ledger)
     return report
 
@@ -120,17 +125,21 @@ def prepare_run(
     number: int,
     run_time: datetime,
     rules: ExportRules = STANDARD_RULES,
+    known: BacklogState | None = None,
 ) -> RunReport:
     """Work out a run without publishing it. Writes nothing if too few lines are pending.
 
     The store's ledger must hold the archive's first ``number`` runs. If another run has been
-    prepared by the end, this one fails, as it might send the same lines.
+    prepared by the end, this one fails, as it might send the same lines. If the store's backlog is
+    ``known``, only the rows of pending orders are read.
     """
     profile, is_handled = archive.profile, _is_handled(archive.profile, rules)
-    figures = [F.sum("line_count"), *id_extent(F.when(is_handled, F.col("order_id")))]
-    find_backlog = partial(measured, pending_orders(store), *figures)
-    (backlog, (lines_pending, *extent)), records_found = in_parallel(
-        store.spark, find_backlog, exportable_items(store).count
+    figures = [F.sum("line_count"), F.sum(F.when(is_handled, F.col("line_count")))]
+    figures += id_extent(F.when(is_handled, F.col("order_id")))
+    (backlog, (lines_pending, lines_handled, *extent)), records_found = in_parallel(
+        store.spark,
+        partial(measured, known.orders() if known else pending_orders(store), *figures),
+        lambda: known.records if known else exportable_items(store).count(),
     )
     report = RunReport(run, records_found, lines_pending or 0)
     log.info("%s %s: %d records found, %d pending", profile.code, *astuple(report)[:3])
@@ -139,9 +148,24 @@ def prepare_run(
         return report
 
     report = replace(report, work=f"{run}-{uuid4().hex}")
-    files = archive.files_of(report)
-    handled = backlog.where(is_handled)
-    store = only_orders(store, IdFilter.known(handled, "order_id", *extent))
+    order_ids = IdFilter.known(backlog.where(is_handled), "order_id", *extent)
+    share = 0 if known else (lines_handled or 0) / max(records_found, 1)
+    with workspace(store.spark) as work:
+        part = narrowed(store, order_ids, share, work.keep)
+        _write_run(part, profile, backlog, archive.files_of(report), run_time, rules)
+    archive.save_report(report, number)
+    return report
+
+
+def _write_run(
+    store: Store,
+    profile: StoreProfile,
+    backlog: DataFrame,
+    files: RunFiles,
+    run_time: datetime,
+    rules: ExportRules,
+) -> None:
+    handled = backlog.where(_is_handled(profile, rules))
     columns = [*feed_columns(profile, FEED_BUILDERS), "order_type", "variation_id"]
     build_lines = partial(materialize, order_lines(store, profile, handled, columns))
     lines, _ = in_parallel(store.spark, build_lines, store.check)
@@ -151,7 +175,7 @@ def prepare_run(
             flagged = materialize(flag_adjacent_lines(lines, profile))
         else:
             flagged = flag_first_lines(lines)
-        draft_feeds(all_feeds(flagged, profile), profile.layouts, files.draft)
+        draft_feeds(all_feeds(flagged, profile), profile, files.draft)
 
     def write_changes() -> None:
         scope = rules.ledger_scope
@@ -164,8 +188,6 @@ def prepare_run(
     in_parallel(
         store.spark, write_feeds, write_changes, lambda: backlog.write.parquet(files.backlog.path)
     )
-    archive.save_report(report, number)
-    return report
 
 
 def publish_run(archive: Archive, run: str) -> None:

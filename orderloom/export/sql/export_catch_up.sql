@@ -3,6 +3,7 @@
 WITH recorded AS (
     SELECT *, row_number() OVER (PARTITION BY order_id, order_type ORDER BY order_item_id) AS place
     FROM item_rows ANTI JOIN pending_lines USING (order_item_id)
+    ANTI JOIN (FROM ledger WHERE processed_date >= '2025-01-01 06:00:00') USING (order_id, order_type)
     WHERE is_paid(status)
 ), judged AS (
     SELECT order_item_id,

@@ -1,17 +1,16 @@
 """Reading the ledger, and keeping it as a versioned table."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.attributes import last_per_key
-from orderloom.operators.joins import rows_with_keys
 from orderloom.plans.items import SUBSCRIPTION
 from orderloom.plans.pending import is_processed
 from orderloom.sources.archive import Archive
+from orderloom.sources.ranged import Edit
 from orderloom.sources.schemas import LEDGER_KEY, column_types
 from orderloom.sources.store import Store
+from orderloom.sources.tables import Table
 
 LEDGER_COLUMNS = tuple(column_types("ledger"))
 # Instalments bought, sent and left.
@@ -57,33 +56,40 @@ class StoredLedger:
 
     def __init__(self, archive: Archive, store: Store) -> None:
         self.table = archive.ledger
-        self.initial = store.ledger
+        self.initial = store.stored("ledger")
+
+    def state(self) -> Table:
+        """The current version, in which orders can be looked up."""
+        return self.table.state() if self.table.exists() else self.initial
 
     def current(self) -> DataFrame:
         """The rows of the current version."""
-        return self.table.read() if self.table.exists() else self.initial
+        return self.state().rows
+
+    def state_before(self, label: str) -> Table:
+        """The ledger as it was just before the version with this label."""
+        version = self.table.versions.find(label)
+        return self.table.state(version - 1) if version else self.initial
 
     def before(self, label: str) -> DataFrame:
         """The rows as they were just before the version with this label."""
-        version = self.table.versions.find(label)
-        return self.table.read(version - 1) if version else self.initial
+        return self.state_before(label).rows
 
     def after(self, label: str) -> DataFrame:
         """The rows of the version with this label."""
         return self.table.read(self.table.versions.find(label))
 
-    def commit(
-        self, edit: Callable[[DataFrame], DataFrame], touched: DataFrame, label: str
-    ) -> None:
-        """Commit ``edit(ledger)``, which must keep to the orders and line types of ``touched``.
+    def commit(self, edit: Edit, touched: DataFrame, label: str) -> None:
+        """Commit ``edit(ledger)``, which must keep to the orders of the stored rows ``touched``.
 
-        After the first version, only the rows with those keys are written again. A label is
+        After the first version, only the ranges that hold these orders are written again. A label is
         committed once: if another writer has been first with it, nothing happens.
         """
-        if version := len(self.table.versions):
-            keys = touched.select(*LEDGER_KEY).distinct()
-            rows = rows_with_keys(self.table.read(version - 1), keys, LEDGER_KEY)
+        version, orders = len(self.table.versions), touched.select("order_id")
+        if self.table.has(label):
+            return
+        if version:
+            self.table.edit(orders, edit, label, version)
         else:
-            rows = self.initial
-        if not self.table.has(label):
-            self.table.update(edit(rows), label, version)
+            given = self.initial.rows
+            self.table.edit(orders.union(given.select("order_id")), lambda _: edit(given), label, 0)

@@ -25,7 +25,8 @@ def with_item_extras(orders: DataFrame, store: Store) -> DataFrame:
 
     The shipping cost is that of the last shipping item alone, and ``0`` if it has none stored.
     """
-    cost_rows = store.order_itemmeta.where(F.col("meta_key") == ITEM_KEYS["cost"])
+    meta = store.attributes("order_itemmeta", [ITEM_KEYS["cost"]])
+    cost_rows = meta.where(F.col("meta_key") == ITEM_KEYS["cost"])
     costs = last_per_key(cost_rows.drop("meta_key"), ["order_item_id"], ["meta_id"])
     cost = F.when(F.col("meta_id").isNull(), "0").otherwise(F.col("meta_value"))
     items = _side_items(store).join(costs, "order_item_id", "left").withColumn("cost", cost)

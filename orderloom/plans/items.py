@@ -50,8 +50,8 @@ def exportable_items(store: Store) -> DataFrame:
 def with_item_attributes(items: DataFrame, store: Store, *names: str) -> DataFrame:
     """Add the named attributes as stored text. Only their keys' rows are read."""
     keys = {name: ITEM_KEYS[name] for name in names}
-    attributes = pivot_attributes(store.order_itemmeta, "order_item_id", keys)
-    return items.join(attributes, "order_item_id", "left")
+    meta = store.attributes("order_itemmeta", keys.values())
+    return items.join(pivot_attributes(meta, "order_item_id", keys), "order_item_id", "left")
 
 
 def typed_items(store: Store, *attributes: str) -> DataFrame:

@@ -19,9 +19,10 @@ from orderloom.plans import (
     refunds,
     statuses,
 )
+from orderloom.plans.backlog import Backlog
 from orderloom.plans.boundaries import pending_adjacent_flags
 from orderloom.profiles import CA, US, StoreProfile
-from orderloom.sources.archive import read_current_store
+from orderloom.sources.archive import Archive, read_current_store
 from orderloom.sources.store import read_store
 from orderloom.sources.versioned import publish_table
 
@@ -79,6 +80,24 @@ def run_counts(spark: SparkSession, source: str, archive: str | None = None) ->
     return counts
 
 
+def update_backlog(
+    spark: SparkSession, source: str, output: str | None = None, profile: StoreProfile = US
+) -> DataFrame:
+    """Bring the archive's stored backlog up to date, and list the lines that this altered."""
+    backlog = Backlog.of(Archive(output_folder(spark, output), profile))
+    return backlog.update(read_current_store(spark, source, output, profile)).altered_lines()
+
+
+def stored_pending_lines(spark: SparkSession, source: str, profile: StoreProfile = US) -> DataFrame:
+    """List the pending lines of an archive's stored backlog, without reading the shop."""
+    return Backlog.of(Archive(Location(spark, source), profile)).state().table.rows
+
+
+def stored_run_counts(spark: SparkSession, source: str, profile: StoreProfile = US) -> DataFrame:
+    """Count what an export would find by an archive's stored backlog, without reading the shop."""
+    return Backlog.of(Archive(Location(spark, source), profile)).state().counts()
+
+
 def order_lines_us(spark: SparkSession, source: str, archive: str | None = None) -> DataFrame:
     """Build the US store's pending lines with everything that its feeds print."""
     return lines.pending_order_lines(read_current_store(spark, source, archive, US), US)

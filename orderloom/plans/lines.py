@@ -1,14 +1,18 @@
 """Order lines: one row per exported item, with everything that any feed prints."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.cluster.concurrency import in_parallel
+from orderloom.cluster.scratch import stage
 from orderloom.functions.money import unit_price
 from orderloom.functions.skus import SHIPPING_SKU, warehouse_code, without_markers, without_terms
 from orderloom.functions.text import or_null
 from orderloom.operators.joins import IdFilter
+from orderloom.plans.excerpts import narrowed
 from orderloom.plans.extras import with_affiliate_amount, with_item_extras
 from orderloom.plans.items import PRODUCT_ITEM, detailed_items, is_shipping_item, with_order
 from orderloom.plans.orders import (
@@ -19,7 +23,7 @@ from orderloom.plans.orders import (
     with_role,
     with_status,
 )
-from orderloom.plans.pending import lines_of, only_orders, pending_orders, with_stored_skus
+from orderloom.plans.pending import lines_of, pending_orders, with_stored_skus
 from orderloom.profiles import StoreProfile
 from orderloom.sources.store import Store
 
@@ -131,7 +135,7 @@ def pending_order_lines(
 
     ``for_payments`` leaves out, before they are built, product lines that carry no payment.
     """
-    store = with_stored_skus(store)
+    store, posts = in_parallel(store.spark, partial(with_stored_skus, store), store.posts.count)
     backlog = pending_orders(store)
     backlog = backlog if statuses is None else with_status(backlog, statuses)
     backlog, order_ids = IdFilter.stored(backlog, "order_id")
@@ -139,7 +143,8 @@ def pending_order_lines(
         is_first = IdFilter.of(backlog, "first_line").may_hold("order_item_id")
         is_needed = is_first | (F.col("order_item_type") != PRODUCT_ITEM)
         store = store.replace(order_items=store.order_items.where(is_needed))
-    return order_lines(only_orders(store, order_ids), profile, backlog, columns)
+    part = narrowed(store, order_ids, order_ids.count / max(posts, 1), stage)
+    return order_lines(part, profile, backlog, columns)
 
 
 def _order_details(orders: DataFrame, store: Store, columns: Sequence[str]) -> DataFrame:

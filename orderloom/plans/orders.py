@@ -96,7 +96,7 @@ def with_attributes(orders: DataFrame, store: Store, names: Collection[str]) ->
     keys = {part: ORDER_KEYS[part] for name in names for part in NAME_PARTS.get(name, [name])}
     if not keys:
         return orders
-    meta = store.postmeta.withColumnRenamed("post_id", "order_id")
+    meta = store.attributes("postmeta", keys.values()).withColumnRenamed("post_id", "order_id")
     printed = {name: printed_name(*NAME_PARTS[name]) for name in names if name in NAME_PARTS}
     wide = orders.join(pivot_attributes(meta, "order_id", keys), "order_id", "left")
     return wide.withColumns(printed)
@@ -109,7 +109,8 @@ def order_attributes(store: Store, names: Collection[str] = tuple(ORDER_KEYS)) -
 
 def customer_roles(store: Store) -> DataFrame:
     """The role of each user who has a role map, and whether it is the wholesale one."""
-    maps = pivot_attributes(store.usermeta, "user_id", {"role_map": ROLE_MAP_KEY}, "umeta_id")
+    meta = store.attributes("usermeta", [ROLE_MAP_KEY])
+    maps = pivot_attributes(meta, "user_id", {"role_map": ROLE_MAP_KEY}, "umeta_id")
     roles = maps.select("user_id", first_role("role_map").alias("user_role"))
     return roles.withColumn("wholesale", is_wholesale("user_role"))
 

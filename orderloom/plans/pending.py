@@ -4,18 +4,12 @@ The ledger records an order's lines by type, not one by one. Lines are therefore
 row per order and type before they meet it, and only ids and types of the history are shuffled.
 """
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.cluster.concurrency import in_parallel
-from orderloom.cluster.scratch import Workspace, stage
-from orderloom.functions.text import as_id
-from orderloom.operators.joins import IdFilter
-from orderloom.plans.items import ITEM_KEYS, LINE_TYPES, exportable_items, typed_items, with_order
-from orderloom.plans.orders import ORDER_KEYS, is_paid, order_headers
-from orderloom.sources.indexed import REFERRED_ID
+from orderloom.cluster.scratch import stage
+from orderloom.plans.items import LINE_TYPES, exportable_items, typed_items, with_order
+from orderloom.plans.orders import is_paid, order_headers
 from orderloom.sources.schemas import LEDGER_KEY
 from orderloom.sources.store import Store
 
@@ -36,6 +30,11 @@ def is_processed() -> Column:
     return F.col("processed") == 1
 
 
+def line_types() -> Column:
+    """Aggregate: the line types that occur, as an array with nulls for the others."""
+    return F.array(*[F.when(F.bool_or(F.col("order_type") == name), name) for name in LINE_TYPES])
+
+
 def line_groups(items: DataFrame) -> DataFrame:
     """``line_count`` and ``first_line`` for each order id and line type among typed items."""
     return items.groupBy(*LEDGER_KEY).agg(
@@ -55,12 +54,11 @@ def pending_orders(store: Store, items: DataFrame | None = None) -> DataFrame:
     ``items`` are the store's typed items, if the caller has them already.
     """
     items = typed_items(store) if items is None else items
-    types = [F.when(F.bool_or(F.col("order_type") == name), name) for name in LINE_TYPES]
     lines = (
         pending_groups(items, store.ledger)
         .groupBy("order_id")
         .agg(
-            F.array(*types).alias("line_types"),
+            line_types().alias("line_types"),
             F.sum("line_count").alias("line_count"),
             F.min("first_line").alias("first_line"),
         )
@@ -123,59 +121,6 @@ def with_stored_skus(store: Store) -> Store:
     return store.replace(skus=stage(store.skus))
 
 
-def only_orders(store: Store, order_ids: IdFilter, scattered: bool = False) -> Store:
-    """The store with no other orders than the given ones.
-
-    A run usually concerns a sliver of the history. The rows of nearly all other orders are dropped
-    as they are scanned, and never reach a pivot or shuffle. The rest fall away in later joins. For
-    few and ``scattered`` orders, scans also skip what lies between them.
-    """
-    order_ids = order_ids.with_gaps() if scattered else order_ids
-    items = store.order_items.where(order_ids.may_hold("order_id"))
-    items, item_ids = IdFilter.stored(items, "order_item_id")
-    item_ids = item_ids.with_gaps() if scattered else item_ids
-    return store.replace(
-        skus=store.skus,
-        posts=order_ids.rows_of(store.posts, "id"),
-        postmeta=store.postmeta.where(order_ids.may_hold("post_id")),
-        order_items=items,
-        order_itemmeta=store.order_itemmeta.where(item_ids.may_hold("order_item_id")),
-        ledger=store.ledger.where(order_ids.may_hold("order_id")),
-    )
-
-
-def excerpt(store: Store, orders: DataFrame, work: Workspace) -> Store:
-    """A small store of a few orders, given as stored rows, and of what they refer to.
-
-    Every table is read once, by id. From an indexed copy, that costs the same whatever the length
-    of the history.
-    """
-
-    def named_in(meta: DataFrame, *keys: str) -> IdFilter:
-        links = meta.where(F.col("meta_key").isin(*keys)).select(as_id("meta_value").alias("id"))
-        return IdFilter.stored(links.distinct(), "id")[1].with_gaps()
-
-    def copied(**tables: DataFrame) -> dict[str, DataFrame]:
-        copies = in_parallel(store.spark, *[partial(work.keep, rows) for rows in tables.values()])
-        return dict(zip(tables, copies, strict=True))
-
-    order_ids = IdFilter.of(orders, "order_id")
-    referred = REFERRED_ID if REFERRED_ID in store.referrals.columns else as_id("reference")
-    store = only_orders(store, order_ids, scattered=True)
-    own = {name: store.table(name) for name in ("posts", "postmeta", "order_itemmeta", "ledger")}
-    referrals = store.referrals.where(order_ids.with_gaps().may_hold(referred))
-    store = store.replace(**copied(**own, referrals=referrals))
-
-    products, users = in_parallel(
-        store.spark,
-        partial(named_in, store.order_itemmeta, ITEM_KEYS["product_id"], ITEM_KEYS["variation_id"]),
-        partial(named_in, store.postmeta, ORDER_KEYS["customer_id"]),
-    )
-    skus = store.skus.where(products.may_hold("post_id"))
-    usermeta = store.usermeta.where(users.may_hold("user_id"))
-    return store.replace(**copied(skus=skus, usermeta=usermeta))
-
-
 def _with_recorded(groups: DataFrame, ledger: DataFrame) -> DataFrame:
     """Add ``recorded``, true or null.
 

@@ -8,10 +8,10 @@ from orderloom.functions.money import SUM_TYPE, as_number, exact_sum, or_zero
 from orderloom.operators.attributes import pivot_attributes
 from orderloom.operators.joins import IdFilter, id_stripe, splittable_join, striped_join
 from orderloom.operators.sequences import SlicedWindow
+from orderloom.plans.excerpts import only_orders
 from orderloom.plans.facts import figured_items, typed_orders
 from orderloom.plans.lines import invoice_number
 from orderloom.plans.orders import order_headers
-from orderloom.plans.pending import only_orders
 from orderloom.profiles import StoreProfile
 from orderloom.sources.store import Store
 

@@ -34,6 +34,7 @@ class StoreProfile:
         legacy_records_subscriptions: Whether the legacy rules record subscription lines at all.
         layouts: The file layout of each feed.
         shipping_method: The carrier service named on every line.
+        max_file_bytes: No feed file is larger, unless its header and a single record are.
     """
 
     code: str
@@ -47,6 +48,7 @@ class StoreProfile:
     legacy_records_subscriptions: bool
     layouts: Mapping[str, Layout]
     shipping_method: str = "upsground"
+    max_file_bytes: int = 64 << 20
 
     @property
     def exported_statuses(self) -> tuple[str, ...]:

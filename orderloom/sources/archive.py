@@ -4,9 +4,13 @@
 
     store=US/
         feeds/run=250101-06-00-00/feed=warehouse/part-00000000.csv
+        revisions/  editions of runs whose records were cleaned after they had been published
         ledger/     the versioned ledger
         runs/       a journal with one report per run that went ahead
         work/       each run's backlog, instalments and ledger changes
+        recalls/    the names of the runs that were taken back
+        replica/    a copy of the shop that is kept up to date, and its changes
+        backlog/    the pending lines, kept up to date likewise
         snapshots/  copies of the shop's tables
         extracts/   single feeds and backfills
 """
@@ -19,11 +23,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.cluster.locations import Location
 from orderloom.profiles import US, StoreProfile
-from orderloom.sources.feed_files import COMPLETE_MARKER, read_feed
+from orderloom.sources.feed_files import parse_feed
 from orderloom.sources.journal import Journal
-from orderloom.sources.schemas import LEDGER_KEY
+from orderloom.sources.manifests import require_sound
+from orderloom.sources.ranged import RangedTable
+from orderloom.sources.replica import Replica
+from orderloom.sources.schemas import SCHEMAS
 from orderloom.sources.store import Store, read_store
-from orderloom.sources.versioned import VersionedTable
 
 # Appears beside the feeds of a run that has been taken back.
 RECALLED_MARKER = "_RECALLED"
@@ -34,6 +40,17 @@ def run_stamp(run_time: datetime) -> str:
     return run_time.strftime("%y%m%d-%H-%M-%S")
 
 
+def editions(folder: Location) -> list[Location]:
+    """The numbered editions of some feeds, oldest first. The newest is the current one."""
+    return [folder / name for name in folder.names()]
+
+
+def next_edition(folder: Location) -> Location:
+    """Where the edition goes that replaces those so far."""
+    newest = max((int(name.removeprefix("edition=")) for name in folder.names()), default=0)
+    return folder / f"edition={newest + 1:06d}"
+
+
 @dataclass(frozen=True)
 class RunReport:
     """What a run found. ``work`` names its working folder, and is None if it did not go ahead."""
@@ -77,9 +94,24 @@ class Archive:
         return self.folder / "ledger"
 
     @property
-    def ledger(self) -> VersionedTable:
+    def ledger(self) -> RangedTable:
         """The store's ledger, which has no version until something is committed to it."""
-        return VersionedTable(self.ledger_folder, LEDGER_KEY, "order_id")
+        return RangedTable(self.ledger_folder, SCHEMAS["ledger"], ["order_id"])
+
+    @property
+    def replica(self) -> Replica:
+        """The copy of the shop that incremental runs and streams keep up to date."""
+        return Replica(self.folder / "replica")
+
+    @property
+    def backlog_folder(self) -> Location:
+        """The folder of the stored backlog."""
+        return self.folder / "backlog"
+
+    @property
+    def catch_ups(self) -> "Archive":
+        """Where lines that a row-by-row exporter lost are published, apart from the runs."""
+        return Archive(self.output / "catch_up", self.profile)
 
     @property
     def journal(self) -> Journal:
@@ -99,6 +131,18 @@ class Archive:
         """Where receivers find a run's feeds."""
         return self.folder / "feeds" / f"run={run}"
 
+    def current_feeds(self, run: str) -> Location:
+        """A run's feeds as they were published, or their newest revision."""
+        return [self.feeds_folder(run), *editions(self.folder / "revisions" / f"run={run}")][-1]
+
+    def deliveries(self) -> dict[Location, list[Location]]:
+        """All folders of published feeds, oldest first, by the folder for their next edition."""
+        feeds, revisions, extracts = (self.folder / n for n in ("feeds", "revisions", "extracts"))
+        found = {revisions / n: [feeds / n, *editions(revisions / n)] for n in feeds.names()}
+        for folder in (top / name for top in (revisions, extracts) for name in top.names()):
+            found.setdefault(folder, editions(folder))
+        return {folder: published for folder, published in found.items() if published}
+
     def files_of(self, report: RunReport) -> RunFiles:
         """The working files of a run that went ahead."""
         work = self.folder / "work" / report.work
@@ -114,7 +158,7 @@ class Archive:
 
     def published_runs(self) -> list[str]:
         """The runs whose feeds are complete."""
-        return [run for run in self.runs() if (self.feeds_folder(run) / COMPLETE_MARKER).exists()]
+        return [run for run in self.runs() if self.current_feeds(run).exists()]
 
     def report(self, run: str) -> RunReport:
         """The saved report of a run that went ahead."""
@@ -127,19 +171,30 @@ class Archive:
         """
         self.journal.append(number, report.run, {"report": asdict(report)})
 
+    def recalled_runs(self) -> list[str]:
+        """The runs that have been taken back."""
+        return (self.folder / "recalls").names()
+
     def is_recalled(self, run: str) -> bool:
         """Whether the run has been taken back."""
-        return (self.feeds_folder(run) / RECALLED_MARKER).exists()
+        return (self.folder / "recalls" / run).exists()
 
     def mark_recalled(self, run: str) -> None:
-        """Tell receivers to disregard a run's feeds."""
-        if not self.is_recalled(run):
-            (self.feeds_folder(run) / RECALLED_MARKER).write_json({})
+        """Note that a run was taken back, and tell receivers to disregard its feeds."""
+        for marker in (self.folder / "recalls" / run, self.feeds_folder(run) / RECALLED_MARKER):
+            if not marker.exists():
+                marker.write_json({})
 
     def read_feed(self, feed: str, runs: Sequence[str]) -> DataFrame:
         """The records of one feed in the given runs, with the columns ``run`` and ``feed``."""
-        folders = [f"run={run}/feed={feed}" for run in runs]
-        return read_feed(self.folder / "feeds", folders, self.profile.layouts[feed])
+        return self.read_feeds([feed], runs)[0]
+
+    def read_feeds(self, feeds: Sequence[str], runs: Sequence[str]) -> list[DataFrame]:
+        """As ``read_feed`` for several feeds. It fails unless their files are as published."""
+        deliveries = [self.current_feeds(run) for run in runs]
+        folders = {feed: [delivery / f"feed={feed}" for delivery in deliveries] for feed in feeds}
+        require_sound([folder for feed in feeds for folder in folders[feed]])
+        return [parse_feed(folders[f], self.profile.layouts[f], ["run", "feed"]) for f in feeds]
 
 
 def read_current_store(
@@ -153,4 +208,4 @@ def read_current_store(
     if archive is None:
         return store
     ledger = Archive(Location(spark, archive), profile).ledger
-    return store.replace(ledger=ledger.read()) if ledger.exists() else store
+    return store.replace(ledger=ledger.state()) if ledger.exists() else store

@@ -5,20 +5,36 @@ line feed inside a value into CRLF. Records are therefore assembled by a column
 written as text. Spark's CSV reader takes them back unchanged.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+import posixpath
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from orderloom.cluster.concurrency import in_parallel
 from orderloom.cluster.locations import Location
-from orderloom.cluster.scratch import materialize
+from orderloom.cluster.scratch import workspace
 from orderloom.layouts import Layout
+from orderloom.operators.sequences import SlicedWindow
+from orderloom.profiles import StoreProfile
+from orderloom.sources.manifests import (
+    COMPLETE_MARKER,
+    FeedFile,
+    read_manifest,
+    require_sound,
+    whole_files,
+    write_manifest,
+)
 
 RECORD_END = "\r\n"
-# Appears in a folder of feeds once all their files are in place.
-COMPLETE_MARKER = "_COMPLETE"
+# A quoted field. A doubled quote reads as the end of one quoted stretch and the start of the next.
+FIELD_PATTERN = '(?:"[^"]*+")++'
+
+_RECORD_PATTERN = '(?:"[^"]*+",?)++(\r\n)'
 
 
 def header_text(layout: Layout) -> str:
@@ -32,21 +48,31 @@ def record_text(layout: Layout) -> Column:
     return F.expr(f"""concat('"', concat_ws('","', {fields}), '"')""")
 
 
+def folder_value(path: Column | str, name: str) -> Column:
+    """The value in the last folder of a path that has the form ``name=value``."""
+    return F.substring_index(F.substring_index(path, f"/{name}=", -1), "/", 1)
+
+
+def plain_path(uri: str) -> Column:
+    """A path as Spark's file metadata gives it, without its percent escapes."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
 def draft_feeds(
     feeds: Mapping[str, DataFrame],
-    layouts: Mapping[str, Layout],
+    profile: StoreProfile,
     draft: Location,
     sections: DataFrame | None = None,
 ) -> None:
     """Write all feeds in one sorted job, each to ``feed=<name>`` in the new folder ``draft``.
 
-    Records are ordered by ``order_item_id``, then by ``slot`` where a feed has one. The rows of
-    ``sections`` name subfolders by columns that the feeds have too. Every feed and section gets
-    a file, if only a header.
+    Records are ordered by ``order_item_id``, then by ``slot`` where a feed has one, and files are
+    named so as to sort in that order. The rows of ``sections`` name subfolders by columns that the
+    feeds have too. Every feed and section gets a file, if only a header. A manifest lists them all.
     """
     if sections is None:
         sections = draft.spark.range(0, 1, numPartitions=1).select()
-    folders = ["feed", *sections.columns]
+    folders, layouts = ["feed", *sections.columns], profile.layouts
     order = [*folders, "order_item_id", "slot"]
     records = [_records(name, feed, layouts[name], sections) for name, feed in feeds.items()]
     ordered = reduce(DataFrame.unionByName, records).orderBy(*order)
@@ -59,50 +85,52 @@ def draft_feeds(
     opens_task = F.monotonically_increasing_id() == first_id_of_task
     header = F.when(opens_task | F.col("record").isNull(), headers[F.col("feed")])
     text = ordered.select(*folders, F.concat_ws(RECORD_END, header, "record").alias("value"))
-    writer = text.write.partitionBy(*folders).option("maxRecordsPerFile", 0)
-    writer.text(draft.path, compression="none", lineSep=RECORD_END)
 
+    with draft.temporary("raw") as raw:
+        _write_text(text, folders, raw / "tasks")
+        counts, named, root = Counter(), {}, (raw / "tasks").uri
+        for origin, file in _within_limit(raw / "tasks", raw / "pieces", profile.max_file_bytes):
+            folder = posixpath.dirname(origin).removeprefix(f"{root}/")
+            named[f"{folder}/part-{counts[folder]:08d}.csv"] = file
+            counts[folder] += 1
+        _seal(draft, named)
 
-def _records(name: str, feed: DataFrame, layout: Layout, sections: DataFrame) -> DataFrame:
-    """The feed's records, and for each section a row without record that sorts first."""
-    slot = "slot" if "slot" in feed.columns else F.lit(0).alias("slot")
-    record = record_text(layout).alias("record")
-    records = feed.select(*sections.columns, "order_item_id", slot, record)
-    return records.unionByName(sections, allowMissingColumns=True).withColumn("feed", F.lit(name))
+
+def draft_files(records: DataFrame, draft: Location) -> None:
+    """Write records, headers included, by ``number`` to the ``file`` that each names in a draft."""
+    with draft.temporary("raw") as raw:
+        ordered = records.repartition("file").sortWithinPartitions("file", "number")
+        _write_text(ordered.select("file", "record"), ["file"], raw / "files")
+        files = _described(whole_files([raw / "files"]))
+        _seal(draft, {_folder_values(file.path, 1)[0]: file for file in files})
 
 
 def publish_feeds(draft: Location, target: Location) -> None:
-    """Move drafted files to where receivers look for them, named so as to sort in record order.
+    """Move a draft, with its manifest, to where receivers look for it, unless it is there."""
+    if not (target / COMPLETE_MARKER).exists():
+        draft.move_to(target)
 
-    After a stop, calling this again moves the files that are left.
-    """
-    marker = target / COMPLETE_MARKER
-    if not marker.exists():
-        in_parallel(draft.spark, *_moves(draft, target))
-        marker.write_json({})
 
+def read_feed(root: Location, folders: Sequence[str], layout: Layout) -> DataFrame:
+    """As ``parse_feed`` for subfolders of ``root``, but fail unless they are as published.
 
-def _moves(draft: Location, target: Location) -> Iterator[Callable[[], None]]:
-    for name in draft.names():
-        if name.startswith("part-"):
-            task = int(name.split("-")[1])
-            yield partial((draft / name).move_to, target / f"part-{task:08d}.csv")
-        else:
-            yield from _moves(draft / name, target / name)
+    The subfolders' names, which have the form ``column=value``, become columns.
+    """
+    places = [root / folder for folder in folders]
+    require_sound(places)
+    return parse_feed(places, layout, [level.partition("=")[0] for level in folders[0].split("/")])
 
 
-def read_feed(root: Location, folders: Sequence[str], layout: Layout) -> DataFrame:
-    """Parse the feed files in the given subfolders of ``root``. All fields are text, none null.
+def parse_feed(folders: Sequence[Location], layout: Layout, levels: Sequence[str]) -> DataFrame:
+    """The records in some folders, and the values of the named ``levels`` of their paths.
 
-    Folder names, which have the form ``column=value``, become text columns too. A wrong header
-    or field count fails the read.
+    All fields are text, none null. A wrong header or field count fails the read.
     """
-    names = {field.header: field.name for field in layout}
-    folder_columns = [level.partition("=")[0] for level in folders[0].split("/")]
-    schema = ", ".join(f"`{name}` string" for name in (*names, *folder_columns))
-    reader = root.spark.read.schema(schema).option("basePath", root.path)
+    reader = folders[0].spark.read.schema(", ".join(f"`{f.header}` string" for f in layout))
     rows = reader.csv(
-        [(root / folder).path for folder in folders],
+        [folder.path for folder in folders],
+        pathGlobFilter="*.csv",
+        recursiveFileLookup=True,
         header=True,
         enforceSchema=False,
         mode="FAILFAST",
@@ -112,41 +140,140 @@ def read_feed(root: Location, folders: Sequence[str], layout: Layout) -> DataFra
         # Left unset this is the NUL character, which would then vanish from some values.
         charToEscapeQuoteEscaping='"',
     )
-    return rows.toDF(*names.values(), *folder_columns).fillna("")
-
-
-def read_records(root: Location) -> DataFrame:
-    """The unparsed data records of all feeds in a folder, as ``feed``, ``position``, ``record``."""
-    records = materialize(_records_by_file(root).where(F.col("number") > 0))
-    files = records.groupBy("feed", "file").agg(F.count("*").alias("records"))
-    through_file = F.sum("records").over(Window.partitionBy("feed").orderBy("file"))
-    offsets = files.select("feed", "file", (through_file - F.col("records")).alias("offset"))
-    position = F.col("offset") + F.col("number")
-    return records.join(offsets, ["feed", "file"]).select(
-        "feed", position.alias("position"), "record"
-    )
+    placed = rows.select("*", *[folder_value("_metadata.file_path", level) for level in levels])
+    return placed.toDF(*[field.name for field in layout], *levels).fillna("")
+
+
+def read_records(delivery: Location) -> DataFrame:
+    """The unparsed data records of a sound delivery, as ``feed``, ``position`` and ``record``."""
+    require_sound([delivery])
+    totals, offsets = Counter(), []
+    for file in read_manifest(delivery):
+        feed = file.path.rpartition("/feed=")[2].partition("/")[0]
+        offsets.append({"file": file.path, "feed": feed, "offset": totals[feed]})
+        totals[feed] += file.records
+    files = delivery.spark.createDataFrame(pa.Table.from_pylist(offsets))
+    records = records_by_file(delivery.spark, [delivery.path]).where(F.col("number") > 0)
+    position = (F.col("offset") + F.col("number")).alias("position")
+    return records.join(files, "file").select("feed", position, "record")
 
 
-def _records_by_file(root: Location) -> DataFrame:
-    """Each file's records, numbered from 0 for the header.
+def records_by_file(spark: SparkSession, paths: Sequence[str], names: str = "*.csv") -> DataFrame:
+    """Each ``record`` below the paths, with its ``file`` and its ``number`` there, 0 for a header.
 
-    A CRLF ends a record only after an even number of quotes; any other lies inside a value.
+    A CRLF ends a record only after an even number of quotes; any other lies inside a value. A large
+    file is read in blocks, each of which counts its record ends as if it began outside a value. A
+    table of the blocks tells which began inside one: in these, just the other lines end a record.
     """
-    lines = root.spark.read.text(root.path, lineSep=RECORD_END).select(
-        "feed",
-        F.col("_metadata.file_name").alias("file"),
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
-        "value",
+    text = spark.read.text(
+        list(paths), lineSep=RECORD_END, pathGlobFilter=names, recursiveFileLookup=True
     )
-    in_file = Window.partitionBy("feed", "file").orderBy("place")
-    so_far = in_file.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    opens_record = (F.sum("quotes").over(so_far) - F.col("quotes")) % 2 == 0
-    numbered = (
-        lines.withColumn("quotes", quotes)
-        .withColumn("opens_record", opens_record)
-        .withColumn("number", F.count_if("opens_record").over(so_far) - 1)
+    lines = text.selectExpr(
+        *("_metadata.file_path", "_metadata.file_block_start AS block", "value"),
+        "monotonically_increasing_id() AS place",
+        """octet_length(value) - octet_length(replace(value, '"')) AS quotes""",
     )
-    pieces = F.sort_array(F.collect_list(F.struct("place", "value")))
-    record = F.array_join(pieces["value"], RECORD_END)
-    return numbered.groupBy("feed", "file", "number").agg(record.alias("record"))
+    in_block = Window.partitionBy("file_path", "block").orderBy("place")
+    in_file = Window.partitionBy("file_path").orderBy("block")
+
+    def before(column: Column, window: WindowSpec) -> Column:
+        return F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, 0)) - column
+
+    def record_ends(even: Column, lines: Column) -> Column:
+        return F.when(F.col("inside"), lines - even).otherwise(even)
+
+    quotes, even = F.col("quotes"), F.col("even")
+    lines = lines.withColumn("even", 1 - (before(quotes, in_block) + quotes) % 2)
+    blocks = (
+        lines.groupBy("file_path", "block")
+        .agg(F.sum(quotes).alias("quotes"), F.sum(even).alias("even"), F.count("*").alias("lines"))
+        .withColumn("inside", before(quotes, in_file) % 2 == 1)
+        .withColumn("earlier", before(record_ends(even, F.col("lines")), in_file))
+        .select("file_path", "block", "inside", "earlier", plain_path("file_path").alias("file"))
+    )
+    counted = lines.withColumns(
+        {"even": before(even, in_block), "lines": F.row_number().over(in_block) - 1}
+    )
+    number = (F.col("earlier") + record_ends(even, F.col("lines"))).alias("number")
+    pieces = F.sort_array(F.collect_list(F.struct("block", "place", "value")))
+    numbered = counted.join(blocks, ["file_path", "block"]).groupBy("file", number)
+    return numbered.agg(F.array_join(pieces["value"], RECORD_END).alias("record"))
+
+
+def _records(name: str, feed: DataFrame, layout: Layout, sections: DataFrame) -> DataFrame:
+    """The feed's records, and for each section a row without record that sorts first."""
+    slot = "slot" if "slot" in feed.columns else F.lit(0).alias("slot")
+    record = record_text(layout).alias("record")
+    records = feed.select(*sections.columns, "order_item_id", slot, record)
+    return records.unionByName(sections, allowMissingColumns=True).withColumn("feed", F.lit(name))
+
+
+def _write_text(rows: DataFrame, folders: Sequence[str], target: Location) -> None:
+    writer = rows.write.partitionBy(*folders).option("maxRecordsPerFile", 0)
+    writer.text(target.path, compression="none", lineSep=RECORD_END)
+
+
+def _within_limit(written: Location, spare: Location, limit: int) -> list[tuple[str, FeedFile]]:
+    """The files of a sorted write in record order, each with the path that its records came from.
+
+    Those that are too large are replaced by pieces, which are written to ``spare``.
+    """
+    files, fits = whole_files([written]), F.col("length") <= limit
+    tasks = _described(files.where(fits), files.where(~fits))
+    tasks.sort(key=lambda file: int(posixpath.basename(file.path).split("-")[1]))
+    pieces = _cut([file.path for file in tasks if file.size > limit], spare, limit)
+    return [(file.path, piece) for file in tasks for piece in pieces.get(file.path, [file])]
+
+
+def _cut(paths: Sequence[str], target: Location, limit: int) -> dict[str, list[FeedFile]]:
+    """Cut files into pieces by a running sum of bytes.
+
+    A piece takes the records that start within a stretch of half the room that its header leaves.
+    A record that is longer than that gets a piece of its own, so the last one always fits.
+    """
+    if not paths:
+        return {}
+    origins = target.spark.createDataFrame(pa.table({"file": paths, "origin": range(len(paths))}))
+    with workspace(target.spark) as work:
+        rows = records_by_file(target.spark, paths, "*").join(origins, "file").drop("file")
+        rows = work.keep(rows.withColumn("size", F.octet_length("record") + len(RECORD_END)))
+        headers, window = rows.where("number = 0"), SlicedWindow(["origin"], ["number"])
+        half = max((limit - headers.agg(F.max("size")).first()[0]) // 2, 1)
+        body = window.with_running(window.split(rows.where("number > 0")), reach=(F.sum, "size"))
+        body = body.withColumn("piece", F.expr(f"(reach - size) DIV {half} * 2 + int(size > {half})"))
+        heads = body.select("origin", "piece").distinct().join(headers, "origin")
+        lines = heads.unionByName(body.select(*heads.columns)).repartition("origin", "piece")
+        ordered = lines.sortWithinPartitions("origin", "piece", "number")
+        _write_text(ordered.select("origin", "piece", "record"), ["origin", "piece"], target)
+    files = _described(whole_files([target]))
+    pieces = {path: [] for path in paths}
+    for origin, _, file in sorted((*map(int, _folder_values(f.path, 2)), f) for f in files):
+        pieces[paths[origin]].append(file)
+    return pieces
+
+
+def _described(files: DataFrame, *unread: DataFrame) -> list[FeedFile]:
+    """Measure whole files on the executors. Of the ``unread`` ones, only the size is taken."""
+    text = F.col("content").cast("string")
+    header = F.octet_length(F.substring_index(text, RECORD_END, 1)) + len(RECORD_END)
+    rows = files.select(
+        *("path", "length"),
+        (F.size(F.regexp_extract_all(text, F.lit(_RECORD_PATTERN))) - 1).alias("records"),
+        (F.col("length") - header).alias("record_bytes"),
+        F.sha2("content", 256).alias("sha256"),
+    )
+    for others in unread:
+        rows = rows.unionByName(others.select("path", "length"), allowMissingColumns=True)
+    return [FeedFile(*row) for row in rows.collect()]
+
+
+def _folder_values(path: str, count: int) -> list[str]:
+    """The values of the last folders of a partitioned write."""
+    return [unquote(folder.partition("=")[2]) for folder in path.split("/")[-count - 1 : -1]]
+
+
+def _seal(draft: Location, named: Mapping[str, FeedFile]) -> None:
+    """Give the files their names, as Spark calls all text files ``.txt``, and list them."""
+    moves = [partial(Location(draft.spark, f.path).move_to, draft / n) for n, f in named.items()]
+    in_parallel(draft.spark, *moves)
+    write_manifest(draft, [file._replace(path=name) for name, file in named.items()])

@@ -26,16 +26,20 @@ SCHEMAS = {
     ),
 }
 
+# The tables that the shop writes. In each, no id occurs twice.
+SHOP_TABLES = ("posts", "postmeta", "order_items", "order_itemmeta", "usermeta", "referrals")
 # The tables of the shop's database. The other two are event logs that arrive as streams.
-DATABASE_TABLES = (
-    "posts",
-    "postmeta",
-    "order_items",
-    "order_itemmeta",
-    "usermeta",
-    "referrals",
-    "ledger",
-)
+DATABASE_TABLES = (*SHOP_TABLES, "ledger")
+# The id, as SQL, by which an export looks each table's rows up.
+LOOKUPS = {
+    "posts": "id",
+    "postmeta": "post_id",
+    "order_items": "order_id",
+    "order_itemmeta": "order_item_id",
+    "usermeta": "user_id",
+    "referrals": "coalesce(try_cast(reference AS bigint), -1)",
+    "ledger": "order_id",
+}
 # The columns that may hold nulls.
 OPTIONAL_COLUMNS = (
     *("post_date", "meta_key", "meta_value", "order_qty", "processed_qty", "remaining_qty"),

@@ -1,5 +1,6 @@
 """Copying a shop's database tables into a snapshot that export runs can read many times."""
 
+from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,14 @@ from pyspark.sql import functions as F
 
 from orderloom.cluster.concurrency import in_parallel
 from orderloom.cluster.locations import Location
-from orderloom.sources.schemas import DATABASE_TABLES, SchemaError, column_types, id_column
+from orderloom.sources.replica import Replica
+from orderloom.sources.schemas import (
+    DATABASE_TABLES,
+    SHOP_TABLES,
+    SchemaError,
+    column_types,
+    id_column,
+)
 from orderloom.sources.store import Store, check_files, read_store, table_path
 
 
@@ -51,6 +59,20 @@ def write_snapshot(store: Store, folder: Location) -> Store:
     return read_store(store.spark, folder.path)
 
 
+def refresh_replica(replica: Replica, store: Store, tables: Sequence[str] = SHOP_TABLES) -> int:
+    """Bring a replica up to date with a store, and return the version that equals it."""
+    return replica.refresh({name: store.stored(name) for name in tables}, store.check)
+
+
+def changed_rows(replica: Replica, versions: Sequence[int]) -> DataFrame:
+    """``table_name``, ``row_id`` and ``action`` of what the refreshes to these versions found."""
+    changes = [
+        replica.changes(name, versions).select(F.lit(name).alias("table_name"), "row_id", "action")
+        for name in SHOP_TABLES
+    ]
+    return reduce(DataFrame.union, changes)
+
+
 def table_figures(store: Store) -> DataFrame:
     """Figures per database table by which a copy can be compared with its source."""
     figures = [_figures(store.table(table), table) for table in DATABASE_TABLES]

@@ -1,13 +1,24 @@
 """The tables of one web shop."""
 
 from collections.abc import Callable, Collection
-from functools import cache, reduce
+from functools import cache, partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderloom.sources.schemas import OPTIONAL_COLUMNS, SCHEMAS, SchemaError, column_types
+from orderloom.cluster.locations import Location
+from orderloom.operators.joins import IdFilter
+from orderloom.sources.bucketed import bucketed_table, is_bucketed
+from orderloom.sources.replica import Replica
+from orderloom.sources.schemas import (
+    LOOKUPS,
+    OPTIONAL_COLUMNS,
+    SCHEMAS,
+    SchemaError,
+    column_types,
+)
+from orderloom.sources.tables import PlainTable, Table
 
 SKU_KEY = "_sku"
 
@@ -23,19 +34,19 @@ class Store:
     """A shop's tables by name, as in ``store.posts`` or ``store.table("posts")``.
 
     A table is opened on first use, so a job needs only the tables that it reads. ``check`` fails
-    if a table opened so far breaks its schema.
+    if a table opened so far breaks its schema, and may be given a condition on the files to test.
     """
 
     def __init__(
         self,
         spark: SparkSession,
-        open_table: Callable[[str], DataFrame],
-        check: Callable[[], None] = lambda: None,
+        open_table: Callable[[str], DataFrame | Table],
+        check: Callable[..., None] = lambda *_: None,
         skus: DataFrame | None = None,
     ) -> None:
         self.spark = spark
-        self.table = cache(open_table)
         self.check = check
+        self._open_table = cache(open_table)
         self._skus = skus
 
     def __getattr__(self, name: str) -> DataFrame:
@@ -43,25 +54,46 @@ class Store:
             raise AttributeError(f"a store has no table {name!r}")
         return self.table(name)
 
+    def stored(self, name: str) -> Table:
+        """A table with what its layout offers."""
+        table = self._open_table(name)
+        return table if isinstance(table, Table) else PlainTable(table)
+
+    def table(self, name: str) -> DataFrame:
+        """All rows of a table."""
+        return self.stored(name).rows
+
+    def near(self, name: str, ids: IdFilter) -> DataFrame:
+        """A table's rows for some posts, orders, items or users, and few others."""
+        return self.stored(name).near(LOOKUPS[name], ids)
+
+    def attributes(self, name: str, keys: Collection[str]) -> DataFrame:
+        """Enough of a key/value table to find each owner's first and last value for the keys."""
+        return self.stored(name).attributes(keys)
+
     @property
     def skus(self) -> DataFrame:
         """Per ``post_id`` with a SKU: the first one stored, ``sku``, and ``last_sku``."""
         if self._skus is not None:
             return self._skus
-        entry = F.struct("meta_id", "meta_value")
-        rows = self.postmeta.where(F.col("meta_key") == SKU_KEY)
-        return rows.groupBy("post_id").agg(
-            F.min(entry)["meta_value"].alias("sku"), F.max(entry)["meta_value"].alias("last_sku")
-        )
-
-    def replace(self, skus: DataFrame | None = None, **tables: DataFrame) -> "Store":
-        """The same store with other rows for the given tables."""
-        return Store(
-            self.spark,
-            lambda name: tables[name] if name in tables else self.table(name),
-            self.check,
-            self._skus if skus is None else skus,
-        )
+        return _skus_in(self.attributes("postmeta", [SKU_KEY]))
+
+    def skus_near(self, posts: IdFilter) -> DataFrame:
+        """The SKUs of some posts, and of few others."""
+        if self._skus is not None:
+            return self._skus.where(posts.may_hold("post_id"))
+        return _skus_in(self.near("postmeta", posts))
+
+    def replace(
+        self, skus: DataFrame | None = None, **tables: DataFrame | Table | Callable[[], DataFrame]
+    ) -> "Store":
+        """The same store with other rows for the given tables. A function is called on first use."""
+
+        def open_table(name: str) -> DataFrame | Table:
+            table = tables[name] if name in tables else self.stored(name)
+            return table() if callable(table) else table
+
+        return Store(self.spark, open_table, self.check, self._skus if skus is None else skus)
 
 
 def table_path(folder: str, table: str) -> str:
@@ -70,28 +102,58 @@ def table_path(folder: str, table: str) -> str:
 
 
 def read_store(spark: SparkSession, folder: str) -> Store:
-    """The store whose tables lie in ``folder`` as Parquet, read with their declared schemas."""
-    opened = set()
+    """The store whose tables lie in ``folder`` as Parquet, read with their declared schemas.
 
-    def open_table(name: str) -> DataFrame:
+    The folder may also be a bucketed snapshot or a replica, which were checked as they were made.
+    """
+    place, opened = Location(spark, folder), set()
+    if is_bucketed(place):
+        return Store(spark, partial(bucketed_table, place))
+    if versions := len(Replica(place).versions):
+        return replica_store(Replica(place), versions - 1)
+
+    def open_table(name: str) -> Table:
         opened.add(name)
-        return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+        path = table_path(folder, name)
+        return PlainTable(spark.read.schema(SCHEMAS[name]).parquet(path), [path])
+
+    return Store(spark, open_table, lambda *only: check_files(spark, folder, sorted(opened), *only))
+
 
-    return Store(spark, open_table, lambda: check_files(spark, folder, sorted(opened)))
+def replica_store(replica: Replica, version: int) -> Store:
+    """The shop as a version of its replica has it."""
+    copies = replica.copies(version)
 
+    def open_table(name: str) -> Table:
+        if name not in copies:
+            raise FileNotFoundError(f"the replica in {replica.folder.path} has no table {name}")
+        return copies[name].table
 
-def check_files(spark: SparkSession, folder: str, tables: Collection[str]) -> None:
+    return Store(replica.folder.spark, open_table)
+
+
+def check_files(
+    spark: SparkSession, folder: str, tables: Collection[str], only: Column | str = "true"
+) -> None:
     """Fail if any file of the tables lacks a column, or has a null where there may be none.
 
     Spark reads a missing column as nulls, and a ledger without its flag would ship everything
     again. The tests reach Parquet's statistics, so little but the footers of sound files is read.
     """
-    faults = [_faults(spark, table_path(folder, table), table) for table in tables]
+    faults = [_faults(spark, table_path(folder, table), table, only) for table in tables]
     if faults and (fault := reduce(DataFrame.union, faults).orderBy("fault").first()):
         raise SchemaError(fault[0])
 
 
-def _faults(spark: SparkSession, path: str, table: str) -> DataFrame:
+def _skus_in(postmeta: DataFrame) -> DataFrame:
+    entry = F.struct("meta_id", "meta_value")
+    rows = postmeta.where(F.col("meta_key") == SKU_KEY)
+    return rows.groupBy("post_id").agg(
+        F.min(entry)["meta_value"].alias("sku"), F.max(entry)["meta_value"].alias("last_sku")
+    )
+
+
+def _faults(spark: SparkSession, path: str, table: str, only: Column | str) -> DataFrame:
     schema, tests = StructType.fromDDL(SCHEMAS[table]), {}
     for name, kind in column_types(table).items():
         if name in OPTIONAL_COLUMNS:
@@ -100,5 +162,5 @@ def _faults(spark: SparkSession, path: str, table: str) -> DataFrame:
         else:
             tests[f"{name} IS NULL"] = f"{table} has no column {name}, or nulls in it, in "
     cases = " ".join(f"WHEN {test} THEN '{message}'" for test, message in tests.items())
-    faulty = spark.read.schema(schema).parquet(path).where(" OR ".join(tests))
+    faulty = spark.read.schema(schema).parquet(path).where(only).where(" OR ".join(tests))
     return faulty.selectExpr(f"CASE {cases} END || _metadata.file_path AS fault")

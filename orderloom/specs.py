@@ -2,7 +2,8 @@
 
 The statements lie in the ``sql`` folder beside the job's code. They favour plainness over speed,
 never run in production, and are what the tests compare the jobs with. A statement reads the
-shop's tables and the other statements named in its ``-- uses:`` line.
+shop's tables and the other statements named in its ``-- uses:`` line. Where it says ``{{name}}``,
+that statement is put in whole, and so reads any tables that have been redefined around it.
 """
 
 import re
@@ -27,6 +28,7 @@ SHORTHANDS = {
 
 _SHORTHAND_CALL = re.compile(rf"\b({'|'.join(SHORTHANDS)})\(([\w., ]+)\)")
 _USES = re.compile(r"^-- uses: (.*)$", re.MULTILINE)
+_NESTED = re.compile(r"\{\{(\w+)\}\}")
 
 
 def spec_names() -> set[str]:
@@ -44,7 +46,7 @@ def spec_sql(name: str) -> str:
         for line in _USES.findall(text):
             for used in line.split(", "):
                 include(used)
-        parts.setdefault(part, _expanded(text))
+        parts.setdefault(part, _NESTED.sub(lambda call: f"({spec_sql(call[1])})", _expanded(text)))
 
     include(name)
     definitions = ",\n".join(f"{part} AS (\n{text})" for part, text in parts.items())

@@ -3,15 +3,14 @@
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.cluster.scratch import output_folder, workspace
+from orderloom.cluster.scratch import output_folder
 from orderloom.defaults import RUN_TIME
 from orderloom.ledger.state import StoredLedger
 from orderloom.profiles import US
 from orderloom.sources.archive import Archive, RunReport
-from orderloom.sources.indexed import write_indexed_copy
 from orderloom.sources.store import read_store
 from orderloom.streaming.batches import drain
-from orderloom.streaming.export import export_announced_orders
+from orderloom.streaming.export import export_announced_orders, through_replica
 from orderloom.streaming.replay import deliveries
 
 
@@ -32,16 +31,13 @@ def stream_ledger_restart(spark: SparkSession, source: str) -> DataFrame:
             stopped_runs.append(report.run)
             raise PlannedStop(report.run)
 
-    with workspace(spark) as work:
-        indexed = write_indexed_copy(store, work.folder)
-        for (changes,) in deliveries(store, ["order_changes"], archive.folder / "inbox"):
-            writer = export_announced_orders(
-                changes, lambda: indexed, archive, stop_once, lambda: RUN_TIME
-            )
-            try:
-                drain(writer)
-            except StreamingQueryException as error:
-                if PlannedStop.__name__ not in str(error):
-                    raise
-                drain(writer)
+    shop = through_replica(lambda: store, archive)
+    for (changes,) in deliveries(store, ["order_changes"], archive.folder / "inbox"):
+        writer = export_announced_orders(changes, shop, archive, stop_once, lambda: RUN_TIME)
+        try:
+            drain(writer)
+        except StreamingQueryException as error:
+            if PlannedStop.__name__ not in str(error):
+                raise
+            drain(writer)
     return StoredLedger(archive, store).current()

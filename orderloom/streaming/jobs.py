@@ -5,19 +5,19 @@ progress for the next.
 """
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.cluster.scratch import output_folder, workspace
+from orderloom.cluster.scratch import output_folder
 from orderloom.defaults import RUN_TIME
 from orderloom.export.summaries import records_per_order
 from orderloom.profiles import US, StoreProfile
 from orderloom.sources.archive import Archive
-from orderloom.sources.indexed import write_indexed_copy
 from orderloom.sources.store import read_store
 from orderloom.streaming import aggregates
 from orderloom.streaming.batches import drain
-from orderloom.streaming.export import export_announced_orders
+from orderloom.streaming.export import export_announced_orders, through_replica
 from orderloom.streaming.replay import deliveries
 from orderloom.streaming.stalled import stalled_table, track_stalled_orders
 from orderloom.streaming.subscriptions import counter_table, track_subscriptions
@@ -32,13 +32,9 @@ def stream_export(
 ) -> DataFrame:
     """Export each announced order once, and count its records in the published feeds."""
     store, archive = read_store(spark, source), Archive(output_folder(spark, output), profile)
-    with workspace(spark) as work:
-        indexed = write_indexed_copy(store, work.folder)
-        for (changes,) in deliveries(store, ["order_changes"], archive.folder / "inbox"):
-            writer = export_announced_orders(
-                changes, lambda: indexed, archive, clock=lambda: run_time
-            )
-            drain(writer)
+    shop = through_replica(partial(read_store, spark, source), archive)
+    for (changes,) in deliveries(store, ["order_changes"], archive.folder / "inbox"):
+        drain(export_announced_orders(changes, shop, archive, clock=lambda: run_time))
     return records_per_order(archive, archive.published_runs())
 
 

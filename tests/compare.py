@@ -21,10 +21,15 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
 
 def expected(source: str, spec: str) -> list[dict]:
     """The rows of the named SQL statement over a folder of shop tables."""
+    return rows_by_sql(source, spec_sql(spec))
+
+
+def rows_by_sql(source: str, sql: str) -> list[dict]:
+    """The rows of a query over a folder of shop tables."""
     with duckdb.connect() as duck:
         for table in SCHEMAS:
             duck.read_parquet(table_path(source, table)).create_view(table)
-        result = duck.execute(spec_sql(spec))
+        result = duck.execute(sql)
         names = [column[0] for column in result.description]
         return [dict(zip(names, row, strict=True)) for row in result.fetchall()]
 

@@ -64,6 +64,7 @@ def odd_shop(seed: int = 1) -> Shop:
     _add_items(shop, random)
     _add_ledger_and_logs(shop, random)
     _add_burst_of_like_orders(shop, random)
+    _add_departed_customer(shop)
     for rows in shop.rows.values():
         random.shuffle(rows)
     return shop
@@ -158,3 +159,11 @@ def _add_burst_of_like_orders(shop: Shop, random: Random) -> None:
         shop.order(order_id, date=time, _billing_email=email, _order_total=total)
         for number, product in enumerate([1, 2, 4, 6, 7, 8]):
             shop.line(order_id * 100 + number, order_id, product, variation="")
+
+
+def _add_departed_customer(shop: Shop) -> None:
+    """An account that is gone, whose mailbox the guest of the like orders uses too."""
+    names = {"_billing_company": TEXTS[-1], "_Billing_Fax": "1", "_billing_State": "ON"}
+    shop.order(2100, _customer_user="99", _billing_email="A@X.test ", _shipping_city="", **names)
+    shop.add("postmeta", 2100, "_billing_company", '","')
+    shop.line(210_000, 2100, 1)

@@ -38,6 +38,16 @@ class Shop:
         """Append a row with the table's next id."""
         self.rows[table].append((len(self.rows[table]) + 1, *values))
 
+    def set(self, table, row_id, **values):
+        """Give the rows with this first column new values."""
+        for number, row in enumerate(self.rows[table]):
+            if row[0] == row_id:
+                cells = dict(zip(column_types(table), row, strict=True)) | values
+                self.rows[table][number] = tuple(cells.values())
+
+    def remove(self, table, row_id):
+        self.rows[table] = [row for row in self.rows[table] if row[0] != row_id]
+
     def post(self, post_id, kind, status="publish", date=ORDER_TIME, parent=0, **meta):
         self.rows["posts"].append((post_id, date, status, kind, parent))
         for key, value in meta.items():
@@ -114,3 +124,17 @@ def small_shop() -> Shop:
     shop.add("referrals", "102", "other", "9.00", 1)
     shop.record(104, "regular")
     return shop
+
+
+def long_shop(orders: int, pending: int = 0) -> Shop:
+    """Orders from 1000 on, each with a customer and a product of its own. The last are pending."""
+    shop = stocked_shop()
+    for n in range(1000, 1000 + orders):
+        shop.order(n, _customer_user=str(n), _order_total="30")
+        shop.add("usermeta", n, "wpxa_capabilities", RETAIL_ROLE)
+        shop.add("referrals", str(n), "woocommerce", "1", 1)
+        shop.post(n + 10**6, "product", _sku=f"SK:{n}")
+        shop.line(n, n, n + 10**6)
+        if n < 1000 + orders - pending:
+            shop.record(n, "regular")
+    return shop

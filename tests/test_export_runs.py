@@ -17,6 +17,7 @@ from orderloom.sources.archive import Archive
 from orderloom.sources.journal import ConcurrentWriteError
 from orderloom.sources.store import read_store
 from tests.compare import tuples
+from tests.costs import files_in
 from tests.shop import small_shop, stocked_shop
 
 MORNING = datetime(2025, 1, 1, 6)
@@ -54,10 +55,6 @@ def published(archive):
     return tuples(records_per_order(archive, archive.published_runs()))
 
 
-def files_in(folder: Location):
-    return {file: file.read_bytes() for file in Path(folder.path).rglob("*") if file.is_file()}
-
-
 def fail(*_):
     raise OSError("made to fail")
 
@@ -65,12 +62,12 @@ def fail(*_):
 def test_a_run_exports_once(store, archive):
     report = run_export(US, store, archive.output.path, MORNING)
     assert (report.run, report.records_found, report.lines_pending) == ("250101-06-00-00", 8, 6)
-    files = files_in(archive.folder)
+    files = files_in(archive.folder.path)
 
     assert run_export(US, store, archive.output.path, MORNING) == report
-    assert files_in(archive.folder) == files
+    assert files_in(archive.folder.path) == files
     assert not run_export(US, store, archive.output.path, NOON).went_ahead
-    assert files_in(archive.folder) == files
+    assert files_in(archive.folder.path) == files
     assert published(archive) == PUBLISHED
     assert ledger_rows(archive, store) == LEDGER_AFTER
 
@@ -107,15 +104,13 @@ def test_a_failed_step_fails_the_run_and_a_restart_completes_it(store, archive,
     assert ledger_rows(archive, store) == LEDGER_AFTER
 
 
-def test_a_later_run_first_finishes_a_half_published_one(store, archive, monkeypatch, tmp_path):
+def test_a_later_run_first_finishes_an_unpublished_one(store, archive, monkeypatch, tmp_path):
     move = Location.move_to
     with monkeypatch.context() as patch, pytest.raises(OSError, match="made to fail"):
-        patch.setattr(
-            Location, "move_to", lambda a, b: fail() if "feed=payments" in b.path else move(a, b)
-        )
+        patch.setattr(Location, "move_to", lambda a, b: fail() if "/run=" in b.path else move(a, b))
         run_export(US, store, archive.output.path, MORNING)
-    assert len(list(Path(archive.folder.path).rglob("*.csv"))) == 2
-    assert archive.published_runs() == []
+    assert len(list(Path(archive.folder.path, "work").rglob("*.csv"))) == 3
+    assert archive.published_runs() == [] and not (archive.folder / "feeds").exists()
 
     shop = small_shop()
     shop.order(106)
@@ -144,14 +139,14 @@ def test_a_run_that_is_overtaken_publishes_nothing(store, archive, monkeypatch):
 
 def test_a_repeated_backfill_leaves_each_record_once(spark, sources, archive):
     first = tuples(jobs.export_backfill(spark, sources["small"], archive.output.path))
-    files = files_in(archive.folder)
+    files = files_in(archive.folder.path)
     assert first == [
         ("2024-03", "merchant", 6, 3),
         ("2024-03", "payments", 3, 3),
         ("2024-03", "warehouse", 8, 3),
     ]
     assert tuples(jobs.export_backfill(spark, sources["small"], archive.output.path)) == first
-    assert files_in(archive.folder) == files
+    assert files_in(archive.folder.path) == files
     assert not archive.ledger_folder.exists()
 
 

@@ -12,7 +12,7 @@ from orderloom.export import jobs
 from orderloom.export.extracts import pending_feeds, write_edition
 from orderloom.plans.jobs import adjacent_row_flags
 from orderloom.profiles import CA, US
-from orderloom.sources.feed_files import header_text, read_feed, read_records
+from orderloom.sources.feed_files import header_text, parse_feed, read_feed, read_records
 from orderloom.sources.store import read_store
 from tests.compare import assert_same_rows, expected, records, tuples
 from tests.shop import stocked_shop
@@ -192,6 +192,6 @@ def test_a_damaged_file_fails_the_read(spark, tmp_path, old, new):
     text = header_text(layout) + "\r\n" + ",".join(['"x"'] * len(layout)) + "\r\n"
     (tmp_path / "feed=merchant").mkdir()
     (tmp_path / "feed=merchant" / "part.csv").write_bytes(text.replace(old, new).encode())
-    rows = read_feed(Location(spark, str(tmp_path)), ["feed=merchant"], layout)
+    rows = parse_feed([Location(spark, str(tmp_path))], layout, ["feed"])
     with pytest.raises(Py4JJavaError, match="does not conform|MALFORMED"):
         rows.select("invoice_no").collect()

@@ -15,7 +15,8 @@ from orderloom.ledger.jobs import subscription_reopen_due
 from orderloom.plans.jobs import pending_lines
 from orderloom.profiles import US
 from orderloom.sources.archive import Archive, read_current_store, run_stamp
-from tests.compare import tuples
+from tests.compare import expected, tuples
+from tests.costs import files_in
 from tests.shop import ORDER_TIME, small_shop, stocked_shop
 
 JANUARY, FEBRUARY, MARCH = (datetime(2025, month, 2, 6) for month in (1, 2, 3))
@@ -26,10 +27,6 @@ def archive(tmp_path):
     return str(tmp_path / "archive")
 
 
-def files_in(folder, pattern="*"):
-    return {file: file.read_bytes() for file in Path(folder).rglob(pattern) if file.is_file()}
-
-
 def subscriptions_shop():
     """Order 1 is reopened with one paid month to go, 2 is new, 3 is reopened but unpaid."""
     shop = stocked_shop()
@@ -159,3 +156,17 @@ def test_lost_lines_are_caught_up_once(spark, tmp_path, archive):
         ("000002", "8"),
     ]
     assert not Path(archive, "store=US").exists()
+
+
+def test_what_runs_have_recorded_in_the_shops_ledger_is_not_caught_up(spark, tmp_path):
+    shop = stocked_shop()
+    for item_id, order_id in enumerate([1, 1, 2, 2, 2]):
+        shop.line(item_id, order_id, 501)
+    shop.order(1)
+    shop.order(2)
+    shop.record(1, "regular")
+    committed = expected(shop.write(tmp_path / "before"), "ledger_commit")
+    shop.rows["ledger"] = [tuple(row.values()) for row in committed]
+    assert len(committed) == 2
+    caught_up = jobs.export_catch_up(spark, shop.write(tmp_path / "after"))
+    assert tuples(caught_up, "order_id", "late_lines") == [(1, 1)]

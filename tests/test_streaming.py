@@ -11,19 +11,21 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from orderloom.cluster.locations import Location
+from orderloom.export.jobs import recall_export
 from orderloom.export.run import run_export
 from orderloom.export.summaries import published_invoices
 from orderloom.profiles import US
+from orderloom.sources import ranged
 from orderloom.sources.archive import Archive
-from orderloom.sources.indexed import write_indexed_copy
 from orderloom.sources.store import read_store
 from orderloom.streaming import aggregates, jobs
 from orderloom.streaming.batches import drain, read_stream
-from orderloom.streaming.export import STREAM_RULES, export_announced_orders
+from orderloom.streaming.export import STREAM_RULES, export_announced_orders, through_replica
 from orderloom.streaming.replay import deliveries
 from orderloom.streaming.stalled import stalled_table, track_stalled_orders
 from orderloom.streaming.subscriptions import counter_table, track_subscriptions
 from tests.compare import assert_same_rows, expected, records, tuples
+from tests.costs import cost_of
 from tests.shop import RETAIL_ROLE, stocked_shop, write_table
 
 PROCESSING = "wc-processing"
@@ -157,18 +159,61 @@ def test_an_order_leaves_once_and_an_unpaid_one_when_it_is_paid(spark, tmp_path,
     ]
 
 
-def rows_read(spark, action) -> int:
-    """How many rows the scans of an action deliver, by Spark's own task metrics."""
-    context = spark.sparkContext._jsc.sc()
-    first = context.dagScheduler().nextStageId()
-    action()
-    context.listenerBus().waitUntilEmpty()
-    numbers = range(first, context.dagScheduler().nextStageId())
-    stages = filter(spark.sparkContext.statusTracker().getStageInfo, numbers)
-    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+def test_a_new_order_leaves_once_and_again_after_a_recall(spark, tmp_path, folder, deliver):
+    shop, source, archive = stocked_shop(), str(tmp_path / "shop"), Archive(folder, US)
+    open_store = through_replica(partial(read_store, spark, source), archive)
 
+    def announce(*added):
+        for order_id in added:
+            shop.order(order_id)
+            shop.line(order_id, order_id, 502, 602)
+            shop.write(tmp_path / "shop")
+        changes = deliver("order_changes", *[(n, n, day(0), None) for n in (1, 2)])
+        drain(export_announced_orders(changes, open_store, archive))
+
+    announce(1)
+    announce(2)
+    recall_export(spark, source, folder.path, "batch-00000001")
+    announce()
+    invoices = published_invoices(archive, archive.published_runs()).where("feed = 'payments'")
+    assert tuples(invoices, "run", "invoice_no") == [
+        ("batch-00000000", "WUS-1"),
+        ("batch-00000001", "WUS-2"),
+        ("batch-00000002", "WUS-2"),
+    ]
+    assert tuples(archive.ledger.read(), "order_id", "processed_qty") == [(1, 1), (2, 1)]
+
+
+def test_a_hot_orders_batch_costs_what_its_new_shipments_do(spark, sources, tmp_path):
+    ledger = read_store(spark, sources["small"]).ledger
+
+    def cost_of_batch(history):
+        folder = Location(spark, str(tmp_path / str(history)))
+
+        def after(name, *rows):
+            table = "subscription_shipments"
+            write_table(table, rows, Path(folder.path, table, f"{name}.parquet"))
+            drain(track_subscriptions(read_stream(folder, table), ledger, folder))
+            return tuples(counter_table(folder).read())
+
+        after("history", *[(n, 700, day(n), "A/5m+1") for n in range(history)])
+        # A repeat, a new shipment, and a late one that comes first and sells other terms.
+        news = [(n, 700, day(n), "A/5m+1") for n in (history - 1, history)]
+        cost = cost_of(spark, partial(after, "news", *news, (history + 1, 700, day(-1), "A/3m")))
+        # A late shipment with a longer term falls on just its month, far beyond the saved head.
+        longer = after("longer", (history + 2, 700, day(46.5), "A/50m+7"))
+        assert longer == [(700, 3, history + 11, 46 - history, history + 3)]
+        return cost
+
+    short, long = cost_of_batch(2048), cost_of_batch(20_480)
+    assert long.rows_read < 1.5 * short.rows_read, (short, long)
+    assert long.rows_shuffled < 1.5 * short.rows_shuffled < 1000, (short, long)
+
+
+def test_a_batch_reads_no_more_after_ten_times_the_history(spark, tmp_path, monkeypatch):
+    # Even the short history then spans several ranges of each table.
+    monkeypatch.setattr(ranged, "MIN_FILE_ROWS", 1024)
 
-def test_a_batch_reads_no_more_after_ten_times_the_history(spark, tmp_path):
     def cost_of_batch(orders):
         shop, folder = stocked_shop(), Location(spark, str(tmp_path / str(orders)))
         shop.order(700)
@@ -184,7 +229,7 @@ def test_a_batch_reads_no_more_after_ten_times_the_history(spark, tmp_path):
             shop.add("order_changes", n, day(0), "wc-completed")
             shop.add("subscription_shipments", n, day(0), "A/5m+1")
         store = read_store(spark, shop.write(tmp_path / str(orders)))
-        indexed, inbox = write_indexed_copy(store, folder / "indexed"), folder / "inbox"
+        open_store, inbox = through_replica(lambda: store, Archive(folder, US)), folder / "inbox"
         batch = [700, *range(990 + orders, 1000 + orders)]
 
         def deliver(table, name, rows):
@@ -200,18 +245,19 @@ def test_a_batch_reads_no_more_after_ten_times_the_history(spark, tmp_path):
 
         def export():
             named = spark.createDataFrame([(n,) for n in batch], "order_id bigint")
-            report = run_export(US, indexed, folder.path, day(0), STREAM_RULES, orders=named)
+            report = run_export(US, open_store(), folder.path, day(0), STREAM_RULES, orders=named)
             assert report.lines_pending == len(batch)
 
-        Archive(folder, US).ledger.replace(indexed.ledger, "history")
+        Archive(folder, US).ledger.replace(open_store().ledger, "history")
         stalled("history", shop.rows["order_changes"])
         counters("history", shop.rows["subscription_shipments"])
         news = [(10**6 + n, n, day(1), PROCESSING) for n in batch]
         actions = [export, partial(stalled, "news", news), partial(counters, "news", news)]
-        return [rows_read(spark, action) for action in actions]
+        return [cost_of(spark, action) for action in actions]
 
     costs = list(zip(cost_of_batch(4096), cost_of_batch(40_960), strict=True))
-    assert all(long < 1.5 * short for short, long in costs), costs
+    assert all(long.rows_read < 1.5 * short.rows_read for short, long in costs), costs
+    assert all(long.files <= 1.5 * short.files for short, long in costs), costs
 
 
 @pytest.mark.parametrize(
