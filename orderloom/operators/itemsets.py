@@ -6,6 +6,10 @@ limit, so a few large baskets that overlap would make it list exponentially many
 An ordinary basket is a short array, and lists its own sets. A wide one is never gathered. Its pairs
 are formed in tiles that spread over the cluster. Beyond pairs it is only searched, for the sets
 whose subsets have all proved frequent.
+
+A few vast baskets, such as a standing order for the whole catalogue, form no pairs at all. No pair
+is frequent through the ``min_count - 1`` widest baskets of its items alone, so each item is set
+aside in those, and they are only searched for the pairs that other baskets have shown.
 """
 
 from functools import reduce
@@ -16,6 +20,7 @@ from pyspark.sql import functions as F
 
 from orderloom.cluster.scratch import stage
 from orderloom.operators.joins import rows_with_keys, splittable_join
+from orderloom.operators.sequences import SlicedWindow
 
 # A basket with more frequent items than this is wide.
 ORDINARY_WIDTH = 32
@@ -41,7 +46,7 @@ def frequent_sets(contents: DataFrame, min_count: int, max_size: int) -> DataFra
     ordinary = marked.where(F.isnull("parts")).groupBy("basket").agg(gathered)
     listed = _extended(stage(ordinary.where(F.size("rest") > 1).select("rest")), "item_1")
 
-    levels, searched = [], wide_pairs(wide)
+    levels, searched = [], _pairs_that_matter(wide, _extended(listed, "item_2"), min_count)
     for size in range(2, max_size + 1):
         members = [f"item_{place + 1}" for place in range(size)]
         if levels:
@@ -71,6 +76,36 @@ def wide_pairs(wide: DataFrame) -> DataFrame:
     return pairs.where(F.col("item_1") < F.col("item_2")).drop("row", "column")
 
 
+def _pairs_that_matter(wide: DataFrame, listed: DataFrame, min_count: int) -> DataFrame:
+    """Of ``wide_pairs``, at least the frequent ones. ``listed`` has those of ordinary baskets.
+
+    In the narrowest basket of a frequent pair neither item is set aside, so it is formed there.
+    """
+    vast = wide.where("parts > 1").withColumn("narrowness", -F.col("parts"))
+    by_width = SlicedWindow(["code"], ["narrowness", "basket"])
+    aside = stage(by_width.first_rows(vast, min_count - 1, "rank").select("basket", "code"))
+    if aside.isEmpty():
+        return wide_pairs(wide)
+    rest = stage(wide.select("basket", "code").join(aside, ["basket", "code"], "left_anti"))
+    parts = rest.groupBy("basket").agg(F.ceil(F.count("*") / PART_ITEMS).alias("parts"))
+    formed = stage(wide_pairs(splittable_join(rest, parts, ["basket"])))
+
+    pair, spare = ["item_1", "item_2"], aside.groupBy("code").count()
+    counts = listed.select(*pair).union(formed.select(*pair)).groupBy(*pair).count()
+    for item in pair:
+        counts = splittable_join(counts, spare.toDF(item, "spare"), [item], "left")
+        counts = counts.withColumn("count", F.col("count") + F.zeroifnull("spare")).drop("spare")
+    hopeful = stage(counts.where(F.col("count") >= min_count).select(*pair))
+
+    def sought(item: str, other: str, others: DataFrame) -> DataFrame:
+        trials = splittable_join(hopeful, aside.toDF("basket", item), [item])
+        holds = others.select("basket", F.col("code").alias(other))
+        return rows_with_keys(trials, holds, ["basket", other])
+
+    found = sought("item_1", "item_2", wide).union(sought("item_2", "item_1", rest))
+    return formed.unionByName(stage(found))
+
+
 def _extended(listed: DataFrame, member: str) -> DataFrame:
     """Each set with one more of the items that follow it in its basket."""
     grown = listed.select("*", F.posexplode("rest").alias("index", member))

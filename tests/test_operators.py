@@ -167,7 +167,8 @@ def test_components_of_long_chains_a_star_and_loops(spark):
 
 
 @pytest.mark.parametrize("wide_baskets", [0, 3, 6])
-def test_frequent_sets_equal_counting_every_subset(spark, wide_baskets):
+def test_frequent_sets_equal_counting_every_subset(spark, monkeypatch, wide_baskets):
+    monkeypatch.setattr(itemsets, "PART_ITEMS", ORDINARY_WIDTH + 1)
     random, stock, min_count = Random(wide_baskets), range(ORDINARY_WIDTH + 10), 4
     weights = [1 / (item + 5) for item in stock]
     baskets = [set(random.choices(stock, weights, k=random.randint(1, 7))) for _ in range(400)]
@@ -190,6 +191,14 @@ def test_many_baskets_of_thousands_of_frequent_items(spark):
     assert tuples(found) == [([-3, -2], 5), ([-3, -2, -1], 5), ([-3, -1], 5), ([-2, -1], 5)]
 
 
+def test_one_vast_basket_forms_no_pairs(spark, monkeypatch):
+    formed = counted_results(monkeypatch, itemsets, "wide_pairs")
+    # Every item is in basket 0 and in two of its own. Items 1 and 2 share theirs.
+    baskets = "explode(array(0, greatest(id, 2), -greatest(id, 2))) AS basket"
+    found = frequent_sets(spark.range(1, 50_001).selectExpr(baskets, "id AS item"), 3, 4)
+    assert tuples(found) == [([1, 2], 3)] and formed == [0]
+
+
 def test_the_pairs_of_one_wide_basket_are_spread(spark, spark_settings):
     spark_settings({"spark.sql.adaptive.coalescePartitions.enabled": "true"})
     basket = spark.range(0, 3000, 1, 1).selectExpr("id % 1 AS basket", "id AS code", "12L AS parts")
