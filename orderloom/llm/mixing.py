@@ -6,6 +6,7 @@ part of the budget in passes, or epochs. An epoch reads the source's blocks in a
 order, and the documents of each block in one too, so no task ever orders a whole source.
 """
 
+import logging
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -19,10 +20,14 @@ from orderloom.functions.text import quoted
 from orderloom.llm.corpus import one_row_per_id
 from orderloom.operators.joins import id_stripe, striped_join
 
+log = logging.getLogger(__name__)
+
 # A block holds about this many documents, and a shelf this many blocks.
 BLOCK_DOCUMENTS = 128
 SHELF_BLOCKS = 16_384
 BISECTION_STEPS = 50
+# A source is minor below this part of the size that the source of a typical token has.
+MINOR_SOURCE = 0.05
 
 
 @dataclass(frozen=True)
@@ -33,18 +38,24 @@ class MixTarget:
     ``entropy`` times that of equal weights, but never so far that a source would be read more than
     ``max_epochs`` times. A natural mix that is already even enough is kept.
 
-    A ``budget`` of None is the largest at which the flattened mix stays within ``max_epochs``. The
-    smallest source is then read that often, and so are all others if the natural mix is kept.
+    A ``budget`` of None is found by water-filling. Sources up to some size are used up: they are
+    read ``max_epochs`` times. Larger ones are thinned to their flattened weight. Minor sources are
+    always used up, and count for the entropy only as one pool, if at all. So a stray source costs
+    the others nothing. The level is raised, at the price of some entropy, until at least
+    ``min_share`` of what could be drawn is.
     """
 
     budget: float | None = 1.0
     entropy: float = 0.98
     max_epochs: float = 4.0
+    min_share: float = 0.5
 
     def __post_init__(self) -> None:
         budget = self.max_epochs if self.budget is None else self.budget
-        if not (0 < budget <= self.max_epochs and 0 <= self.entropy <= 1):
-            raise ValueError("budget must be positive and within max_epochs, entropy from 0 to 1")
+        if not 0 < budget <= self.max_epochs:
+            raise ValueError("budget must be positive and within max_epochs")
+        if not (0 <= self.entropy <= 1 and 0 <= self.min_share <= 1):
+            raise ValueError("entropy and min_share must be from 0 to 1")
 
 
 def word_count(text: Column | str) -> Column:
@@ -63,7 +74,8 @@ def mix_sources(
 
     ``tokens`` counts a row's tokens, by default as the words of ``text``. Documents without tokens
     are never drawn. Null is a source like any other. Rows without an id are left out, rows that
-    share one count as one with their greatest text, and other columns are ignored.
+    share one count as one with their greatest text, and other columns are ignored. A very long text
+    is drawn whole or not at all, and an empty table gives no draws.
     """
     tokens = word_count("text") if tokens is None else tokens
     counted = one_row_per_id(docs).select(
@@ -107,14 +119,39 @@ def source_quotas(sizes: DataFrame, target: MixTarget) -> DataFrame:
     )
     census = sources.groupBy("total").count().toArrow().sort_by("total")
     totals, counts = (column.to_numpy().astype(float) for column in census.columns)
-    exponent = fit_exponent(totals, counts, target)
-    weight = F.pow("total", exponent) / float(counts @ totals**exponent)
+    if not len(totals):
+        return sources.withColumns({"weight": F.lit(0.0), "quota": F.lit(0.0)})
     if target.budget is None:
-        excess = F.col("total") / float(totals.min(initial=math.inf))
-        quota = target.max_epochs * F.col("total") * F.pow(excess, exponent - 1)
+        exponent, level = fit_level(totals, counts, target)
+        quotas = target.max_epochs * _filled(totals, exponent, level)
+        thinning = F.pow(F.greatest(F.col("total") / level, F.lit(1.0)), exponent - 1)
+        quota = target.max_epochs * F.col("total") * thinning
     else:
-        quota = weight * (target.budget * float(counts @ totals))
-    return sources.withColumns({"weight": weight, "quota": quota})
+        exponent = fit_exponent(totals, counts, target)
+        scale = float(target.budget * (counts @ totals) / (counts @ totals**exponent))
+        quotas, quota = scale * totals**exponent, scale * F.pow("total", exponent)
+    budget = float(counts @ quotas)
+    figures = (budget / (counts @ totals), exponent, _entropy(quotas, counts), np.log(counts.sum()))
+    log.info("drawing %.2f times the tokens at exponent %.2f, entropy %.3f of %.3f", *figures)
+    return sources.withColumns({"weight": quota / budget, "quota": quota})
+
+
+def fit_level(totals: np.ndarray, counts: np.ndarray, target: MixTarget) -> tuple[float, float]:
+    """The exponent, and the size up to which a source is used up, when there is no set budget."""
+    tokens = counts * totals
+    least = MINOR_SOURCE * math.exp(np.average(np.log(totals), weights=tokens))
+    sizes, numbers = totals[totals >= least], counts[totals >= least]
+    if least <= (pool := tokens[totals < least].sum()) < sizes.min():
+        sizes, numbers = np.append(sizes, pool), np.append(numbers, 1)
+    exponent = fit_exponent(sizes, numbers, target)
+
+    def level(rise: float) -> float:
+        return float(sizes.min() * (sizes.max() / sizes.min()) ** rise)
+
+    def draws_enough(rise: float) -> bool:
+        return counts @ _filled(totals, exponent, level(rise)) >= target.min_share * tokens.sum()
+
+    return exponent, level(_bisected(draws_enough))
 
 
 def fit_exponent(totals: np.ndarray, counts: np.ndarray, target: MixTarget) -> float:
@@ -129,18 +166,26 @@ def fit_exponent(totals: np.ndarray, counts: np.ndarray, target: MixTarget) -> f
         return totals**exponent / (counts @ totals**exponent)
 
     def is_too_uneven(exponent: float) -> bool:
-        entropy = -counts @ (weights(exponent) * np.log(weights(exponent)))
-        return entropy < target.entropy * math.log(counts.sum())
+        return _entropy(totals**exponent, counts) < target.entropy * math.log(counts.sum())
 
     def is_within_epochs(exponent: float) -> bool:
         quotas = weights(exponent) * target.budget * (counts @ totals)
         return (quotas / totals).max() <= target.max_epochs
 
-    exponent = _least_exponent(is_too_uneven)
-    return exponent if target.budget is None else max(exponent, _least_exponent(is_within_epochs))
+    exponent = _bisected(is_too_uneven)
+    return exponent if target.budget is None else max(exponent, _bisected(is_within_epochs))
+
+
+def _filled(totals: np.ndarray, exponent: float, level: float) -> np.ndarray:
+    return totals * np.maximum(totals / level, 1) ** (exponent - 1)
+
+
+def _entropy(sizes: np.ndarray, counts: np.ndarray) -> float:
+    weights = sizes / (counts @ sizes)
+    return -counts @ (weights * np.log(weights))
 
 
-def _least_exponent(holds: Callable[[float], bool]) -> float:
+def _bisected(holds: Callable[[float], bool]) -> float:
     """Bisect for where between 0 and 1 a condition starts to hold; 1 if it never does."""
     low, high = 0.0, 1.0
     for _ in range(BISECTION_STEPS):

@@ -50,7 +50,7 @@ def test_each_stage_removes_its_cases_and_nothing_else(spark, tmp_path):
     assert kept["sharding"] == kept["mixing"]
 
 
-@pytest.mark.parametrize("sizes", [(30,), (18, 20, 22)], ids=str)
+@pytest.mark.parametrize("sizes", [(30,), (18, 20, 22), (90, 100, 1, 1)], ids=str)
 def test_a_mix_that_is_even_enough_loses_nothing(spark, tmp_path, sizes):
     random = Random(2)
     sources = [f"source{n}" for n, size in enumerate(sizes) for _ in range(size)]
@@ -59,6 +59,12 @@ def test_a_mix_that_is_even_enough_loses_nothing(spark, tmp_path, sizes):
     assert tuples(mixed) == rows
 
 
+def test_a_very_long_text_passes_all_stages_whole(spark, tmp_path):
+    text = prose(Random(3), 150_000)
+    write_tables(spark, tmp_path, [(1, text, None), (2, text, None)], [], [(0, "some other words")])
+    assert tuples(corpus_pipeline.run(spark, str(tmp_path)), "doc_id", "text") == [(1, text)]
+
+
 def test_empty_tables(spark, tmp_path):
     write_tables(spark, tmp_path, [], [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
