@@ -20,7 +20,9 @@ def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:
     of the page's own style sheets hides are left out. Linked sheets are not fetched, and nothing is
     judged to be boilerplate.
 
-    Markup is never rejected, and each page is read whole. A null page gives two empty texts.
+    Markup is never rejected, and each page is read whole, however long or deep. Only padding is
+    bounded: a table that would be nearly all blanks keeps its cells unaligned, and indentation
+    stops growing at 256 columns. A null page gives two empty texts, and an empty table no rows.
     Repeated rows stay, and columns named ``title`` or ``text`` are replaced. Nothing is shuffled.
     """
     fields = pa.struct({"title": pa.string(), "text": pa.string()})

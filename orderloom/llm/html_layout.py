@@ -4,9 +4,8 @@ import re
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate
 
-from orderloom.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, VERBATIM, Element
+from orderloom.llm.html_tree import BLOCKS, HEADINGS, LISTS, VERBATIM, Element
 
 # Blocks with an empty line above and below. Others only begin and end a line.
 SPACED = HEADINGS | LISTS | VERBATIM | {"blockquote", "dl", "figure", "hr", "p", "table"}
@@ -14,39 +13,51 @@ LINES = BLOCKS | {"caption", "option"}
 INDENTS = {"blockquote": "  ", "dd": "  "}
 BULLET = "* "
 COLUMN_GAP = 2
-# A longer cell is shown whole but does not widen its column, which would pad every other row.
-MAX_COLUMN_WIDTH = 80
-# The most columns that one cell is taken to span.
-MAX_COLSPAN = 64
+# Values of the style property display that begin no line.
+IN_LINE = ("inline", "contents", "ruby", "table-cell")
+# Padding alone could make a text grow with the square of its page, so these two bound it. Neither
+# costs any text. A table is set unaligned if it needs more blanks than this per character or cell.
+MAX_PADDING = 64
+# Blocks that are nested further are indented no further.
+MAX_INDENT = 256
+
+# Work that yields the work to be done before it goes on, in the place of calling it.
+Steps = Iterator["Steps"]
 
 _SPACES = re.compile(r"[ \t\n\f]{2,}|[\t\n\f]")
 _INTEGER = re.compile(r"\s*(-?[0-9]{1,9})")
 
 
 def lay_out(root: Element) -> list[str]:
-    """The lines of an element's content."""
+    """The lines of an element's content, however deeply it is nested."""
     page = _Page()
-    page.add_all(root)
+    stack = [page.add_all(root)]
+    while stack:
+        if inner := next(stack[-1], None):
+            stack.append(inner)
+        else:
+            stack.pop()
     page.end_line()
     return page.lines
 
 
 class _Page:
-    """Lines so far, and the one being written."""
+    """Lines so far, and the one being written. That of a table cell has no empty lines."""
 
-    def __init__(self) -> None:
+    def __init__(self, is_cell: bool = False) -> None:
+        self.is_cell = is_cell
         self.lines: list[str] = []
         self.pieces: list[str] = []
         # Empty lines owed before the next text, and what its line and later ones begin with.
         self.gap = 0
         self.lead = self.indent = ""
-        # For each open list, the next item's number; None if it has bullets.
-        self.numbers: list[int | None] = []
+        # For each open list, the next item's number and the step; None if it has bullets.
+        self.numbers: list[tuple[int, int] | None] = []
 
-    def add_all(self, parent: Element) -> None:
+    def add_all(self, parent: Element) -> Steps:
         for child in parent.children:
             if not isinstance(child, str):
-                self.add(child)
+                yield self.add(child)
             elif parent.preformatted:
                 self.add_verbatim(child)
             else:
@@ -67,24 +78,29 @@ class _Page:
             if line:
                 self.pieces.append(line)
 
-    def add(self, element: Element) -> None:
+    def add(self, element: Element) -> Steps:
         tag, display = element.tag, element.display
         if tag == "br":
             self.break_line()
-        elif tag != "table" and (display.startswith("inline") if display else tag not in LINES):
-            self.add_all(element)
+        elif tag != "table" and (display.startswith(IN_LINE) if display else tag not in LINES):
+            margin = " " if display == "table-cell" else ""
+            self.add_words(margin)
+            yield from self.add_all(element)
+            self.add_words(margin)
         else:
             gap = int(tag in SPACED and not (tag in LISTS and self.numbers))
             self.end_line(gap)
-            self.add_block(element)
+            yield from self.add_block(element)
             self.end_line(gap)
 
-    def add_block(self, element: Element) -> None:
+    def add_block(self, element: Element) -> Steps:
         if element.tag == "table":
-            self.add_table(element)
+            yield from self.add_table(element)
         elif element.tag in LISTS:
-            self.numbers.append(_integer(element, "start", 1) if element.tag == "ol" else None)
-            self.add_all(element)
+            first, step = (len(element.parts), -1) if "reversed" in element.attributes else (1, 1)
+            numbering = (_integer(element, "start", first), step)
+            self.numbers.append(numbering if element.tag == "ol" else None)
+            yield from self.add_all(element)
             self.numbers.pop()
         else:
             if element.tag == "pre" and element.children and isinstance(element.children[0], str):
@@ -92,26 +108,36 @@ class _Page:
             is_item = element.tag == "li"
             marker = self.next_marker(element) if is_item else INDENTS.get(element.tag, "")
             lead, indent, written = self.lead, self.indent, len(self.lines)
-            self.lead, self.indent = lead + marker, indent + " " * len(marker)
-            self.add_all(element)
+            self.lead = lead[:MAX_INDENT] + marker
+            self.indent = indent[:MAX_INDENT] + " " * len(marker)
+            yield from self.add_all(element)
             self.end_line()
             self.lead, self.indent = lead if written == len(self.lines) else indent, indent
 
     def next_marker(self, item: Element) -> str:
         if not self.numbers or self.numbers[-1] is None:
             return BULLET
-        number = _integer(item, "value", self.numbers[-1])
-        self.numbers[-1] = number + 1
+        number, step = self.numbers[-1]
+        number = _integer(item, "value", number)
+        self.numbers[-1] = (number + step, step)
         return f"{number}. "
 
-    def add_table(self, table: Element) -> None:
+    def add_table(self, table: Element) -> Steps:
         """The caption, and whatever else is not in a cell, goes above the rows."""
-        outside = Element("div")
-        rows = [[*_find(row, CELLS, outside)] for row in _find(table, {"tr"}, outside)]
-        self.add(outside)
-        for line in _grid_lines(_placed_cells(rows)):
-            self.pieces.append(line)
+        yield from self.add_all(table)
+        self.end_line()
+        rows = [[] for _ in table.parts]
+        for cells, row in zip(rows, table.parts, strict=True):
+            for cell in row.parts:
+                page = _Page(is_cell=True)
+                yield page.add_all(cell)
+                page.end_line()
+                spans = max(_integer(cell, "colspan", 1), 1), _integer(cell, "rowspan", 1)
+                cells.append(_Cell(page.lines, *spans))
+        if lines := _table_lines(rows):
+            self.pieces.append(lines[0])
             self.end_line()
+            self.lines += [self.indent + line for line in lines[1:]] if self.indent else lines[1:]
 
     def break_line(self) -> None:
         self.gap += not self.pieces
@@ -119,7 +145,7 @@ class _Page:
 
     def end_line(self, gap: int = 0) -> None:
         if line := "".join(self.pieces).replace("\N{NO-BREAK SPACE}", " ").rstrip():
-            if self.lines:
+            if self.lines and not self.is_cell:
                 self.lines += [""] * self.gap
             self.lines.append(self.lead + line)
             self.gap, self.lead = 0, self.indent
@@ -127,11 +153,14 @@ class _Page:
         self.gap = max(self.gap, gap)
 
 
-@dataclass(frozen=True)
+@dataclass(slots=True)
 class _Cell:
-    column: int
-    span: int
+    """A cell over ``span`` columns and ``height`` rows, or all that follow if that is 0."""
+
     lines: list[str]
+    span: int
+    height: int
+    column: int = 0
 
 
 def _integer(element: Element, attribute: str, default: int) -> int:
@@ -139,57 +168,52 @@ def _integer(element: Element, attribute: str, default: int) -> int:
     return int(found[1]) if found else default
 
 
-def _find(parent: Element, tags: set[str], outside: Element) -> Iterator[Element]:
-    """The elements with these tags, also inside wrappers. All else is moved to ``outside``."""
-    for child in parent.children:
-        if isinstance(child, Element) and child.tag in tags:
-            yield child
-        elif isinstance(child, Element) and _wraps(child, tags):
-            yield from _find(child, tags, outside)
-        else:
-            outside.children.append(child)
-
-
-def _wraps(element: Element, tags: set[str]) -> bool:
-    inner = (child for child in element.children if isinstance(child, Element))
-    return element.tag != "table" and any(one.tag in tags or _wraps(one, tags) for one in inner)
-
-
-def _placed_cells(rows: list[list[Element]]) -> list[list[_Cell]]:
-    """Give each cell the first column that no cell of a row above reaches down into."""
-    placed, taken_until = [], {}
-    for number, row in enumerate(rows):
-        placed.append([])
-        column = 0
-        for cell in row:
-            while taken_until.get(column, 0) > number:
-                column += 1
-            span = min(max(_integer(cell, "colspan", 1), 1), MAX_COLSPAN)
-            until = number + (_integer(cell, "rowspan", 1) or len(rows))
-            taken_until |= dict.fromkeys(range(column, column + span), until)
-            placed[-1].append(_Cell(column, span, [line for line in lay_out(cell) if line]))
-            column += span
-    return placed
-
-
-def _grid_lines(rows: list[list[_Cell]]) -> Iterator[str]:
-    cells = sorted((cell for row in rows for cell in row if cell.lines), key=lambda cell: cell.span)
-    widths = [0] * max((cell.column + cell.span for cell in cells), default=0)
-    for cell in cells:
-        needed = min(max(map(_width, cell.lines)), MAX_COLUMN_WIDTH) + COLUMN_GAP
-        end = cell.column + cell.span
-        widths[end - 1] += max(0, needed - sum(widths[cell.column : end]))
-    starts = [0, *accumulate(widths)]
+def _table_lines(rows: list[list[_Cell]]) -> list[str]:
+    """The rows with their cells side by side: aligned, or else just a gap apart."""
+    cells, lines = [cell for row in rows for cell in row], []
+    if all(len(row) < 2 for row in rows) and all(cell.height == 1 for cell in cells):
+        for cell in cells:
+            lines += cell.lines
+        return lines
 
+    characters = sum(len(line) - line.count(" ") for cell in cells for line in cell.lines)
+    starts = _column_starts(rows, MAX_PADDING * (characters + len(cells)))
     for row in rows:
         height = max((len(cell.lines) for cell in row), default=0)
         pieces, ends = [[] for _ in range(height)], [0] * height
         for cell in row:
             for level, line in enumerate(cell.lines):
-                padding = max(starts[cell.column] - ends[level], COLUMN_GAP if ends[level] else 0)
+                least = COLUMN_GAP if pieces[level] else 0
+                padding = max(starts.get(cell.column, 0) - ends[level], least)
                 pieces[level].append(" " * padding + line)
                 ends[level] += padding + _width(line)
-        yield from map("".join, pieces)
+        lines += map("".join, pieces)
+    return lines
+
+
+def _column_starts(rows: list[list[_Cell]], allowance: int) -> dict[int, int]:
+    """Where each column begins; nothing if aligning would take more blanks than the allowance."""
+    reaching, blanks = [], 0
+    for number, row in enumerate(rows):
+        # A cell takes the first column that no cell of a row above reaches down into.
+        reaching = sorted((cell for cell in reaching if cell[2] > number), reverse=True)
+        if (blanks := blanks + len(reaching)) > allowance:
+            return {}
+        ahead, column = reaching.copy(), 0
+        for cell in row:
+            while ahead and ahead[-1][0] <= column:
+                column = max(column, ahead.pop()[1])
+            cell.column, column = column, column + cell.span
+            reaching.append((cell.column, column, number + (cell.height or len(rows))))
+
+    filled = [cell for row in rows for cell in row if cell.lines]
+    needs = [(c.column + c.span, c.column, max(map(_width, c.lines)) + COLUMN_GAP) for c in filled]
+    starts, reached = {}, 0
+    for column, since, width in sorted([*needs, *((c.column, c.column, 0) for c in filled)]):
+        reached = starts[column] = max(reached, starts.get(since, 0) + width)
+    shown = ([cell for cell in row if cell.lines] for row in rows)
+    area = sum(starts[row[-1].column] * max(len(c.lines) for c in row) for row in shown if row)
+    return starts if area <= allowance else {}
 
 
 def _width(line: str) -> int:

@@ -1,14 +1,12 @@
 """From HTML as it is found on the web to a tree of its visible elements and text."""
 
-from collections.abc import Container
+from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 from orderloom.llm.html_style import StyleSheet
 from orderloom.llm.html_tokens import EndTag, StartTag, tokenize
 
-# Elements nested deeper than this become siblings, as in browsers.
-MAX_DEPTH = 128
-
 
 def _tags(names: str) -> frozenset[str]:
     return frozenset(names.split())
@@ -34,6 +32,8 @@ FOREIGN = _tags("math svg")
 SCOPE = CELLS | _tags("button caption object table template")
 TABLE_SCOPE = _tags("table template")
 
+# The elements of which each of these is a part.
+WHOLES = {"li": LISTS, "tr": _tags("table"), **dict.fromkeys(CELLS, _tags("tr"))}
 # For a start tag: the open elements that it ends, and those beyond which none is sought.
 IMPLIED_ENDS = {
     "a": (_tags("a"), SCOPE | BLOCKS),
@@ -51,7 +51,11 @@ IMPLIED_ENDS = {
 
 @dataclass(slots=True)
 class Element:
-    """``hidden`` takes all that is inside out of the layout; the other flags are inherited."""
+    """``hidden`` takes all that is inside out of the layout; the other flags are inherited.
+
+    ``parts`` are a list's items, a table's rows or a row's cells, whatever they are wrapped in. A
+    cell is nobody's child, so the children of a table hold just what lies outside its cells.
+    """
 
     tag: str
     attributes: dict[str, str] = field(default_factory=dict)
@@ -60,6 +64,7 @@ class Element:
     hidden: bool = False
     visible: bool = True
     preformatted: bool = False
+    parts: list["Element"] = field(default_factory=list)
 
 
 def parse(html: str) -> tuple[Element, str]:
@@ -77,17 +82,23 @@ def parse(html: str) -> tuple[Element, str]:
 
 
 class _TreeBuilder:
-    """Supplies the tags that authors may leave out, and drops what a browser would not show."""
+    """Supplies the tags that authors may leave out, and drops what a browser would not show.
+
+    Open elements are indexed by tag, so no tag takes longer for being deeply nested.
+    """
 
     def __init__(self, sheet: StyleSheet) -> None:
         self.sheet = sheet
-        self.open = [Element("body")]
+        # None stands for an element that has ended before a block inside it.
+        self.open: list[Element | None] = [Element("body")]
+        self.depths: dict[str, list[int]] = defaultdict(list)
+        self.inline_depths: list[int] = []
         self.title: list[str] = []
 
     def start_tag(self, tag: str, attributes: dict[str, str], self_closing: bool = False) -> None:
         if tag in ("html", "head", "body"):
             return
-        if tag in TABLE_PARTS and not any(element.tag == "table" for element in self.open):
+        if tag in TABLE_PARTS and not self.depths["table"]:
             return
         if tag in BLOCKS:
             self._end(("p",), SCOPE)
@@ -98,14 +109,17 @@ class _TreeBuilder:
             self.start_tag("tr", {})
 
         element = _styled(tag, attributes, self.sheet.style_of(tag, attributes), self.open[-1])
-        if len(self.open) >= MAX_DEPTH and tag not in VOID:
-            self.open.pop()
         if not element.hidden:
-            self.open[-1].children.append(element)
-        if tag not in VOID:
+            if tag not in CELLS:
+                self.open[-1].children.append(element)
+            if tag in WHOLES and (whole := self._innermost(WHOLES[tag], ())):
+                self.open[whole].parts.append(element)
+        is_empty = self_closing and (tag in UNRENDERED | FOREIGN or self._innermost(FOREIGN, ()))
+        if tag not in VOID and not is_empty:
+            self.depths[tag].append(len(self.open))
+            if tag not in BLOCKS:
+                self.inline_depths.append(len(self.open))
             self.open.append(element)
-            if self_closing and (tag in UNRENDERED or self._innermost(FOREIGN, ())):
-                self.open.pop()
 
     def end_tag(self, tag: str) -> None:
         if tag == "table" or tag in TABLE_PARTS:
@@ -118,7 +132,8 @@ class _TreeBuilder:
                 self.open[-1].children.append(Element(tag))
         elif depth := self._innermost((tag,), SCOPE):
             # A block that began inside an inline element outlasts it.
-            self.open[depth:] = [inner for inner in self.open[depth:] if inner.tag in BLOCKS]
+            while self.inline_depths and self.inline_depths[-1] >= depth:
+                self._close(self.inline_depths[-1])
 
     def text(self, data: str) -> None:
         parent = self.open[-1]
@@ -127,20 +142,29 @@ class _TreeBuilder:
         elif parent.visible and not parent.hidden and not _is_folded(parent):
             parent.children.append(data)
 
-    def _innermost(self, tags: Container[str], scope: Container[str]) -> int | None:
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].tag in tags:
-                return depth
-            if self.open[depth].tag in scope:
-                break
-        return None
+    def _innermost(self, tags: Iterable[str], scope: Iterable[str]) -> int | None:
+        depth = self._deepest(tags)
+        is_in_scope = depth and (depth == len(self.open) - 1 or depth >= self._deepest(scope))
+        return depth if is_in_scope else None
 
-    def _end(self, tags: Container[str], scope: Container[str]) -> bool:
+    def _deepest(self, tags: Iterable[str]) -> int:
+        return max([depths[-1] for depths in map(self.depths.get, tags) if depths], default=0)
+
+    def _end(self, tags: Iterable[str], scope: Iterable[str]) -> bool:
         depth = self._innermost(tags, scope)
-        if depth is not None:
-            del self.open[depth:]
+        while depth and len(self.open) > depth:
+            self._close(len(self.open) - 1)
         return depth is not None
 
+    def _close(self, depth: int) -> None:
+        """End the innermost element, or the innermost one that is no block."""
+        tag, self.open[depth] = self.open[depth].tag, None
+        self.depths[tag].pop()
+        if tag not in BLOCKS:
+            self.inline_depths.pop()
+        while self.open[-1] is None:
+            self.open.pop()
+
 
 def _is_folded(element: Element) -> bool:
     return element.tag == "details" and "open" not in element.attributes

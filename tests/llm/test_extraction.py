@@ -2,6 +2,7 @@
 
 import re
 import time
+from itertools import zip_longest
 
 import pytest
 from hypothesis import given, settings
@@ -36,6 +37,8 @@ def rendered(html):
         ("<dl><dt>term<dd>sense<dt>next</dl><blockquote>q", "term\n  sense\nnext\n\n  q"),
         ("<b>a<p>b</b>c</p>d", "a\n\nbc\n\nd"),
         pytest.param("a&#" + "9" * 5000 + ";b", "a\ufffdb", id="huge character number"),
+        ("<ol reversed><li>a<li>b<li hidden>x<li>c</ol>", "3. a\n2. b\n1. c"),
+        ("a<p style='display:contents'>b</p><p style='display:table-cell'>c</p>d", "ab c d"),
         ("<h1>a<h2>b</h1>c", "a\n\nb\n\nc"),
         ("a<span style='display: block'>b</span>c<div style='display:inline'>d</div>", "a\nb\ncd"),
     ],
@@ -165,6 +168,88 @@ def test_very_deep_nesting_keeps_all_text(opening):
     assert rendered(f"{opening}word " * 3000).count("word") == 3000
 
 
+@pytest.mark.parametrize("depth", [10, 130, 10_000])
+@pytest.mark.parametrize("opening", ["<font>", "<div>", "<table><td>"])
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        ("before<ul hidden><li>a</ul><p>article one</p> tail", "before\n\narticle one\n\ntail"),
+        ("before<div style='display:none'><b>x</b> SECRET</div> after", "before after"),
+        ("<table><tr><td>12<td>34<tr><td>5<td>6</table>", "12  34\n5   6"),
+    ],
+)
+def test_depth_changes_nothing(opening, depth, html, text):
+    in_a_cell = text.replace("\n\n", "\n")
+    assert rendered(opening * depth + html) == (in_a_cell if "<td>" in opening else text)
+
+
+def test_wide_cells_and_spans_stay_aligned():
+    wide = "w" * 500
+    table = f"<table><td colspan=999999999>{wide}<td>a<tr><td>b<td colspan=999999998><td>c"
+    assert rendered(table).split("\n") == [f"{wide}  a", f"{'b':502}c"]
+
+
+def test_no_page_takes_time_or_blanks_by_its_square():
+    start, count = time.process_time(), 20_000
+    assert rendered("<table>" + "<tr><td rowspan=0>x<td>y" * count) == "\n".join(["x  y"] * count)
+    assert rendered("<b>" * count + "<div>" * count + "</i></b>x" * count) == "x" * count
+    assert len(rendered("<ul><li>x" * count)) < 300 * count
+    assert time.process_time() - start < 20
+
+
+def element(tag, attributes, children):
+    return tag, attributes, children
+
+
+def table_of(columns, blocks):
+    cell = st.builds(element, st.just("td"), st.just(""), st.lists(blocks, max_size=2))
+    cells = st.lists(cell, min_size=columns, max_size=columns)
+    rows = st.lists(st.builds(element, st.just("tr"), st.just(""), cells), max_size=3)
+    return st.builds(element, st.just("table"), st.just(""), rows)
+
+
+def blocks_of(blocks):
+    shown, some = st.sampled_from(["", "", " hidden"]), st.lists(blocks, max_size=3)
+    items = st.lists(st.builds(element, st.just("li"), st.just(""), some), max_size=3)
+    return st.one_of(
+        st.builds(element, st.sampled_from(["div", "blockquote"]), shown, some),
+        st.builds(element, st.sampled_from(["ul", "ol"]), shown, items),
+        *(table_of(columns, blocks) for columns in (1, 3)),
+    )
+
+
+def markup(node):
+    if isinstance(node, str):
+        return f"<p>{node}</p>"
+    return f"<{node[0]}{node[1]}>{''.join(map(markup, node[2]))}</{node[0]}>"
+
+
+def by_recursion(node):
+    """The lines of a made-up tree, without the empty ones."""
+    if isinstance(node, str):
+        return [node]
+    tag, attributes, children = node
+    if attributes:
+        return []
+    if tag == "table":
+        rows = [[by_recursion(cell) for cell in row[2]] for row in children]
+        columns = (sum(column, []) for column in zip(*rows, strict=True))
+        widths = [max((len(line) + 2 for line in column), default=0) for column in columns]
+        levels = (level for row in rows for level in zip_longest(*row, fillvalue=""))
+        return ["".join(map(str.ljust, level, widths)).rstrip() for level in levels]
+    lines = []
+    for number, child in enumerate(children, 1):
+        lead = {"ul": "* ", "ol": f"{number}. ", "blockquote": "  "}.get(tag, "")
+        lines += [(" " * len(lead) if n else lead) + s for n, s in enumerate(by_recursion(child))]
+    return lines
+
+
+@settings(deadline=None, database=None, max_examples=200)
+@given(st.recursive(st.text("abc", min_size=1, max_size=6), blocks_of, max_leaves=20))
+def test_a_plain_recursive_renderer_agrees(page):
+    assert [line for line in rendered(markup(page)).split("\n") if line] == by_recursion(page)
+
+
 def test_odd_rows_keep_their_other_columns(spark):
     page = "\ufeff<title> A\n title </title><p>é"
     rows = [(1, page), (1, page), (None, None), (2, ""), (3, "<p>word" * 50_000)]
