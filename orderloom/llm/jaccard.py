@@ -113,7 +113,8 @@ def jaccard_components(docs: DataFrame, similarity: Similarity = Similarity()) -
     That is the smallest id that links lead to, the document's own included. A text with fewer
     words than a shingle has the whole sequence as its only one. A null text, or one without
     words, has none and links with nothing. Rows without an id are left out, rows that share one
-    count as one with their greatest text, and other columns are ignored.
+    count as one with their greatest text, and other columns are ignored. A very long text is read
+    whole, and an empty table gives no rows.
     """
     with workspace(docs.sparkSession) as work:
         corpus = Corpus.of(docs, work)

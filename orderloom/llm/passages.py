@@ -80,7 +80,8 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
     Returns per document ``doc_id``, ``n_bytes``, ``n_removed``, the removed byte ranges ``spans``
     and the remaining ``text``. The first occurrence stays, as do repeats within one document and
     texts shorter than a passage. A null text is empty. Rows without an id are left out, rows that
-    share one count as one with their greatest text, and other columns are ignored.
+    share one count as one with their greatest text, and other columns are ignored. A very long text
+    is read whole, and an empty table gives no rows.
     """
 
     def in_bytes(texts: Texts, owner: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple:

@@ -38,7 +38,7 @@ class PerfectHash:
         return self.keys.shape[1]
 
     def slots(self, keys: np.ndarray) -> np.ndarray:
-        """Each key's slot, verified against the key that is kept there; ``ABSENT`` for a stranger."""
+        """Each key's slot, verified against the key kept there; ``ABSENT`` for a stranger."""
         slots, sought = np.full(keys.shape[1], ABSENT), np.arange(keys.shape[1])
         for number, level in enumerate(self._levels):
             slots[sought] = level[_cells(keys[:, sought], number, len(level))]

@@ -110,7 +110,8 @@ def find_runs(words: np.ndarray, counts: np.ndarray, rule: RunRule) -> tuple[np.
         needed = rule.matches_needed(period)
         behind = grammar.common_suffixes(point - 1, point + period - 1)
         # A run is reported by the first of its grid points only.
-        point, period, needed, behind = np.stack([point, period, needed, behind])[:, behind < needed]
+        is_first = behind < needed
+        point, period, needed, behind = np.stack([point, period, needed, behind])[:, is_first]
         matches = behind + grammar.common_prefixes(point, point + period)
         found.append(np.stack([point - behind, matches + period, period])[:, matches >= needed])
 

@@ -39,7 +39,7 @@ def by_counting(batches, rule):
 
 def corpus(random, size):
     stock = [prose(random, 8) for _ in range(size // 2)]
-    # Just long enough and just too short, in letters of several bytes and letters without ASCII case.
+    # Just long enough and just too short, in letters of several bytes and without ASCII case.
     stock += ["\U0001f600" * 39, "\U0001f600" * 40, "é" * 40, "x" * 39, "\xa0" + "x" * 39, "", " "]
     footer, spellings = prose(random, 9), [str, str.upper, " \t{}\r".format, "\v{}\f ".format]
 
@@ -61,7 +61,8 @@ def test_lines_go_as_a_count_over_all_documents_says(spark, rule, batches):
 
 def test_the_threshold_counts_documents_and_the_last_one_keeps_every_copy(spark):
     four, five = "4" * 40, "5" * 40
-    rows = [(n, f"{four}\n{five}\n{four}\n{five}") for n in range(4)] + [(2**63 - 1, f"{five}\n" * 2)]
+    rows = [(n, f"{four}\n{five}\n{four}\n{five}") for n in range(4)]
+    rows.append((2**63 - 1, f"{five}\n" * 2))
     assert tuples(drop_repeated_lines(spark.createDataFrame(rows, SCHEMA), batches=2)) == [
         *[(n, f"{four}\n{four}", 4, 2) for n in range(4)],
         (*rows[4], 3, 0),
@@ -74,7 +75,8 @@ def test_an_index_takes_batch_after_batch_and_keeps_few_runs(spark, tmp_path, mo
     batches, levels = [rows[n::5] for n in range(5)], []
     for number, batch in enumerate(batches):
         index, docs = LineIndex(folder, rule), spark.createDataFrame(batch, SCHEMA)
-        assert tuples(index.add(docs, f"crawl-{number}")) == by_counting(batches[: number + 1], rule)
+        kept = index.add(docs, f"crawl-{number}")
+        assert tuples(kept) == by_counting(batches[: number + 1], rule)
         levels.append([run.level for run in index.runs()])
     assert levels == [[0], [1], [1, 0], [2], [2, 0]]
 
