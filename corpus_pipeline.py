@@ -2,6 +2,7 @@
 
 A stage takes a session, the documents that the stage before it kept, and the folder that holds the
 ``labels`` and ``benchmark`` tables. All but the last return the columns that they were given.
+Every stage reads a very long text whole, and gives no rows for an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,8 @@ MIX = MixTarget(budget=None, entropy=0.98, max_epochs=1.0)
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that a classifier trained on the labelled documents rejects.
 
-    A null text is judged as an empty one. Without any labelled document, all rows stay.
+    A null text is judged as an empty one. Each row is judged alone, so repeated rows and rows
+    without an id share their text's fate. Without any labelled document, all rows stay.
     """
     return drop_low_quality(docs, quality_model(spark, docs, sf_dir))
 
@@ -46,13 +48,18 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin the larger sources until the mix is even enough. One that already is stays whole.
 
-    Null counts as a source. Texts without words and rows without an id are never drawn.
+    Small sources stay whole, stray ones thin no other, and at least half of the words stay. Null
+    counts as a source. Texts without words and rows without an id are never drawn, and one row
+    stays of a repeated id.
     """
     return mixed_documents(docs, MIX)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row its ``shard`` and its ``slot`` there, in place of columns of those names."""
+    """Give every row its ``shard`` and its ``slot`` there, in place of columns of those names.
+
+    All rows stay. Those with the same id, or with none, share a shard and get a slot each.
+    """
     return assign_shards(docs, SHARDS)
 
 

@@ -207,8 +207,8 @@ def refresh_snapshot(
     The first refresh copies everything and lists nothing. A ledger is copied if the shop has one.
     """
     replica = Archive(output_folder(spark, output), profile).replica
-    has_ledger, known = Location(spark, table_path(source, "ledger")).exists(), len(replica.versions)
-    tables = DATABASE_TABLES if has_ledger else SHOP_TABLES
+    has_ledger = Location(spark, table_path(source, "ledger")).exists()
+    tables, known = DATABASE_TABLES if has_ledger else SHOP_TABLES, len(replica.versions)
     version = snapshot.refresh_replica(replica, read_store(spark, source), tables)
     return snapshot.changed_rows(replica, range(known, version + 1))
 

@@ -56,7 +56,12 @@ class StoredLedger:
 
     def __init__(self, archive: Archive, store: Store) -> None:
         self.table = archive.ledger
-        self.initial = store.stored("ledger")
+        self._store = store
+
+    @property
+    def initial(self) -> Table:
+        """The shop's own ledger, which is opened only if it is needed."""
+        return self._store.stored("ledger")
 
     def state(self) -> Table:
         """The current version, in which orders can be looked up."""
@@ -82,8 +87,8 @@ class StoredLedger:
     def commit(self, edit: Edit, touched: DataFrame, label: str) -> None:
         """Commit ``edit(ledger)``, which must keep to the orders of the stored rows ``touched``.
 
-        After the first version, only the ranges that hold these orders are written again. A label is
-        committed once: if another writer has been first with it, nothing happens.
+        After the first version, only the ranges that hold these orders are written again. A label
+        is committed once: if another writer has been first with it, nothing happens.
         """
         version, orders = len(self.table.versions), touched.select("order_id")
         if self.table.has(label):

@@ -27,8 +27,8 @@ _WORDS = [f"_bloom_word_{number}" for number in range(8)]
 class BloomFilter:
     """``blocks`` has at most ``size`` rows, however many ids went in.
 
-    Ids that would overfill the largest filter first lose their ``dropped_bits`` lowest bits, so that
-    neighbours share an entry. That keeps the filter useful for ids that lie close together.
+    Ids that would overfill the largest filter first lose their ``dropped_bits`` lowest bits, so
+    that neighbours share an entry. That keeps the filter useful for ids that lie close together.
     """
 
     blocks: DataFrame
@@ -66,8 +66,6 @@ def _place(value: Column, size: int, dropped_bits: int) -> tuple[Column, dict[st
     """An id's block, and its bit in each word."""
     entry = F.shiftright(value.cast("bigint"), dropped_bits)
     lots, one = F.xxhash64(entry, F.lit(1)), F.lit(1).cast("bigint")
-    bits = {
-        word: F.call_function("shiftleft", one, F.shiftright(lots, 6 * n).bitwiseAND(63).cast("int"))
-        for n, word in enumerate(_WORDS)
-    }
+    places = (F.shiftright(lots, 6 * n).bitwiseAND(63).cast("int") for n in range(len(_WORDS)))
+    bits = {word: F.call_function("shiftleft", one, next(places)) for word in _WORDS}
     return F.pmod(F.xxhash64(entry), F.lit(size)), bits

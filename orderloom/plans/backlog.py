@@ -27,7 +27,14 @@ from orderloom.plans.items import ITEM_KEYS, exportable_items
 from orderloom.plans.orders import is_paid, order_headers
 from orderloom.plans.pending import MIN_LINES, PAYMENT_LINE, line_types, pending_lines
 from orderloom.sources.archive import Archive
-from orderloom.sources.capture import TableCopy, both_sides, read_changes, row_changes, with_changes
+from orderloom.sources.capture import (
+    TableCopy,
+    both_sides,
+    is_unseen_by,
+    read_changes,
+    row_changes,
+    with_changes,
+)
 from orderloom.sources.journal import Journal
 from orderloom.sources.ranged import RangedRows
 from orderloom.sources.replica import Replica
@@ -100,7 +107,7 @@ class BacklogState:
         )
 
     def altered_lines(self) -> DataFrame:
-        """The ``action`` and the new row of each line that the step altered, or else its old row."""
+        """Each line that the step altered, with its ``action``. A deleted one shows its old row."""
         changes = read_changes(self.folder, [self.changes] if self.changes else [], LINE_SCHEMA)
         line = F.coalesce("new", "old").dropFields("order_item_id").alias("line")
         lines = changes.select(F.col("row_id").alias("order_item_id"), "action", line)
@@ -134,11 +141,12 @@ class Backlog:
         A step counts only once it is recorded whole. If shop and ledger are as the last step found
         them, nothing is written, and the state that is returned has no altered lines.
         """
-        number, source_ledger = len(self.steps), store.stored("ledger")
+        number = len(self.steps)
         last = self.state(number - 1) if number else BacklogState(self.folder, self.replica)
         with workspace(store.spark) as work:
-            version = refresh_replica(self.replica, store)
-            ledger = last.ledger_copy.refreshed(source_ledger, work)
+            copy_shop = partial(refresh_replica, self.replica, store)
+            copy_ledger = partial(_refreshed_ledger, last.ledger_copy, store, work)
+            version, ledger = in_parallel(store.spark, copy_shop, copy_ledger)
             if version == last.version and not ledger:
                 return replace(last, changes=None)
             goal = replace(last, version=version, ledger=ledger.record() if ledger else last.ledger)
@@ -148,6 +156,12 @@ class Backlog:
         return state
 
 
+def _refreshed_ledger(copy: TableCopy, store: Store, work: Workspace) -> TableCopy | None:
+    ledger = store.stored("ledger")
+    store.check(["ledger"], is_unseen_by(copy))
+    return copy.refreshed(ledger, work)
+
+
 def _reworked(last: BacklogState, goal: BacklogState, work: Workspace) -> BacklogState:
     """Bring the lines and totals of ``goal`` in line with its shop and ledger."""
     shop, target = goal.store(), goal.folder.fresh("changes")

@@ -55,7 +55,10 @@ class BucketedAttributes(Table):
 
 
 def write_bucketed(
-    tables: Mapping[str, DataFrame], keys: Mapping[str, Collection[str]], folder: Location, count: int
+    tables: Mapping[str, DataFrame],
+    keys: Mapping[str, Collection[str]],
+    folder: Location,
+    count: int,
 ) -> None:
     """Copy tables at rest into ``count`` buckets in the new ``folder``, which appears once whole.
 

@@ -30,9 +30,9 @@ UPDATE = "update"
 DELETE = "delete"
 # Rows whose ids agree in all but this many low bits share a digest.
 BLOCK_BITS = 10
-# Tells one state of a file from any other.
-FILE_ID = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
 
+# Tells one state of a file from any other.
+_FILE_ID = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
 _FILE = "source_file"
 _BLOCK = "id_block"
 _DIGEST = ("row_count", "high_sum", "low_sum")
@@ -73,11 +73,6 @@ def with_changes(table: RangedRows, changes: DataFrame, row_id: str) -> RangedRo
     )
 
 
-def is_among(file_id: str, files: Collection[int]) -> Column:
-    """Whether a SQL expression gives one of the file ids. Spark skips files by such a test."""
-    return F.expr(f"{file_id} IN ({', '.join(f'{n}L' for n in files)})" if files else "false")
-
-
 @dataclass(frozen=True)
 class TableCopy:
     """One state of the copy of a shop's table in ``folder``.
@@ -116,7 +111,7 @@ class TableCopy:
         if present and present == set(self.seen):
             return None
         kept = present.intersection(self.seen)
-        is_kept, known = is_among(_FILE, kept), self._known_digests()
+        is_kept, known = _is_among(_FILE, kept), self._known_digests()
         fresh = work.keep(self._digests(rows.where(~is_kept), _FILE, _BLOCK))
         _, dirty = IdFilter.stored(_differing(known.where(~is_kept), fresh, _BLOCK), _BLOCK)
         if not dirty.count:
@@ -125,7 +120,7 @@ class TableCopy:
         dirty, standing = dirty.with_gaps(), known.where(is_kept)
         ids = [(start << BLOCK_BITS, (end + 1 << BLOCK_BITS) - 1) for start, end in dirty.ranges]
         idle = kept and kept.difference(_files_in(dirty.rows_of(standing, _BLOCK)))
-        nearby = rows.where(~is_among(_FILE, idle) & in_ranges(id_column(self.name), ids))
+        nearby = rows.where(~_is_among(_FILE, idle) & in_ranges(id_column(self.name), ids))
         new = work.keep(dirty.rows_of(nearby, _BLOCK))
         old = self._tagged(PlainTable(self.table.within(id_column(self.name), ids)))
         # A live source may have moved on since its digests were taken, so these describe the copy.
@@ -134,7 +129,7 @@ class TableCopy:
         return self._saved(partial(self._changed, dirty.rows_of(old, _BLOCK), new), digests)
 
     def overwritten(self, rows: DataFrame) -> "TableCopy":
-        """The state in which stored rows replace those with their ids and owners, leaving no trace."""
+        """The state in which stored rows replace those with their ids and owners, unrecorded."""
         row_id = id_column(self.name)
         table = self.table.rewritten(
             rows, lambda old: old.join(rows, row_id, "left_anti").unionByName(rows)
@@ -173,7 +168,7 @@ class TableCopy:
 
     def _tagged(self, source: Table) -> DataFrame:
         block = f"shiftright({id_column(self.name)}, {BLOCK_BITS}) AS {_BLOCK}"
-        file = f"{FILE_ID if source.paths else '0L'} AS {_FILE}"
+        file = f"{_FILE_ID if source.paths else '0L'} AS {_FILE}"
         return source.rows.selectExpr(*column_types(self.name), file, block)
 
     def _digests(self, rows: DataFrame, *groups: str) -> DataFrame:
@@ -190,12 +185,22 @@ class TableCopy:
         return self.folder.spark.read.schema(schema).parquet((self.folder / self.digests).path)
 
 
+def is_unseen_by(*copies: TableCopy) -> Column:
+    """Whether a row lies in a file that none of the copies has taken in."""
+    return ~_is_among(_FILE_ID, [file for copy in copies for file in copy.seen])
+
+
+def _is_among(file_id: str, files: Collection[int]) -> Column:
+    """Whether a SQL expression gives one of the file ids. Spark skips files by such a test."""
+    return F.expr(f"{file_id} IN ({', '.join(f'{n}L' for n in files)})" if files else "false")
+
+
 def _file_ids(source: Table) -> set[int]:
     """The ids of a table's files, which are listed but not opened."""
     if not source.paths:
         return set()
     listing = source.rows.sparkSession.read.load(list(source.paths), "binaryFile")
-    return {row[0] for row in listing.selectExpr(FILE_ID).collect()}
+    return {row[0] for row in listing.selectExpr(_FILE_ID).collect()}
 
 
 def _files_in(digests: DataFrame) -> list[int]:
@@ -206,4 +211,5 @@ def _differing(old: DataFrame, new: DataFrame, group: str) -> DataFrame:
     """The groups whose digests add up differently. A row that moves between files changes none."""
     signed = new.select(group, *_DIGEST).union(old.select(group, *[-F.col(c) for c in _DIGEST]))
     differs = " OR ".join(f"sum(CAST({part} AS decimal(20, 0))) != 0" for part in _DIGEST)
-    return signed.groupBy(group).agg(F.expr(differs).alias("differs")).where("differs").select(group)
+    compared = signed.groupBy(group).agg(F.expr(differs).alias("differs"))
+    return compared.where("differs").select(group)

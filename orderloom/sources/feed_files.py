@@ -240,7 +240,7 @@ def _cut(paths: Sequence[str], target: Location, limit: int) -> dict[str, list[F
         headers, window = rows.where("number = 0"), SlicedWindow(["origin"], ["number"])
         half = max((limit - headers.agg(F.max("size")).first()[0]) // 2, 1)
         body = window.with_running(window.split(rows.where("number > 0")), reach=(F.sum, "size"))
-        body = body.withColumn("piece", F.expr(f"(reach - size) DIV {half} * 2 + int(size > {half})"))
+        body = body.selectExpr("*", f"(reach - size) DIV {half} * 2 + int(size > {half}) AS piece")
         heads = body.select("origin", "piece").distinct().join(headers, "origin")
         lines = heads.unionByName(body.select(*heads.columns)).repartition("origin", "piece")
         ordered = lines.sortWithinPartitions("origin", "piece", "number")

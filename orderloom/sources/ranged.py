@@ -155,7 +155,7 @@ class RangedTable:
         return self.versions.find(label) is not None
 
     def state(self, version: int | None = -1) -> RangedRows:
-        """A version, by default the current one. None stands for the empty state before the first."""
+        """A version, by default the current one. None is the empty state before the first."""
         files = [] if version is None else self.versions[version]["files"]
         return RangedRows(self.folder, self.schema, self.key).with_files(files)
 

@@ -8,12 +8,12 @@ from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 from orderloom.cluster.concurrency import in_parallel
 from orderloom.cluster.locations import Location
 from orderloom.cluster.scratch import workspace
-from orderloom.sources.capture import FILE_ID, TableCopy, is_among, read_changes
+from orderloom.sources.capture import TableCopy, is_unseen_by, read_changes
 from orderloom.sources.journal import Journal
 from orderloom.sources.schemas import SCHEMAS
 from orderloom.sources.tables import Table
@@ -35,16 +35,16 @@ class Replica:
         records = self.versions[version]["tables"] if version >= 0 else {}
         return {name: TableCopy(self.folder / name, name, **kept) for name, kept in records.items()}
 
-    def refresh(self, sources: Mapping[str, Table], check: Callable[[Column], None]) -> int:
+    def refresh(self, sources: Mapping[str, Table], check: Callable[..., None]) -> int:
         """Make the named tables equal their sources, and return the version that has them so.
 
-        ``check`` is asked first about the files that are new. Of a source that is not at rest in
+        The store's ``check`` first tests the new files. Of a source that is not at rest in
         files, posts are read first: an order that shows as paid then has its items and attributes,
         which were written before payment, in the tables that are read after it.
         """
         spark, number = self.folder.spark, len(self.versions)
         copies, changed = self.copies(number - 1), {}
-        check(~is_among(FILE_ID, [file for copy in copies.values() for file in copy.seen]))
+        check(list(sources), is_unseen_by(*copies.values()))
         early = [name for name, table in sources.items() if name == "posts" and not table.paths]
         with workspace(spark) as work:
             for names in (early, [name for name in sources if name not in early]):

@@ -34,7 +34,7 @@ class Store:
     """A shop's tables by name, as in ``store.posts`` or ``store.table("posts")``.
 
     A table is opened on first use, so a job needs only the tables that it reads. ``check`` fails
-    if a table opened so far breaks its schema, and may be given a condition on the files to test.
+    if a table opened so far breaks its schema. It may be told which tables and files to test.
     """
 
     def __init__(
@@ -85,9 +85,9 @@ class Store:
         return _skus_in(self.near("postmeta", posts))
 
     def replace(
-        self, skus: DataFrame | None = None, **tables: DataFrame | Table | Callable[[], DataFrame]
+        self, skus: DataFrame | None = None, **tables: DataFrame | Table | Callable
     ) -> "Store":
-        """The same store with other rows for the given tables. A function is called on first use."""
+        """The same store with other rows for some tables. A function is called on first use."""
 
         def open_table(name: str) -> DataFrame | Table:
             table = tables[name] if name in tables else self.stored(name)
@@ -117,7 +117,10 @@ def read_store(spark: SparkSession, folder: str) -> Store:
         path = table_path(folder, name)
         return PlainTable(spark.read.schema(SCHEMAS[name]).parquet(path), [path])
 
-    return Store(spark, open_table, lambda *only: check_files(spark, folder, sorted(opened), *only))
+    def check(tables: Collection[str] = tuple(SCHEMAS), only: Column | str = "true") -> None:
+        check_files(spark, folder, sorted(opened.intersection(tables)), only)
+
+    return Store(spark, open_table, check)
 
 
 def replica_store(replica: Replica, version: int) -> Store:

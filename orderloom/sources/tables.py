@@ -10,7 +10,7 @@ from orderloom.operators.joins import IdFilter
 
 
 class Table:
-    """All ``rows``. If they are just what some Parquet files or folders hold, ``paths`` names these."""
+    """All ``rows``, and the ``paths`` of Parquet files or folders if these hold just them."""
 
     rows: DataFrame
     paths: Sequence[str] = ()

@@ -22,8 +22,8 @@ MORNING, NOON = datetime(2025, 1, 1, 6), datetime(2025, 1, 1, 12)
 def altered_by_update(spark, source, output):
     """Update the backlog, which must then be that of the source with its own ledger."""
     altered = tuples(update_backlog(spark, source, output), "order_item_id", "action")
-    assert_same_rows(records(stored_pending_lines(spark, output)), expected(source, "pending_lines"))
-    assert_same_rows(records(stored_run_counts(spark, output)), expected(source, "run_counts"))
+    for job, spec in ((stored_pending_lines, "pending_lines"), (stored_run_counts, "run_counts")):
+        assert_same_rows(records(job(spark, output)), expected(source, spec))
     return altered
 
 

@@ -53,7 +53,8 @@ def test_items_meet_their_attributes_without_a_shuffle(spark, shops, capsys):
     store = read_store(spark, shops[1])
     with_item_attributes(exportable_items(store), store, *ITEM_KEYS).explain()
     assert "Exchange" not in capsys.readouterr().out
-    assert_same_rows(records(jobs.order_extras(spark, shops[1])), expected(shops[0], "order_extras"))
+    extras = jobs.order_extras(spark, shops[1])
+    assert_same_rows(records(extras), expected(shops[0], "order_extras"))
 
 
 def test_a_hot_owner_fills_no_bucket_and_keeps_unknown_keys(spark, shops):

@@ -35,7 +35,8 @@ def test_files_keep_to_the_limit_and_are_listed_as_they_are(spark, sources, tmp_
         _, *rows = csv.reader(io.StringIO(content.decode(), newline=""))
         assert len(content) <= limit or len(rows) == 1
         figures = (len(content), len(rows), len(content.partition(b"\r\n")[2]))
-        listed.append([str(file.relative_to(manifest.parent)), *figures, sha256(content).hexdigest()])
+        name = str(file.relative_to(manifest.parent))
+        listed.append([name, *figures, sha256(content).hexdigest()])
     assert len(listed) > 30
     assert [list(file.values()) for file in json.loads(manifest.read_text())["files"]] == listed
 

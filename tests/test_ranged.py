@@ -77,7 +77,7 @@ def test_a_lookup_opens_only_the_files_of_its_keys(spark, folder, monkeypatch):
     assert files_for(ends, 2) == 2
 
 
-def test_a_run_and_its_recall_write_only_their_ranges_of_the_ledger(spark, folder, tmp_path, capsys):
+def test_a_run_and_its_recall_write_only_their_ledger_ranges(spark, folder, tmp_path, capsys):
     source, archive = long_shop(1000, pending=3).write(tmp_path / "shop"), Archive(folder, US)
     store = read_store(spark, source)
     archive.ledger.replace(store.ledger, "history")

@@ -111,6 +111,7 @@ def test_only_new_files_are_read_and_only_their_ranges_written(spark, tmp_path,
 
     Path(table, "0.parquet").unlink()
     assert tuples(replica.changes("postmeta", [refresh()]).select("old.*")) == rows[:4000]
-    pq.write_table(pq.read_table(table / "news.parquet").drop_columns("meta_key"), table / "b.parquet")
+    faulty = pq.read_table(table / "news.parquet").drop_columns("meta_key")
+    pq.write_table(faulty, table / "faulty.parquet")
     with pytest.raises(SchemaError, match="no column meta_key"):
         refresh()
