@@ -28,7 +28,7 @@ from orderloom.cluster.locations import Location
 from orderloom.cluster.scratch import stage, workspace
 from orderloom.llm.arrays import chunk_slices, chunks
 from orderloom.llm.corpus import one_row_per_id
-from orderloom.operators.joins import id_stripe, striped_join
+from orderloom.operators.joins import IdFilter, id_stripe, striped_join
 from orderloom.sources.journal import Journal
 
 FANOUT = 4
@@ -67,7 +67,7 @@ def drop_repeated_lines(
     """Per ``doc_id``: the ``text`` that is left, ``n_lines`` before, and ``n_dropped``.
 
     Texts are split at line feeds. A line that the rule finds too common stays only in the largest
-    ``doc_id`` that has it, as often as it occurs there. The number of batches has no effect on that.
+    ``doc_id`` that has it, as often as it occurs there, whatever the number of batches.
 
     A null or empty text is one empty line, and a very long one is read whole. Rows without an id
     are left out, rows that share one count as one with their greatest text, and other columns are
@@ -199,6 +199,10 @@ def _hashed_lines(batches: Iterator[pa.RecordBatch], min_chars: int) -> Iterator
 
 
 def _without_lines(texts: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Only the texts that lose a line are shuffled.
+
+    Lists of line numbers are never broadcast, as their stored size says little about their length.
+    """
     fields = pa.struct({"text": pa.binary(), "n_lines": pa.int64(), "n_dropped": pa.int64()})
 
     def rebuilt(text: bytes, numbers: list[int] | None) -> tuple[bytes, int, int]:
@@ -214,6 +218,8 @@ def _without_lines(texts: DataFrame, dropped: DataFrame) -> DataFrame:
         )
         return pa.concat_arrays([pa.array(part, fields) for part in parts])
 
-    joined = texts.join(dropped, "doc_id", "left")
+    affected = IdFilter.of(dropped, "doc_id")
+    shortened = texts.where(affected.may_hold("doc_id")).join(dropped.hint("merge"), "doc_id")
+    joined = shortened.unionByName(affected.rows_without(texts, "doc_id"), allowMissingColumns=True)
     result = joined.select("doc_id", rebuild("text", "dropped").alias("result"))
     return result.select("doc_id", "result.*").withColumn("text", F.col("text").cast("string"))
