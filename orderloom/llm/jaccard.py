@@ -9,6 +9,11 @@ filter). ``jaccard_join`` gives every link. Deduplication needs only the linked
 ``jaccard_components`` skips pairs already known to be in one: each holder of a rare n-gram is first
 compared with a single other holder, and after that only holders in different groups. A group of
 near copies then costs in proportion to its size.
+
+Texts filled in from a template have no rare n-gram, and a crowd of them would all meet. But two
+sets that differ in d n-grams agree on a whole segment if the order is cut into more than d
+fragments (Arasu, Ganti and Kaushik, "Efficient Exact Set-Similarity Joins", VLDB 2006). A crowd
+meets on such segments instead, if that is cheaper. This loses no link either.
 """
 
 from collections.abc import Iterator
@@ -17,7 +22,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.cluster.scratch import Workspace, stage, workspace
@@ -25,6 +30,7 @@ from orderloom.llm.arrays import (
     Columns,
     Texts,
     chunks,
+    mix,
     offsets_of,
     owners,
     ranges,
@@ -42,6 +48,8 @@ FRAGMENTS = 8
 SKETCH_BITS = 1024
 # The holders of one n-gram are spread over tasks in tiles of about this many.
 TILE_DOCUMENTS = 256
+# The numbers of fragments that a crowd's sets may be cut into.
+FINE_FRAGMENTS = np.unique(np.ceil(1.25 ** np.arange(99))).astype(np.int64)
 
 
 @dataclass(frozen=True)
@@ -94,7 +102,8 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Jacc
         corpus = Corpus.of(docs, work)
         sizes, prefixes, segments = _index(corpus, similarity, work)
         ungrouped = docs.sparkSession.range(0).selectExpr("id AS node", "id AS root")
-        holders = _contested_holders(prefixes, ungrouped, similarity)
+        holders = work.stage(_contested_holders(prefixes, ungrouped, similarity))
+        holders = _without_crowds(holders, corpus, similarity, work)
         sketched = work.stage(_with_sketches(holders, corpus.texts_of(prefixes), similarity))
         pairs = _links(_pairs_across_groups(sketched, similarity), segments, similarity).select(
             *(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "overlap"),
@@ -198,7 +207,8 @@ def _roots(
     contested = work.stage(_contested_holders(prefixes, roots, similarity))
     if contested.isEmpty():
         return roots
-    sketched = work.stage(_with_sketches(contested, corpus.texts_of(contested), similarity))
+    holders = _without_crowds(contested, corpus, similarity, work)
+    sketched = work.stage(_with_sketches(holders, corpus.texts_of(contested), similarity))
     bridges = linked(_pairs_across_groups(sketched, similarity))
     return roots if bridges.isEmpty() else link_components(roots.union(bridges))
 
@@ -266,20 +276,94 @@ def _is_early(similarity: Similarity) -> Column:
 
 
 def _contested_holders(prefixes: DataFrame, roots: DataFrame, similarity: Similarity) -> DataFrame:
-    """The holders of keys that several groups hold, with their ``group`` and the key's largest."""
+    """The holders of prefix keys that several groups hold, each with its ``group``."""
     grouped = prefixes.join(roots.toDF("doc_id", "group"), "doc_id", "left")
     holders = _holders(grouped.withColumn("group", F.coalesce("group", "doc_id")))
+    return _contested(holders.withColumn("early", _is_early(similarity)))
+
+
+def _contested(holders: DataFrame) -> DataFrame:
+    """Keep the keys of several groups. Add their ``largest``, and the ``rivals`` outside it."""
     parties = holders.groupBy("key", "group").agg(
-        F.count("*").alias("holders"), F.max(_is_early(similarity)).alias("early")
+        F.count("*").alias("holders"), F.max("early").alias("early")
     )
     keys = parties.groupBy("key").agg(
         ((F.count("*") > 1) & F.max("early")).alias("contested"),
         F.max(F.struct("holders", "group"))["group"].alias("largest"),
         F.ceil(F.sum("holders") / TILE_DOCUMENTS).alias("tiles"),
+        (F.sum("holders") - F.max("holders")).alias("rivals"),
     )
     return splittable_join(holders, keys.where("contested").drop("contested"), ["key"])
 
 
+def _without_crowds(
+    holders: DataFrame, corpus: Corpus, similarity: Similarity, work: Workspace
+) -> DataFrame:
+    """Give the holders of crowded keys their segments as keys, where fewer of them then meet.
+
+    A crowd is all that such keys connect, so a link that needed one of them lies within it. Below
+    50 percent, a set would have more segments than n-grams.
+    """
+    is_crowded = F.col("rivals") > TILE_DOCUMENTS
+    crowded = holders.where(is_crowded)
+    if similarity.percent < 50 or crowded.isEmpty():
+        return holders
+    crowds = link_components(work.stage(crowded.select("group", "largest").distinct()))
+    crowded = splittable_join(crowded, crowds.toDF("group", "crowd"), ["group"], "left")
+    crowded = work.stage(crowded.withColumn("crowd", F.coalesce("crowd", "group")))
+
+    members = work.stage(crowded.select("doc_id", "size", "group", "crowd").distinct())
+    schema = "doc_id bigint, key bigint, early boolean, spare bigint"
+    signed = corpus.texts_of(members).mapInArrow(partial(_segment_keys, similarity), schema)
+    in_crowd = {"key": F.xxhash64("crowd", "key"), "rest": F.col("size")}
+    rekeyed = work.stage(signed.join(members, "doc_id").withColumns(in_crowd))
+    by_rivals = Window.partitionBy("doc_id", "early").orderBy(F.desc("rivals"), "key")
+    is_needed = F.col("early") & (F.row_number().over(by_rivals) > F.col("spare"))
+    rekeyed = work.stage(_contested(rekeyed).withColumn("early", is_needed).drop("spare"))
+
+    saved = crowded.select("crowd", "early", "rivals")
+    saved = saved.union(rekeyed.select("crowd", "early", -F.col("rivals"))).where("early")
+    gains = saved.groupBy("crowd").agg(F.sum("rivals").alias("gain"))
+    better = IdFilter.of(work.stage(gains.where("gain > 0")), "crowd")
+    chosen = better.rows_of(rekeyed, "crowd").unionByName(better.rows_without(crowded, "crowd"))
+    return holders.where(~is_crowded).unionByName(chosen.drop("crowd"))
+
+
+def _segment_keys(
+    similarity: Similarity, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """A hash of each segment, for the cut of a set's own size and of each smaller partner's.
+
+    A set's own cut is ``early``. It has more fragments than the set can differ from a larger
+    partner, and some to ``spare``, so that its commonest segments need not seek partners.
+    """
+
+    def differences(sizes: np.ndarray) -> np.ndarray:
+        return sizes * (100 - similarity.percent) // similarity.percent
+
+    def cut_for(sizes: np.ndarray) -> np.ndarray:
+        return np.searchsorted(FINE_FRAGMENTS, differences(sizes), "right")
+
+    for batch in chunks(batches):
+        sets = similarity.sets(Texts.of(batch["text"]))
+        own, lowest = cut_for(sets.counts), cut_for(-(-sets.counts * similarity.percent // 100))
+        for step in range((own - lowest).max() + 1):
+            docs = np.flatnonzero(own - step >= lowest)
+            fragments, owner = FINE_FRAGMENTS[own[docs] - step], owners(sets.counts[docs])
+            values = sets.values[ranges(sets.offsets[docs], sets.counts[docs])]
+            fragment = ((values >> 32) * fragments[owner].view(np.uint64) >> 32).view(np.int64)
+            places = np.repeat(fragments, fragments) << 32 | ranges(0, fragments)
+            keys = mix(places.view(np.uint64))
+            np.add.at(keys, offsets_of(fragments)[owner] + fragment, values)
+            columns = {
+                "doc_id": batch["doc_id"].take(np.repeat(docs, fragments)),
+                "key": keys.view(np.int64),
+                "early": np.full(len(keys), not step),
+                "spare": np.repeat(fragments - differences(sets.counts[docs]) - 1, fragments),
+            }
+            yield pa.record_batch(columns)
+
+
 def _with_sketches(holders: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     schema = "doc_id bigint, sketch array<bigint>"
     return holders.join(texts.mapInArrow(partial(_sketches, similarity), schema), "doc_id")
@@ -310,7 +394,7 @@ def _pairs_across_groups(holders: DataFrame, similarity: Similarity) -> DataFram
     holder, tiles = F.struct("doc_id", "size", "rest", "group", "sketch"), F.col("tiles")
     in_largest = (F.col("group") == F.col("largest")).cast("int")
     route = F.explode(F.sequence(F.lit(0), (2 - in_largest) * tiles - 1)).alias("tile")
-    visitors = holders.where(_is_early(similarity)).select("key", route, holder.alias("a"))
+    visitors = holders.where("early").select("key", route, holder.alias("a"))
     tile = F.pmod(F.xxhash64("doc_id"), tiles) + in_largest * tiles
     hosts = holders.select("key", tile.alias("tile"), holder.alias("b"))
     once = F.expr("a.group != b.group AND (a.size, a.doc_id) < (b.size, b.doc_id)")
@@ -320,7 +404,9 @@ def _pairs_across_groups(holders: DataFrame, similarity: Similarity) -> DataFram
     ]
     size_a, size_b = F.col("a.size"), F.col("b.size")
     overlap = F.shiftright(size_a + size_b - sum(differences), 1)
-    meetings = visitors.join(hosts, ["key", "tile"])
+    # A tile is small but yields much, so Spark must not merge tasks by the size of their input.
+    tasks = int(holders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    meetings = visitors.repartition(tasks, "key", "tile").join(hosts, ["key", "tile"])
     return _plausible(meetings.where(once & similarity.is_met(overlap, size_a, size_b)), similarity)
 
 

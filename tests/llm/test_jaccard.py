@@ -5,6 +5,7 @@ from itertools import chain, combinations
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderloom.llm import jaccard, jobs
 from orderloom.llm.jaccard import Similarity, jaccard_components, jaccard_join
@@ -97,6 +98,38 @@ def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch)
     assert sum(first + second) < 10 * len(rows)
 
 
+def templated(random, count, length, choices):
+    """Texts in which every fifth word is one of a few, and all others are fixed."""
+    template = [words(random, choices if place % 5 == 0 else 1) for place in range(length)]
+    return [" ".join(map(random.choice, template)) for _ in range(count)]
+
+
+def test_crowds_of_templated_texts_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "TILE_DOCUMENTS", 32)
+    random, similarity = Random(4), Similarity(4, 85)
+    texts = [*templated(random, 300, 60, 2), *templated(random, 300, 90, 4)]
+    texts += [text.rsplit(" ", random.randrange(15))[0] for text in texts[::2]]
+    rows = numbered(random, list(dict.fromkeys(texts)))
+    links = list(all_links(shingle_sets(rows, similarity), similarity))
+    assert len(links) > 200
+    assert tuples(jaccard_join(spark.createDataFrame(rows, SCHEMA), similarity).pairs) == links
+
+
+def test_few_of_many_templated_texts_meet(spark, monkeypatch):
+    count, pairs, meetings = 16_000, jaccard._pairs_across_groups, []
+
+    def counting(holders, similarity):
+        keys = holders.groupBy("key").agg(F.expr("count_if(early) * (count(*) - 1) / 2 AS pairs"))
+        meetings.append(keys.agg(F.sum("pairs")).first()[0])
+        return pairs(holders, similarity)
+
+    monkeypatch.setattr(jaccard, "_pairs_across_groups", counting)
+    docs = spark.createDataFrame(enumerate(templated(Random(5), count, 60, 4)), SCHEMA)
+    assert jaccard_components(docs, Similarity(4, 85)).count() == count
+    # On their rarest n-grams, a pair of these texts would meet more than once on average.
+    assert meetings[0] < 0.05 * count**2 / 2
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert jaccard_components(docs).isEmpty()
