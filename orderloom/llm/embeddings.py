@@ -7,12 +7,16 @@ link counts and a spanning forest, never its pairs.
 A crowd of near copies would still need tiles in proportion to the square of its size. But vectors
 within half the threshold's angle of one centre are all linked, by the triangle inequality. Such a
 clique is counted by its size, and only vectors outside it are compared with its members.
+
+Filters assume evenly spread vectors, but a model's embeddings often share a direction. Those of
+such a label are first spread over the sphere around their mean. That moves partners apart too, so
+they pass more filters. Cosines are always taken from the vectors as given.
 """
 
 import math
 import operator
 from collections.abc import Iterator
-from functools import partial
+from functools import cache, partial
 from itertools import pairwise
 
 import numpy as np
@@ -21,11 +25,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.cluster.scratch import Workspace, stage, workspace
-from orderloom.llm.arrays import list_lengths, list_values, mix, offsets_of, owners, run_starts
+from orderloom.llm.arrays import (
+    list_lengths,
+    list_values,
+    mix,
+    offsets_of,
+    owners,
+    run_starts,
+    to_lists,
+)
 from orderloom.llm.corpus import one_row_per_id
 from orderloom.llm.graph import link_components, local_roots
 from orderloom.llm.product_code import ProductCode
-from orderloom.operators.joins import id_stripe, splittable_join, striped_join
+from orderloom.operators.joins import IdFilter, id_stripe, splittable_join, striped_join
 
 # A filter's vectors are cut into parts of about this many, and a tile compares two parts.
 PART_VECTORS = 512
@@ -33,6 +45,10 @@ PART_VECTORS = 512
 BUNDLE_VECTORS = 256
 # So many vectors are decoded at once.
 DECODE_VECTORS = 256
+# Vectors are spread as if they lay at least this far from their mean, which bounds the stretch.
+MIN_RADIUS = 0.6
+# Vectors that lie no further than this from their mean are left as they are.
+TIGHT_RADIUS = 0.2
 # Far more than the rounding error of a cosine.
 ROUNDING = 1e-9
 
@@ -46,13 +62,13 @@ def embedding_components(
 
     Returns per vector ``n_links``, the smallest id that links lead to as ``component_id``, and
     whether that is its own, ``kept``. No pair below the threshold is linked. Each vector passes at
-    least ``filters`` filters; the default finds over 99.9% of the pairs at a cosine of 0.98, and
-    lower thresholds need more.
+    least ``filters`` filters; the default finds over 99.9% of the pairs at a cosine of 0.98, or 99%
+    where the mean cosine is 0.75. Lower thresholds need more.
 
     Only vectors of equal length and equal label are compared. A vector without a label, or one that
     is null, zero or has a null or non-finite component, links with nothing. Rows without an id are
     left out, rows that share one count as one with their greatest vector, and other columns are
-    ignored.
+    ignored. An empty table gives no rows.
     """
     if not -1 <= threshold <= 1 or filters < 1:
         raise ValueError("threshold must be a cosine, and filters positive")
@@ -106,8 +122,9 @@ def _compare(
 ) -> DataFrame:
     """Per tile or clique and ``node``: its ``links`` there, and the least id linked, ``root``."""
     labelled = distinct.select("vec_id", "embedding", F.xxhash64("label").alias("label"))
+    centred = _with_centres(labelled.withColumn("length", F.size("embedding")), work)
     decode = partial(_decoded, distinct.count(), filters, seed)
-    passes = work.stage(labelled.mapInArrow(decode, "vec_id bigint, filter bigint"))
+    passes = work.stage(centred.mapInArrow(decode, "vec_id bigint, filter bigint"))
 
     crowds = passes.groupBy("filter").agg(
         F.count("*").alias("size"), F.bit_xor(F.xxhash64("vec_id")).alias("crowd")
@@ -136,6 +153,27 @@ def _compare(
     return bundles.applyInArrow(verify, "node bigint, links bigint, root bigint").union(cliques)
 
 
+def _with_centres(vectors: DataFrame, work: Workspace) -> DataFrame:
+    """Add the ``centre`` of the unit vectors with this label and length, and their ``radius``.
+
+    The radius is 1, and the centre null, for vectors that are few, already spread out, or so close
+    together that they are better counted as a clique.
+    """
+    sizes = vectors.groupBy("label").count().where(F.col("count") > PART_VECTORS)
+    many = vectors.where(IdFilter.of(work.stage(sizes), "label").may_hold("label"))
+    sums = many.mapInArrow(_unit_sums, "label bigint, count bigint, total array<double>")
+    parts = sums.select("label", F.size("total").alias("length"), "count", F.posexplode("total"))
+    means = parts.groupBy("label", "length", "pos").agg(F.expr("sum(col) / sum(count) AS mean"))
+    spread = F.ceil(10 * F.sqrt(F.abs(1 - F.sum(F.col("mean") ** 2)))) / 10
+    centres = means.groupBy("label", "length").agg(
+        F.sort_array(F.collect_list(F.struct("pos", "mean")))["mean"].alias("centre"),
+        spread.alias("radius"),
+    )
+    centres = centres.where(f"radius > {TIGHT_RADIUS} AND radius < 1")
+    centres = work.stage(centres.withColumn("radius", F.greatest("radius", F.lit(MIN_RADIUS))))
+    return splittable_join(vectors, centres, ["label", "length"], "left").fillna(1.0, ["radius"])
+
+
 def _cliques(
     distinct: DataFrame, passes: DataFrame, threshold: float, work: Workspace
 ) -> DataFrame:
@@ -199,21 +237,45 @@ def _units(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
+def _of_one_length(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    for batch in batches:
+        lengths = batch["length"].to_numpy()
+        yield from ((n, batch.filter(lengths == n)) for n in np.unique(lengths).tolist())
+
+
+def _unit_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for length, batch in _of_one_length(batches):
+        batch = batch.sort_by("label")
+        firsts = np.flatnonzero(run_starts(batch["label"].to_numpy()))
+        units = _units(list_values(batch["embedding"]).reshape(-1, length))
+        sums = to_lists(length * np.arange(len(firsts) + 1), np.add.reduceat(units, firsts).ravel())
+        labels, counts = batch["label"].take(firsts), np.diff(firsts, append=len(batch))
+        yield pa.record_batch({"label": labels, "count": counts, "total": sums})
+
+
+def _spread(offsets: np.ndarray, radius: float) -> np.ndarray:
+    """Wrap offsets from a centre onto a sphere: the centre is its pole, the radius its equator."""
+    distance = np.linalg.norm(offsets, axis=1, keepdims=True)
+    angle = np.pi / 2 * np.minimum(distance / radius, 1)
+    return np.hstack([offsets * np.sin(angle) / np.maximum(distance, ROUNDING), np.cos(angle)])
+
+
 def _decoded(
     count: int, filters: int, seed: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """A filter's number is combined with label and length, so that only equals in both meet."""
-    codes: dict[int, ProductCode] = {}
-    for batch in batches:
-        lengths = list_lengths(batch["embedding"])
-        for length in np.unique(lengths).tolist():
-            if length not in codes:
-                codes[length] = ProductCode.draw(length, count, filters, seed)
-            alike = batch.filter(lengths == length)
+    draw = cache(partial(ProductCode.draw, vectors=count, seed=seed))
+    for length, batch in _of_one_length(batches):
+        radii = batch["radius"].to_numpy()
+        for radius in np.unique(radii).tolist():
+            alike = batch.filter(radii == radius)
             for start in range(0, len(alike), DECODE_VECTORS):
                 some = alike[start : start + DECODE_VECTORS]
                 units = _units(list_values(some["embedding"]).reshape(-1, length))
-                rows, passed = codes[length].decode(units)
+                if radius < 1:
+                    units = _spread(units - list_values(some["centre"]).reshape(-1, length), radius)
+                code = draw(units.shape[1], filters=round(filters / radius**2))
+                rows, passed = code.decode(units)
                 space = mix(some["label"].to_numpy().view(np.uint64) + length).view(np.int64)
                 yield pa.record_batch(
                     {"vec_id": some["vec_id"].take(rows), "filter": space[rows] ^ passed}

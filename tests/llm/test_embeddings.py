@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from orderloom.llm import embeddings
+from orderloom.llm import embeddings, jobs
 from orderloom.llm.embeddings import embedding_components
 from orderloom.llm.product_code import ProductCode
 from tests.compare import counted_results, tuples
@@ -93,5 +93,35 @@ def test_a_crowd_of_near_copies_is_counted_without_tiles(spark, monkeypatch):
     assert tuples(found) == [(9999, 0, 10_000)] and seated == [0]
 
 
+def test_vectors_that_share_a_direction_rarely_meet_and_keep_their_links(
+    spark, tmp_path, monkeypatch
+):
+    random, seats, shared = np.random.default_rng(5), embeddings._seats, []
+    direction = np.repeat(unit(random.standard_normal((1, 64))), 3000, axis=0)
+    crowd = at_cosine(random, direction, 0.75**0.5)
+    vectors = np.vstack([crowd, at_cosine(random, crowd[:1000], 0.98001)])
+    rows = [(n, vector, 0) for n, vector in enumerate(vectors.tolist())]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{tmp_path}/embeddings.parquet")
+
+    def counting(passes, cliques):
+        shared.append(passes.selectExpr("sum(size - 1)").first()[0])
+        return seats(passes, cliques)
+
+    monkeypatch.setattr(embeddings, "_seats", counting)
+    found = jobs.embedding_groups(spark, str(tmp_path))
+    assert found.where("component_id = vec_id - 3000").count() >= 990
+    assert shared[0] < 150 * len(rows)
+
+
+def test_of_many_vectors_that_share_a_direction_few_pairs_share_a_filter():
+    random, radius = np.random.default_rng(6), embeddings.MIN_RADIUS
+    direction = np.repeat(unit(random.standard_normal((1, 64))), 1000, axis=0)
+    sample = at_cosine(random, direction, 0.75**0.5)
+    code = ProductCode.draw(65, 40_000, round(24 / radius**2), seed=0)
+    parts = np.split(embeddings._spread(sample - sample.mean(axis=0), radius), 5)
+    _, sizes = np.unique(np.hstack([code.decode(part)[1] for part in parts]), return_counts=True)
+    assert sizes @ (sizes - 1) < 0.02 * len(sample) ** 2
+
+
 def test_no_vectors(spark):
     assert embedding_components(spark.createDataFrame([], SCHEMA)).isEmpty()
