@@ -53,7 +53,8 @@ def contained_items(
     An item with fewer words than a shingle must occur as a whole. Null texts and texts without
     words match nothing. Documents without an id are left out, and those that share one count as
     one with their greatest text. All texts of a repeated item id are sought, and the best match
-    counts. Other columns are ignored.
+    counts. Other columns are ignored. Very long texts are read whole, and if either table is empty
+    there are no rows.
     """
     texts = one_row_per_id(docs.select("doc_id", "text"))
     with workspace(docs.sparkSession) as work:

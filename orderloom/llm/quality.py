@@ -108,7 +108,10 @@ def fit_quality_model(
 
 
 def with_quality(docs: DataFrame, model: QualityModel, min_score: float = MIN_SCORE) -> DataFrame:
-    """Every row with its ``score``, and ``predicted`` as 1 or 0. These replace their namesakes."""
+    """Every row with its ``score``, and ``predicted`` as 1 or 0. These replace their namesakes.
+
+    A null text is scored as an empty one, and a very long one whole. An empty table gives no rows.
+    """
     scored = docs.withColumn("score", model.score("text"))
     return scored.withColumn("predicted", (F.col("score") >= min_score).cast("int"))
 

@@ -46,7 +46,8 @@ def remove_repeats(docs: DataFrame, min_length: int = 100) -> DataFrame:
     Returns per document ``doc_id``, ``n_bytes``, ``n_removed``, the removed byte ranges ``spans``
     and the ``kept`` bytes, which may end inside a character where a span begins. A null text is
     empty. Rows without an id are left out, rows that share one count as one with their greatest
-    text, and other columns are ignored.
+    text, and other columns are ignored. A very long text is read whole, and an empty table gives
+    no rows.
     """
     if min_length < 1:
         raise ValueError("min_length must be positive")

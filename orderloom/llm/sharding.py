@@ -64,7 +64,7 @@ def assign_shards(
     Slots follow a hash of the key and the ``tie_break`` columns, so a shard is read in a random
     but repeatable order. If one key may hold very many rows, name columns that tell them apart.
     Repeated rows each get a slot, rows with a null key share a shard, and columns named ``shard``
-    or ``slot`` are replaced.
+    or ``slot`` are replaced. The length of a text plays no part, and an empty table gives no rows.
     """
     slices = min(MAX_SLICES_PER_SHARD, rows.count() // (shards * SLICE_ROWS) + 1)
     lot = F.xxhash64(F.lit("slot"), key, *tie_break)

@@ -10,17 +10,22 @@ import pytest
 
 from orderloom.cluster import scratch
 from orderloom.llm.jaccard import jaccard_components
+from orderloom.llm.line_dedup import LineRule, drop_repeated_lines
 from orderloom.llm.mixing import mix_sources
 from orderloom.llm.passages import remove_repeated_passages
+from orderloom.llm.prefix_trie import prefix_trie
 from orderloom.llm.repeats import remove_repeats
 from orderloom.llm.sharding import assign_shards
 from tests.compare import tuples
 from tests.llm.texts import SCHEMA, edited, numbered, prose
 
+AS_TURNS = ("doc_id % 9 AS conv_id", "doc_id AS turn", "source AS role", "source AS text")
 OPERATORS = {
     "jaccard": jaccard_components,
     "passages": remove_repeated_passages,
     "repeats": remove_repeats,
+    "lines": lambda docs: drop_repeated_lines(docs, LineRule(min_documents=2), batches=2),
+    "trie": lambda docs: prefix_trie(docs.selectExpr(*AS_TURNS)).nodes,
     "mixing": mix_sources,
     "sharding": lambda docs: assign_shards(docs, 3),
 }
