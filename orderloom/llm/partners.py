@@ -184,29 +184,27 @@ def _blocks(rows: np.ndarray) -> list[np.ndarray]:
 
 
 def _hosts(tokens: DataFrame, visitors: DataFrame, length: int, work: Workspace) -> DataFrame:
-    """The distinct surroundings of each probe. No passage there has a set smaller than ``size``."""
+    """The distinct surroundings of each probe, unless all their sets are too large to match."""
     demand = visitors.groupBy("probe").agg(
         F.max("doc_id").alias("last_id"), F.max(F.array_max("limits")).alias("largest")
     )
     demand = work.stage(demand)
     each = tokens.select("doc_id", F.posexplode("tokens").alias("place", "probe"))
-    held = splittable_join(IdFilter.of(demand, "probe").rows_of(each, "probe"), demand, ["probe"])
+    is_sought = IdFilter.of(demand, "probe").blurred().may_hold("probe")
+    held = splittable_join(each.where(is_sought), demand, ["probe"])
     first = F.greatest(F.col("place") - (length - 1), F.lit(0))
     around = F.slice("tokens", first + 1, F.col("place") + length - first)
     hosts = held.where("doc_id < last_id").join(tokens, "doc_id").withColumn("tokens", around)
     size = F.greatest(length - F.size("tokens") + F.size(F.array_distinct("tokens")), F.lit(1))
-    fitting = hosts.withColumn("size", size).where("size <= largest")
-    return fitting.groupBy("probe", "size", "tokens").agg(F.min("doc_id").alias("doc_id"))
+    fitting = hosts.where(size <= F.col("largest"))
+    return fitting.groupBy("probe", "tokens").agg(F.min("doc_id").alias("doc_id"))
 
 
 def _tiled(visitors: DataFrame, hosts: DataFrame, work: Workspace) -> DataFrame:
-    """Per probe and size, each tile of visitors shares one ``cell`` with each tile of hosts."""
-    key = ["probe", "size"]
-    supply = hosts.groupBy(key).agg(F.count("*").alias("hosts"), F.min("doc_id").alias("first_id"))
-    visits = splittable_join(visitors, supply, ["probe"]).where(
-        "doc_id > first_id AND size <= array_max(limits)"
-    )
-    grids = visits.groupBy(*key, "hosts").agg(F.count("*").alias("visitors"))
+    """Per probe, each tile of visitors shares one ``cell`` with each tile of hosts."""
+    key = ["probe"]
+    supply = hosts.groupBy(key).agg(F.count("*").alias("hosts"))
+    grids = visitors.groupBy(key).agg(F.count("*").alias("visitors")).join(supply, key)
     across, down = (F.ceil(F.col(side) / TILE_ROWS) for side in ("hosts", "visitors"))
     grids = work.stage(grids.withColumns({"across": across, "down": down}))
     n_rows = grids.agg(F.sum(F.expr("hosts * down + visitors * across"))).first()[0] or 0
@@ -218,7 +216,7 @@ def _tiled(visitors: DataFrame, hosts: DataFrame, work: Workspace) -> DataFrame:
         return placed.withColumn("cell", F.xxhash64(*key, "across", "down"))
 
     shared = ["cell", "doc_id", "tokens"]
-    rows = dealt(visits, "down", "across").select(*shared, "start", "limits")
+    rows = dealt(visitors, "down", "across").select(*shared, "start", "limits")
     rows = rows.unionByName(dealt(hosts, "across", "down").select(shared), allowMissingColumns=True)
     return rows.withColumn("bucket", F.pmod("cell", F.lit(n_rows // BUCKET_ROWS + 1)))
 
