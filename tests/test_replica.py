@@ -107,7 +107,9 @@ def test_only_new_files_are_read_and_only_their_ranges_written(spark, tmp_path,
     write_table("postmeta", news, table / "news.parquet")
     cost = cost_of(spark, refresh)
     assert tuples(replica.changes("postmeta", [1]).select("new.*")) == news
-    assert cost.files <= 3 and cost.rows_read < len(rows) / 4 and cost.rows_written < len(rows) / 8
+    assert cost.files <= 3 and cost.rows_written < len(rows) / 8
+    # One source file, a few pages, and the old and new form of a range, whose size is sampled.
+    assert cost.rows_read < 4000 + 5 * 1024 + 2 * cost.rows_written
 
     Path(table, "0.parquet").unlink()
     assert tuples(replica.changes("postmeta", [refresh()]).select("old.*")) == rows[:4000]
