@@ -7,15 +7,17 @@ gram. Each bucket sorts them, and likewise the reversed text before them. Two wi
 exactly if their parts behind and before the anchor are, which the two arrays of common lengths
 tell.
 
-An anchor too common for one task is not sorted. Its windows are grouped by their SHA-256 digest
-instead, which spreads them and finds the same repeats.
+An anchor too common for one task first has its equal surroundings merged. If too many different
+ones remain, their windows choose anchors again among longer grams, which splits the crowd. No
+repeat is ever declared on a hash alone.
 """
 
-from functools import partial
+from collections.abc import Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.cluster.scratch import Workspace, stage, workspace
@@ -24,12 +26,14 @@ from orderloom.llm.corpus import Corpus
 from orderloom.llm.postings import shared_postings
 from orderloom.llm.spans import cut_marks, whole_texts
 from orderloom.llm.suffix_sort import HASH_BASE, powers, prefix_hashes, suffix_array
-from orderloom.operators.joins import id_stripe, striped_join
+from orderloom.operators.joins import IdFilter, id_stripe, striped_join
 
 # An anchor is chosen among at most this many grams, so one byte in about 40 starts one.
 GRAMS_PER_WINDOW = 76
 # A bucket holds about this many bytes of text, and one anchor's suffixes at most four times that.
 BUCKET_BYTES = 2 << 20
+# Each time that a crowd is split, a window has this many times fewer grams to choose from.
+NARROWING = 5
 
 # Anchors are sought in stretches that fit the processor's cache.
 _STRIDE = 1 << 15
@@ -82,20 +86,39 @@ def _repeats(corpus: Corpus, window: int, work: Workspace) -> DataFrame:
     plans = work.stage(plans)
     n_pieces = plans.agg(F.sum(F.size("pieces"))).first()[0] or 0
 
-    key = F.xxhash64(F.substring("piece", F.col("before") + 1, gram))
-    suffixes = _pieces(corpus, plans).where(~F.col("common")).withColumn("key", key).drop("common")
-    bucket = F.pmod("key", F.lit(n_pieces // pieces_per_bucket + 1))
-    buckets = suffixes.withColumn("bucket", bucket).groupBy("bucket")
-
-    def search(pieces: pa.Table) -> pa.Table:
-        return _search_bucket(pieces, window)
-
-    marks = work.stage(buckets.applyInArrow(search, _MARKS))
+    rare = _keyed(_pieces(corpus, plans).where(~F.col("common")), gram)
+    marks = work.stage(_search(rare, window, n_pieces // pieces_per_bucket + 1))
     crowded = plans.where(F.array_contains("pieces.common", True))
     if crowded.isEmpty():
         return marks
-    common = work.stage(_pieces(corpus, crowded).where("common").select("doc_id", "start", "piece"))
-    return marks.union(_search_by_digest(common, window, work))
+    common = _pieces(corpus, crowded).where("common").drop("common")
+    more = _search_crowds(common, window, gram, pieces_per_bucket, work)
+    return reduce(DataFrame.union, more, marks)
+
+
+def _search_crowds(
+    pieces: DataFrame, window: int, gram: int, per_bucket: int, work: Workspace
+) -> Iterator[DataFrame]:
+    """Marks for the pieces of common anchors, without more than a bucketful of one in any task.
+
+    Equal windows share their anchor at every gram length, so they stay together. At the latest when
+    the gram is the whole window, different pieces have different anchors.
+    """
+    while True:
+        judged = work.stage(_with_is_repeat(work.stage(pieces)))
+        end = F.col("start") + F.length("piece")
+        yield judged.where("is_repeat").select("doc_id", "start", end)
+        if gram == window:
+            return
+        firsts = _keyed(judged.where(~F.col("is_repeat")), gram)
+        too_many = firsts.groupBy("key").count().where(F.col("count") > per_bucket)
+        crowds = IdFilter.of(work.stage(too_many), "key")
+        buckets = firsts.count() // per_bucket + 1
+        yield work.stage(_search(crowds.rows_without(firsts, "key"), window, buckets))
+        if not crowds.count:
+            return
+        gram = window - (window - gram) // NARROWING
+        pieces = _cut_again(crowds.rows_of(firsts, "key"), window, gram)
 
 
 def _anchors(window: int, gram: int, ids: np.ndarray, texts: Texts) -> tuple[np.ndarray, Columns]:
@@ -159,6 +182,41 @@ def _pieces(corpus: Corpus, plans: DataFrame) -> DataFrame:
     return exploded.select("doc_id", "start", "before", "common", piece)
 
 
+def _cut_again(pieces: DataFrame, window: int, gram: int) -> DataFrame:
+    """The same windows, in the shorter pieces that anchors of ``gram`` bytes give."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, parts = _anchors(window, gram, np.arange(len(batch)), Texts.of(batch["piece"]))
+            wholes = batch.take(parts["doc_id"])
+            yield pa.record_batch(
+                [*wholes.columns, parts["start"], parts["before"], parts["windows"]],
+                names=[*wholes.column_names, "skip", "before", "windows"],
+            )
+
+    schema = "doc_id bigint, start int, piece binary, skip int, before tinyint, windows tinyint"
+    parts = pieces.select("doc_id", "start", "piece").mapInArrow(cut, schema)
+    return parts.select(
+        "doc_id",
+        (F.col("start") + F.col("skip")).alias("start"),
+        F.col("before").cast("int"),
+        F.substring("piece", F.col("skip") + 1, F.col("windows") + (window - 1)).alias("piece"),
+    )
+
+
+def _keyed(pieces: DataFrame, gram: int) -> DataFrame:
+    key = F.xxhash64(F.substring("piece", F.col("before") + 1, gram))
+    return pieces.select("doc_id", "start", "before", "piece", key.alias("key"))
+
+
+def _search(pieces: DataFrame, window: int, buckets: int) -> DataFrame:
+    def search(bucket: pa.Table) -> pa.Table:
+        return _search_bucket(bucket, window)
+
+    dealt = pieces.withColumn("bucket", F.pmod("key", F.lit(buckets)))
+    return dealt.groupBy("bucket").applyInArrow(search, _MARKS)
+
+
 def _search_bucket(pieces: pa.Table, window: int) -> pa.Table:
     """The stretch of each piece that its repeated windows cover.
 
@@ -187,27 +245,9 @@ def _search_bucket(pieces: pa.Table, window: int) -> pa.Table:
     return pa.table(marks).filter(reach_ahead > 0)
 
 
-def _search_by_digest(pieces: DataFrame, window: int, work: Workspace) -> DataFrame:
-    """Mark pieces that occurred before as a whole, then the repeated windows of the others."""
-    judged = work.stage(_with_is_repeat(pieces.withColumn("digest", _digest(F.col("piece")))))
-    whole = judged.where("is_repeat").select("doc_id", "start", F.col("start") + F.length("piece"))
-    skip = F.explode(F.sequence(F.lit(0), F.length("piece") - window)).alias("skip")
-    windows = judged.where(~F.col("is_repeat")).select("*", skip)
-    windows = windows.select(
-        "doc_id",
-        (F.col("start") + F.col("skip")).alias("start"),
-        _digest(F.substring("piece", F.col("skip") + 1, window)).alias("digest"),
-    )
-    repeated = _with_is_repeat(work.stage(windows)).where("is_repeat")
-    return whole.union(repeated.select("doc_id", "start", F.col("start") + window))
-
-
-def _digest(value: Column) -> Column:
-    return F.unhex(F.substring(F.sha2(value, 256), 1, 32))
-
-
-def _with_is_repeat(strings: DataFrame) -> DataFrame:
+def _with_is_repeat(pieces: DataFrame) -> DataFrame:
+    """Whether an earlier piece has the very same bytes."""
     place = F.struct("doc_id", "start")
-    firsts = strings.groupBy("digest").agg(F.min(place).alias("first"))
-    joined = striped_join(strings, firsts, ["digest"], id_stripe("doc_id"))
-    return joined.withColumn("is_repeat", place != F.col("first")).drop("digest", "first")
+    firsts = pieces.groupBy("piece").agg(F.min(place).alias("first"))
+    joined = striped_join(pieces, firsts, ["piece"], id_stripe("doc_id"))
+    return joined.withColumn("is_repeat", place != F.col("first")).drop("first")

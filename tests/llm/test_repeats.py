@@ -72,6 +72,25 @@ def test_removal_equals_that_by_all_windows(spark, monkeypatch, length, bucket_b
     assert tuples(remove_repeats(odd_documents(spark, rows), length)) == all_windows(rows, length)
 
 
+def test_boilerplate_in_ever_new_surroundings_is_sorted_in_small_groups(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "BUCKET_BYTES", 2000)
+    random, search, crowds = Random(3), repeats._search, []
+
+    def noting(pieces, *settings):
+        crowds.append(pieces.groupBy("key").count().agg({"count": "max"}).first()[0])
+        return search(pieces, *settings)
+
+    def noise():
+        return "".join(random.choices("0123456789", k=40))
+
+    monkeypatch.setattr(repeats, "_search", noting)
+    notices = [prose(random, 60)[:size] for size in (60, 90, 98, 100, 130)]
+    texts = [f"{noise()}{notice}{noise()}" for notice in notices for _ in range(400)]
+    rows = numbered(random, [*texts, "=" * 90_000])
+    assert tuples(remove_repeats(spark.createDataFrame(rows, SCHEMA))) == all_windows(rows, 100)
+    assert len(crowds) == 4 and crowds[0] <= 80 and max(crowds[1:]) <= 20
+
+
 def test_no_documents(spark):
     assert remove_repeats(spark.createDataFrame([], SCHEMA)).isEmpty()
 
