@@ -5,38 +5,35 @@ follows the number of purchases, and no pairs of them are formed. A customer's s
 the product of their factors, plus a term for the SKU's popularity, which decides for customers
 about whom little is known.
 
-The places are exact. A shortlist sets the score to beat, and then every SKU that could reach it is
-scored too. For a customer who owns all their favourites, that can be the whole catalogue.
+The places are exact, but a customer meets only the SKUs whose factors are long enough to win one.
+Rarely bought SKUs have short factors, so the longer a catalogue's tail, the less of it is scored.
 """
 
+import logging
 from datetime import date
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.cluster.scratch import stage
 from orderloom.functions.dates import day_of
+from orderloom.operators.inner_products import best_items
 from orderloom.operators.joins import splittable_join
 from orderloom.operators.sequences import with_place
 from orderloom.plans.facts import sold_goods
 from orderloom.sources.store import Store
 
+log = logging.getLogger(__name__)
+
 PLACES = 5
 FACTORISATION = {"rank": 48, "regParam": 1.0, "alpha": 10.0, "maxIter": 8, "seed": 0}
 # Multiplies the share of all customers who have bought a SKU.
 POPULARITY_WEIGHT = 2.0
-# Per place, so many of the SKUs that the factors favour are shortlisted. Only speed depends on it.
-FAVOURITES_PER_PLACE = 8
 # The factorisation works on blocks of customers and of SKUs, one per task.
 PURCHASES_PER_BLOCK = 2_000_000
 MIN_BLOCKS = 8
 
-# The most SKU numbers that are generated as a single array.
-_STEP = 1000
-# More than two single-precision products of the same factors can differ by.
-_ROUNDING = 1e-4
-
 
 def purchases_before(store: Store, cutoff: date) -> DataFrame:
     """Each SKU that an account bought before the cutoff."""
@@ -56,27 +53,12 @@ def recommend(purchases: DataFrame, places: int = PLACES) -> DataFrame:
     owned = stage(splittable_join(owned, customers, ["customer_id"]).select("user", "item"))
     model = _factorised(owned)
 
-    def best(candidates: DataFrame) -> DataFrame:
-        predicted = model.transform(splittable_join(candidates.subtract(owned), skus, ["item"]))
-        score = F.col("prediction") + POPULARITY_WEIGHT * F.col("count") / n_customers
-        place = F.row_number().over(Window.partitionBy("user").orderBy(F.desc("score"), "item"))
-        placed = predicted.withColumn("score", score).withColumn("place", place)
-        return placed.where(F.col("place") <= places)
-
-    favourites = stage(model.recommendForAllUsers(FAVOURITES_PER_PLACE * places))
-    favoured = favourites.select("user", F.explode("recommendations.item").alias("item"))
-    # Whatever a customer owns, enough of the SKUs up to this number are left to fill all places.
-    popular = _items_up_to(customers, F.col("count") + places)
-    shortlist = stage(best(favoured.union(popular)).select("user", "item", "place", "score"))
-
-    # The factors give no other SKU more than the last favourite. Popularity must make up the gap.
-    gap = F.col("score") - F.array_min("recommendations.rating") - _ROUNDING
-    last = _last_item_with(skus, gap * n_customers / POPULARITY_WEIGHT)
-    bars = shortlist.where(F.col("place") == places).join(favourites, "user")
-    depths = bars.select("user", last.alias("last")).join(customers, "user")
-    rivals = _items_up_to(depths.where(F.col("last") > F.col("count") + places), F.col("last"))
-    chosen = best(shortlist.select("user", "item").union(rivals)).join(customers, "user")
-    return chosen.select("customer_id", "place", "sku", "score")
+    popularity = (POPULARITY_WEIGHT * F.col("count") / n_customers).alias("bias")
+    items = model.itemFactors.toDF("item", "vector").join(skus.select("item", popularity), "item")
+    best = best_items(model.userFactors.toDF("user", "vector"), items, owned, places)
+    log.info("scored %.1f%% of all pairs of a customer and a SKU", 100 * best.share_scored)
+    named = splittable_join(best.places, skus.drop("count"), ["item"]).join(customers, "user")
+    return named.select("customer_id", "place", "sku", "score")
 
 
 def _numbered(purchases: DataFrame, column: str, name: str) -> DataFrame:
@@ -89,21 +71,3 @@ def _factorised(owned: DataFrame) -> ALSModel:
     blocks = max(MIN_BLOCKS, owned.count() // PURCHASES_PER_BLOCK)
     learner = ALS(implicitPrefs=True, **FACTORISATION).setNumBlocks(blocks)
     return learner.fit(owned.withColumn("rating", F.lit(1.0)))
-
-
-def _last_item_with(skus: DataFrame, buyers: Column) -> Column:
-    """A SKU number beyond which none has so many buyers, rounded down to a power of two."""
-
-    def level(count: Column) -> Column:
-        return F.floor(F.log2(F.greatest(count, F.lit(1)))).cast("int")
-
-    lasts = dict(skus.groupBy(level(F.col("count"))).agg(F.max("item")).collect())
-    reach = [max(last for at, last in lasts.items() if at >= n) for n in range(max(lasts) + 1)]
-    return F.coalesce(F.get(F.lit(reach), level(buyers)), F.lit(0))
-
-
-def _items_up_to(customers: DataFrame, last: Column) -> DataFrame:
-    last = last.cast("int")
-    steps = customers.withColumn("step", F.explode(F.sequence(F.lit(1), last, F.lit(_STEP))))
-    numbers = F.sequence("step", F.least(last, F.col("step") + (_STEP - 1)))
-    return steps.repartition("user", "step").select("user", F.explode(numbers).alias("item"))
