@@ -8,6 +8,10 @@ row per posting would make the shuffle several times larger than the corpus. Ins
 2. Each bucket adds up the counts and returns the postings of shared keys to their chunk.
 3. There they meet the postings that stayed behind, and a document's postings are together again.
 
+In a corpus of very many chunks, even one posting from each is too much for a bucket. The chunks are
+then dealt into districts. Each district adds up its own counts first and hands the answer down
+again, so a key reaches its bucket once per district. The result is the same.
+
 A key is its bucket and 32 bits of its hash. About one key in 8,000 is therefore mistaken for
 another, at any corpus size. Callers use the result to choose what to compare, never as proof.
 """
@@ -17,7 +21,9 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import (
     Columns,
@@ -32,6 +38,8 @@ from orderloom.llm.arrays import (
 
 POSTINGS_PER_BUCKET = 1 << 19
 MIN_BUCKETS = 64
+# A district has the postings of some tens or hundreds of thousands of chunks.
+POSTINGS_PER_DISTRICT = 1 << 34
 
 Extractor = Callable[[np.ndarray, Texts], tuple[np.ndarray, Columns]]
 
@@ -56,6 +64,7 @@ def shared_postings(
     each name in ``earliest``. It returns rows of ``schema``.
     """
     buckets = max(MIN_BUCKETS, int(expected // POSTINGS_PER_BUCKET))
+    districts = int(expected // POSTINGS_PER_DISTRICT) + 1
     sent = {"key": "int", "count": "bigint", "doc_id": "bigint", **fields}
     returned = sent | {f"first_{name}": sent[name] for name in earliest}
 
@@ -66,13 +75,24 @@ def shared_postings(
     def tally(table: pa.Table) -> pa.Table:
         return _tally(table, earliest)
 
+    def hand_down(table: pa.Table, totals: pa.Table) -> pa.Table:
+        return _handed_down(table.drop_columns("district"), totals)
+
     def gather(table: pa.Table) -> pa.Table:
         return conclude(_reunited(table, earliest))
 
     # Sorting makes a task that is run again cut the same chunks.
     ordered = texts.sortWithinPartitions("doc_id")
     outgoing = ordered.mapInArrow(partial(_dispatch, extract, list(fields), buckets), parcels(sent))
-    answers = outgoing.groupBy("route").applyInArrow(tally, parcels(returned))
+    if districts == 1:
+        answers = outgoing.groupBy("route").applyInArrow(tally, parcels(returned))
+    else:
+        local = outgoing.withColumn("district", F.pmod(F.xxhash64("chunk"), F.lit(districts)))
+        senders = local.where("route >= 0").groupBy("route", "district")
+        sums = senders.applyInArrow(_summed, parcels(sent))
+        totals = sums.groupBy("route").applyInArrow(tally, parcels(returned))
+        paired = local.groupBy("route", "district").cogroup(totals.groupBy("route", "chunk"))
+        answers = paired.applyInArrow(hand_down, parcels(returned))
     return answers.groupBy("chunk").applyInArrow(gather, schema)
 
 
@@ -106,11 +126,42 @@ def _tally(parcels: pa.Table, earliest: Sequence[str]) -> pa.Table:
     kept = np.flatnonzero(columns["count"] != 1)
     number, columns = number[kept], {name: values[kept] for name, values in columns.items()}
     if earliest:
-        order = np.lexsort((columns["doc_id"], number))
-        heads = order[run_starts(number[order])]
+        heads = _earliest_of_each(number, columns["doc_id"])
         first = heads[np.searchsorted(number[heads], number)]
         columns |= {f"first_{name}": columns[name][first] for name in earliest}
+    return _repacked(parcels, kept, columns)
+
+
+def _summed(parcels: pa.Table) -> pa.Table:
+    """A district's parcels for one bucket as a single one, as if the district were a chunk."""
+    columns = _contents(parcels.drop_columns("district"))
+    number, _ = numbered(columns["key"])
+    columns["count"] = np.bincount(number, columns["count"]).astype(np.int64)[number]
+    heads = _earliest_of_each(number, columns["doc_id"])
+    address = {name: parcels[name][:1] for name in _ADDRESS} | {"chunk": parcels["district"][:1]}
+    whole = np.array([0, len(heads)])
+    contents = {name: to_lists(whole, values[heads]) for name, values in columns.items()}
+    return pa.table(address | contents)
+
+
+def _handed_down(parcels: pa.Table, totals: pa.Table) -> pa.Table:
+    """The answers to a district's parcels, given the answer to their sum."""
+    columns, shared = _contents(parcels), _contents(totals)
+    place = pc.index_in(columns["key"], pa.array(shared["key"])).fill_null(-1).to_numpy()
+    kept = np.flatnonzero((place >= 0) | (columns["count"] == 0))
+    for name, values in shared.items():
+        if name == "count" or name not in columns:
+            columns[name] = np.append(values, np.zeros(1, values.dtype))[place]
+    return _repacked(parcels, kept, {name: values[kept] for name, values in columns.items()})
+
+
+def _earliest_of_each(number: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    order = np.lexsort((ids, number))
+    return order[run_starts(number[order])]
+
 
+def _repacked(parcels: pa.Table, kept: np.ndarray, columns: Columns) -> pa.Table:
+    """The columns of the ``kept`` postings, in the parcels that these came in."""
     offsets = np.searchsorted(kept, np.append(0, np.cumsum(list_lengths(parcels["key"]))))
     contents = {name: to_lists(offsets, values) for name, values in columns.items()}
     answers = pa.table({name: parcels[name] for name in _ADDRESS} | contents)
