@@ -59,6 +59,36 @@ def test_the_partitions_sums_give_the_ridge_fit_of_all_examples(spark, monkeypat
     assert all(row.predicted == (row.doc_id % 3 > 0) for row in scored[:120])
 
 
+def test_the_scores_for_calibration_are_those_of_refitting_without_each_example(spark):
+    random = np.random.default_rng(2)
+    points = random.standard_normal((40, len(STATISTICS)))
+    labels = (points[:, 0] + random.standard_normal(40) > 0).astype(float)
+    features, rate = FourierFeatures.draw(np.ones(len(STATISTICS)), 64, 1.0, seed=0), labels.mean()
+    design = features(points)
+
+    def fit(rows):
+        inverse = np.linalg.inv(design[rows].T @ design[rows] + np.eye(64))
+        return inverse @ design[rows].T @ (labels[rows] - rate), inverse
+
+    rows = [*zip(points.tolist(), labels.tolist(), strict=True)]
+    examples = spark.createDataFrame(rows, "statistics array<double>, label double")
+    found = quality._leave_one_out_scores(examples, features, rate, *fit(slice(None)))
+    wanted = sorted((design[n] @ fit(np.arange(40) != n)[0] + rate, labels[n]) for n in range(40))
+    np.testing.assert_allclose(tuples(found), wanted)
+
+
+def test_isotonic_fit_equals_its_definition_by_means_of_ranges():
+    scores = np.arange(40.0)
+    labels = (np.random.default_rng(3).random(40) < scores / 40).astype(float)
+    wanted = [
+        max(min(labels[low:high].mean() for high in range(n + 1, 41)) for low in range(n + 1))
+        for n in range(40)
+    ]
+    centres, rates = isotonic_fit(scores, labels, np.ones(40))
+    assert np.unique(rates) == pytest.approx(np.unique(wanted))
+    assert rates == pytest.approx(np.interp(centres, scores, wanted))
+
+
 @pytest.mark.parametrize(("labels", "score"), [([], 0.5), ([(1, 1)], 1.0), ([(1, 0), (2, 0)], 0.0)])
 def test_too_few_examples_give_one_score_to_all(spark, labels, score):
     docs = spark.createDataFrame([(1, "some words"), (2, None), (3, "!!!")], SCHEMA)

@@ -9,18 +9,40 @@ from random import Random
 import pytest
 
 from orderloom.cluster import scratch
+from orderloom.llm.chat import format_conversations, turns_as_events
+from orderloom.llm.decontamination import contamination_report
+from orderloom.llm.embeddings import embedding_components
 from orderloom.llm.jaccard import jaccard_components
 from orderloom.llm.line_dedup import LineRule, drop_repeated_lines
 from orderloom.llm.mixing import mix_sources
 from orderloom.llm.passages import remove_repeated_passages
 from orderloom.llm.prefix_trie import prefix_trie
+from orderloom.llm.quality import fit_quality_model, with_quality
 from orderloom.llm.repeats import remove_repeats
 from orderloom.llm.sharding import assign_shards
 from tests.compare import tuples
 from tests.llm.texts import SCHEMA, edited, numbered, prose
 
 AS_TURNS = ("doc_id % 9 AS conv_id", "doc_id AS turn", "source AS role", "source AS text")
+AS_ITEMS = ("doc_id AS item_id", "substring(text, 1, 200) AS text")
+AS_VECTORS = (
+    "doc_id AS vec_id",
+    "transform(sequence(1, 16), n -> float(hash(n, doc_id % 9) + hash(n, text) / 50)) AS embedding",
+    "0 AS label",
+)
+
+
+def quality_scores(docs):
+    labels = docs.selectExpr("doc_id", "int(source = 'a') AS quality").hint("merge")
+    scored = with_quality(docs, fit_quality_model(docs, labels))
+    return scored.selectExpr("doc_id", "round(score, 6) AS score")
+
+
 OPERATORS = {
+    "quality": quality_scores,
+    "chat": lambda docs: format_conversations(turns_as_events(docs.selectExpr(*AS_TURNS))),
+    "benchmark": lambda docs: contamination_report(docs, docs.selectExpr(*AS_ITEMS)),
+    "vectors": lambda docs: embedding_components(docs.selectExpr(*AS_VECTORS)),
     "jaccard": jaccard_components,
     "passages": remove_repeated_passages,
     "repeats": remove_repeats,
