@@ -13,7 +13,7 @@ import logging
 from dataclasses import astuple, dataclass, replace
 from datetime import datetime
 from enum import StrEnum
-from functools import partial, reduce
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
@@ -35,7 +35,7 @@ from orderloom.plans.lines import order_lines
 from orderloom.plans.pending import MIN_LINES, pending_orders, with_stored_skus
 from orderloom.profiles import StoreProfile
 from orderloom.sources.archive import Archive, RunFiles, RunReport, run_stamp
-from orderloom.sources.feed_files import draft_feeds, publish_feeds
+from orderloom.sources.feed_files import draft_feeds, plain_path, publish_feeds
 from orderloom.sources.schemas import SCHEMAS
 from orderloom.sources.store import Store
 
@@ -210,13 +210,15 @@ def changes_of(archive: Archive, *runs: str) -> DataFrame:
 def instalments_of(archive: Archive, *runs: str) -> DataFrame:
     """The subscription lines that prepared runs recorded, with their terms as they were then.
 
-    ``run_number`` is the run's place among those given.
+    ``run_number`` is the run's place among those given. However many they are, this is one scan.
     """
-    reader = archive.output.spark.read.schema(INSTALMENT_SCHEMA)
-    paths = [archive.files_of(archive.report(run)).instalments.path for run in runs]
-    parts = [reader.parquet(path) for path in paths] or [reader.parquet()]
-    numbered = [part.withColumn("run_number", F.lit(n)) for n, part in enumerate(parts)]
-    return reduce(DataFrame.union, numbered)
+    spark, reports = archive.output.spark, [archive.report(run) for run in runs]
+    paths = [archive.files_of(report).instalments.path for report in reports]
+    lines = spark.read.schema(INSTALMENT_SCHEMA).parquet(*paths)
+    work = F.element_at(F.split(plain_path("_metadata.file_path"), "/"), -3).alias("work")
+    folders = F.lit([report.work for report in reports]).cast("array<string>")
+    numbers = spark.tvf.posexplode(folders).toDF("run_number", "work")
+    return lines.select("*", work).join(numbers, "work").drop("work")
 
 
 def _is_handled(profile: StoreProfile, rules: ExportRules) -> Column:

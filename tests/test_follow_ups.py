@@ -11,10 +11,12 @@ from orderloom.cli import all_jobs
 from orderloom.cluster.concurrency import in_parallel
 from orderloom.cluster.locations import Location
 from orderloom.export import jobs
+from orderloom.export.run import ExportRules, instalments_of, run_export
 from orderloom.ledger.jobs import subscription_reopen_due
 from orderloom.plans.jobs import pending_lines
 from orderloom.profiles import US
 from orderloom.sources.archive import Archive, read_current_store, run_stamp
+from orderloom.sources.store import read_store
 from tests.compare import expected, tuples
 from tests.costs import files_in
 from tests.shop import ORDER_TIME, small_shop, stocked_shop
@@ -130,6 +132,17 @@ def test_a_recall_counts_the_later_run_again(spark, tmp_path, archive):
     ]
 
 
+def test_the_instalments_of_many_runs_come_from_one_scan(spark, tmp_path, archive):
+    store, runs = read_store(spark, subscriptions_shop().write(tmp_path)), ("by hand+1", "again")
+    for run, time in zip(runs, (JANUARY, FEBRUARY), strict=True):
+        run_export(US, store, archive, time, ExportRules(min_lines=1), run=run)
+    kept = Archive(Location(spark, archive), US)
+    lines = instalments_of(kept, *reversed(runs))
+    assert lines._jdf.queryExecution().sparkPlan().toString().count("FileScan") == 1
+    assert tuples(lines, "run_number", "order_id") == [(0, 1), (1, 1), (1, 2)]
+    assert instalments_of(kept).isEmpty()
+
+
 def test_lost_lines_are_caught_up_once(spark, tmp_path, archive):
     shop = stocked_shop()
     for order_id in (1, 2, 3):
