@@ -13,7 +13,7 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -158,13 +158,10 @@ class TableCopy:
         return replace(self, files=table.files, changes=target.name)
 
     def _saved(self, write_rows: Callable[[], "TableCopy"], digests: DataFrame) -> "TableCopy":
-        def write_digests() -> TableCopy:
-            digested = replace(self, digests=self.folder.fresh("digests").name)
-            digests.write.parquet((self.folder / digested.digests).path)
-            return replace(digested, seen=_files_in(digested._known_digests()))
-
-        copy, digested = in_parallel(self.folder.spark, write_rows, write_digests)
-        return replace(copy, digests=digested.digests, seen=digested.seen)
+        target, covered = self.folder.fresh("digests"), Observation()
+        writer = digests.observe(covered, F.collect_set(_FILE).alias("files")).write
+        copy, _ = in_parallel(target.spark, write_rows, partial(writer.parquet, target.path))
+        return replace(copy, digests=target.name, seen=covered.get["files"])
 
     def _tagged(self, source: Table) -> DataFrame:
         block = f"shiftright({id_column(self.name)}, {BLOCK_BITS}) AS {_BLOCK}"
