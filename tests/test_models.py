@@ -20,6 +20,24 @@ CUTOFF = datetime(2024, 7, 1)
 SOURCES = ["sf0.1", "odd", "small", "empty"]
 
 
+@pytest.fixture(autouse=True)
+def no_cross_joins(spark, monkeypatch):
+    """Fails a test if rows that it stores or fetches come from a join of all rows with all."""
+    frame = type(spark.range(0))
+
+    def inspecting(action):
+        def inspected(rows):
+            plan = rows._jdf.queryExecution().sparkPlan().toString()
+            assert "Cartesian" not in plan and "NestedLoop" not in plan
+            return action(rows)
+
+        return inspected
+
+    for name in ("checkpoint", "collect", "toArrow", "toPandas"):
+        monkeypatch.setattr(frame, name, inspecting(getattr(frame, name)))
+    monkeypatch.setattr(frame, "write", property(inspecting(frame.write.fget)))
+
+
 @pytest.mark.parametrize("source", SOURCES)
 def test_failure_risks_rank_held_out_orders(spark, sources, source):
     risks = jobs.payment_failure_model(spark, sources[source])
