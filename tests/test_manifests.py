@@ -20,7 +20,7 @@ from orderloom.sources.feed_files import read_feed, records_by_file
 from orderloom.sources.manifests import DamagedFeedError
 from orderloom.sources.versioned import VersionedTable
 from tests.compare import assert_same_rows, expected, records, tuples
-from tests.costs import files_in
+from tests.costs import cost_of, files_in
 from tests.shop import small_shop
 
 
@@ -51,6 +51,23 @@ def test_many_tasks_read_one_file_whose_values_span_their_blocks(spark, spark_se
     assert tuples(found, "number", "record") == list(enumerate(texts))
 
 
+def test_small_files_are_read_without_a_shuffle_and_beside_large_ones(
+    spark, spark_settings, tmp_path, capsys
+):
+    values, wanted = ["é😀", '""\r\n', "\r\n\r\n", '"",""', "", "\r", "\n"], []
+    for name, repeats in (("a large+1.csv", 50), ("a small+1.csv", 1)):
+        texts = [f'"{number}","{value}"' for number, value in enumerate(values * repeats)]
+        Path(tmp_path, name).write_bytes("".join(f"{text}\r\n" for text in texts).encode())
+        wanted += [(f"file:{tmp_path / name}", *record) for record in enumerate(texts)]
+    found = records_by_file(spark, [str(tmp_path)])
+    found.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert tuples(found) == wanted
+    spark_settings({"spark.sql.files.maxPartitionBytes": "500b"})
+    assert tuples(records_by_file(spark, [str(tmp_path)])) == wanted
+    assert records_by_file(spark, []).isEmpty()
+
+
 def test_each_kind_of_damage_is_named_and_fails_the_read(spark, tmp_path):
     shop, output = small_shop(), tmp_path / "an archive+1"
     for month in (1, 2):
