@@ -265,3 +265,18 @@ def test_parallel_actions_return_in_order_and_raise_errors(spark):
     assert in_parallel(spark, spark.range(3).count, spark.range(5).count) == [3, 5]
     with pytest.raises(ZeroDivisionError):
         in_parallel(spark, spark.range(3).count, lambda: 1 / 0)
+
+
+@pytest.mark.parametrize(
+    ("ids", "ranges"),
+    [
+        ([*range(0, 10_000, 10)], [(0, 9990)]),
+        ([7, *range(10**10, 10**10 + 10_000, 10)], [(7, 7), (10**10, 10**10 + 9990)]),
+        ([*range(0, 50_000, 1000)], [(n, n) for n in range(0, 50_000, 1000)]),
+        ([-(2**63), -1, 0, 2**63 - 1], [(-(2**63),) * 2, (-1, 0), (2**63 - 1,) * 2]),
+        ([5, 5], [(5, 5)]),
+    ],
+)
+def test_ids_are_cut_into_ranges_only_where_a_scan_gains_by_it(spark, ids, ranges):
+    rows = spark.createDataFrame([(n,) for n in ids], "id bigint")
+    assert joins.IdFilter.of(rows, "id").with_gaps().ranges == ranges
