@@ -7,6 +7,7 @@ import pytest
 
 from orderloom.cluster.locations import Location
 from orderloom.export.jobs import refresh_snapshot
+from orderloom.operators import joins
 from orderloom.plans.jobs import run_counts
 from orderloom.profiles import US
 from orderloom.sources import capture, ranged
@@ -117,3 +118,27 @@ def test_only_new_files_are_read_and_only_their_ranges_written(spark, tmp_path,
     pq.write_table(faulty, table / "faulty.parquet")
     with pytest.raises(SchemaError, match="no column meta_key"):
         refresh()
+
+
+@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.parametrize("broadcast_ids", [2, 1000])
+def test_scattered_edits_shuffle_a_table_only_to_rewrite_it(
+    spark, tmp_path, monkeypatch, broadcast_ids
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_IDS", broadcast_ids)
+    replica, count = Replica(Location(spark, str(tmp_path / "replica"))), 300_000
+    old = {n: (n, n // 30, "key", "old") for n in range(count) if n % 3000 != 0}
+    new = {n: (n, n // 30, "key", "old" if n % 1000 else None) for n in range(count)}
+    new = {n: row for n, row in new.items() if n % 3000 != 2000}
+
+    def refresh(name, rows):
+        write_table("postmeta", [*rows.values()], tmp_path / name / "postmeta.parquet")
+        return refresh_replica(replica, read_store(spark, str(tmp_path / name)), ["postmeta"])
+
+    refresh("old", old)
+    cost = cost_of(spark, lambda: refresh("new", new))
+    actions = ("insert", "update", "delete")
+    wanted = [(n, actions[n // 1000 % 3]) for n in range(0, count, 1000)]
+    assert tuples(replica.changes("postmeta", [1]), "row_id", "action") == wanted
+    assert tuples(read_store(spark, replica.folder.path).postmeta) == [*new.values()]
+    assert cost.rows_shuffled < 1.5 * count
