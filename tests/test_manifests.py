@@ -15,6 +15,7 @@ from orderloom.cluster.locations import Location
 from orderloom.export import jobs
 from orderloom.export.extracts import backfill_contents
 from orderloom.profiles import US
+from orderloom.sources import feed_files
 from orderloom.sources.archive import Archive
 from orderloom.sources.feed_files import read_feed, records_by_file
 from orderloom.sources.manifests import DamagedFeedError
@@ -41,6 +42,28 @@ def test_files_keep_to_the_limit_and_are_listed_as_they_are(spark, sources, tmp_
     assert [list(file.values()) for file in json.loads(manifest.read_text())["files"]] == listed
 
 
+def drafted(spark, folder, count, limit):
+    """Write a feed whose fields all hold their record's number, check it, and return the cost."""
+    layout, draft = US.layouts["merchant"], Location(spark, str(folder))
+    fields = [f"lpad(id, 9, '0') AS {field.name}" for field in layout]
+    feeds = {"merchant": spark.range(count).selectExpr("id AS order_item_id", *fields)}
+    profile = replace(US, max_file_bytes=limit)
+    cost = cost_of(spark, lambda: feed_files.draft_feeds(feeds, profile, draft))
+    found = []
+    for _, content in sorted(files_in(folder, "*.csv").items()):
+        header, *rows = csv.reader(io.StringIO(content.decode(), newline=""))
+        assert len(content) <= limit and header == [field.header for field in layout]
+        found += rows
+    assert found == [[f"{number:09d}"] * len(layout) for number in range(count)]
+    return cost
+
+
+def test_a_feed_of_several_files_is_shuffled_and_written_once(spark, spark_settings, tmp_path):
+    spark_settings({"spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"})
+    cost = drafted(spark, tmp_path / "draft", 80_000, limit=24 << 20)
+    assert max(cost.rows_shuffled, cost.rows_written) < 1.1 * 80_000
+
+
 def test_many_tasks_read_one_file_whose_values_span_their_blocks(spark, spark_settings, tmp_path):
     values = ["plain", '""\r\n' * 900, "\r\n" * 2000, '"",""', "", "x\r\n" * 3] * 5
     texts = [f'"{number}","{value}"' for number, value in enumerate(values)]
