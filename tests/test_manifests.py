@@ -64,6 +64,12 @@ def test_a_feed_of_several_files_is_shuffled_and_written_once(spark, spark_setti
     assert max(cost.rows_shuffled, cost.rows_written) < 1.1 * 80_000
 
 
+def test_cutting_a_feed_into_small_files_takes_one_more_shuffle(spark, tmp_path):
+    cost = drafted(spark, tmp_path / "draft", 2000, limit=50_000)
+    assert max(cost.rows_shuffled, cost.rows_written) < 2.1 * 2000
+    assert len(files_in(tmp_path, "*.csv")) < 20
+
+
 def test_many_tasks_read_one_file_whose_values_span_their_blocks(spark, spark_settings, tmp_path):
     values = ["plain", '""\r\n' * 900, "\r\n" * 2000, '"",""', "", "x\r\n" * 3] * 5
     texts = [f'"{number}","{value}"' for number, value in enumerate(values)]
