@@ -148,8 +148,10 @@ def pending_order_lines(
 
 
 def _order_details(orders: DataFrame, store: Store, columns: Sequence[str]) -> DataFrame:
+    """The role comes first, as finding it shuffles the orders twice, and they are still narrow."""
     attributes = [name for name in columns if name in ORDER_KEYS or name in NAME_PARTS]
-    orders = with_item_extras(with_attributes(orders, store, ["customer_id", *attributes]), store)
-    if "affiliate_amount" in columns:
-        orders = with_affiliate_amount(orders, store)
-    return with_role(orders, store) if "user_role" in columns else orders
+    if "user_role" in columns:
+        orders = with_role(with_attributes(orders, store, ["customer_id"]), store)
+        attributes = [name for name in attributes if name != "customer_id"]
+    orders = with_item_extras(with_attributes(orders, store, attributes), store)
+    return with_affiliate_amount(orders, store) if "affiliate_amount" in columns else orders

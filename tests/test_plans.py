@@ -8,6 +8,8 @@ from orderloom.cli import all_jobs
 from orderloom.export.extracts import pending_feed
 from orderloom.operators import joins
 from orderloom.plans import jobs
+from orderloom.plans.lines import order_lines
+from orderloom.plans.pending import whole_orders
 from orderloom.profiles import US
 from orderloom.sources.store import Store, read_store
 from tests.compare import assert_same_rows, expected, records
@@ -40,6 +42,13 @@ def test_all_order_attributes_take_one_scan_and_one_shuffle(spark, sources, caps
     assert "PushedFilters: [In(meta_key" in plan
 
 
+def test_addresses_are_not_carried_through_the_lookup_of_roles(spark, sources, capsys):
+    store = read_store(spark, sources["small"])
+    order_lines(store, US, whole_orders(store), ["ship_city", "user_role"]).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
+    assert sum("ship_city" in columns for columns in shuffled) == 1
+
+
 def test_order_lines_need_no_window_over_an_order(spark, sources, capsys):
     assert "Window" not in plan_of(jobs.order_lines_us(spark, sources["small"]), capsys)
 
