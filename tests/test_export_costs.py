@@ -7,11 +7,12 @@ import pytest
 from orderloom.cluster.locations import Location
 from orderloom.defaults import RUN_TIME
 from orderloom.export.run import run_export
+from orderloom.plans.jobs import update_backlog
 from orderloom.profiles import US
 from orderloom.sources import feed_files
 from orderloom.sources.archive import Archive
 from orderloom.sources.store import read_store
-from tests.compare import assert_same_rows, expected, records
+from tests.compare import assert_same_rows, expected, records, tuples
 from tests.costs import cost_of, files_in
 from tests.shop import small_shop
 
@@ -42,3 +43,15 @@ def test_a_run_sorts_its_lines_once_for_all_feeds(spark, sources, tmp_path):
     found = records(feed_files.read_records(folder))
     assert_same_rows(found, expected(sources["odd"], "feed_csv_records"))
     assert len(files_in(tmp_path, "*.csv")) > 6
+
+
+def test_reworking_an_order_copies_none_of_its_amounts(spark, tmp_path):
+    shop, output = small_shop(), str(tmp_path / "archive")
+    for number in range(2000):
+        shop.add("order_itemmeta", 9, "_line_total", str(number))
+    update_backlog(spark, shop.write(tmp_path / "before"), output)
+    shop.record(103, "regular")
+    source, altered = shop.write(tmp_path / "after"), []
+    cost = cost_of(spark, lambda: altered.append(update_backlog(spark, source, output)))
+    assert tuples(altered[0], "order_item_id", "action") == [(9, "delete")]
+    assert cost.rows_written < 2000
