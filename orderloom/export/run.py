@@ -30,7 +30,7 @@ from orderloom.plans.backlog import Backlog, BacklogState
 from orderloom.plans.boundaries import flag_adjacent_lines, flag_first_lines
 from orderloom.plans.excerpts import completed, item_excerpt, narrowed
 from orderloom.plans.feeds import FEED_BUILDERS, all_feeds, feed_columns
-from orderloom.plans.items import exportable_items
+from orderloom.plans.items import exportable_items, item_types
 from orderloom.plans.lines import order_lines
 from orderloom.plans.pending import MIN_LINES, pending_orders, with_stored_skus
 from orderloom.profiles import StoreProfile
@@ -144,9 +144,13 @@ def prepare_run(
     profile, is_handled = archive.profile, _is_handled(archive.profile, rules)
     figures = [F.sum("line_count"), F.sum(F.when(is_handled, F.col("line_count")))]
     figures += id_extent(F.when(is_handled, F.col("order_id")))
+    if known:
+        pending = known.orders()
+    else:
+        pending = pending_orders(store, None if is_excerpt else item_types(store))
     (backlog, (lines_pending, lines_handled, *extent)), records_found = in_parallel(
         store.spark,
-        partial(measured, known.orders() if known else pending_orders(store), *figures),
+        partial(measured, pending, *figures),
         lambda: known.records if known else exportable_items(store).count(),
     )
     report = RunReport(run, records_found, lines_pending or 0)

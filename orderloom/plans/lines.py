@@ -14,7 +14,13 @@ from orderloom.functions.text import or_null
 from orderloom.operators.joins import IdFilter
 from orderloom.plans.excerpts import narrowed
 from orderloom.plans.extras import with_affiliate_amount, with_item_extras
-from orderloom.plans.items import PRODUCT_ITEM, detailed_items, is_shipping_item, with_order
+from orderloom.plans.items import (
+    PRODUCT_ITEM,
+    detailed_items,
+    is_shipping_item,
+    item_types,
+    with_order,
+)
 from orderloom.plans.orders import (
     NAME_PARTS,
     ORDER_KEYS,
@@ -136,7 +142,7 @@ def pending_order_lines(
     ``for_payments`` leaves out, before they are built, product lines that carry no payment.
     """
     store, posts = in_parallel(store.spark, partial(with_stored_skus, store), store.posts.count)
-    backlog = pending_orders(store)
+    backlog = pending_orders(store, item_types(store))
     backlog = backlog if statuses is None else with_status(backlog, statuses)
     backlog, order_ids = IdFilter.stored(backlog, "order_id")
     if for_payments:

@@ -7,6 +7,7 @@ import pytest
 from orderloom.cluster.locations import Location
 from orderloom.defaults import RUN_TIME
 from orderloom.export.run import run_export
+from orderloom.plans import items
 from orderloom.plans.jobs import update_backlog
 from orderloom.profiles import US
 from orderloom.sources import feed_files
@@ -14,7 +15,7 @@ from orderloom.sources.archive import Archive
 from orderloom.sources.store import read_store
 from tests.compare import assert_same_rows, expected, records, tuples
 from tests.costs import cost_of, files_in
-from tests.shop import small_shop
+from tests.shop import small_shop, stocked_shop
 
 
 def test_addresses_of_announced_orders_that_stay_are_not_copied(spark, tmp_path):
@@ -55,3 +56,16 @@ def test_reworking_an_order_copies_none_of_its_amounts(spark, tmp_path):
     cost = cost_of(spark, lambda: altered.append(update_backlog(spark, source, output)))
     assert tuples(altered[0], "order_item_id", "action") == [(9, "delete")]
     assert cost.rows_written < 2000
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_only_lines_that_name_a_subscription_are_shuffled_to_be_typed(spark, tmp_path):
+    shop = stocked_shop()
+    for number in range(1, 1001):
+        shop.line(number, number, 502 if number <= 2 else 501)
+    shop.add("order_itemmeta", 2, "_product_id", "501")
+    shop.add("order_itemmeta", 3, "_product_id", "502")
+    typed, found = items.item_types(read_store(spark, shop.write(tmp_path))), []
+    cost = cost_of(spark, lambda: found.extend(tuples(typed, "order_item_id", "order_type")))
+    assert found == [(n, "subscription" if n <= 2 else "regular") for n in range(1, 1001)]
+    assert cost.rows_shuffled < 100
