@@ -1,5 +1,6 @@
 """How often an export copies and shuffles its rows."""
 
+import re
 from functools import partial
 
 import pytest
@@ -8,7 +9,7 @@ from orderloom.cluster.locations import Location
 from orderloom.defaults import RUN_TIME
 from orderloom.export.run import run_export
 from orderloom.plans import items
-from orderloom.plans.jobs import update_backlog
+from orderloom.plans.jobs import order_lines_us, update_backlog
 from orderloom.profiles import US
 from orderloom.sources import feed_files
 from orderloom.sources.archive import Archive
@@ -69,3 +70,19 @@ def test_only_lines_that_name_a_subscription_are_shuffled_to_be_typed(spark, tmp
     cost = cost_of(spark, lambda: found.extend(tuples(typed, "order_item_id", "order_type")))
     assert found == [(n, "subscription" if n <= 2 else "regular") for n in range(1, 1001)]
     assert cost.rows_shuffled < 100
+
+
+def shuffled_columns(rows, capsys):
+    """The input of each shuffle in the rows' plan, as text."""
+    rows.explain("formatted")
+    return re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
+
+
+@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.parametrize(("limit", "moves"), [(10**6, 0), (3, 1)])
+def test_only_huge_orders_move_to_their_lines(spark, sources, capsys, monkeypatch, limit, moves):
+    monkeypatch.setattr("orderloom.plans.lines.HUGE_ORDER_LINES", limit)
+    wanted = expected(sources["odd"], "order_lines_us")
+    lines = order_lines_us(spark, sources["odd"])
+    assert sum("ship_city" in columns for columns in shuffled_columns(lines, capsys)) == moves
+    assert_same_rows(records(lines), wanted)
