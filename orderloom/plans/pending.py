@@ -1,7 +1,8 @@
 """What still waits for export.
 
 The ledger records an order's lines by type, not one by one. Lines are therefore reduced to one
-row per order and type before they meet it, and only ids and types of the history are shuffled.
+row per order, or per order and type, before they meet it, and only ids and types of the history are
+shuffled.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -54,16 +55,20 @@ def pending_orders(store: Store, items: DataFrame | None = None) -> DataFrame:
     ``items`` are the store's typed items, if the caller has them already.
     """
     items = typed_items(store) if items is None else items
-    lines = (
-        pending_groups(items, store.ledger)
-        .groupBy("order_id")
-        .agg(
-            line_types().alias("line_types"),
-            F.sum("line_count").alias("line_count"),
-            F.min("first_line").alias("first_line"),
-        )
+    groups = items.groupBy("order_id").agg(*map(_line_group, LINE_TYPES))
+    sent = store.ledger.where(is_processed()).groupBy("order_id").agg(line_types().alias("sent"))
+    pending = {
+        name: F.when(F.isnull(F.col("sent")[place]), F.col(name))
+        for place, name in enumerate(LINE_TYPES)
+    }
+    counts = {name: F.coalesce(group["lines"], F.lit(0)) for name, group in pending.items()}
+    lines = groups.join(sent, "order_id", "left").select(
+        "order_id",
+        F.array(*[F.when(count > 0, name) for name, count in counts.items()]).alias("line_types"),
+        sum(counts.values()).alias("line_count"),
+        F.least(*[group["first"] for group in pending.values()]).alias("first_line"),
     )
-    return order_headers(store).join(lines, "order_id")
+    return order_headers(store).join(lines.where(F.col("line_count") > 0), "order_id")
 
 
 def whole_orders(store: Store) -> DataFrame:
@@ -124,6 +129,12 @@ def with_stored_skus(store: Store) -> Store:
     return store.replace(skus=stage(store.skus))
 
 
+def _line_group(line_type: str) -> Column:
+    """Aggregate: how many ``lines`` have this type, and the ``first`` of them."""
+    line = F.when(F.col("order_type") == line_type, F.col("order_item_id"))
+    return F.struct(F.count(line).alias("lines"), F.min(line).alias("first")).alias(line_type)
+
+
 def _with_recorded(groups: DataFrame, ledger: DataFrame) -> DataFrame:
     """Add ``recorded``, true or null.
 

@@ -10,6 +10,7 @@ from orderloom.defaults import RUN_TIME
 from orderloom.export.run import run_export
 from orderloom.plans import items
 from orderloom.plans.jobs import order_lines_us, update_backlog
+from orderloom.plans.pending import pending_orders
 from orderloom.profiles import US
 from orderloom.sources import feed_files
 from orderloom.sources.archive import Archive
@@ -86,3 +87,12 @@ def test_only_huge_orders_move_to_their_lines(spark, sources, capsys, monkeypatc
     lines = order_lines_us(spark, sources["odd"])
     assert sum("ship_city" in columns for columns in shuffled_columns(lines, capsys)) == moves
     assert_same_rows(records(lines), wanted)
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_lines_ledger_and_headers_meet_after_one_shuffle_each(spark, sources, capsys):
+    store = read_store(spark, sources["small"])
+    backlog = pending_orders(store, items.typed_items(store).localCheckpoint())
+    assert len(shuffled_columns(backlog, capsys)) == 3
+    found = tuples(backlog, "order_id", "line_count", "first_line")
+    assert found == [(101, 3, 1), (102, 2, 7), (103, 1, 9)]
