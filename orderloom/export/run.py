@@ -191,7 +191,7 @@ def _write_run(
 
     def write_feeds() -> None:
         if rules.boundary == Boundary.ADJACENT:
-            flagged = materialize(in_item_order(flag_adjacent_lines(lines, profile), line_count))
+            flagged = materialize(flag_adjacent_lines(lines, profile, line_count))
         else:
             flagged = flag_first_lines(lines)
         draft_feeds(OrderedFeeds(all_feeds(flagged, profile)), profile, files.draft)

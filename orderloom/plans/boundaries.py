@@ -1,6 +1,6 @@
 """Which line opens an order, and so carries its payment, affiliate amount and packaging."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.parties import is_wholesale
@@ -9,6 +9,7 @@ from orderloom.plans.items import typed_items
 from orderloom.plans.orders import with_attributes, with_role
 from orderloom.plans.pending import PAYMENT_LINE, lines_of, payment_flag, pending_orders
 from orderloom.profiles import StoreProfile
+from orderloom.sources.feed_files import in_item_order
 from orderloom.sources.store import Store
 
 
@@ -21,10 +22,18 @@ def flag_first_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumns(flags)
 
 
-def flag_adjacent_lines(lines: DataFrame, profile: StoreProfile) -> DataFrame:
-    """Set all three flags by ``adjacent_flags``. The lines are read twice."""
+def flag_adjacent_lines(lines: DataFrame, profile: StoreProfile, count: int) -> DataFrame:
+    """About ``count`` stored lines ``in_item_order``, with all flags set by ``adjacent_flags``.
+
+    The flags travel as rows of their own, and meet their lines in the shuffle that orders them.
+    """
     flags = adjacent_flags(lines, profile).drop("order_id")
-    return lines.drop("payment_flag").join(flags, "order_item_id")
+    flags = flags.select("order_item_id", F.struct(*flags.columns[1:]).alias("flags"))
+    lines = lines.drop("payment_flag")
+    rows = in_item_order(lines.unionByName(flags, allowMissingColumns=True), count)
+    shared = F.max("flags").over(Window.partitionBy("order_item_id"))
+    flagged = rows.withColumn("shared", shared).where(F.isnull("flags"))
+    return flagged.select(*lines.columns, "shared.*")
 
 
 def pending_adjacent_flags(store: Store, profile: StoreProfile) -> DataFrame:

@@ -9,6 +9,7 @@ from orderloom.cluster.locations import Location
 from orderloom.defaults import RUN_TIME
 from orderloom.export.run import run_export
 from orderloom.plans import items
+from orderloom.plans.boundaries import adjacent_flags, flag_adjacent_lines
 from orderloom.plans.jobs import order_lines_us, update_backlog
 from orderloom.plans.pending import pending_orders
 from orderloom.profiles import US
@@ -96,3 +97,15 @@ def test_lines_ledger_and_headers_meet_after_one_shuffle_each(spark, sources, ca
     assert len(shuffled_columns(backlog, capsys)) == 3
     found = tuples(backlog, "order_id", "line_count", "first_line")
     assert found == [(101, 3, 1), (102, 2, 7), (103, 1, 9)]
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_one_shuffle_flags_adjacent_lines_and_orders_them(spark, capsys):
+    lines = spark.range(300).selectExpr(
+        *("id * 7 % 300 AS order_item_id", "id % 11 DIV 4 AS order_id", "'P' AS payment_flag"),
+        *("if(id % 5 = 0, 'wc-pending', 'wc-processing') AS status", "'customer' AS user_role"),
+        "string(id) AS ship_city",
+    )
+    flagged, flags = flag_adjacent_lines(lines, US, 300), adjacent_flags(lines, US)
+    assert sum("ship_city" in columns for columns in shuffled_columns(flagged, capsys)) == 1
+    assert [tuple(row) for row in flagged.select(*flags.columns).collect()] == tuples(flags)
