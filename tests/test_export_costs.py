@@ -8,10 +8,11 @@ import pytest
 from orderloom.cluster.locations import Location
 from orderloom.defaults import RUN_TIME
 from orderloom.export.run import run_export
+from orderloom.operators import joins
 from orderloom.plans import items
 from orderloom.plans.boundaries import adjacent_flags, flag_adjacent_lines
 from orderloom.plans.jobs import order_lines_us, update_backlog
-from orderloom.plans.pending import pending_orders
+from orderloom.plans.pending import pending_orders, with_stored_skus
 from orderloom.profiles import US
 from orderloom.sources import feed_files
 from orderloom.sources.archive import Archive
@@ -109,3 +110,14 @@ def test_one_shuffle_flags_adjacent_lines_and_orders_them(spark, capsys):
     flagged, flags = flag_adjacent_lines(lines, US, 300), adjacent_flags(lines, US)
     assert sum("ship_city" in columns for columns in shuffled_columns(flagged, capsys)) == 1
     assert [tuple(row) for row in flagged.select(*flags.columns).collect()] == tuples(flags)
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_items_move_to_their_skus_only_if_these_are_too_many(spark, sources, capsys, monkeypatch):
+    store, found = read_store(spark, sources["small"]), []
+    for limit, moves in ((1 << 20, 1), (10, 3)):
+        monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
+        lines = items.detailed_items(with_stored_skus(store))
+        assert sum("item_name" in columns for columns in shuffled_columns(lines, capsys)) == moves
+        found.append(records(lines))
+    assert_same_rows(*found)
