@@ -108,8 +108,6 @@ def run_export(
         elif incremental:
             backlog = Backlog.of(archive).update(store)
             store = backlog.store()
-        else:
-            store = with_stored_skus(store)
         report = prepare_run(archive, store, run, number, run_time, rules, backlog, is_excerpt)
     finish_runs(archive, ledger)
     return report
@@ -141,6 +139,8 @@ def prepare_run(
     ``known``, only the rows of pending orders are read. ``is_excerpt`` says that the store is an
     ``item_excerpt``: addresses and customers are then fetched for just the orders that leave.
     """
+    if not (known or is_excerpt):
+        store = with_stored_skus(store)
     profile, is_handled = archive.profile, _is_handled(archive.profile, rules)
     figures = [F.sum("line_count"), F.sum(F.when(is_handled, F.col("line_count")))]
     figures += id_extent(F.when(is_handled, F.col("order_id")))

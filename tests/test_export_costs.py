@@ -7,14 +7,14 @@ import pytest
 
 from orderloom.cluster.locations import Location
 from orderloom.defaults import RUN_TIME
-from orderloom.export.run import run_export
+from orderloom.export.run import prepare_run, run_export
 from orderloom.operators import joins
 from orderloom.plans import items
 from orderloom.plans.boundaries import adjacent_flags, flag_adjacent_lines
 from orderloom.plans.jobs import order_lines_us, update_backlog
 from orderloom.plans.pending import pending_orders, with_stored_skus
 from orderloom.profiles import US
-from orderloom.sources import feed_files
+from orderloom.sources import feed_files, store as stores
 from orderloom.sources.archive import Archive
 from orderloom.sources.store import read_store
 from tests.compare import assert_same_rows, expected, records, tuples
@@ -121,3 +121,11 @@ def test_items_move_to_their_skus_only_if_these_are_too_many(spark, sources, cap
         assert sum("item_name" in columns for columns in shuffled_columns(lines, capsys)) == moves
         found.append(records(lines))
     assert_same_rows(*found)
+
+
+def test_a_run_that_is_only_prepared_gathers_the_skus_once(spark, sources, tmp_path, monkeypatch):
+    scans, skus_in = [], stores._skus_in
+    monkeypatch.setattr(stores, "_skus_in", lambda meta: scans.append(meta) or skus_in(meta))
+    archive = Archive(Location(spark, str(tmp_path)), US)
+    assert prepare_run(archive, read_store(spark, sources["small"]), "run", 0, RUN_TIME).went_ahead
+    assert len(scans) == 1
