@@ -5,6 +5,7 @@ from functools import partial
 
 import pytest
 
+from orderloom.audits.jobs import feed_reconciliation
 from orderloom.cluster.locations import Location
 from orderloom.defaults import RUN_TIME
 from orderloom.export.run import prepare_run, run_export
@@ -129,3 +130,9 @@ def test_a_run_that_is_only_prepared_gathers_the_skus_once(spark, sources, tmp_p
     archive = Archive(Location(spark, str(tmp_path)), US)
     assert prepare_run(archive, read_store(spark, sources["small"]), "run", 0, RUN_TIME).went_ahead
     assert len(scans) == 1
+
+
+@pytest.mark.usefixtures("unshuffled_text")
+def test_feeds_are_reconciled_without_a_shuffle_of_their_text(spark, sources):
+    found = records(feed_reconciliation(spark, sources["odd"]))
+    assert_same_rows(found, expected(sources["odd"], "feed_reconciliation"))
