@@ -8,6 +8,7 @@ import pytest
 from orderloom.audits.jobs import feed_reconciliation
 from orderloom.cluster.locations import Location
 from orderloom.defaults import RUN_TIME
+from orderloom.export.jobs import feed_csv_records
 from orderloom.export.run import prepare_run, run_export
 from orderloom.operators import joins
 from orderloom.plans import items
@@ -136,3 +137,14 @@ def test_a_run_that_is_only_prepared_gathers_the_skus_once(spark, sources, tmp_p
 def test_feeds_are_reconciled_without_a_shuffle_of_their_text(spark, sources):
     found = records(feed_reconciliation(spark, sources["odd"]))
     assert_same_rows(found, expected(sources["odd"], "feed_reconciliation"))
+
+
+@pytest.mark.usefixtures("unshuffled_text", "many_partitions")
+@pytest.mark.parametrize("source", ["small", "empty"])
+def test_tasks_without_records_leave_no_gap_in_a_feed(spark, sources, tmp_path, source):
+    found = records(feed_csv_records(spark, sources[source], str(tmp_path)))
+    assert_same_rows(found, expected(sources[source], "feed_csv_records"))
+    for feed, layout in US.layouts.items():
+        files = files_in(tmp_path, f"feed={feed}/*.csv").values()
+        headers = {content.decode().partition("\r\n")[0] for content in files}
+        assert headers == {feed_files.header_text(layout)}
