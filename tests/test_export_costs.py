@@ -16,7 +16,7 @@ from orderloom.plans.boundaries import adjacent_flags, flag_adjacent_lines
 from orderloom.plans.jobs import order_lines_us, update_backlog
 from orderloom.plans.pending import pending_orders, with_stored_skus
 from orderloom.profiles import US
-from orderloom.sources import feed_files, store as stores
+from orderloom.sources import feed_files, ranged, store as stores
 from orderloom.sources.archive import Archive
 from orderloom.sources.store import read_store
 from tests.compare import assert_same_rows, expected, records, tuples
@@ -148,3 +148,12 @@ def test_tasks_without_records_leave_no_gap_in_a_feed(spark, sources, tmp_path,
         files = files_in(tmp_path, f"feed={feed}/*.csv").values()
         headers = {content.decode().partition("\r\n")[0] for content in files}
         assert headers == {feed_files.header_text(layout)}
+
+
+def test_the_first_copy_of_a_table_searches_no_files(spark, tmp_path, monkeypatch):
+    searches, rank = [], ranged._rank
+    monkeypatch.setattr(ranged, "_rank", lambda *given: searches.append(given) or rank(*given))
+    table = ranged.RangedTable(Location(spark, str(tmp_path)), "id bigint", ["id"])
+    table.replace(spark.range(100), "first")
+    assert tuples(table.read()) == [(number,) for number in range(100)]
+    assert len(searches) == 1
