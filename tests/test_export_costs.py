@@ -72,8 +72,8 @@ def test_only_lines_that_name_a_subscription_are_shuffled_to_be_typed(spark, tmp
     shop.add("order_itemmeta", 2, "_product_id", "501")
     shop.add("order_itemmeta", 3, "_product_id", "502")
     typed, found = items.item_types(read_store(spark, shop.write(tmp_path))), []
-    cost = cost_of(spark, lambda: found.extend(tuples(typed, "order_item_id", "order_type")))
-    assert found == [(n, "subscription" if n <= 2 else "regular") for n in range(1, 1001)]
+    cost = cost_of(spark, lambda: found.extend(map(tuple, typed.collect())))
+    assert sorted(found) == [(n, n, "subscription" if n <= 2 else "regular") for n in range(1, 1001)]
     assert cost.rows_shuffled < 100
 
 
