@@ -157,3 +157,14 @@ def test_the_first_copy_of_a_table_searches_no_files(spark, tmp_path, monkeypatc
     table.replace(spark.range(100), "first")
     assert tuples(table.read()) == [(number,) for number in range(100)]
     assert len(searches) == 1
+
+
+def test_an_incremental_run_of_most_orders_copies_their_addresses_once(spark, tmp_path):
+    shop = small_shop()
+    for number in range(2000):
+        shop.add("postmeta", 101, "_billing_city", f"City {number}")
+    source = shop.write(tmp_path / "shop")
+    export = partial(run_export, US, read_store(spark, source), str(tmp_path), RUN_TIME)
+    assert cost_of(spark, partial(export, incremental=True)).rows_written < 3000
+    folder = Archive(Location(spark, str(tmp_path)), US).feeds_folder(export().run)
+    assert_same_rows(records(feed_files.read_records(folder)), expected(source, "feed_csv_records"))

@@ -1,5 +1,6 @@
 """Range-partitioned tables against a plain list, and the ledger that is kept as one."""
 
+import operator
 from datetime import datetime
 from itertools import pairwise
 from random import Random
@@ -90,3 +91,17 @@ def test_a_run_and_its_recall_write_only_their_ledger_ranges(spark, folder, tmp_
     assert len(history) >= 19 and len(history - set(archive.ledger.state().paths)) == 1
     recalled.explain()
     assert "Join" not in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(
+    ("count", "is_before"), [(1, operator.le), (8, operator.lt), (4100, operator.le)]
+)
+def test_keys_find_their_files_in_compiled_code(spark, capsys, count, is_before):
+    bounds = sorted([n // 5, n % 3] for n in range(count))
+    keys = [[owner, n] for owner in (-1, 0, 1, 409, 819, 820) for n in range(-1, 4)]
+    rows = spark.createDataFrame(keys, SCHEMA)
+    ranked = ranged._rank(rows, "place", bounds, ["owner", "id"], is_before)
+    assert tuples(ranked) == [(*key, sum(is_before(b, key) for b in bounds)) for key in keys]
+    ranked.explain()
+    steps = [line for line in capsys.readouterr().out.splitlines() if "Project" in line]
+    assert steps and all("*(1) Project" in line for line in steps)
