@@ -11,6 +11,7 @@ from orderloom.defaults import RUN_TIME
 from orderloom.export.jobs import feed_csv_records
 from orderloom.export.run import prepare_run, run_export
 from orderloom.operators import joins
+from orderloom.operators.attributes import first_values, pivot_attributes
 from orderloom.plans import items
 from orderloom.plans.boundaries import adjacent_flags, flag_adjacent_lines
 from orderloom.plans.jobs import order_lines_us, update_backlog
@@ -168,3 +169,16 @@ def test_an_incremental_run_of_most_orders_copies_their_addresses_once(spark, tm
     assert cost_of(spark, partial(export, incremental=True)).rows_written < 3000
     folder = Archive(Location(spark, str(tmp_path)), US).feeds_folder(export().run)
     assert_same_rows(records(feed_files.read_records(folder)), expected(source, "feed_csv_records"))
+
+
+def test_attributes_are_ranked_without_a_struct_per_key(spark, capsys):
+    ids = [None, -(2**63), -256, -1, 0, 127, 128, 256, 2**63 - 1]
+    entries = [(row_id, text) for row_id in ids for text in (None, "", "\0", "z", "é\r\n")]
+    pairs = [(one, other) for one in entries for other in entries]
+    rows = [(owner, key, *e) for owner, pair in enumerate(pairs) for e in pair for key in "ax"]
+    schema = "owner bigint, meta_key string, meta_id bigint, meta_value string"
+    meta, keys = spark.createDataFrame(rows, schema), {"absent": "b", "one": "a", "again": "a"}
+    wide = pivot_attributes(meta, "owner", keys)
+    assert_same_rows(records(wide), records(first_values(meta, "owner", keys)))
+    wide.explain()
+    assert "struct(" not in capsys.readouterr().out
