@@ -182,3 +182,10 @@ def test_attributes_are_ranked_without_a_struct_per_key(spark, capsys):
     assert_same_rows(records(wide), records(first_values(meta, "owner", keys)))
     wide.explain()
     assert "struct(" not in capsys.readouterr().out
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_records_get_their_positions_without_a_shuffle(spark, sources, capsys):
+    found = feed_csv_records(spark, sources["small"])
+    assert shuffled_columns(found, capsys) == []
+    assert_same_rows(records(found), expected(sources["small"], "feed_csv_records"))
