@@ -118,7 +118,12 @@ def with_flags(ledger: DataFrame, keys: DataFrame, sent: bool) -> DataFrame:
 def set_flags(ledger: StoredLedger, orders: DataFrame, sent: bool, label: str) -> None:
     """Commit a ledger that shows the subscriptions of the stored orders as sent, or as pending."""
     keys = orders.select("order_id", F.lit(SUBSCRIPTION).alias("order_type"))
-    ledger.commit(lambda rows: with_flags(rows, keys, sent), keys, label)
+    may_change = ((F.col("order_type") == SUBSCRIPTION) & (is_processed() != sent)).eqNullSafe(True)
+
+    def flagged(rows: DataFrame) -> DataFrame:
+        return with_flags(rows.where(may_change), keys, sent).unionByName(rows.where(~may_change))
+
+    ledger.commit(flagged, keys, label)
 
 
 def reopen_due(store: Store, ledger: StoredLedger, today: date, label: str) -> DataFrame:

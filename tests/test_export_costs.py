@@ -10,6 +10,8 @@ from orderloom.cluster.locations import Location
 from orderloom.defaults import RUN_TIME
 from orderloom.export.jobs import feed_csv_records
 from orderloom.export.run import prepare_run, run_export
+from orderloom.ledger.state import StoredLedger
+from orderloom.ledger.subscriptions import set_flags
 from orderloom.operators import joins
 from orderloom.operators.attributes import first_values, pivot_attributes
 from orderloom.plans import items
@@ -189,3 +191,18 @@ def test_records_get_their_positions_without_a_shuffle(spark, sources, capsys):
     found = feed_csv_records(spark, sources["small"])
     assert shuffled_columns(found, capsys) == []
     assert_same_rows(records(found), expected(sources["small"], "feed_csv_records"))
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_closing_a_subscription_shuffles_other_ledger_rows_only_to_store_them(spark, tmp_path):
+    shop = stocked_shop()
+    for number in range(2000):
+        shop.record(number, "subscription", processed=int(number > 2))
+        shop.record(number, "regular", processed=int(number > 0))
+    store = read_store(spark, shop.write(tmp_path / "shop"))
+    ledger = StoredLedger(Archive(Location(spark, str(tmp_path)), US), store)
+    cost = cost_of(spark, partial(set_flags, ledger, spark.range(2).toDF("order_id"), True, "shut"))
+    still_open = tuples(ledger.current().where("processed = 0"), "order_id", "order_type")
+    assert still_open == [(0, "regular"), (2, "subscription")]
+    assert ledger.current().count() == 4000
+    assert cost.rows_shuffled < 4100
