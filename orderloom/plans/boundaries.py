@@ -54,15 +54,15 @@ def adjacent_flags(lines: DataFrame, profile: StoreProfile) -> DataFrame:
         "shows_affiliate": in_goods_feeds,
         "needs_packaging": in_goods_feeds & ~is_wholesale("user_role"),
     }
-    sequences = F.array(*[F.when(member, n) for n, member in enumerate(members.values())])
-    entries = lines.select("order_item_id", "order_id", F.explode(sequences).alias("sequence"))
+    orders = [F.when(member, F.col("order_id")).alias(name) for name, member in members.items()]
+    entries = lines.select("order_item_id", "order_id", F.lit(0).alias("everyone"), *orders)
 
-    window = SlicedWindow(["sequence"], ["order_item_id"])
-    entries = window.split(entries.dropna(subset="sequence"))
-    compared = window.with_previous(entries, "previous", "order_id")
-    opens = ~F.col("order_id").eqNullSafe(F.col("previous.order_id"))
+    window = SlicedWindow(["everyone"], ["order_item_id"])
+    earlier = {f"before_{name}": F.col(name) for name in members}
+    compared = window.with_latest(window.split(entries), **earlier)
+    opens = {name: F.isnotnull(name) & ~F.equal_null(name, f"before_{name}") for name in members}
     flags = compared.groupBy("order_item_id", "order_id").agg(
-        *[F.bool_or(opens & (F.col("sequence") == n)).alias(name) for n, name in enumerate(members)]
+        *[F.bool_or(flag).alias(name) for name, flag in opens.items()]
     )
     return flags.select(
         "order_item_id",

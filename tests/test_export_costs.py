@@ -206,3 +206,26 @@ def test_closing_a_subscription_shuffles_other_ledger_rows_only_to_store_them(sp
     assert still_open == [(0, "regular"), (2, "subscription")]
     assert ledger.current().count() == 4000
     assert cost.rows_shuffled < 4100
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_all_three_flags_come_from_one_row_per_line(spark, monkeypatch):
+    monkeypatch.setattr("orderloom.operators.sequences.SLICE_ROWS", 100)
+    # One retail order is interrupted by whole slices of an unpaid and of a wholesale one.
+    lines = spark.range(3000).selectExpr(
+        "id AS order_item_id",
+        "if(id DIV 600 % 2 = 0, 0, id DIV 600) AS order_id",
+        "if(id DIV 600 = 1, 'wc-pending', 'wc-processing') AS status",
+        "if(id DIV 600 = 3, 'wholesale_subscriber', 'customer') AS user_role",
+    )
+    found = []
+    cost = cost_of(spark, lambda: found.extend(map(tuple, adjacent_flags(lines, US).collect())))
+    assert len(found) == 3000
+    assert sorted(row for row in found if row[2:] != ("NP", False, False)) == [
+        (0, 0, "P", True, True),
+        (600, 1, "P", False, False),
+        (1200, 0, "P", False, False),
+        (1800, 3, "P", True, False),
+        (2400, 0, "P", True, False),
+    ]
+    assert cost.rows_shuffled < 3.5 * 3000
