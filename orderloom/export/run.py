@@ -29,7 +29,7 @@ from orderloom.operators.joins import IdFilter, id_extent
 from orderloom.plans.backlog import Backlog, BacklogState
 from orderloom.plans.boundaries import flag_adjacent_lines, flag_first_lines
 from orderloom.plans.excerpts import SLIVER, completed, item_excerpt, narrowed
-from orderloom.plans.feeds import FEED_BUILDERS, all_feeds, feed_columns
+from orderloom.plans.feeds import FEED_BUILDERS, all_feeds, feed_columns, without_unprinted
 from orderloom.plans.items import exportable_items, item_types
 from orderloom.plans.lines import sized_order_lines
 from orderloom.plans.pending import MIN_LINES, pending_orders, with_stored_skus
@@ -48,6 +48,8 @@ from orderloom.sources.store import Store
 log = logging.getLogger(__name__)
 
 INSTALMENT_SCHEMA = "order_id bigint, order_item_id bigint, months int, bonus int"
+# What the ledger needs of a line, beside its ids and status.
+RECORDED_COLUMNS = ("order_type", "variation_id")
 
 
 class Boundary(StrEnum):
@@ -185,9 +187,11 @@ def _write_run(
     rules: ExportRules,
 ) -> None:
     handled = backlog.where(_is_handled(profile, rules))
-    columns = [*feed_columns(profile, FEED_BUILDERS), "order_type", "variation_id"]
+    columns = [*feed_columns(profile, FEED_BUILDERS), *RECORDED_COLUMNS]
     lines = sized_order_lines(store, profile, handled, columns)
     if rules.boundary != Boundary.ADJACENT:
+        if profile.exported_statuses != profile.goods_statuses:
+            lines = without_unprinted(lines, profile, RECORDED_COLUMNS)
         lines = in_item_order(lines, line_count)
     lines, _ = in_parallel(store.spark, partial(materialize, lines), store.check)
 

@@ -35,6 +35,15 @@ def feed_columns(profile: StoreProfile, feeds: Collection[str]) -> list[str]:
     return [name for name in LINE_COLUMNS if name in needed]
 
 
+def without_unprinted(lines: DataFrame, profile: StoreProfile, kept: Collection[str]) -> DataFrame:
+    """The lines, of which those that no feed prints have values only in the ``kept`` columns."""
+    is_payment = F.col("payment_flag") == PAYMENT_LINE
+    is_printed = F.col("status").isin(*profile.goods_statuses) | is_payment
+    kept = {*kept, *feed_columns(profile, [])}
+    others = [name for name in lines.columns if name not in kept]
+    return lines.withColumns({name: F.when(is_printed, F.col(name)) for name in others})
+
+
 def add_packaging(lines: DataFrame, packaging: Sequence[str]) -> DataFrame:
     """Put a row per packaging item before each line that needs packaging.
 

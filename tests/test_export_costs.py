@@ -8,7 +8,7 @@ import pytest
 from orderloom.audits.jobs import feed_reconciliation
 from orderloom.cluster.locations import Location
 from orderloom.defaults import RUN_TIME
-from orderloom.export.jobs import feed_csv_records
+from orderloom.export.jobs import export_run_ca, feed_csv_records
 from orderloom.export.run import prepare_run, run_export
 from orderloom.ledger.state import StoredLedger
 from orderloom.ledger.subscriptions import set_flags
@@ -229,3 +229,15 @@ def test_all_three_flags_come_from_one_row_per_line(spark, monkeypatch):
         (2400, 0, "P", True, False),
     ]
     assert cost.rows_shuffled < 3.5 * 3000
+
+
+def test_lines_that_no_feed_prints_are_sorted_without_their_text(spark, sources, monkeypatch):
+    ordered = []
+    monkeypatch.setattr(
+        "orderloom.export.run.in_item_order",
+        lambda lines, count: ordered.append(lines) or feed_files.in_item_order(lines, count),
+    )
+    summary = export_run_ca(spark, sources["small"])
+    assert_same_rows(records(summary), expected(sources["small"], "export_run_ca"))
+    bare = ordered[0].where("bill_name IS NULL AND description IS NULL")
+    assert tuples(bare, "order_item_id", "order_id", "order_type") == [(8, 102, "shipping")]
