@@ -8,7 +8,7 @@ import pytest
 from orderloom.audits.jobs import feed_reconciliation
 from orderloom.cluster.locations import Location
 from orderloom.defaults import RUN_TIME
-from orderloom.export.jobs import export_run_ca, feed_csv_records
+from orderloom.export.jobs import export_run_ca, feed_csv_records, warehouse_feed_us
 from orderloom.export.run import prepare_run, run_export
 from orderloom.ledger.state import StoredLedger
 from orderloom.ledger.subscriptions import set_flags
@@ -241,3 +241,15 @@ def test_lines_that_no_feed_prints_are_sorted_without_their_text(spark, sources,
     assert_same_rows(records(summary), expected(sources["small"], "export_run_ca"))
     bare = ordered[0].where("bill_name IS NULL AND description IS NULL")
     assert tuples(bare, "order_item_id", "order_id", "order_type") == [(8, 102, "shipping")]
+
+
+def test_a_pick_list_builds_only_the_shipping_lines_that_bring_packaging(spark, tmp_path):
+    shop, feeds = small_shop(), []
+    shop.order(200)
+    for number in range(1000, 3000):
+        shop.item(number, 200, "shipping", "Flat Rate", cost=str(number))
+    source = shop.write(tmp_path)
+    cost = cost_of(spark, lambda: feeds.append(warehouse_feed_us(spark, source)))
+    assert_same_rows(records(feeds[0]), expected(source, "warehouse_feed_us"))
+    assert tuples(feeds[0].where("order_item_id >= 1000"), "slot") == [(-2,), (-1,)]
+    assert cost.rows_shuffled < 1000
