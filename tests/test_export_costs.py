@@ -8,7 +8,7 @@ import pytest
 from orderloom.audits.jobs import feed_reconciliation
 from orderloom.cluster.locations import Location
 from orderloom.defaults import RUN_TIME
-from orderloom.export.jobs import export_run_ca, feed_csv_records, warehouse_feed_us
+from orderloom.export.jobs import export_run_ca, feed_csv_records, recall_export, warehouse_feed_us
 from orderloom.export.run import prepare_run, run_export
 from orderloom.ledger.state import StoredLedger
 from orderloom.ledger.subscriptions import set_flags
@@ -208,6 +208,23 @@ def test_closing_a_subscription_shuffles_other_ledger_rows_only_to_store_them(sp
     assert cost.rows_shuffled < 4100
 
 
+@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.parametrize("broadcast_ids", [1, 1000])
+def test_a_recall_shuffles_other_orders_only_to_store_them(
+    spark, tmp_path, monkeypatch, broadcast_ids
+):
+    shop, left = small_shop(), []
+    for number in range(1000, 5000):
+        shop.record(number, "regular")
+    shop.record(101, "shipping")
+    source, output = shop.write(tmp_path / "shop"), str(tmp_path)
+    run = run_export(US, read_store(spark, source), output, RUN_TIME).run
+    monkeypatch.setattr(joins, "MAX_BROADCAST_IDS", broadcast_ids)
+    cost = cost_of(spark, lambda: left.append(recall_export(spark, source, output, run)))
+    assert_same_rows(records(left[0]), records(read_store(spark, source).ledger))
+    assert cost.rows_shuffled < 4400
+
+
 @pytest.mark.usefixtures("many_partitions")
 def test_all_three_flags_come_from_one_row_per_line(spark, monkeypatch):
     monkeypatch.setattr("orderloom.operators.sequences.SLICE_ROWS", 100)
