@@ -69,7 +69,8 @@ def priced_lines(spark: SparkSession, source: str) -> DataFrame:
 
 def pending_lines(spark: SparkSession, source: str, archive: str | None = None) -> DataFrame:
     """List the lines that the ledger does not show as exported, and mark the payment lines."""
-    return pending.pending_lines(read_current_store(spark, source, archive))
+    store = read_current_store(spark, source, archive)
+    return pending.pending_lines(pending.with_stored_skus(store))
 
 
 def run_counts(spark: SparkSession, source: str, archive: str | None = None) -> DataFrame:

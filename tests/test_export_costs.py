@@ -16,7 +16,7 @@ from orderloom.operators import joins
 from orderloom.operators.attributes import first_values, pivot_attributes
 from orderloom.plans import items
 from orderloom.plans.boundaries import adjacent_flags, flag_adjacent_lines
-from orderloom.plans.jobs import order_lines_us, update_backlog
+from orderloom.plans.jobs import order_lines_us, pending_lines, update_backlog
 from orderloom.plans.pending import pending_orders, with_stored_skus
 from orderloom.profiles import US
 from orderloom.sources import feed_files, ranged, store as stores
@@ -260,6 +260,17 @@ def test_lines_that_no_feed_prints_are_sorted_without_their_text(spark, sources,
     assert tuples(bare, "order_item_id", "order_id", "order_type") == [(8, 102, "shipping")]
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_listing_pending_lines_moves_no_item_to_a_small_catalogue(spark, tmp_path):
+    shop, listed = small_shop(), []
+    for number in range(1000, 3000):
+        shop.line(number, 104, 501)
+    source = shop.write(tmp_path)
+    cost = cost_of(spark, lambda: listed.append(pending_lines(spark, source)))
+    assert_same_rows(records(listed[0]), expected(source, "pending_lines"))
+    assert cost.rows_shuffled < 2.5 * 2000
+
+
 def test_a_pick_list_builds_only_the_shipping_lines_that_bring_packaging(spark, tmp_path):
     shop, feeds = small_shop(), []
     shop.order(200)
